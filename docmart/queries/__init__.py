@@ -4,3 +4,31 @@ Every public function here takes ``(spark, data_dir)`` and returns a DataFrame.
 also take ``out_dir``; without it they write to a new folder below ``spark.checkpoint.dir``.
 The ``sql`` folder states many of the same results in DuckDB's SQL, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from docmart.queries import (
+    analytics,
+    documents,
+    imports,
+    integrity,
+    ledger,
+    logs,
+    schemas,
+    streams,
+    views,
+)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries, grouped by subject."""
+    modules = (imports, documents, views, integrity, analytics, ledger, logs, schemas, streams)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -13,10 +13,11 @@ _INCLUDES = re.compile(r"-- with: (.+)\n(?:WITH (?:RECURSIVE )?)?")
 def statements() -> dict[str, str]:
     """Every statement, complete, by the name of its query."""
     found = (entry for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
-    return {entry.name.removesuffix(".sql"): _complete(entry.read_text("utf-8")) for entry in found}
+    return {entry.name.removesuffix(".sql"): complete(entry.read_text("utf-8")) for entry in found}
 
 
-def _complete(statement: str) -> str:
+def complete(statement: str) -> str:
+    """A statement with the shared definitions that it asks for."""
     header = _INCLUDES.match(statement)
     if header is None:
         return statement

@@ -114,9 +114,12 @@ class Store:
         Tables named in ``forget`` are no longer listed afterwards.
         """
         write = f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        write_table = inheritable_thread_target(self.spark)(self.write_table)
+        jobs = []
         with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-            jobs = [pool.submit(write_table, name, write, changes[name]) for name in changes]
+            for name, change in changes.items():
+                # Each thread needs a copy of its own of the caller's job group and tags.
+                write_table = inheritable_thread_target(self.spark)(self.write_table)
+                jobs.append(pool.submit(write_table, name, write, change))
         for job in jobs:
             job.result()
 
