@@ -62,7 +62,7 @@ def person_of(number: ColumnOrName) -> Column:
 
 
 def is_xml_name(file_name: ColumnOrName) -> Column:
-    return F.endswith(F.lower(file_name), F.lit(".xml"))
+    return matches(F.right(file_name, F.lit(4)), r"(?i)\.xml")
 
 
 def base_name(path: ColumnOrName, separator: str = "\\") -> Column:

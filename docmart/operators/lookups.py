@@ -10,12 +10,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join ``rows`` to a ``table`` that has at most one row per key. Null keys match each other.
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from a
-    shuffle, and a table that was just aggregated by the same keys would skip its shuffle. Packing
-    the keys into a struct gives it one, so the rows of a hot key are spread over many tasks.
+    shuffle, and a table that was just aggregated by the same keys would skip its shuffle. A
+    null-safe join hashes other expressions than the plain keys, so the table gets one, and the rows
+    of a hot key are spread over many tasks.
     """
-    values = [column for column in table.columns if column not in keys]
-    packed = table.select(F.struct(*keys).alias("_key"), *values)
-    return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+    aliases = {key: f"_looked_up_{key}" for key in keys}
+    condition = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
+    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how)
+    return joined.drop(*aliases.values())
 
 
 def among(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,14 +10,16 @@ more than once, so an expensive one should be materialized first.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from docmart.functions.arrays import constant
+from docmart.functions.arrays import constant, first_case
 from docmart.functions.dates import JSON_TIMESTAMPS
 from docmart.operators.frames import shuffle_partitions
 
@@ -115,19 +117,21 @@ def _scan(
     if not cuts.count:
         return rows.withColumn(name, fold.over_window(value).over(_earlier(keys, order)))
 
-    sliced = cuts.assign(rows).withColumn("_group", F.struct(*keys))
+    sliced = cuts.assign(rows)
     summaries = (
-        sliced.where(cuts.borders_on(F.col("_group")))
-        .groupBy("_group", "_slice")
+        sliced.where(cuts.borders_on_own_group())
+        .groupBy(*keys, "_slice")
         .agg(fold.over_slice(value, F.struct(*order)).alias("_summary"))
     )
-    carry = fold.over_window(F.col("_summary")).over(_earlier(["_group"], ["_slice"]))
-    # At most two rows per cut, and the number of cuts depends on the settings alone.
-    carries = F.broadcast(summaries.select("_group", "_slice", carry.alias("_carry")))
+    carry = fold.over_window(F.col("_summary")).over(_earlier(keys, ["_slice"]))
+    carries = summaries.select("_slice", F.struct(*keys).alias("_group"), carry.alias("_carry"))
+    # Only one group can reach into a slice from before it, and the settings bound the slices.
+    one_per_slice = F.broadcast(carries.where("_carry IS NOT NULL"))
+    own_carry = F.when(F.col("_group") == F.struct(*keys), F.col("_carry"))
     return (
-        sliced.withColumn(name, fold.over_window(value).over(_earlier(["_group", "_slice"], order)))
-        .join(carries, ["_group", "_slice"], "left")
-        .select(*rows.columns, fold.combine(F.col("_carry"), F.col(name)).alias(name))
+        sliced.withColumn(name, fold.over_window(value).over(_earlier([*keys, "_slice"], order)))
+        .join(one_per_slice, "_slice", "left")
+        .select(*rows.columns, fold.combine(own_carry, F.col(name)).alias(name))
     )
 
 
@@ -139,9 +143,15 @@ class _Cuts:
     """Sorted points that cut every hot group into slices of about one task's share of the rows."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        group = F.struct(*keys) if keys else F.lit(0)
-        self._point = F.struct(group.alias("group"), F.struct(*order).alias("place"))
-        cuts = self._sample(rows).select(F.filter("points", self._ends_a_full_slice).alias("cuts"))
+        self._keys, self._columns = keys, [*keys, *order]
+        start = f"get(points, no - {_SAMPLES_PER_SLICE})"
+        ends_a_slice_of_one_group = " AND ".join([
+            f"no > 0 AND no % {_SAMPLES_PER_SLICE} = 0",
+            *(f"{start}.`{key}` <=> point.`{key}`" for key in keys),
+        ])
+        cuts = self._sample(rows).selectExpr(
+            f"filter(points, (point, no) -> {ends_a_slice_of_one_group}) AS cuts"
+        )
         self.count, as_json = cuts.select(F.size("cuts"), F.to_json("cuts", JSON_TIMESTAMPS)).head()
         points = F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType, JSON_TIMESTAMPS)
         self._cuts = F.sort_array(points)
@@ -151,26 +161,33 @@ class _Cuts:
 
         def advance(found: Column, step: Column) -> Column:
             candidate = found + step
-            reached = F.get(self._cuts, candidate - 1) <= self._point
+            reached = (candidate <= self.count) & self._is_reached(F.get(self._cuts, candidate - 1))
             return F.when(reached, candidate).otherwise(found)
 
         steps = [2**power for power in reversed(range(self.count.bit_length()))]
         slice_no = F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
         return rows.withColumn("_slice", slice_no)
 
-    def borders_on(self, group: Column) -> Column:
+    def borders_on_own_group(self) -> Column:
         """Whether one of the two cuts around a row's slice lies inside the row's group."""
-        before, after = (F.get(self._cuts["group"], F.col("_slice") - back) for back in (1, 0))
-        return (before == group) | (after == group)
+
+        def in_own_group(cut: Column) -> Column:
+            return reduce(and_, (F.equal_null(cut[key], key) for key in self._keys))
+
+        before, after = F.get(self._cuts, F.expr("_slice - 1")), F.get(self._cuts, "_slice")
+        return in_own_group(before) | in_own_group(after)
+
+    def _is_reached(self, cut: Column) -> Column:
+        """Whether a row sorts at or after a cut. Comparing the two as structs is far slower."""
+        first_difference = (
+            (~F.equal_null(cut[name], name), F.isnull(cut[name]) | (cut[name] < F.col(name)))
+            for name in self._columns
+        )
+        return first_case(first_difference, otherwise=True)
 
     def _sample(self, rows: DataFrame) -> DataFrame:
         """A sorted uniform sample of fixed size: the point with the lowest hash in each bucket."""
         size = max(shuffle_partitions(rows.sparkSession), _MIN_SLICES) * _SAMPLES_PER_SLICE
-        draw = F.xxhash64(self._point)
-        drawn = rows.groupBy(F.pmod(draw, size)).agg(F.min_by(self._point, draw).alias("point"))
+        point, draw = F.struct(*self._columns), F.xxhash64(*self._columns)
+        drawn = rows.groupBy(F.pmod(draw, size)).agg(F.min_by(point, draw).alias("point"))
         return drawn.agg(F.expr("sort_array(collect_list(point)) AS points"))
-
-    @staticmethod
-    def _ends_a_full_slice(point: Column, index: Column) -> Column:
-        start = F.get("points", index - _SAMPLES_PER_SLICE)
-        return (index % _SAMPLES_PER_SLICE == 0) & (start["group"] == point["group"])

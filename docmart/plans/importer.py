@@ -104,12 +104,13 @@ class Importer:
         these files, which are returned as well.
         """
         with Scratch(self.store.spark) as scratch:
-            staged = scratch.save(self._parse(files, scratch))
+            staged = scratch.save(self._parse(files, scratch), fan_out=True)
             documents, next_id = merge.offer_ids(staged.drop("content"), self._next_id())
             changes: dict[str, Change] = {}
             if self._spans_files:
                 known_keys = self._known_keys(scratch)
-                documents = scratch.save(merge.match_across_files(documents, known_keys))
+                matched = merge.match_across_files(documents, known_keys)
+                documents = scratch.save(matched, fan_out=True)
                 changes[ROW_KEYS] = self._key_change(known_keys, merge.inserted_keys(documents))
             for table in self.layout.tables:
                 changes[table.name] = Append(merge.inserted_rows(documents, self.layout, table))

@@ -1,5 +1,7 @@
 """What is generated from each schema: its model, the type of its documents and an example."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,12 +93,13 @@ def _table_parts(models: DataFrame) -> DataFrame:
 
 def _statements(models: DataFrame) -> DataFrame:
     outputs = "statements array<struct<kind: string, name: string, definition: string>>"
-    rendered = map_rows(models, _render, ["tables"], outputs, ["schema_id"])
+    as_json = models.withColumn("tables", F.to_json("tables", {"ignoreNullFields": "false"}))
+    rendered = map_rows(as_json, _render, ["tables"], outputs, ["schema_id"])
     return rendered.selectExpr("schema_id", "inline(statements)")
 
 
-def _render(tables: list[dict]) -> tuple[list[tuple[str, str, str]]]:
-    layout = as_layout(tables)
+def _render(tables: str) -> tuple[list[tuple[str, str, str]]]:
+    layout = as_layout(json.loads(tables))
     statements = [
         ("table", t.name, f"CREATE TABLE IF NOT EXISTS `{t.name}` ({t.schema}) USING parquet")
         for t in layout.tables

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docmart.sources.hadoop import HadoopPath
 
+_MIN_BYTES_PER_TASK = 8 * 1024 * 1024
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The name of a shared folder that nothing has used yet."""
@@ -37,11 +39,18 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         HadoopPath(self._spark, self._folder).delete()
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and return a DataFrame that reads them back."""
+    def save(self, rows: DataFrame, fan_out: bool = False) -> DataFrame:
+        """Write ``rows`` and return a DataFrame that reads them back.
+
+        ``fan_out`` says that many tables will be written from them side by side. Each task leaves
+        a file in each of those, so few rows are then read by few tasks.
+        """
         path = f"{self._folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        saved = self._spark.read.schema(rows.schema).parquet(path)
+        if not fan_out:
+            return saved
+        return saved.coalesce(2 + HadoopPath(self._spark, path).size_bytes() // _MIN_BYTES_PER_TASK)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -1,10 +1,10 @@
 """The audit trail: one CSV record of eleven cells per decision of an import."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.functions.dates import ISO_DAY, ISO_TIME
-from docmart.functions.text import digits_as_number
+from docmart.functions.text import digits_as_number, matches
 
 # The header of an audit file.
 AUDIT_COLUMNS = (
@@ -17,43 +17,37 @@ SKIP = "skip"
 UNKNOWN_ELEMENT = "skip-no-table"
 FILE_SUMMARY = "file-summary"
 
-# The CSV parser accepts a line that was cut inside its last quoted cell; this pattern does not.
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
-_RECORD = rf'\A("?)({ISO_DAY}T{ISO_TIME})\1(?:,{_CELL}){{{len(AUDIT_COLUMNS) - 1}}}\z'
 _MAX_DIGITS = 18
 
 
 def read_audit(audit_lines: DataFrame, *events: str) -> DataFrame:
     """The typed records of the given events, or of all, once per ``line_id``."""
-    declared = ", ".join(f"`{column}` string" for column in AUDIT_COLUMNS)
-    cells = F.from_csv("line", declared, {"escape": '"'})
-    # Filters are not pushed through a generator, so each line is parsed once.
-    parsed = F.inline(F.array(F.struct(_logged_at().alias("logged_at"), cells.alias("cells"))))
-    records = audit_lines.select("line_id", parsed).where("logged_at IS NOT NULL")
+    records = _parse(audit_lines).where("is_record")
     if events:
-        records = records.where(F.col("cells.Event").isin(*events))
+        records = records.where(F.col("Event").isin(*events))
 
-    duration = F.expr(f"""CASE WHEN cells.Event IN ('{INSERT}', '{SKIP}') THEN cells.Reason
-                               WHEN cells.Event = '{FILE_SUMMARY}' THEN cells.FkColumn END""")
-    reported = F.expr(f"if(cells.Event = '{FILE_SUMMARY}', cells.Params, NULL)")
+    duration = F.expr(f"""CASE WHEN Event IN ('{INSERT}', '{SKIP}') THEN Reason
+                               WHEN Event = '{FILE_SUMMARY}' THEN FkColumn END""")
+    reported = F.expr(f"if(Event = '{FILE_SUMMARY}', Params, NULL)")
     numbers = {
-        "new_id": digits_as_number(F.col("cells.NewId"), _MAX_DIGITS),
-        "parent_id": digits_as_number(F.col("cells.ParentId"), _MAX_DIGITS),
+        "new_id": digits_as_number(F.col("NewId"), _MAX_DIGITS),
+        "parent_id": digits_as_number(F.col("ParentId"), _MAX_DIGITS),
         "duration_ms": digits_as_number(duration, _MAX_DIGITS),
         "reported_rows": digits_as_number(reported, _MAX_DIGITS),
     }
     typed = records.withColumns(numbers).selectExpr(
         "line_id",
         "logged_at",
-        "cells.File AS file_name",
-        "cells.Event AS event",
-        "cells.Element AS element_name",
-        "cells.Table AS table_name",
+        "File AS file_name",
+        "Event AS event",
+        "Element AS element_name",
+        "`Table` AS table_name",
         "new_id",
-        "cells.ParentTable AS parent_table",
+        "ParentTable AS parent_table",
         "parent_id",
         "duration_ms",
-        "cells.Params AS params",
+        "Params AS params",
         "reported_rows",
     )
     return typed.dropDuplicates(["line_id"])
@@ -61,9 +55,18 @@ def read_audit(audit_lines: DataFrame, *events: str) -> DataFrame:
 
 def unreadable_audit_lines(audit_lines: DataFrame) -> DataFrame:
     """The lines that are no audit record: headers, cut lines and nulls."""
-    return audit_lines.where(F.isnull(_logged_at())).select("line_id", "line").distinct()
+    return _parse(audit_lines).where("is_record IS NOT TRUE").select("line_id", "line").distinct()
+
 
+def _parse(audit_lines: DataFrame) -> DataFrame:
+    declared = ", ".join(f"`{column}` string" for column in [*AUDIT_COLUMNS, "_miscounted"])
+    cells = F.from_csv("line", declared, {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"})
+    # Filters are not pushed through a generator, so each line is parsed once.
+    parsed = audit_lines.select("line_id", "line", F.inline(F.array(cells)))
+    timed = parsed.selectExpr("*", "try_cast(concat(`Timestamp`, 'Z') AS timestamp) AS logged_at")
 
-def _logged_at() -> Column:
-    """The time of a line that is a whole audit record, else null."""
-    return F.concat(F.regexp_extract("line", _RECORD, 2), F.lit("Z")).try_cast("timestamp")
+    has_time = matches("Timestamp", f"{ISO_DAY}T{ISO_TIME}") & F.isnotnull("logged_at")
+    # The CSV parser accepts a line that was cut inside its last quoted cell; the pattern does not.
+    is_plain = F.expr(r"""NOT (contains(line, '"') OR contains(line, '\n') OR contains(line, '\r'))""")
+    is_whole = is_plain | matches("line", f"{_CELL}(?:,{_CELL})*+")
+    return timed.withColumn("is_record", F.isnull("_miscounted") & has_time & is_whole)

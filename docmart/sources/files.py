@@ -37,6 +37,9 @@ class Folder:
         self.location = location.rstrip("/")
         self._base = self._base.rstrip("/")
 
+    def create(self) -> None:
+        self._files.create_dir(self._base)
+
     def list_files(self, spark: SparkSession) -> DataFrame:
         """``source_path``, ``file_name``, ``size_bytes`` and ``modified_at`` of every file.
 

@@ -25,6 +25,9 @@ class HadoopPath:
     def is_folder(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isDirectory()
 
+    def size_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the last file in this folder, by name, that matches a glob pattern."""
         found = self._files.globStatus(self._as_path(self._path, pattern))

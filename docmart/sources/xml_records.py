@@ -7,7 +7,6 @@ Python. Types, checks, keys and everything that concerns more than one file are
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass, field
 from xml.etree import ElementTree
 
@@ -70,34 +69,34 @@ def find_records(root: ElementTree.Element, document: Shape) -> tuple[list[tuple
     An unknown element holds no values, but the records inside it count as if it were not there.
     """
     records, unknown = [], []
-    names, per_table, per_parent = _LowerLocalNames(), Counter(), Counter()
+    names, per_table, per_parent = _LowerLocalNames(), {}, {}
     open_elements = [(iter([root]), document, None, (), None)]
     while open_elements:
         children, shape, texts, ancestors, wrapper = open_elements[-1]
+        leaves, tables, branches = {} if wrapper else shape.slots, shape.children, shape.branches
         for element in children:
             name = names[element.tag]
-            is_leaf = wrapper is None and name in shape.slots and len(element) == 0
-            if is_leaf and element.text and not element.text.isspace():
-                texts[shape.slots[name]] = element.text
-            inner = shape.children.get(name)
-            if name in shape.branches and (is_leaf or inner):
+            is_leaf = name in leaves and not len(element)
+            if branches and name in branches and (is_leaf or name in tables):
                 slot = shape.slots[CHOSEN_BRANCH]
-                texts[slot] = texts[slot] or shape.branches[name]
-            if inner:
-                table_no, lineage = inner.table_no, (*ancestors, len(records))
-                per_table[table_no] += 1
-                per_parent[table_no, ancestors] += 1
-                numbers = per_table[table_no], per_parent[table_no, ancestors]
-                inner_texts = _own_texts(element, inner, names)
-                records.append((table_no, *numbers, ancestors, inner_texts))
+                texts[slot] = texts[slot] or branches[name]
+            if is_leaf and (text := element.text) and not text.isspace():
+                texts[leaves[name]] = text
+            if name in tables:
+                inner, lineage = tables[name], (*ancestors, len(records))
+                table_no, inner_texts = inner.table_no, _own_texts(element, inner, names)
+                family = table_no, ancestors
+                number = per_table[table_no] = per_table.get(table_no, 0) + 1
+                sibling_no = per_parent[family] = per_parent.get(family, 0) + 1
+                records.append((table_no, number, sibling_no, ancestors, inner_texts))
                 if wrapper:
                     wrapper["passed"] += 1
-                open_elements.append((iter(element), inner, inner_texts, lineage, None))
+                open_elements.append((iter(element[:]), inner, inner_texts, lineage, None))
                 break
             if not is_leaf:
                 parent = ancestors[-1] if ancestors else None
                 unknown.append({"element": local_name(element.tag), "parent": parent, "passed": 0})
-                open_elements.append((iter(element), shape, texts, ancestors, unknown[-1]))
+                open_elements.append((iter(element[:]), shape, texts, ancestors, unknown[-1]))
                 break
         else:
             open_elements.pop()
@@ -106,8 +105,8 @@ def find_records(root: ElementTree.Element, document: Shape) -> tuple[list[tuple
 
 class _LowerLocalNames(dict):
     def __missing__(self, tag: str) -> str:
-        self[tag] = local_name(tag).lower()
-        return self[tag]
+        name = self[tag] = local_name(tag).lower()
+        return name
 
 
 def _own_texts(element: ElementTree.Element, shape: Shape, names: dict) -> list[str | None]:

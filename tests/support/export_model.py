@@ -65,8 +65,8 @@ class Export:
 
     @property
     def stored(self):
-        firsts = {(r.anchor.number, r.identity): r for r in reversed(self.records)}
-        return [] if self.reason else list(firsts.values())
+        records = [] if self.reason else self.records
+        return list({(r.anchor.number, r.identity): r for r in reversed(records)}.values())
 
     def _read(self, content):
         if content is None:
