@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.functions.arrays import constant
@@ -24,6 +24,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``withColumns`` for expensive expressions, which must be computed only once per row.
+
+    The optimizer copies a plain projection into each filter and each lambda that uses it, where it
+    runs again per condition or per array element. It never does so with the output of a generator.
+    """
+    packed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*(c for c in rows.columns if c not in columns), F.inline(F.array(packed)))
+
+
 def totals_per_name(rows: DataFrame, name_column: str, names: Iterable[str]) -> DataFrame:
     """The sums of all other columns per name, with zeros for those of ``names`` without rows."""
     every_name = [{name_column: name} for name in names]

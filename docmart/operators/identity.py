@@ -1,10 +1,10 @@
 """Content keys, by which equal rows are recognised across files, runs and stored tables.
 
-A row's *signature* is its table's name and its stored values. Its *key* hashes the signature
-together with its parent's key, so rows are equal only under equal parents. A table with a
+A row's *signature* is a hash of its table's name and its stored values. Its *key* is a hash of the
+signatures of its ancestors and itself, so rows are equal only under equal parents. A table with a
 declared unique key starts afresh: there the values of that key alone identify a row.
 
-Keys are 128 bits of SHA-256. Among 10^12 rows the chance of any collision is about 10^-15.
+Hashes are 128 bits of SHA-256. Among 10^12 rows the chance of any collision is about 10^-15.
 """
 
 from collections.abc import Sequence
@@ -12,13 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docmart.functions.arrays import bind
 from docmart.layout import Layout, Table
 from docmart.mart import Mart
 from docmart.operators.documents import per_table, table_name
 from docmart.operators.frames import union_all
 
-_KEY_BYTES = 16
+_HASH_HEX_DIGITS = 32
 
 
 def identity_columns(table: Table) -> Sequence[str]:
@@ -27,14 +26,13 @@ def identity_columns(table: Table) -> Sequence[str]:
 
 def key_lineage(layout: Layout, table: Table) -> list[Table]:
     """The tables whose signatures make up a row's key, from the topmost down to its own."""
-    if table.unique_keys or table.parent is None:
-        return [table]
-    return [*key_lineage(layout, layout[table.parent]), table]
+    parent = _key_parent(layout, table)
+    return [table] if parent is None else [*key_lineage(layout, parent), table]
 
 
 def signature(name: Column, texts: Column) -> Column:
-    """A text that is equal exactly if the table and all values are; null differs from ''."""
-    return F.concat(name, F.to_json(texts))
+    """Equal exactly if the table's name and all texts are; null differs from ''."""
+    return _hash(F.concat(name, F.to_json(texts)))
 
 
 def row_signature(table: Table, columns: Sequence[str] | None = None) -> Column:
@@ -43,15 +41,13 @@ def row_signature(table: Table, columns: Sequence[str] | None = None) -> Column:
     return signature(F.lit(table.name), F.expr(f"CAST(array({texts}) AS array<string>)"))
 
 
-def chain_key(parent_key: Column | None, own_signature: Column) -> Column:
-    hashed = own_signature.cast("binary")
-    if parent_key is not None:
-        hashed = F.concat(parent_key, hashed)
-    return F.unhex(F.substring(F.sha2(hashed, 256), 1, 2 * _KEY_BYTES))
+def content_key(signatures: Column) -> Column:
+    """The key for the concatenated signatures of a row's key lineage."""
+    return F.unhex(_hash(signatures))
 
 
-def record_signatures(layout: Layout, records: Column, file_mark: Column | None = None) -> Column:
-    """The signatures of a file's records, whose texts are stored values in canonical spelling.
+def record_signatures(layout: Layout, file_mark: Column | None = None) -> Column:
+    """The signatures of a file's ``records``, whose texts are stored values in canonical spelling.
 
     Anchors have no values, so they are all equal. With a ``file_mark`` that no other file has,
     each anchor is distinct instead, and so is everything whose key depends on it.
@@ -70,52 +66,57 @@ def record_signatures(layout: Layout, records: Column, file_mark: Column | None
             texts = F.when(is_anchor, F.array(file_mark, position.cast("string"))).otherwise(texts)
         return signature(table_name(layout, record), texts)
 
-    return F.transform(records, of_record)
+    return F.transform("records", of_record)
 
 
-def record_keys(layout: Layout, records: Column, signatures: Column) -> Column:
-    """The keys of a file's records, from their signatures."""
+def record_keys(layout: Layout) -> Column:
+    """The keys of a file's ``records``, from their ``signatures``."""
 
-    def key_of(record: Column, position: Column, known: Column) -> Column:
+    def key_of(record: Column, position: Column) -> Column:
         length = per_table(layout, record, lambda table: len(key_lineage(layout, table)), "int")
-        chain = F.slice(F.array_append(record["ancestors"], position), -length, length)
-        return F.aggregate(chain, F.expr("X''"), lambda key, at: chain_key(key, F.get(known, at)))
+        lineage = F.slice(F.array_append(record["ancestors"], position), -length, length)
+        signatures = F.transform(lineage, lambda member: F.get("signatures", member))
+        return content_key(F.array_join(signatures, ""))
 
-    return bind(
-        signatures, lambda known: F.transform(records, lambda row, at: key_of(row, at, known))
-    )
+    return F.transform("records", key_of)
 
 
 def stored_keys(mart: Mart, tables: Sequence[Table]) -> DataFrame:
     """``table_name``, ``row_id`` and ``row_key`` of all rows in some tables of a mart.
 
-    Where a parent is missing, its id stands in for its key. Such a row equals no delivered record,
-    but does equal its copies under the same missing parent.
+    Where a parent is missing, its id stands in for its signatures. Such a row equals no delivered
+    record, but does equal its copies under the same missing parent.
     """
-    layout = mart.layout
-
-    def signed(table: Table) -> DataFrame:
-        own = {"table_name": F.lit(table.name), "_signature": row_signature(table)}
-        return mart[table.name].withColumns(own).select("row_id", "parent_id", *own)
-
-    def keyed(siblings: list[Table], parent: Table | None) -> DataFrame:
-        rows = union_all(map(signed, siblings))
-        if parent is None:
-            parent_key = None
-        elif parent.is_anchor:
-            parent_key = chain_key(None, row_signature(parent))
-        else:
-            parents = keyed([parent], key_parent(parent))
-            parents = parents.selectExpr("row_id AS parent_id", "row_key AS parent_key")
-            rows = rows.join(parents, "parent_id", "left")
-            parent_key = F.expr("coalesce(parent_key, binary(concat_ws(' ', 'lost', parent_id)))")
-        row_key = chain_key(parent_key, F.col("_signature"))
-        return rows.select("table_name", "row_id", row_key.alias("row_key"))
-
-    def key_parent(table: Table) -> Table | None:
-        return None if table.unique_keys or table.parent is None else layout[table.parent]
-
     families: dict[Table | None, list[Table]] = {}
     for table in tables:
-        families.setdefault(key_parent(table), []).append(table)
-    return union_all(keyed(siblings, parent) for parent, siblings in families.items())
+        families.setdefault(_key_parent(mart.layout, table), []).append(table)
+    signed = union_all(_with_signatures(mart, siblings) for siblings in families.values())
+    return signed.select("table_name", "row_id", content_key(F.col("signatures")).alias("row_key"))
+
+
+def _with_signatures(mart: Mart, siblings: list[Table]) -> DataFrame:
+    """The rows of sibling tables with the concatenated ``signatures`` of their key lineage."""
+    rows = union_all(
+        mart[table.name]
+        .select(F.lit(table.name), "row_id", "parent_id", row_signature(table))
+        .toDF("table_name", "row_id", "parent_id", "signatures")
+        for table in siblings
+    )
+    parent = _key_parent(mart.layout, siblings[0])
+    if parent is None:
+        return rows
+    if parent.is_anchor:
+        return rows.withColumn("signatures", F.concat(row_signature(parent), "signatures"))
+    parents = _with_signatures(mart, [parent]).selectExpr(
+        "row_id AS parent_id", "signatures AS above"
+    )
+    chained = "concat(coalesce(above, concat_ws(' ', 'lost', parent_id, 'then')), signatures)"
+    return rows.join(parents, "parent_id", "left").withColumn("signatures", F.expr(chained))
+
+
+def _key_parent(layout: Layout, table: Table) -> Table | None:
+    return None if table.unique_keys or table.parent is None else layout[table.parent]
+
+
+def _hash(text: Column) -> Column:
+    return F.substring(F.sha2(text, 256), 1, _HASH_HEX_DIGITS)

@@ -18,6 +18,7 @@ from docmart.functions.arrays import bind, constant, first_positions, positions
 from docmart.layout import Layout, Table
 from docmart.operators import identity
 from docmart.operators.documents import stored_texts
+from docmart.operators.frames import with_columns_once
 from docmart.operators.lookups import among, lookup
 from docmart.operators.ordered import sums_before
 from docmart.operators.shred import unpack
@@ -55,50 +56,52 @@ class Offer(NamedTuple):
     next_id: int
 
 
+def with_stored_values(gated: DataFrame, layout: Layout) -> DataFrame:
+    """Respell the texts of ``records`` as stored values. A broken file is left with no records."""
+    return with_columns_once(gated, records=_stored_records(layout))
+
+
 def with_signatures(
-    gated: DataFrame, layout: Layout, duplicates: Duplicates, batch: int = 0
+    documents: DataFrame, layout: Layout, duplicates: Duplicates, batch: int = 0
 ) -> DataFrame:
-    """Respell ``records`` as stored values and add their ``signatures``. A broken file has none.
+    """Add the ``signatures`` of the records.
 
     ``batch`` tells files apart that come with the same ``file_id`` in different imports.
     """
-    records, signatures = _signature_columns(layout, duplicates)
-    mark = F.expr(f"concat_ws('/', {batch}, file_id)")
-    respelled = gated.withColumns({"records": records, "_file_mark": mark})
-    return respelled.withColumn("signatures", signatures).drop("_file_mark")
+    marked = documents.withColumn("_file_mark", F.expr(f"concat_ws('/', {batch}, file_id)"))
+    return with_columns_once(marked, signatures=_signatures(layout, duplicates)).drop("_file_mark")
 
 
-def match_within_files(signed: DataFrame, layout: Layout, duplicates: Duplicates) -> DataFrame:
+def match_within_files(signed: DataFrame, layout: Layout) -> DataFrame:
     """Add ``row_keys``, and ``offsets`` that point at the first equal record of the file."""
-    row_keys, offsets = _matching_columns(layout, duplicates)
-    return signed.withColumn("row_keys", row_keys).withColumn("offsets", offsets).drop("signatures")
+    row_keys, offsets = _matching_columns(layout)
+    keyed = with_columns_once(signed, row_keys=row_keys).drop("signatures")
+    return with_columns_once(keyed, offsets=offsets)
 
 
 def keyed_documents(gated: DataFrame, layout: Layout, duplicates: Duplicates) -> DataFrame:
-    """Both steps above, for work that looks at each file alone."""
-    return match_within_files(with_signatures(gated, layout, duplicates), layout, duplicates)
+    """All three steps above, for work that looks at each file alone."""
+    signed = with_signatures(with_stored_values(gated, layout), layout, duplicates)
+    return match_within_files(signed, layout)
 
 
-def flag_first_records(sound: DataFrame, layout: Layout) -> DataFrame:
-    """Parsed files in which each record knows whether it ``is_first`` under its anchor."""
-    is_first = F.expr("transform(offsets, (offset, position) -> offset = position)")
-    flagged = F.zip_with("records", is_first, lambda record, flag: record.withField("is_first", flag))
-    return keyed_documents(sound, layout, Duplicates.WITHIN_ANCHOR).withColumn("records", flagged)
+def keep_every_record(documents: DataFrame) -> DataFrame:
+    """Add the ``offsets`` under which every record is inserted."""
+    return documents.withColumn("offsets", positions(F.col("records")))
 
 
 def split_by_table(matched: DataFrame, layout: Layout) -> DataFrame:
     """Put each table's records in a column of their own, so its writer reads nothing else."""
-    placed = matched.withColumn(
-        "records",
-        F.expr("""transform(records, (record, position) -> struct(
-            record.table_no, position, try_element_at(record.ancestors, -1) AS parent, record.texts
-        ))"""),
-    )
+    placed = F.expr("""transform(records, (record, position) -> struct(
+        record.table_no, position, try_element_at(record.ancestors, -1) AS parent, record.texts
+    ))""")
     per_table = [
         f"filter(records, record -> record.table_no = {no}) AS {_records_column(layout, table)}"
         for no, table in enumerate(layout.tables)
     ]
-    return placed.selectExpr("*", "records.table_no AS table_nos", *per_table).drop("records")
+    return matched.withColumn("records", placed).selectExpr(
+        "* EXCEPT (records)", "records.table_no AS table_nos", *per_table
+    )
 
 
 def offer_ids(documents: DataFrame, next_id: int) -> Offer:
@@ -185,6 +188,7 @@ def _records_column(layout: Layout, table: Table) -> str:
     return f"records_{layout.number(table.name)}"
 
 
+# These expressions depend only on the layout, so a service builds them once, not once per batch.
 @cache
 def _tally(layout: Layout, table_nos: str) -> Column:
     names = constant(layout.names, "array<string>")
@@ -197,18 +201,17 @@ def _tally(layout: Layout, table_nos: str) -> Column:
 
 
 @cache
-def _signature_columns(layout: Layout, duplicates: Duplicates) -> tuple[Column, Column]:
+def _stored_records(layout: Layout) -> Column:
     respelled = F.transform("records", lambda r: r.withField("texts", stored_texts(layout, r)))
+    return F.when(F.isnull("reason"), respelled).otherwise(F.array())
+
+
+@cache
+def _signatures(layout: Layout, duplicates: Duplicates) -> Column:
     file_mark = F.col("_file_mark") if duplicates is Duplicates.WITHIN_ANCHOR else None
-    return (
-        F.when(F.isnull("reason"), respelled).otherwise(F.array()),
-        identity.record_signatures(layout, F.col("records"), file_mark),
-    )
+    return identity.record_signatures(layout, file_mark)
 
 
 @cache
-def _matching_columns(layout: Layout, duplicates: Duplicates) -> tuple[Column, Column]:
-    row_keys = identity.record_keys(layout, F.col("records"), F.col("signatures"))
-    if duplicates is Duplicates.KEEP:
-        return row_keys, positions(F.col("records"))
-    return row_keys, first_positions(F.col("row_keys"))
+def _matching_columns(layout: Layout) -> tuple[Column, Column]:
+    return identity.record_keys(layout), first_positions(F.col("row_keys"))

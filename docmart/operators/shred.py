@@ -14,12 +14,13 @@ from docmart.operators.documents import stored_texts
 
 
 class Record:
-    """The expressions that describe one record of a known table."""
+    """The expressions that describe the record of a known table at a position of ``records``."""
 
-    def __init__(self, layout: Layout, table: Table, struct: Column):
+    def __init__(self, layout: Layout, table: Table, position: Column):
         self.layout = layout
         self.table = table
-        self.struct = struct
+        self.position = position
+        self.struct = F.get("records", position)
 
     @property
     def number(self) -> Column:
@@ -31,11 +32,6 @@ class Record:
         """Its number among its parent's records of the same table."""
         return self.struct["sibling_no"]
 
-    @property
-    def is_first(self) -> Column:
-        """Whether no equal record precedes it; known after ``merge.flag_first_records``."""
-        return self.struct["is_first"]
-
     @property
     def texts(self) -> Column:
         """All values as they were delivered, null where missing, in the order of the columns."""
@@ -51,16 +47,18 @@ class Record:
         return self.ancestor(self.table.parent)
 
     @property
-    def key(self) -> Column:
-        """Its content key, which equals that of a stored row with the same identity."""
+    def signature(self) -> Column:
+        texts = self.stored_texts
         if self.table.unique_keys:
-            values = [self.value(column) for column in identity.identity_columns(self.table)]
-            texts = F.array(*(value.cast("string") for value in values))
-        else:
-            texts = self.stored_texts
-        is_chained = len(identity.key_lineage(self.layout, self.table)) > 1
-        own_signature = identity.signature(F.lit(self.table.name), texts)
-        return identity.chain_key(self.parent.key if is_chained else None, own_signature)
+            columns = identity.identity_columns(self.table)
+            texts = F.array(*(self.value(column).cast("string") for column in columns))
+        return identity.signature(F.lit(self.table.name), texts)
+
+    @property
+    def key(self) -> Column:
+        """Its content key. For deep tables, ``merge.keyed_documents`` hashes far less."""
+        lineage = identity.key_lineage(self.layout, self.table)
+        return identity.content_key(F.concat(*(self.ancestor(t.name).signature for t in lineage)))
 
     def value(self, column: str) -> Column:
         """One stored value with its declared type."""
@@ -72,7 +70,7 @@ class Record:
         if name == self.table.name:
             return self
         position = F.get(self.struct["ancestors"], self.layout.level(name))
-        return Record(self.layout, self.layout[name], F.get("records", position))
+        return Record(self.layout, self.layout[name], position)
 
 
 Describe = Callable[[Record], Mapping[str, Column]]
@@ -82,11 +80,13 @@ def rows_of(layout: Layout, tables: Sequence[str], describe: Describe) -> Column
     """An array with a struct of what ``describe`` gives, per record of ``tables`` in the file."""
 
     def of_table(name: str) -> Column:
-        def as_row(struct: Column) -> Column:
-            columns = describe(Record(layout, layout[name], struct))
+        def as_row(position: Column) -> Column:
+            columns = describe(Record(layout, layout[name], position))
             return F.struct(*(value.alias(column) for column, value in columns.items()))
 
-        own = F.expr(f"filter(records, record -> record.table_no = {layout.number(name)})")
+        own = F.expr(f"""array_compact(transform(
+            records, (record, at) -> if(record.table_no = {layout.number(name)}, at, NULL)
+        ))""")
         return F.transform(own, as_row)
 
     return F.concat(*map(of_table, tables))

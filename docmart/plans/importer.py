@@ -103,26 +103,27 @@ class Importer:
         The commit includes ``notes`` and the changes that ``also`` derives from the outcomes of
         these files, which are returned as well.
         """
+        if self._spans_files:
+            self._refresh_keys()
         with Scratch(self.store.spark) as scratch:
             staged = scratch.save(self._parse(files, scratch), fan_out=True)
             documents, next_id = merge.offer_ids(staged.drop("content"), self._next_id())
-            changes: dict[str, Change] = {}
             if self._spans_files:
-                known_keys = self._known_keys(scratch)
+                known_keys = self.store.read(ROW_KEYS, "row_key binary, row_id bigint")
                 matched = merge.match_across_files(documents, known_keys)
                 documents = scratch.save(matched, fan_out=True)
-                changes[ROW_KEYS] = self._key_change(known_keys, merge.inserted_keys(documents))
-            for table in self.layout.tables:
-                changes[table.name] = Append(merge.inserted_rows(documents, self.layout, table))
-
             documents = self._with_outcomes(documents)
             outcomes = documents.selectExpr(*_OUTCOME_COLUMNS)
-            changes[OUTCOMES] = Append(outcomes)
-            changes |= set_aside(staged) | event_changes(self.store, outcome_events(outcomes))
-            if self.audit:
-                changes |= audit_changes(documents, self.layout)
+            changes = {
+                **also(outcomes),
+                **event_changes(self.store, outcome_events(outcomes)),
+                **(audit_changes(documents, self.layout) if self.audit else {}),
+                **self._row_changes(documents),
+                **set_aside(staged),
+                OUTCOMES: Append(outcomes),
+            }
             self.store.commit(
-                {**changes, **also(outcomes)},
+                changes,
                 {**(notes or {}), "next_id": next_id, "keys_for": self.duplicates.value},
                 forget=[] if self._spans_files else [ROW_KEYS],
             )
@@ -140,17 +141,16 @@ class Importer:
     def _spans_files(self) -> bool:
         return self.duplicates.spans_files(self.layout)
 
-    @property
-    def _keys_are_current(self) -> bool:
-        return ROW_KEYS in self.store and self.store.notes["keys_for"] == self.duplicates.value
-
     def _parse(self, files: DataFrame, scratch: Scratch) -> DataFrame:
-        gated = gate_files(files, self.layout)
-        signed = merge.with_signatures(gated, self.layout, self.duplicates, self.store.version)
-        if self._spans_files and tables_with_several_keys(self.layout):
+        """One row per file, with all that can be decided without giving out ids."""
+        layout = self.layout
+        documents = merge.with_stored_values(gate_files(files, layout), layout)
+        if self.duplicates is Duplicates.KEEP:
+            return merge.split_by_table(merge.keep_every_record(documents), layout)
+        signed = merge.with_signatures(documents, layout, self.duplicates, self.store.version)
+        if tables_with_several_keys(layout):
             signed = adopt_matching_signatures(signed, self.mart(), scratch)
-        matched = merge.match_within_files(signed, self.layout, self.duplicates)
-        staged = merge.split_by_table(matched, self.layout)
+        staged = merge.split_by_table(merge.match_within_files(signed, layout), layout)
         return staged if self._spans_files else staged.drop("row_keys")
 
     def _next_id(self) -> int:
@@ -164,14 +164,22 @@ class Importer:
         ids = self.mart().links(tables).selectExpr("greatest(max(row_id), max(parent_id), 0)")
         return ids.head()[0] + 1
 
-    def _known_keys(self, scratch: Scratch) -> DataFrame:
-        """The keys of all stored rows. They are kept as a table, and rebuilt if that is stale."""
-        if self._keys_are_current or not any(name in self.store for name in self.layout.names):
-            return self.store.read(ROW_KEYS, "row_key binary, row_id bigint")
-        return scratch.save(stored_keys(self.mart(), self.layout.tables).select("row_key", "row_id"))
-
-    def _key_change(self, known_keys: DataFrame, new_keys: DataFrame) -> Change:
-        return Append(new_keys) if self._keys_are_current else Replace(known_keys.union(new_keys))
+    def _refresh_keys(self) -> None:
+        """Rebuild the table of row keys if something other than such an import changed the mart."""
+        store = self.store
+        is_current = ROW_KEYS in store and store.notes["keys_for"] == self.duplicates.value
+        if not is_current and any(name in store for name in self.layout.names):
+            keys = stored_keys(self.mart(), self.layout.tables).select("row_key", "row_id")
+            store.commit({ROW_KEYS: Replace(keys)}, {"keys_for": self.duplicates.value})
+
+    def _row_changes(self, documents: DataFrame) -> dict[str, Change]:
+        changes = {
+            table.name: Append(merge.inserted_rows(documents, self.layout, table))
+            for table in self.layout.tables
+        }
+        if self._spans_files:
+            changes[ROW_KEYS] = Append(merge.inserted_keys(documents))
+        return changes
 
     def _with_outcomes(self, documents: DataFrame) -> DataFrame:
         counted = documents.withColumns({

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from docmart.sources.event_log import COPY, FAILURE, SUCCESS, as_log_records, complete_events
 from docmart.sources.store import Append, Change, Replace, Store
 
-EVENTS = "events"
-STATISTICS = "statistics"
+EVENTS = "import_events"
+STATISTICS = "import_statistics"
 
 # Per event type: the statistic that counts it, and the one that holds its latest time.
 _PER_TYPE = {

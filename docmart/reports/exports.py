@@ -7,7 +7,7 @@ from docmart import feeds
 from docmart.feeds import EXPORT_FEED
 from docmart.functions.arrays import constant
 from docmart.functions.dates import display_day_sql
-from docmart.operators.merge import flag_first_records
+from docmart.operators.merge import Duplicates, keyed_documents
 from docmart.operators.shred import Record, shred, unpack
 from docmart.schemas.view_sql import date_texts
 
@@ -26,16 +26,20 @@ def requisitions(documents: DataFrame) -> DataFrame:
 def keyed_diagnoses(documents: DataFrame) -> DataFrame:
     """Each diagnosis with its stored values and the content keys of itself and its ancestors."""
 
+    def key_of(record: Record) -> Column:
+        return F.hex(F.get("row_keys", record.position))
+
     def describe(record: Record) -> dict[str, Column]:
         return {
             "diag_no": record.number,
-            "rekv_key": F.hex(record.ancestor(feeds.REQUISITION).key),
-            "mate_key": F.hex(record.parent.key),
-            "diag_key": F.hex(record.key),
-            "texts": record.stored_texts,
+            "rekv_key": key_of(record.ancestor(feeds.REQUISITION)),
+            "mate_key": key_of(record.parent),
+            "diag_key": key_of(record),
+            "texts": record.texts,
         }
 
-    rows = shred(documents, EXPORT_FEED, [feeds.DIAGNOSIS], describe)
+    keyed = keyed_documents(documents, EXPORT_FEED, Duplicates.ACROSS_FILES)
+    rows = shred(keyed, EXPORT_FEED, [feeds.DIAGNOSIS], describe)
     return rows.selectExpr("* EXCEPT (texts)", *unpack(EXPORT_FEED[feeds.DIAGNOSIS]))
 
 
@@ -98,14 +102,14 @@ def code_report(documents: DataFrame) -> DataFrame:
 
     def describe(record: Record) -> dict[str, Column]:
         return {
-            "is_first": record.is_first,
+            "is_first": F.get("offsets", record.position) == record.position,
             "snomedkode": record.value("snomedkode"),
             "texts": record.ancestor(feeds.REQUISITION).texts,
         }
 
-    flagged = flag_first_records(documents, EXPORT_FEED)
+    keyed = keyed_documents(documents, EXPORT_FEED, Duplicates.WITHIN_ANCHOR)
     return (
-        shred(flagged, EXPORT_FEED, [feeds.DIAGNOSIS], describe)
+        shred(keyed, EXPORT_FEED, [feeds.DIAGNOSIS], describe)
         .where("is_first")
         .selectExpr("file_id", "snomedkode", *unpack(requisition))
         .selectExpr(

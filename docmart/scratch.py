@@ -18,7 +18,8 @@ _MIN_BYTES_PER_TASK = 8 * 1024 * 1024
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The name of a shared folder that nothing has used yet."""
-    return f"{_shared_root(spark).rstrip('/')}/docmart-{purpose}-{uuid.uuid4().hex}"
+    name = f"docmart-{purpose}-{uuid.uuid4().hex}"
+    return HadoopPath(spark, f"{_shared_root(spark)}/{name}").qualified()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every expression slows the planning of each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One import compiles more classes than the default cache holds, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

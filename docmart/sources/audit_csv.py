@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docmart.functions.dates import ISO_DAY, ISO_TIME
 from docmart.functions.text import digits_as_number, matches
+from docmart.operators.frames import with_columns_once
 
 # The header of an audit file.
 AUDIT_COLUMNS = (
@@ -61,8 +62,7 @@ def unreadable_audit_lines(audit_lines: DataFrame) -> DataFrame:
 def _parse(audit_lines: DataFrame) -> DataFrame:
     declared = ", ".join(f"`{column}` string" for column in [*AUDIT_COLUMNS, "_miscounted"])
     cells = F.from_csv("line", declared, {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"})
-    # Filters are not pushed through a generator, so each line is parsed once.
-    parsed = audit_lines.select("line_id", "line", F.inline(F.array(cells)))
+    parsed = with_columns_once(audit_lines, cells=cells).select("line_id", "line", "cells.*")
     timed = parsed.selectExpr("*", "try_cast(concat(`Timestamp`, 'Z') AS timestamp) AS logged_at")
 
     has_time = matches("Timestamp", f"{ISO_DAY}T{ISO_TIME}") & F.isnotnull("logged_at")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docmart.functions.dates import ISO_DAY, ISO_TIME
 from docmart.functions.text import matches
-from docmart.operators.frames import no_rows, union_all
+from docmart.operators.frames import no_rows, union_all, with_columns_once
 
 SUCCESS = "file-success"
 FAILURE = "file-failure"
@@ -56,8 +56,8 @@ def as_log_records(events: DataFrame) -> DataFrame:
 def _parse(log_lines: DataFrame) -> DataFrame:
     declared = ", ".join(f"`{key}` {data_type}" for key, (_, data_type) in _FIELDS.items())
     fields = F.from_json("line", f"ts string, {declared}, _unfit string", _STRICT_JSON)
-    # Filters are not pushed through a generator, so each line is parsed once.
-    parsed = log_lines.where("log_name = 'events'").select("*", F.inline(F.array(fields)))
+    lines = log_lines.where("log_name = 'events'")
+    parsed = with_columns_once(lines, fields=fields).select("line_id", "line", "fields.*")
 
     is_time = matches("ts", rf"{ISO_DAY}T{ISO_TIME}(?:\.[0-9]+)?Z")
     timed = parsed.withColumn("ts", F.when(is_time, F.expr("try_cast(ts AS timestamp)")))

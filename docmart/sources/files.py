@@ -8,6 +8,7 @@ all three, so folders are reached through Arrow's file systems (local or mounted
 import math
 import os
 import re
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,8 @@ class Folder:
 
     def __init__(self, location: str):
         if re.match("[a-z0-9]+:/", location):
-            self._files, self._base = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
+            uri = quote(re.sub("^s3a:", "s3:", location), safe=":/@")
+            self._files, self._base = fs.FileSystem.from_uri(uri)
         else:
             location = os.path.abspath(location)
             self._files, self._base = fs.LocalFileSystem(), location

@@ -1,8 +1,7 @@
 """The few metadata operations that Spark's readers and writers do not offer."""
 
-from __future__ import annotations
-
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -28,25 +27,20 @@ class HadoopPath:
     def size_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the last file in this folder, by name, that matches a glob pattern."""
+    def last_match(self, pattern: str) -> str | None:
+        """The last file in this folder, by name, that matches a glob pattern."""
         found = self._files.globStatus(self._as_path(self._path, pattern))
-        if not found:
-            return None
-        stream = self._files.open(found[len(found) - 1].getPath())
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        return found[len(found) - 1].getPath().toString() if found else None
+
+    def read_bytes(self) -> bytes:
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
 
     def publish(self, text: str) -> None:
         """Make a new file appear with all of its text at once; fail if it is already there."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             self._files.delete(draft, False)
             raise FileExistsError(self._path.toString())

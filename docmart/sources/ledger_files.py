@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from docmart.functions.text import non_blank
 from docmart.operators.frames import union_all
-from docmart.operators.ledger import ENTRY_COLUMNS, legacy_entries
+from docmart.operators.ledger import ENTRY_COLUMNS, FAILED, legacy_entries
 from docmart.operators.ordered import number_rows
 from docmart.sources.store import Append, Replace, Store
 
-LEDGER = "ledger"
-HISTORY = "history"
+LEDGER = "file_ledger"
+HISTORY = "name_history"
 
 # Per column of the ledger: its key in the JSON form, and its type.
 JSON_KEYS = {
@@ -71,6 +71,12 @@ def save_ledger(store: Store, entries: DataFrame) -> None:
     store.commit(ledger_change(entries))
 
 
+def forget_failures(store: Store) -> None:
+    """Make the next poll take the failed files again although they have not changed."""
+    unknown_time = F.expr(f"if(status = {FAILED}, NULL, modified_at)")
+    save_ledger(store, load_ledger(store).withColumn("modified_at", unknown_time))
+
+
 def number_new_entries(entries: DataFrame) -> DataFrame:
     """Put the entries that have no id yet at the end of the list."""
     added = entries.where("entry_id IS NULL")

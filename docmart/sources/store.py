@@ -11,7 +11,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -74,8 +74,9 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or new_folder(spark, "store")).rstrip("/")
-        manifest = json.loads(HadoopPath(spark, self._commits).read_last("*.json") or "{}")
+        self.root = HadoopPath(spark, root).qualified() if root else new_folder(spark, "store")
+        latest = HadoopPath(spark, self._commits).last_match("*.json")
+        manifest = json.loads(HadoopPath(spark, latest).read_bytes()) if latest else {}
         self.version: int = manifest.get("version", 0)
         self.notes: dict[str, object] = manifest.get("notes", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})
@@ -83,6 +84,9 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table, oldest first."""
         writes = self._tables[name]["writes"] if name in self else []
@@ -136,6 +140,14 @@ class Store:
             emptied = {name: {**self._tables[name], "writes": []}}
             self._publish(self._tables_without(forget) | emptied, self.notes)
 
+    def compact(self) -> None:
+        """Rewrite each table that many batches have added to as one folder of well-sized files."""
+        self.commit({
+            name: Replace(self.read(name).hint("rebalance"), table["format"])
+            for name, table in self._tables.items()
+            if len(table["writes"]) > 1
+        })
+
     def write_table(self, name: str, write: str, change: Change) -> None:
         """Write the files of one change. They count for nothing until ``commit`` lists them."""
         folder = f"{self.root}/{name}/{write}"

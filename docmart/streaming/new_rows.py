@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docmart.layout import Table
 from docmart.mart import Mart
 from docmart.operators.documents import sound_documents
+from docmart.operators.frames import spread
 from docmart.operators.identity import stored_keys
 from docmart.operators.lookups import unseen
 from docmart.operators.shred import shred, unpack
@@ -26,7 +27,7 @@ def pass_on_new_rows(
 
     def append(batch: DataFrame, progress: dict[str, int]) -> None:
         records = shred(
-            sound_documents(batch, layout),
+            sound_documents(spread(batch, "file_id"), layout),
             layout,
             [name],
             lambda record: {"row_key": record.key, "texts": record.stored_texts},

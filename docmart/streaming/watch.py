@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docmart.functions.text import base_name, is_xml_name
+from docmart.operators.frames import spread
 from docmart.plans.importer import Importer
 from docmart.scratch import Scratch
 from docmart.sources.files import Folder
@@ -18,8 +19,12 @@ def watch_files(
     importer: Importer, files: DataFrame, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Import the XML files in a stream of rows with ``file_id``, ``file_name`` and ``content``."""
+
+    def import_batch(batch: DataFrame, progress: dict[str, int]) -> None:
+        importer.import_files(spread(batch, "file_id"), progress)
+
     xml_files = files.where(is_xml_name("file_name"))
-    return start_stream(xml_files, importer.store, "files", importer.import_files, interval_seconds)
+    return start_stream(xml_files, importer.store, "files", import_batch, interval_seconds)
 
 
 def watch_folder(
