@@ -111,7 +111,7 @@ def _model(options: argparse.Namespace) -> None:
     """Write summaries, relational models and example documents for a folder of XSD files."""
     store = _store(options)
     with Scratch(store.spark) as scratch:
-        files = scratch.save(corpus.read_schema_folder(store.spark, _existing(options.schemas)))
+        files = corpus.read_schema_folder(_existing(options.schemas), scratch)
         corpus.write_summaries(files, store)
         examples = artifacts.example_documents(catalog.read_declarations(files))
         store.commit({"example_documents": Replace(examples, "json")})
@@ -187,7 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> Callable:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        purpose = run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
         return added.add_argument
 

@@ -12,6 +12,12 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), F.lit(data_type))
 
 
+def as_texts(columns: Iterable[str]) -> str:
+    """SQL for an array with the values of some columns, each as text."""
+    texts = ", ".join(f"string(`{column}`)" for column in columns)
+    return f"CAST(array({texts}) AS array<string>)"
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

@@ -30,7 +30,7 @@ class Domain:
 
 @dataclass(frozen=True)
 class Field:
-    """A value column. Names hold no underscore, so they never clash with ids and derived columns."""
+    """A value column. Names hold no underscore, so they clash with no id or derived column."""
 
     name: str
     domain: Domain
@@ -60,11 +60,6 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
-    @property
-    def sql_columns(self) -> list[str]:
-        """The column names quoted for SQL, since a schema may well call a value 'order'."""
-        return [f"`{name}`" for name in self.columns]
-
     @property
     def is_anchor(self) -> bool:
         """Whether this is a root without values, which only gives its children a parent."""

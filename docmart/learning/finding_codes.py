@@ -55,7 +55,8 @@ def conclusions(mart: Mart) -> DataFrame:
     texts = join_in_order(pieces, ["mate_id"], ["place", "row_id"], "text")
     codes = mart[DIAGNOSIS].select("parent_id", "row_id", code_of("snomedkode"))
     findings = codes.toDF("mate_id", "row_id", "label").where("startswith(label, 'M')")
-    return texts.join(first_per_key(findings, ["mate_id"], ["row_id"]), "mate_id", "left").selectExpr(
+    labels = first_per_key(findings, ["mate_id"], ["row_id"])
+    return texts.join(labels, "mate_id", "left").selectExpr(
         "mate_id",
         "label",
         "length(text) % 5 = 0 AS held_out",

@@ -6,7 +6,7 @@ known within the row, and a file is accepted or rejected as a whole without a sh
 
 import time
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +53,7 @@ def gate_documents(
 
     Of several reasons the first in alphabetical order is given, which puts unfit types first.
     """
-    reasons = F.transform(
-        "records", lambda record: F.array_min(map_values(layout, record, rejection_reason))
-    )
-    parsed = parse_documents(files, layout, keep)
-    return parsed.withColumn("reason", F.coalesce("reason", F.array_min(reasons)))
+    return parse_documents(files, layout, keep).withColumn("reason", _first_reason(layout))
 
 
 def sound_documents(
@@ -114,6 +110,14 @@ def stored_texts(layout: Layout, record: Column) -> Column:
     return map_values(layout, record, lambda text, dom: stored_value(text, dom).cast("string"))
 
 
+@cache
+def _first_reason(layout: Layout) -> Column:
+    reasons = F.transform(
+        "records", lambda record: F.array_min(map_values(layout, record, rejection_reason))
+    )
+    return F.coalesce("reason", F.array_min(reasons))
+
+
 def _parse(shape: Shape, content: str | bytes | None) -> tuple:
     if content is None:
         return UNREADABLE, None, 0, [], []

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docmart.functions.arrays import as_texts
 from docmart.layout import Layout, Table
 from docmart.mart import Mart
 from docmart.operators.documents import per_table, table_name
@@ -37,8 +38,7 @@ def signature(name: Column, texts: Column) -> Column:
 
 def row_signature(table: Table, columns: Sequence[str] | None = None) -> Column:
     """The signature of a flat row that has the table's columns."""
-    texts = ", ".join(f"string(`{column}`)" for column in columns or identity_columns(table))
-    return signature(F.lit(table.name), F.expr(f"CAST(array({texts}) AS array<string>)"))
+    return signature(F.lit(table.name), F.expr(as_texts(columns or identity_columns(table))))
 
 
 def content_key(signatures: Column) -> Column:

@@ -57,9 +57,8 @@ def legacy_entries(names: DataFrame) -> DataFrame:
         "status": IMPORTED,
         "updated_at": "current_timestamp()",
     }
-    return names.selectExpr(
-        *(name if name in names.columns else f"{defaults[name]} AS {name}" for name in ENTRY_COLUMNS)
-    )
+    lacking = [f"{sql} AS {name}" for name, sql in defaults.items() if name not in names.columns]
+    return names.selectExpr("*", *lacking).select(*ENTRY_COLUMNS)
 
 
 def latest_entries(entries: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     return last_per_key(with_path, ["path_key"], ["entry_id"], F.expr("count(*) AS entries"))
 
 
-def judge_files(
+def classify_files(
     files: DataFrame, entries: DataFrame, order: Sequence[str], scratch: Scratch
 ) -> DataFrame:
     """Add ``verdict`` and ``entry_id`` to files that have one row per ``path_key``.
@@ -93,8 +92,8 @@ def judge_files(
     ])
 
 
-def judge_sightings(sightings: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """Like ``judge_files``, for XML files that may be seen many times, in ``file_id`` order.
+def classify_sightings(sightings: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """Like ``classify_files``, for XML files that may be seen many times, in ``file_id`` order.
 
     Only the first sighting of a path is held against the ledger, each later one against the
     sighting before it.
@@ -104,7 +103,7 @@ def judge_sightings(sightings: DataFrame, entries: DataFrame, scratch: Scratch)
     )
     version = F.struct("size_bytes", "modified_at")
     chained = scratch.save(last_before(keyed, ["path_key"], ["file_id"], version, "previous"))
-    first = judge_files(chained.where("previous IS NULL"), entries, ["file_id"], scratch)
+    first = classify_files(chained.where("previous IS NULL"), entries, ["file_id"], scratch)
     later = chained.where("previous IS NOT NULL").withColumn(
         "verdict", F.when(F.col("previous") == version, "unchanged").otherwise("changed")
     )
@@ -118,7 +117,7 @@ def must_copy() -> Column:
 def files_to_copy(files: DataFrame, entries: DataFrame) -> DataFrame:
     """The changed files, and those whose path and name the ledger does not know at all.
 
-    Unlike ``judge_files`` this uses no legacy entry up: one entry covers every path of its name.
+    Unlike ``classify_files`` this uses no legacy entry up: one entry covers every path of its name.
     """
     known_names = _legacy_names(entries).selectExpr("name_key", "true AS name_known").distinct()
     judged = lookup(_compare(files, entries), known_names, ["name_key"])
@@ -209,7 +208,7 @@ def with_landing_names(files: DataFrame, waiting: DataFrame) -> DataFrame:
     return (
         lookup(files, owners, ["name_key"])
         .withColumn("collides", F.expr("owner IS DISTINCT FROM path_key"))
-        .withColumn("landing_name", F.when(F.col("collides"), suffixed).otherwise(F.col("file_name")))
+        .withColumn("landing_name", F.coalesce(F.when(F.col("collides"), suffixed), "file_name"))
         .drop("owner")
     )
 

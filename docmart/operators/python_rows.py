@@ -1,6 +1,8 @@
 """Running a small Python helper for each row, fed with Arrow batches."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,15 +29,29 @@ def map_rows(
     added = StructType.fromDDL(outputs)
     added_fields = to_arrow_schema(added)
 
+    def extend(part: pa.RecordBatch) -> pa.RecordBatch:
+        results = map(function, *(part[name].to_pylist() for name in inputs))
+        columns = {name: part[name] for name in keep}
+        for field, values in zip(added_fields, zip(*results)):
+            columns[field.name] = pa.array(values, field.type)
+        return pa.record_batch(columns)
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS_AT_A_TIME):
-                part = batch.slice(start, _ROWS_AT_A_TIME)
-                results = map(function, *(part[name].to_pylist() for name in inputs))
-                columns = {name: part[name] for name in keep}
-                for field, values in zip(added_fields, zip(*results)):
-                    columns[field.name] = pa.array(values, field.type)
-                yield pa.record_batch(columns)
+                with _collector_paused():
+                    extended = extend(batch.slice(start, _ROWS_AT_A_TIME))
+                yield extended
 
     schema = StructType([*(rows.schema[name] for name in keep), *added.fields])
     return rows.select(*dict.fromkeys(keep + inputs)).mapInArrow(apply, schema)
+
+
+@contextmanager
+def _collector_paused() -> Iterator[None]:
+    """Parsed documents hold no cycles, and searching them for some takes a third of the time."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()

@@ -22,10 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.layout import Layout, Table
-from docmart.operators.documents import gate_documents
 from docmart.operators.frames import literal_rows, totals_per_name, union_all
 from docmart.operators.merge import Duplicates, keyed_documents
-from docmart.scratch import materialize
+from docmart.plans.gate import admit, gate_files
+from docmart.sources.store import Store
+
+# A file's distinct rows as the parameters of their inserts, sorted by table and key.
+_INSERTS = """sort_array(filter(
+    transform(records, (record, at) -> struct(record.table_no, concat(
+        array(hex(row_keys[at]), hex(row_keys[try_element_at(record.ancestors, -1)])), record.texts
+    ) AS cells)),
+    (statement, at) -> offsets[at] = at
+))"""
 
 
 @dataclass(frozen=True)
@@ -41,17 +49,22 @@ class Dialect:
     mark: str = "?"
     types: Mapping[str, str] = field(default_factory=dict)
 
+    def create_statement(self, table: Table) -> str:
+        link = f' NOT NULL REFERENCES "{table.parent}" (row_id)' if table.parent else ""
+        columns = ["row_id char(32) PRIMARY KEY", f"parent_id char(32){link}"]
+        for column in table.fields:
+            data_type = self.types.get(column.domain.spark_type, column.domain.spark_type)
+            constraint = " NOT NULL" if column.domain.required else ""
+            columns.append(f'"{column.name}" {data_type}{constraint}')
+        return self.create.format(table=f'"{table.name}"', columns=", ".join(columns))
+
+    def insert_statement(self, table: Table) -> str:
+        columns = ["row_id", "parent_id", *(f'"{name}"' for name in table.columns)]
+        marks = ", ".join([self.mark] * len(columns))
+        return self.insert.format(table=f'"{table.name}"', columns=", ".join(columns), marks=marks)
+
 
 SQLITE = Dialect(types={"string": "text"})
-POSTGRESQL = Dialect(
-    mark="%s",
-    types={
-        "string": "text",
-        "tinyint": "smallint",
-        "double": "double precision",
-        "timestamp_ntz": "timestamp",
-    },
-)
 SQL_SERVER = Dialect(
     create="IF OBJECT_ID('{table}') IS NULL CREATE TABLE {table} ({columns})",
     insert=(
@@ -81,37 +94,36 @@ class Database:
 
 
 def sqlite_database(location: str) -> Database:
-    """A SQLite file. It must lie on a file system that is mounted on every executor."""
+    """A SQLite file, for trials on one machine. It takes one writer at a time."""
     parts = urlsplit(location)
     if parts.scheme not in ("", "file"):
         raise ValueError(f"SQLite cannot open {location}; pass a database of your own")
     Path(parts.path).parent.mkdir(parents=True, exist_ok=True)
-    return Database(partial(_connect_sqlite, parts.path), SQLITE)
+    with closing(_connect_sqlite(parts.path)) as connection:
+        connection.execute("PRAGMA journal_mode = WAL")
+    return Database(partial(_connect_sqlite, parts.path), SQLITE, connections=2)
 
 
-def load_into_database(files: DataFrame, layout: Layout, database: Database) -> DataFrame:
+def load_into_database(
+    files: DataFrame, layout: Layout, database: Database, quarantine: Store
+) -> DataFrame:
     """Store the sound ``files`` and report, per table, what was read and what the database holds.
 
     Missing tables are created. Equal records are stored once, whatever their file.
     """
-    matched = keyed_documents(gate_documents(files, layout), layout, Duplicates.ACROSS_FILES)
-    prepared = materialize(
-        matched.selectExpr(
-            "file_id",
+    keyed = keyed_documents(gate_files(files, layout), layout, Duplicates.ACROSS_FILES)
+    prepared = admit(
+        keyed.selectExpr(
+            "* EXCEPT (records, row_keys, offsets, `unknown`)",
             "records.table_no AS table_nos",
-            """sort_array(filter(
-                transform(records, (record, at) -> struct(record.table_no, concat(
-                    array(hex(row_keys[at]), hex(row_keys[try_element_at(record.ancestors, -1)])),
-                    record.texts
-                ) AS cells)),
-                (statement, at) -> offsets[at] = at
-            )) AS inserts""",
-        )
+            f"{_INSERTS} AS inserts",
+        ),
+        quarantine,
     )
 
-    _run(database, [_create_statement(table, database.dialect) for table in layout.tables])
+    _run(database, [database.dialect.create_statement(table) for table in layout.tables])
     before = _count_rows(database, layout)
-    statements = [_insert_statement(table, database.dialect) for table in layout.tables]
+    statements = [database.dialect.insert_statement(table) for table in layout.tables]
     shares = prepared.repartition(database.connections, "file_id").select("file_id", "inserts")
     sent = shares.mapInArrow(partial(_send, database.connect, statements), "file_id bigint")
     sent.write.format("noop").mode("append").save()
@@ -120,8 +132,7 @@ def load_into_database(files: DataFrame, layout: Layout, database: Database) ->
 
 def _connect_sqlite(path: str) -> sqlite3.Connection:
     connection = sqlite3.connect(path, timeout=3600, isolation_level="IMMEDIATE")
-    for setting in ("foreign_keys = ON", "journal_mode = WAL", "synchronous = NORMAL"):
-        connection.execute(f"PRAGMA {setting}")
+    connection.executescript("PRAGMA foreign_keys = ON; PRAGMA synchronous = NORMAL")
     return connection
 
 
@@ -139,21 +150,6 @@ def _send(
             yield batch.select(["file_id"])
 
 
-def _create_statement(table: Table, dialect: Dialect) -> str:
-    link = f' NOT NULL REFERENCES "{table.parent}" (row_id)' if table.parent else ""
-    columns = ["row_id char(32) PRIMARY KEY", f"parent_id char(32){link}"]
-    for column in table.fields:
-        data_type = dialect.types.get(column.domain.spark_type, column.domain.spark_type)
-        columns.append(f'"{column.name}" {data_type}' + " NOT NULL" * column.domain.required)
-    return dialect.create.format(table=f'"{table.name}"', columns=", ".join(columns))
-
-
-def _insert_statement(table: Table, dialect: Dialect) -> str:
-    columns = ["row_id", "parent_id", *(f'"{name}"' for name in table.columns)]
-    marks = ", ".join([dialect.mark] * len(columns))
-    return dialect.insert.format(table=f'"{table.name}"', columns=", ".join(columns), marks=marks)
-
-
 def _run(database: Database, statements: list[str]) -> None:
     with closing(database.connect()) as connection:
         cursor = connection.cursor()

@@ -1,6 +1,7 @@
 """Sorting delivered files into those that may be imported and those that go to quarantine."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docmart.layout import Layout
 from docmart.operators.documents import gate_documents
@@ -19,6 +20,7 @@ FILE_COLUMNS = {
     "size_bytes": "bigint",
     "modified_at": "timestamp",
 }
+_AS_DELIVERED = (*FILE_COLUMNS, "binary(content) AS content")
 
 
 def gate_files(files: DataFrame, layout: Layout) -> DataFrame:
@@ -31,27 +33,27 @@ def gate_files(files: DataFrame, layout: Layout) -> DataFrame:
     return gate_documents(complete, layout, keep=complete.columns)
 
 
-def set_aside(gated: DataFrame) -> dict[str, Change]:
-    """The changes that archive the sound files and quarantine the others with their reason."""
-    contents = gated.selectExpr(*FILE_COLUMNS, "binary(content) AS content", "reason", "detail")
-    return {
-        ARCHIVE: Append(contents.where("reason IS NULL").drop("reason", "detail")),
-        QUARANTINE: Append(contents.where("reason IS NOT NULL")),
-    }
+def quarantine_change(gated: DataFrame) -> dict[str, Change]:
+    """The change that sets the broken files aside, with their content and their reason."""
+    broken = gated.where("reason IS NOT NULL")
+    return {QUARANTINE: Append(broken.selectExpr(*_AS_DELIVERED, "reason", "detail"))}
+
+
+def archive_change(gated: DataFrame) -> dict[str, Change]:
+    """The change that keeps the sound files as they were delivered."""
+    return {ARCHIVE: Append(gated.where("reason IS NULL").selectExpr(*_AS_DELIVERED))}
 
 
 def screen_files(files: DataFrame, layout: Layout, store: Store) -> None:
     """Write each file, unchanged, to either the archive or the quarantine; import nothing."""
     with Scratch(store.spark) as scratch:
-        store.commit(set_aside(scratch.save(gate_files(files, layout).drop("records", "unknown"))))
+        gated = scratch.save(gate_files(files, layout).drop("records", "unknown"), fan_out=True)
+        store.commit(archive_change(gated) | quarantine_change(gated))
 
 
-def admit_files(files: DataFrame, layout: Layout, store: Store) -> DataFrame:
-    """Quarantine the broken files and return the others, parsed."""
-    gated = materialize(
-        gate_files(files, layout).selectExpr(
-            "* EXCEPT (content)", "if(reason IS NULL, NULL, content) AS content"
-        )
-    )
-    store.commit({QUARANTINE: set_aside(gated)[QUARANTINE]})
+def admit(gated: DataFrame, store: Store) -> DataFrame:
+    """Quarantine the broken ones of some gated files, and return the others without content."""
+    needed = F.when(F.isnotnull("reason"), F.col("content"))
+    gated = materialize(gated.withColumn("content", needed))
+    store.commit(quarantine_change(gated))
     return gated.where("reason IS NULL").drop("content")

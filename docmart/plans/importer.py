@@ -22,7 +22,7 @@ from docmart.operators.merge import Duplicates
 from docmart.operators.ordered import sums_before
 from docmart.operators.unique_keys import adopt_matching_signatures, tables_with_several_keys
 from docmart.plans.audit_trail import audit_changes
-from docmart.plans.gate import FILE_COLUMNS, gate_files, set_aside
+from docmart.plans.gate import FILE_COLUMNS, archive_change, gate_files, quarantine_change
 from docmart.plans.statistics import event_changes
 from docmart.scratch import Scratch
 from docmart.sources.event_log import FAILURE, SUCCESS
@@ -73,12 +73,11 @@ class Importer:
         Files modified in the last ``settle_seconds`` may still be written and are left for later.
         """
         folder = Folder(inbox)
-        listing = folder.list_files(self.store.spark).where(is_xml_name("file_name"))
-        if settle_seconds:
-            settled = datetime.now(UTC) - timedelta(seconds=settle_seconds)
-            listing = listing.where(F.col("modified_at") <= settled)
         with Scratch(self.store.spark) as scratch:
-            waiting = scratch.save(listing)
+            waiting = folder.list_files(scratch).where(is_xml_name("file_name"))
+            if settle_seconds:
+                settled = datetime.now(UTC) - timedelta(seconds=settle_seconds)
+                waiting = waiting.where(F.col("modified_at") <= settled)
             if OUTCOMES in self.store:
                 version = ["source_path", "size_bytes", "modified_at"]
                 waiting = scratch.save(unseen(waiting, self.outcomes(), version))
@@ -119,7 +118,8 @@ class Importer:
                 **event_changes(self.store, outcome_events(outcomes)),
                 **(audit_changes(documents, self.layout) if self.audit else {}),
                 **self._row_changes(documents),
-                **set_aside(staged),
+                **archive_change(staged),
+                **quarantine_change(staged),
                 OUTCOMES: Append(outcomes),
             }
             self.store.commit(

@@ -29,7 +29,7 @@ DEFAULT_POLL_SECONDS = 300
 MIN_POLL_SECONDS = 30
 LAST_POLL = "last_poll"
 
-_SIGHTING_COLUMNS = ("file_id", "source_path", "file_name", "size_bytes", "modified_at")
+_SIGHTING = ("file_id", "source_path", "file_name", "size_bytes", "modified_at")
 _LANDING_SUBFOLDERS = 64
 
 _log = logging.getLogger(__name__)
@@ -59,8 +59,7 @@ def poll_folder(importer: Importer, share: str) -> None:
     """Poll a folder once. Files that the ledger knows are listed but not opened."""
     folder = Folder(share)
     with Scratch(importer.store.spark) as scratch:
-        listing = scratch.save(folder.list_files(importer.store.spark))
-        sightings, notes = importer.number_files(listing)
+        sightings, notes = importer.number_files(folder.list_files(scratch))
         poll_sightings(importer, scratch.save(sightings), folder.read, notes)
 
 
@@ -79,7 +78,7 @@ def poll_sightings(
     import_waiting(importer)
     with Scratch(store.spark) as scratch:
         entries = load_ledger(store)
-        verdicts = ledger.judge_sightings(sightings.select(*_SIGHTING_COLUMNS), entries, scratch)
+        verdicts = ledger.classify_sightings(sightings.select(*_SIGHTING), entries, scratch)
         verdicts = scratch.save(_with_local_paths(verdicts, store))
         copies = verdicts.where(ledger.must_copy())
         changes: dict[str, Change] = {LAST_POLL: Replace(verdicts)}

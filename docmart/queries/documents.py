@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docmart.feeds import EXPORT_FEED, ITEM, ITEM_FEED, MATERIAL, REQUISITION
-from docmart.operators.documents import parse_documents, sound_documents
+from docmart.operators.documents import gate_documents, parse_documents, sound_documents
 from docmart.reports import deliveries, exports, items
 from docmart.sources.store import Store
 from docmart.sources.tables import read_documents, read_exports, stored_mart
@@ -45,13 +45,22 @@ def backfilled_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.backfilled_values(documents, EXPORT_FEED, per="sender")
 
 
+def export_rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requisition, column and rule for which each well-formed export is rejected."""
+    broken = gate_documents(read_exports(spark, data_dir), EXPORT_FEED).where("reason IS NOT NULL")
+    violations = deliveries.rule_violations(broken, EXPORT_FEED, owner=REQUISITION)
+    return violations.where("rejects_file").selectExpr(
+        "file_id", "record_no AS rekv_no", "column_name", "rule"
+    )
+
+
 def import_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each export would insert into the stored tables and skip, without writing anything."""
     return deliveries.dry_run(_sound_exports(spark, data_dir), stored_mart(spark, data_dir))
 
 
 def existing_id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incoming requisition with the id of an equal stored one, for its children to attach to."""
+    """Each incoming requisition with the id of the equal stored one that its children join."""
     documents, mart = _sound_exports(spark, data_dir), stored_mart(spark, data_dir)
     return deliveries.existing_ids(documents, mart, REQUISITION).withColumnsRenamed(
         {"record_no": "rekv_no", "existing_id": "existing_rekv_id"}

@@ -12,7 +12,6 @@ from docmart.plans.database_load import Database, load_into_database, sqlite_dat
 from docmart.plans.importer import Importer
 from docmart.plans.maintenance import load_mart
 from docmart.reports import exports, imported
-from docmart.scratch import new_folder
 from docmart.sources.store import Store
 from docmart.sources.tables import read_documents, read_exports, stored_mart
 
@@ -25,7 +24,7 @@ def import_append_all(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def import_with_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import the exports with an audit trail; count each file's audit records by event and table."""
+    """Import the exports with an audit trail; count its records per file, event and table."""
     job = Importer(Store(spark, out_dir), EXPORT_FEED, audit=True)
     job.import_files(read_exports(spark, data_dir))
     return job.store.read(AUDIT_COUNTS)
@@ -44,7 +43,7 @@ def merge_exports_into_mart(
 
 
 def import_item_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import the item files, where the first item with an id wins; list the items that were kept."""
+    """Import the item files, where the first item with an id wins; list the stored items."""
     job = Importer(Store(spark, out_dir), ITEM_FEED, Duplicates.ACROSS_FILES)
     job.import_files(read_documents(spark, data_dir, "item_files"))
     tag_counts = job.store.read(feeds.ITEM_TAG).groupBy(F.expr("parent_id AS row_id")).count()
@@ -57,11 +56,15 @@ def import_item_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def import_into_sql_database(
-    spark: SparkSession, data_dir: str, database: Database | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: Database | None = None
 ) -> DataFrame:
-    """Load the exports into a SQL database, a transaction per file; by default a new SQLite file."""
-    database = database or sqlite_database(f"{new_folder(spark, 'database')}/mart.sqlite")
-    return load_into_database(read_exports(spark, data_dir), EXPORT_FEED, database)
+    """Load the exports into a SQL database, one transaction per file, skipping the rows it has.
+
+    Without a ``database``, a SQLite file beside the quarantine stands in for one.
+    """
+    store = Store(spark, out_dir)
+    database = database or sqlite_database(f"{store.root}/mart.sqlite")
+    return load_into_database(read_exports(spark, data_dir), EXPORT_FEED, database, store)
 
 
 def import_by_own_schema(
@@ -92,8 +95,8 @@ def code_report_from_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Go from the raw exports to the code report in one run, quarantining the broken files."""
-    files = read_exports(spark, data_dir)
-    return exports.code_report(gate.admit_files(files, EXPORT_FEED, Store(spark, out_dir)))
+    gated = gate.gate_files(read_exports(spark, data_dir), EXPORT_FEED)
+    return exports.code_report(gate.admit(gated, Store(spark, out_dir)))
 
 
 def upsert_current_requisitions(
@@ -111,5 +114,6 @@ def upsert_current_requisitions(
         "stamansv",
         "senedato",
         "versions",
-        "CASE WHEN NOT was_stored THEN 'inserted' WHEN from_file THEN 'updated' ELSE 'kept' END action",
+        """CASE WHEN NOT was_stored THEN 'inserted'
+                WHEN from_file THEN 'updated' ELSE 'kept' END AS action""",
     )

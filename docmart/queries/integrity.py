@@ -27,6 +27,11 @@ def natural_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.contradicted_keys(stored_mart(spark, data_dir))
 
 
+def stored_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, column and rule of the schema, the stored rows that break it."""
+    return integrity.broken_constraints(stored_mart(spark, data_dir))
+
+
 def requisition_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed each time a requisition was stored again."""
     return integrity.corrections(stored_mart(spark, data_dir))

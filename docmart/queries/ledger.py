@@ -11,7 +11,7 @@ from docmart.reports.operations import delivery_gaps
 from docmart.scratch import Scratch, materialize
 from docmart.sources import ledger_files
 from docmart.sources.event_log import FAILURE, SUCCESS, read_events
-from docmart.sources.ledger_files import load_ledger, number_new_entries, save_ledger
+from docmart.sources.ledger_files import number_new_entries, save_ledger
 from docmart.sources.store import Store
 from docmart.sources.tables import read_documents, read_table
 
@@ -54,7 +54,7 @@ def ledger_latest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_new_or_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every remote file, whether it is new, changed or already taken."""
     files = ledger.current_share(_listings(spark, data_dir))
-    judged = ledger.judge_files(files, _entries(spark, data_dir), ["path_key"], Scratch(spark))
+    judged = ledger.classify_files(files, _entries(spark, data_dir), ["path_key"], Scratch(spark))
     must_copy = ledger.must_copy().alias("must_copy")
     return judged.select("listing_id", "full_path", "verdict", "entry_id", must_copy)
 
@@ -87,7 +87,7 @@ def ledger_record_copies(
 def ledger_apply_outcomes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str = LOCAL_INBOX
 ) -> DataFrame:
-    """Move entries to imported or failed by the logged outcomes; show each status before and after."""
+    """Move entries to imported or failed by the logged outcomes; show old and new status."""
     store, entries = Store(spark, out_dir), _entries(spark, data_dir)
     outcomes = read_events(read_table(spark, data_dir, "log_lines"), SUCCESS, FAILURE)
     remembered = entries.withColumn("old_status", F.col("status"))

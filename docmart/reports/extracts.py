@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmart.feeds import DIAGNOSIS, MATERIAL, REPORT_TEXTS, REQUISITION
-from docmart.functions.arrays import constant
+from docmart.functions.arrays import as_texts, constant
 from docmart.functions.rendering import masked, preview_style, row_preview, sql_literal
 from docmart.functions.text import code_of, sequence_position
 from docmart.mart import Mart
@@ -34,9 +34,8 @@ def assembled_reports(mart: Mart) -> DataFrame:
         for no, (table, text) in enumerate(sources.values())
     )
     sections = join_in_order(pieces, ["mate_id", "section"], ["place", "row_id"], "text")
-    reports = sections.groupBy("mate_id").agg(
-        *(F.expr(f"max(if(section = {no}, text, NULL)) AS {name}") for no, name in enumerate(sources))
-    )
+    columns = (f"max(if(section = {no}, text, NULL)) AS {name}" for no, name in enumerate(sources))
+    reports = sections.groupBy("mate_id").agg(*map(F.expr, columns))
     specimens = mart[MATERIAL].selectExpr("row_id AS mate_id")
     joined = specimens.join(reports, "mate_id", "left")
     return joined.withColumn("codes", F.expr("substr(codes, 2)"))
@@ -45,9 +44,8 @@ def assembled_reports(mart: Mart) -> DataFrame:
 def row_previews(mart: Mart, name: str, parent_column: str) -> DataFrame:
     """Each row of a table as ``name=value; ...``, with person numbers masked and long texts cut."""
     table = mart.layout[name]
-    texts = ", ".join(f"string({column})" for column in ["parent_id", *table.sql_columns])
     preview = row_preview(
-        F.expr(f"array({texts})"),
+        F.expr(as_texts(["parent_id", *table.columns])),
         constant([parent_column, *table.columns], "array<string>"),
         constant(["plain", *map(preview_style, table.fields)], "array<string>"),
     )
@@ -66,4 +64,5 @@ def seed_values(mart: Mart, name: str) -> DataFrame:
     """Each row of a table as the value list of a SQL insert, starting with its parent's id."""
     literals = [sql_literal(F.col(column)) for column in mart.layout[name].columns]
     values = F.concat_ws(", ", F.expr("coalesce(string(parent_id), 'NULL')"), *literals)
-    return mart[name].select("row_id", F.concat(F.lit("("), values, F.lit(")")).alias("values_text"))
+    in_parentheses = F.concat(F.lit("("), values, F.lit(")"))
+    return mart[name].select("row_id", in_parentheses.alias("values_text"))

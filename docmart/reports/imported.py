@@ -17,7 +17,11 @@ def file_summaries(outcomes: DataFrame) -> DataFrame:
 
 def sender_totals(outcomes: DataFrame) -> DataFrame:
     """Per sender of exports: files imported and failed, and the rows stored in the main tables."""
-    tables = {"requisition_rows": REQUISITION, "material_rows": MATERIAL, "diagnosis_rows": DIAGNOSIS}
+    tables = {
+        "requisition_rows": REQUISITION,
+        "material_rows": MATERIAL,
+        "diagnosis_rows": DIAGNOSIS,
+    }
     return outcomes.groupBy("sender").agg(
         F.expr("count_if(status = 'imported') AS imported_files"),
         F.expr("count_if(status = 'failed') AS failed_files"),

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.feeds import DIAGNOSIS, MATERIAL, REQUISITION, REQUISITION_LEAVES
-from docmart.functions.arrays import constant
+from docmart.functions.arrays import as_texts, constant
 from docmart.functions.dates import display_day, parse_day
 from docmart.functions.text import is_blank
+from docmart.functions.values import broken_rules
 from docmart.layout import Table
 from docmart.mart import Mart
+from docmart.operators.documents import column_names, map_values, table_name
 from docmart.operators.frames import union_all
 from docmart.operators.ordered import last_before
 from docmart.schemas.view_sql import date_texts
@@ -39,8 +41,35 @@ def repeated_keys(mart: Mart, keys: Mapping[str, Sequence[str]] = NATURAL_KEYS)
     return found.select("table_name", *key_columns, "row_count", "first_id", "last_id")
 
 
+def broken_constraints(mart: Mart) -> DataFrame:
+    """How many stored rows break each not-null, length or range rule, and the first of them."""
+    layout = mart.layout
+    records = union_all(
+        mart[table.name].selectExpr(
+            "row_id",
+            f"{layout.number(table.name)} AS table_no",
+            f"{as_texts(table.columns)} AS texts",
+        )
+        for table in layout.below_anchors
+    )
+    per_column = map_values(layout, F.struct("table_no", "texts"), broken_rules)
+    counts = (
+        records.select("row_id", "table_no", F.posexplode(per_column).alias("slot", "rules"))
+        .selectExpr("*", "explode(rules) AS rule")
+        .groupBy("table_no", "slot", "rule")
+        .agg(F.expr("count(*) AS row_count"), F.expr("min(row_id) AS first_id"))
+    )
+    return counts.select(
+        table_name(layout, F.struct("table_no")).alias("table_name"),
+        F.get(column_names(layout, F.struct("table_no")), "slot").alias("column_name"),
+        "rule",
+        "row_count",
+        "first_id",
+    )
+
+
 def missing_parents(mart: Mart, parents: Sequence[Table]) -> DataFrame:
-    """The rows right below the ``parents`` tables whose parent does not exist, or that name none."""
+    """The children of the ``parents`` tables whose parent does not exist, or that name none."""
 
     def below(parent: Table) -> DataFrame:
         present = mart[parent.name].selectExpr("row_id AS parent_id")
@@ -55,25 +84,23 @@ def missing_parents(mart: Mart, parents: Sequence[Table]) -> DataFrame:
 def contradicted_keys(mart: Mart, keys: Mapping[str, Sequence[str]] = NATURAL_KEYS) -> DataFrame:
     """One row per child and column of its parent's key in which the two differ."""
 
-    def packed(table: Table, columns: Sequence[str]) -> str:
-        """An array with a struct per key column, or null where the table lacks that column."""
-        cells = (f"struct(string(`{c}`) AS text)" if c in table.columns else "NULL" for c in columns)
-        return f"array({', '.join(cells)})"
+    def key_cells(table: Table, key: Sequence[str]) -> DataFrame:
+        """A cell per key column; a column that the table lacks has none, unlike a null value."""
+        cells = ", ".join(
+            f"struct(string(`{column}`) AS text)" if column in table.columns else "NULL"
+            for column in key
+        )
+        return mart.links([table], f"array({cells}) AS cells")
 
     def below(parent: Table) -> DataFrame:
-        columns = keys[parent.name]
-        children = union_all(
-            mart[child.name].selectExpr(
-                f"'{child.name}' AS table_name", "row_id", "parent_id", f"{packed(child, columns)} own"
-            )
-            for child in mart.layout.children(parent.name)
-        )
-        parents = mart[parent.name].selectExpr("row_id parent_id", f"{packed(parent, columns)} above")
+        key = keys[parent.name]
+        children = union_all(key_cells(child, key) for child in mart.layout.children(parent.name))
+        parents = key_cells(parent, key).selectExpr("row_id AS parent_id", "cells AS above")
         return (
             children.join(parents, "parent_id")
-            .selectExpr("*", "posexplode(own) AS (slot, cell)")
+            .selectExpr("*", "posexplode(cells) AS (slot, cell)")
             .where("cell IS NOT NULL AND cell.text IS DISTINCT FROM above[slot].text")
-            .withColumn("column_name", F.get(constant(columns, "array<string>"), "slot"))
+            .withColumn("column_name", F.get(constant(key, "array<string>"), "slot"))
             .selectExpr(
                 "table_name",
                 "row_id",
@@ -90,7 +117,7 @@ def corrections(mart: Mart) -> DataFrame:
     """What changed from one stored version of a requisition to the next. Null equals ''."""
     key = NATURAL_KEYS[REQUISITION]
     keyed = mart[REQUISITION].where(~is_blank("inst") & ~is_blank("rekvnr"))
-    versions = keyed.selectExpr(*key, "row_id", f"array({', '.join(REQUISITION_LEAVES)}) AS leaves")
+    versions = keyed.selectExpr(*key, "row_id", f"{as_texts(REQUISITION_LEAVES)} AS leaves")
     paired = last_before(versions, key, ["row_id"], F.struct("row_id", "leaves"), "previous")
     return (
         paired.where("previous.leaves <> leaves")
@@ -131,5 +158,5 @@ def date_quality(mart: Mart) -> DataFrame:
         "shown_not_valid": "shown AND NOT valid",
     }
     return judged.groupBy("inst", "column_name").agg(
-        *(F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in classes.items())
+        *(F.expr(f"sum(if({holds}, count, 0)) AS {name}") for name, holds in classes.items())
     )

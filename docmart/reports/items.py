@@ -67,13 +67,17 @@ def write_branches(documents: DataFrame, store: Store) -> DataFrame:
             "texts": record.texts,
         }
 
-    counted = {"open_rows": feeds.ITEM_OPEN, "filled_rows": feeds.ITEM_FILLED, "line_rows": feeds.ITEM_LINE}
+    counted = {
+        "open_rows": feeds.ITEM_OPEN,
+        "filled_rows": feeds.ITEM_FILLED,
+        "line_rows": feeds.ITEM_LINE,
+    }
     tables = [feeds.ITEM_STATE, *counted.values()]
     rows = materialize(shred(documents, ITEM_FEED, tables, describe))
 
     def as_table(name: str) -> Replace:
-        own = rows.where(f"table_name = '{name}'")
-        return Replace(own.select("file_id", "row_no", "parent_no", *stored_columns(ITEM_FEED[name])))
+        columns = ["file_id", "row_no", "parent_no", *stored_columns(ITEM_FEED[name])]
+        return Replace(rows.where(f"table_name = '{name}'").select(*columns))
 
     store.commit({name: as_table(name) for name in tables})
     return rows.groupBy("file_id", "state_no", "item_id").agg(

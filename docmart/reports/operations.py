@@ -91,7 +91,8 @@ def copy_latencies(log_lines: DataFrame) -> DataFrame:
     )
     backwards = timeline.selectExpr("*", "-unix_micros(ts) AS ago", "~line_id AS lines_ago")
     outcome = F.expr("if(is_copy, NULL, struct(event_type, ts))")
-    paired = last_before(backwards, ["local_name"], ["ago", "is_copy", "lines_ago"], outcome, "next")
+    order = ["ago", "is_copy", "lines_ago"]
+    paired = last_before(backwards, ["local_name"], order, outcome, "next")
     return paired.where("is_copy").selectExpr(
         "line_id",
         "local_name",

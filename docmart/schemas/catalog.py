@@ -147,38 +147,24 @@ def unique_keys(schemas: DataFrame) -> DataFrame:
     Every value of type ID is a key. So is every key declared on a global element: it applies to
     that element's own table, and those of its fields that name no column there are dropped.
     """
-
-    def identifier(value: Column) -> Column:
-        names = value["names"]
-        owner = F.when(value["is_table"], names).otherwise(F.slice(names, 1, F.size(names) - 1))
-        key = F.array(column_key(F.element_at(names, -1)))
-        return _key_struct(owner, key, F.array_prepend(value["position"], 0))
-
-    def declared(root: Column) -> Column:
-        def is_column(value: Column) -> Column:
-            depth = F.when(value["is_table"], 1).otherwise(2)
-            return (F.size(value["names"]) == depth) & (value["names"][0] == root["names"][0])
-
-        def known_fields(paths: Column, key_no: Column) -> Column:
-            fields = F.transform(paths, lambda path: column_key(F.regexp_replace(path, ".*[/:]", "")))
-            key = F.filter(fields, lambda name: F.array_contains(available, name))
-            return _key_struct(root["names"], key, F.array(F.lit(1), key_no))
-
-        own_values = F.filter(values, is_column)
-        available = F.transform(own_values, lambda v: column_key(F.element_at(v["names"], -1)))
-        return F.transform(root["keys"], known_fields)
-
-    values = F.expr("filter(declarations, d -> d.built_in IS NOT NULL)")
-    identifiers = F.transform(F.expr("filter(declarations, d -> d.built_in = 'ID')"), identifier)
-    roots = F.expr("filter(declarations, d -> size(d.names) = 1)")
-    keys = F.concat(identifiers, F.flatten(F.transform(roots, declared)))
-    return (
-        schemas.select("schema_id", F.inline(keys))
-        .where("size(key_columns) > 0")
-        .groupBy("schema_id", "table_path", "key_columns")
-        .agg(F.min("precedence").alias("precedence"))
+    named = declaration_rows(schemas).withColumn("column_key", column_key("name"))
+    own_columns = named.groupBy(
+        "schema_id", F.expr("if(is_table, table_path, parent_path) AS table_path")
+    ).agg(
+        F.expr("collect_set(column_key) FILTER (WHERE built_in IS NOT NULL) AS available"),
+        F.expr("collect_list(struct(position, column_key)) FILTER (WHERE built_in = 'ID') AS ids"),
+        F.expr("flatten(collect_list(keys) FILTER (WHERE size(names) = 1)) AS declared"),
     )
 
+    def known_fields(paths: Column) -> Column:
+        fields = F.transform(paths, lambda path: column_key(F.regexp_replace(path, ".*[/:]", "")))
+        return F.filter(fields, lambda name: F.array_contains("available", name))
+
+    identifiers = F.expr("transform(sort_array(ids), id -> array(id.column_key))")
+    keys = F.array_distinct(F.concat(identifiers, F.transform("declared", known_fields)))
+    listed = F.posexplode(keys).alias("precedence", "key_columns")
+    return own_columns.select("schema_id", "table_path", listed).where("size(key_columns) > 0")
+
 
 def dependency_levels(schemas: DataFrame) -> DataFrame:
     """Each table's longest chain of links upward, and its turn when children are deleted first.
@@ -202,19 +188,14 @@ def dependency_levels(schemas: DataFrame) -> DataFrame:
 
     links = F.sort_array(F.transform(F.expr("filter(declarations, d -> d.is_table).names"), link))
     levels = F.aggregate(links, F.expr("CAST(map() AS map<string, int>)"), with_link)
-    deepest_first = F.sort_array(
-        F.transform(F.map_entries(levels), lambda table: F.struct(-table["value"], table.alias("of")))
+    deepest_first = """sort_array(transform(
+        map_entries(levels), entry -> struct(-entry.value AS negated_level, entry.key AS table_key)
+    ))"""
+    ordered = schemas.withColumn("levels", levels).selectExpr(
+        "schema_id", f"posexplode({deepest_first}) AS (turn, entry)"
     )
-    return schemas.select("schema_id", F.posexplode(deepest_first["of"])).selectExpr(
-        "schema_id", "col.key AS table_key", "col.value AS level", "pos + 1 AS delete_order"
-    )
-
-
-def _key_struct(owner: Column, key: Column, precedence: Column) -> Column:
-    return F.struct(
-        F.array_join(owner, "/").alias("table_path"),
-        key.alias("key_columns"),
-        precedence.alias("precedence"),
+    return ordered.selectExpr(
+        "schema_id", "entry.table_key", "-entry.negated_level AS level", "turn + 1 AS delete_order"
     )
 
 

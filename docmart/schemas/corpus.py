@@ -1,6 +1,6 @@
 """Questions about a corpus of schemas as a whole: summaries, name clashes and version drift."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmart.functions.names import namespace_token, pascal_name
@@ -8,7 +8,7 @@ from docmart.functions.text import base_name, folder_name
 from docmart.operators.lookups import lookup
 from docmart.operators.ordered import last_before, number_rows
 from docmart.schemas.catalog import declared_values, read_declarations, read_globals
-from docmart.scratch import materialize
+from docmart.scratch import Scratch, materialize
 from docmart.sources.files import Folder
 from docmart.sources.store import Replace, Store
 
@@ -16,13 +16,13 @@ SUMMARY_TEXT = "schema_summary_text"
 SUMMARY_JSON = "schema_summary_json"
 
 
-def read_schema_folder(spark: SparkSession, location: str) -> DataFrame:
+def read_schema_folder(location: str, scratch: Scratch) -> DataFrame:
     """The .xsd files of a folder as a corpus. Each subfolder is a feed with a single version."""
     folder = Folder(location)
-    listing = materialize(folder.list_files(spark).where("file_name ILIKE '%.xsd'"))
+    listing = folder.list_files(scratch).where("file_name ILIKE '%.xsd'")
     numbered = number_rows(listing, [], ["source_path"], "schema_id")
     feed = base_name(folder_name("source_path", "/"), "/")
-    return folder.read(numbered).withColumns({"feed": feed, "feed_version": F.lit(1)})
+    return scratch.save(folder.read(numbered).withColumns({"feed": feed, "feed_version": F.lit(1)}))
 
 
 def write_summaries(schema_files: DataFrame, store: Store) -> DataFrame:

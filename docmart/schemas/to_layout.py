@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docmart.layout import Domain, Field, Layout, Table
+from docmart.layout import OWN_TEXT, Domain, Field, Layout, Table
 from docmart.schemas import catalog, value_types
 from docmart.scratch import Scratch
 
@@ -103,11 +103,14 @@ def _named_tables(schemas: DataFrame, root_names: DataFrame | None) -> DataFrame
 
 def _fields(schemas: DataFrame) -> DataFrame:
     """Each table's typed columns. Spark's text has no width, so a width becomes a check too."""
+    sql_type = F.when(F.col("is_unbounded"), "NVARCHAR(MAX)").otherwise(value_types.sql_type())
     typed = catalog.columns(schemas).withColumns({
-        "sql_type": F.when(F.col("is_unbounded"), "NVARCHAR(MAX)").otherwise(value_types.sql_type()),
+        "sql_type": sql_type,
         "data_type": value_types.data_type(),
         "checks": value_types.check_facets(),
         "width": value_types.text_width(),
+        # An absent element gives no row at all, so a row's own text is always required.
+        "is_nullable": F.expr(f"is_nullable AND NOT array_contains(sources, '{OWN_TEXT}')"),
     })
     needs_width = F.expr("""data_type = 'string' AND NOT is_unbounded
                             AND coalesce(checks['length'], checks['maxLength']) IS NULL""")

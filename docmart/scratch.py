@@ -31,14 +31,14 @@ class Scratch:
     """A folder of intermediate tables. As a context manager it removes them at the end."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self.spark = spark
         self._folder = new_folder(spark, "scratch")
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        HadoopPath(self._spark, self._folder).delete()
+        HadoopPath(self.spark, self._folder).delete()
 
     def save(self, rows: DataFrame, fan_out: bool = False) -> DataFrame:
         """Write ``rows`` and return a DataFrame that reads them back.
@@ -48,10 +48,10 @@ class Scratch:
         """
         path = f"{self._folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        saved = self._spark.read.schema(rows.schema).parquet(path)
+        saved = self.spark.read.schema(rows.schema).parquet(path)
         if not fan_out:
             return saved
-        return saved.coalesce(2 + HadoopPath(self._spark, path).size_bytes() // _MIN_BYTES_PER_TASK)
+        return saved.coalesce(2 + HadoopPath(self.spark, path).size_bytes() // _MIN_BYTES_PER_TASK)
 
 
 def _shared_root(spark: SparkSession) -> str:

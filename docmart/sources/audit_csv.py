@@ -18,6 +18,7 @@ SKIP = "skip"
 UNKNOWN_ELEMENT = "skip-no-table"
 FILE_SUMMARY = "file-summary"
 
+_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"}
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
 _MAX_DIGITS = 18
 
@@ -61,12 +62,12 @@ def unreadable_audit_lines(audit_lines: DataFrame) -> DataFrame:
 
 def _parse(audit_lines: DataFrame) -> DataFrame:
     declared = ", ".join(f"`{column}` string" for column in [*AUDIT_COLUMNS, "_miscounted"])
-    cells = F.from_csv("line", declared, {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"})
+    cells = F.from_csv("line", declared, _CSV_OPTIONS)
     parsed = with_columns_once(audit_lines, cells=cells).select("line_id", "line", "cells.*")
     timed = parsed.selectExpr("*", "try_cast(concat(`Timestamp`, 'Z') AS timestamp) AS logged_at")
 
     has_time = matches("Timestamp", f"{ISO_DAY}T{ISO_TIME}") & F.isnotnull("logged_at")
     # The CSV parser accepts a line that was cut inside its last quoted cell; the pattern does not.
-    is_plain = F.expr(r"""NOT (contains(line, '"') OR contains(line, '\n') OR contains(line, '\r'))""")
-    is_whole = is_plain | matches("line", f"{_CELL}(?:,{_CELL})*+")
+    has_quoting = F.expr(r"""contains(line, '"') OR contains(line, '\n') OR contains(line, '\r')""")
+    is_whole = ~has_quoting | matches("line", f"{_CELL}(?:,{_CELL})*+")
     return timed.withColumn("is_record", F.isnull("_miscounted") & has_time & is_whole)

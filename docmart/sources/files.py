@@ -8,19 +8,27 @@ all three, so folders are reached through Arrow's file systems (local or mounted
 import math
 import os
 import re
+from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from docmart.operators.frames import shuffle_partitions
 from docmart.operators.python_rows import map_rows
-
-_ENTRIES = (
-    "entries array<struct<source_path: string, file_name: string, size_bytes: bigint, "
-    "modified_at: timestamp, is_folder: boolean>>"
-)
+from docmart.scratch import Scratch
+
+_ENTRY = pa.schema({
+    "source_path": pa.string(),
+    "file_name": pa.string(),
+    "size_bytes": pa.int64(),
+    "modified_at": pa.timestamp("us", "UTC"),
+    "is_folder": pa.bool_(),
+})
+_ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_TASK = 128 * 1024 * 1024
 # The encoding in an XML declaration, preceded by all that comes before it.
 _DECLARED_ENCODING = r"""\A(\x{FEFF}?<\?xml[^>]*?\sencoding\s*=\s*["'])[A-Za-z][A-Za-z0-9._-]*"""
@@ -42,15 +50,18 @@ class Folder:
     def create(self) -> None:
         self._files.create_dir(self._base)
 
-    def list_files(self, spark: SparkSession) -> DataFrame:
+    def list_files(self, scratch: Scratch) -> DataFrame:
         """``source_path``, ``file_name``, ``size_bytes`` and ``modified_at`` of every file.
 
-        The top level is listed first, then its subfolders side by side.
+        The top level is listed first, then its subfolders side by side. The listing is saved, so
+        that all later steps see the same files however the folder changes.
         """
+        spark = scratch.spark
         top = spark.range(0, 1, 1, 1).select(F.lit(self.location).alias("source_path"))
-        entries = self._entries(top).repartition(shuffle_partitions(spark), "source_path")
-        below = self._entries(entries.where("is_folder"))
-        return entries.union(below).where("NOT is_folder").drop("is_folder")
+        cores = spark.sparkContext.defaultParallelism
+        entries = scratch.save(self._entries(top))
+        below = self._entries(entries.where("is_folder").repartition(cores, "source_path"))
+        return scratch.save(entries.union(below).where("NOT is_folder").drop("is_folder"))
 
     def read(self, files: DataFrame, path_column: str = "source_path") -> DataFrame:
         """Add each file's bytes as ``content``, null if it cannot be read.
@@ -76,12 +87,14 @@ class Folder:
         written.write.format("noop").mode("append").save()
 
     def _entries(self, folders: DataFrame) -> DataFrame:
-        listed = map_rows(folders, self._list_folder, ["source_path"], _ENTRIES, [])
-        return listed.selectExpr("inline(entries)")
-
-    def _list_folder(self, path: str) -> tuple[list[tuple]]:
-        selector = fs.FileSelector(self._native(path), recursive=path != self.location)
-        return ([self._entry(info) for info in self._files.get_file_info(selector)],)
+        return folders.mapInArrow(self._list_folders, from_arrow_schema(_ENTRY))
+
+    def _list_folders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["source_path"].to_pylist()):
+            selector = fs.FileSelector(self._native(path), recursive=path != self.location)
+            entries = map(self._entry, self._files.get_file_info(selector))
+            while part := list(islice(entries, _ENTRIES_PER_BATCH)):
+                yield pa.record_batch(list(zip(*part)), schema=_ENTRY)
 
     def _entry(self, info: fs.FileInfo) -> tuple:
         path = self.location + info.path.removeprefix(self._base)

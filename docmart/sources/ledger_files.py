@@ -7,6 +7,7 @@ from docmart.functions.text import non_blank
 from docmart.operators.frames import union_all
 from docmart.operators.ledger import ENTRY_COLUMNS, FAILED, legacy_entries
 from docmart.operators.ordered import number_rows
+from docmart.sources.lines import read_lines, with_position
 from docmart.sources.store import Append, Replace, Store
 
 LEDGER = "file_ledger"
@@ -34,14 +35,14 @@ def read_entry_arrays(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(_JSON_SCHEMA).option("timeZone", "UTC")
     entries = reader.json(path, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
     if not entries.where("EntryId IS NULL").isEmpty():
-        entries = _with_position(entries).withColumn("EntryId", F.col("position"))
+        entries = with_position(entries, "EntryId")
     return _from_json_keys(entries)
 
 
 def read_name_list(spark: SparkSession, path: str) -> DataFrame:
     """Legacy entries from text files with one name per line; the line number is the id."""
-    lines = _with_position(spark.read.text(path))
-    return legacy_entries(_names_in(lines).selectExpr("position AS entry_id", "file_name"))
+    names = _names_in(read_lines(spark, path))
+    return legacy_entries(names.selectExpr("line_id AS entry_id", "file_name"))
 
 
 def migrate_ledger(store: Store, arrays_path: str | None, names_path: str | None) -> None:
@@ -91,7 +92,7 @@ def with_json_keys(entries: DataFrame) -> DataFrame:
 
 def load_history(store: Store) -> DataFrame:
     """``file_name`` for each line of the store's history that is not blank, trimmed."""
-    return _names_in(store.read(HISTORY, "value string")).select("file_name")
+    return _names_in(store.read(HISTORY, "value string").toDF("line")).select("file_name")
 
 
 def append_history(store: Store, names: DataFrame) -> None:
@@ -108,23 +109,9 @@ def _last_id(entries: DataFrame) -> int:
 
 
 def _names_in(lines: DataFrame) -> DataFrame:
-    name = non_blank(F.translate("value", _LINE_BREAK_SYMBOLS, _LINE_BREAKS))
+    name = non_blank(F.translate("line", _LINE_BREAK_SYMBOLS, _LINE_BREAKS))
     return lines.withColumn("file_name", name).where("file_name IS NOT NULL")
 
 
 def _from_json_keys(entries: DataFrame) -> DataFrame:
     return entries.selectExpr(*(f"{JSON_KEYS[name][0]} AS {name}" for name in ENTRY_COLUMNS))
-
-
-def _with_position(scan: DataFrame) -> DataFrame:
-    """Number the rows of a file scan from 1, by file name and then by their place in the file.
-
-    Straight after a scan, the increasing id is the same in every attempt of a task.
-    """
-    placed = scan.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _row",
-    )
-    return number_rows(placed, [], ["_file", "_block", "_row"], "position")

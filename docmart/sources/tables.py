@@ -67,6 +67,8 @@ _STORED_IN = {
         for kind, table in feeds.REPORT_TEXTS.items()
     },
 }
+# A stream works off a large backlog in batches of at most this much input.
+_BATCH_BYTES = 256 * 1024**3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,9 +86,9 @@ def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir, "export_files").where(is_xml_name("file_name"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream: a single file, or a folder to which files keep being added."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _BATCH_BYTES)
     path = f"{data_dir}/{name}.parquet"
     if HadoopPath(spark, path).is_folder():
         return reader.parquet(path)

@@ -68,39 +68,34 @@ class SchemaReader:
     def declarations(self) -> Iterator[Declaration]:
         """All that can be reached from the global elements, parents before their children."""
         roots = [(node, False) for node in _children(self._root, "element")]
-        pending = self._placed(roots, (), (), ())
+        pending = _last_first(roots, (), (), ())
         while pending:
             use, in_choice, position, above, enclosing = pending.pop()
-            is_attribute = local_name(use.tag) == "attribute"
-            node = self._resolve(use.get("ref"), local_name(use.tag), default=use)
+            kind = local_name(use.tag)
+            node = self._resolve(use.get("ref"), kind, default=use)
             definition = self._type_of(node)
             if definition in enclosing or node.get("name") is None:
                 continue
-            names, is_complex = (*above, node.get("name")), _is_complex(definition)
-            members = list(self._members(definition)) if is_complex else []
-            repeats = use.get("maxOccurs", "1").strip().lstrip("+0") not in ("", "1")
+            names, members, built_in, facets = (*above, node.get("name")), [], None, {}
+            if _is_complex(definition):
+                members = list(self._members(definition))
+                pending += _last_first(members, position, names, (*enclosing, definition))
+            else:
+                built_in, facets = self._value_type(node)
+            repeats = _occurs(use, "maxOccurs") not in ("0", "1")
             yield Declaration(
-                position,
-                names,
-                is_attribute,
-                is_complex or repeats or not above,
-                repeats,
-                use.get("use") != "required" if is_attribute else use.get("minOccurs") == "0",
-                in_choice,
-                is_complex and _child(definition, "choice") is not None or any(c for _, c in members),
-                *((None, {}) if is_complex else self._value_type(node)),
-                [_field_paths(key) for key in _children(node, "unique", "key")],
+                position=position,
+                names=names,
+                is_attribute=kind == "attribute",
+                is_table=built_in is None or repeats or not above,
+                repeats=repeats,
+                optional=_is_optional(use),
+                in_choice=in_choice,
+                has_choice=built_in is None and _has_choice(definition, members),
+                built_in=built_in,
+                facets=facets,
+                keys=[_field_paths(key) for key in _children(node, "unique", "key")],
             )
-            pending += self._placed(members, position, names, (*enclosing, definition))
-
-    @staticmethod
-    def _placed(members: list[tuple], position: tuple, names: tuple, enclosing: tuple) -> list:
-        """Members with their positions, last first, so that a stack gives them back in order."""
-        placed = []
-        for no, (node, in_choice) in enumerate(members):
-            place = no - len(members) if local_name(node.tag) == "attribute" else no + 1
-            placed.append((node, in_choice, (*position, place), names, enclosing))
-        return placed[::-1]
 
     def _members(self, node: Element, in_choice: bool = False, seen: tuple = ()) -> Iterator[tuple]:
         """The elements and attributes of a complex type, through its groups and base types."""
@@ -153,6 +148,29 @@ class _PrefixRecorder(TreeBuilder):
             self.xsd_prefixes.add(prefix)
 
 
+def _last_first(members: list[tuple], position: tuple, names: tuple, enclosing: tuple) -> list:
+    """Members with their places in the tree, in the order in which they go on a stack."""
+    placed = []
+    for no, (node, in_choice) in enumerate(members):
+        place = no - len(members) if local_name(node.tag) == "attribute" else no + 1
+        placed.append((node, in_choice, (*position, place), names, enclosing))
+    return placed[::-1]
+
+
+def _occurs(use: Element, bound: str) -> str:
+    return use.get(bound, "1").strip().lstrip("+0") or "0"
+
+
+def _is_optional(use: Element) -> bool:
+    if local_name(use.tag) == "attribute":
+        return use.get("use") != "required"
+    return _occurs(use, "minOccurs") == "0"
+
+
+def _has_choice(definition: Element, members: list[tuple]) -> bool:
+    return _child(definition, "choice") is not None or any(in_choice for _, in_choice in members)
+
+
 def _children(node: Element, *kinds: str) -> list[Element]:
     return [child for child in node if local_name(child.tag) in kinds]
 

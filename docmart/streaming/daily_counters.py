@@ -29,13 +29,19 @@ def count_events(
             columns = ["line_id", "ts", "event_type", "total_rows", "by_table"]
             events = scratch.save(read_events(batch).select(*columns))
             if COUNTED_LINES in store:
-                events = scratch.save(unseen(events, store.read(COUNTED_LINES), ["line_id"]))
+                events = scratch.save(_not_counted(events, store.read(COUNTED_LINES)))
             counted = {COUNTED_LINES: Append(events.select("line_id"))}
             store.commit(DAILY_COUNTERS.upsert(store, _increments(events)) | counted, progress)
 
     return start_stream(log_lines, store, DAILY_COUNTERS.name, add_batch, interval_seconds)
 
 
+def _not_counted(events: DataFrame, counted: DataFrame) -> DataFrame:
+    """Line ids mostly ascend, so the batch's range lets the scan skip most of the history."""
+    lowest, highest = events.selectExpr("min(line_id)", "max(line_id)").head()
+    return unseen(events, counted.where(counted.line_id.between(lowest, highest)), ["line_id"])
+
+
 def _increments(events: DataFrame) -> DataFrame:
     return events.withColumn("event_day", utc_day("ts")).selectExpr(
         "event_day",

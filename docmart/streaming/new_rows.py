@@ -10,7 +10,7 @@ from docmart.operators.frames import spread
 from docmart.operators.identity import stored_keys
 from docmart.operators.lookups import unseen
 from docmart.operators.shred import shred, unpack
-from docmart.scratch import Scratch
+from docmart.scratch import Scratch, materialize
 from docmart.sources.store import Append, Store
 from docmart.streaming.batches import start_stream
 
@@ -20,10 +20,11 @@ def pass_on_new_rows(
 ) -> StreamingQuery:
     """Append the distinct records of one table that ``mart`` lacks to a table of the store.
 
-    The rows passed on are the stream's only state, so a repeat is dropped however late it comes.
+    The mart is read once, at the start. Beyond that the rows passed on are the stream's only state,
+    so a repeat is dropped however late it comes.
     """
     layout, table = mart.layout, mart.layout[name]
-    stored = stored_keys(mart, [table]).select("row_key")
+    stored = materialize(stored_keys(mart, [table]).select("row_key"))
 
     def append(batch: DataFrame, progress: dict[str, int]) -> None:
         records = shred(

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cache
+from itertools import product
 from xml.etree import ElementTree
 
 from docmart.feeds import LAB_MEASURES, REQUISITION_LEAVES
@@ -53,6 +54,18 @@ class Record:
     def anchor(self):
         return self.parent.anchor if self.parent else self
 
+    @property
+    def requisition(self):
+        return self if self.table == "DSETREKV" else self.parent.requisition
+
+    def faults(self):
+        keys = {column: self[column] or "" for column in ("inst", "rekvnr") if self.parent}
+        for column, text in (keys | self.leaves).items():
+            if column == "matnr" and whole_number(text.strip()) is None:
+                yield column, "type"
+            elif column != "matnr" and len(text.rstrip(" ")) > 255:
+                yield column, "max_length"
+
 
 class Export:
     def __init__(self, row):
@@ -75,11 +88,8 @@ class Export:
         if root is None:
             return "malformed"
         self._visit(root, None)
-        numbers = [r.leaves["matnr"].strip() for r in self.records if "matnr" in r.leaves]
-        if any(not re.fullmatch("[+-]?[0-9]+", n) or not -(2**63) <= int(n) < 2**63 for n in numbers):
-            return "bad_number"
-        texts = [value for r in self.records for value in r.values if isinstance(value, str)]
-        return "too_long" if any(len(text.rstrip(" ")) > 255 for text in texts) else None
+        rules = {rule for record in self.records for _, rule in record.faults()}
+        return "bad_number" if "type" in rules else "too_long" if rules else None
 
     def _visit(self, element, parent):
         """Read an element and say whether it is a record."""
@@ -108,6 +118,11 @@ def parse(content):
         return None
 
 
+def whole_number(text):
+    fits = re.fullmatch("[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63
+    return int(text) if fits else None
+
+
 def name_of(tag):
     return tag.split("}")[-1].lower()
 
@@ -126,9 +141,8 @@ def _records(data_dir, *tables):
     return [(export.id, record) for export in _sound(data_dir) for record in export.of(*tables)]
 
 
-@cache
-def _stored(data_dir):
-    """The identity of each stored row by table and id; None where an ancestor is missing."""
+def _stored_rows(data_dir):
+    """The id column and the rows of each table."""
     lab_counts, texts = table_rows(data_dir, "lab_counts"), table_rows(data_dir, "report_texts")
     sources = {
         "DSETREKV": ("rekv_id", table_rows(data_dir, "requisitions")),
@@ -139,6 +153,13 @@ def _stored(data_dir):
     }
     for kind in ("MAKR", "MIKR", "KONK"):
         sources["DSETREKVMATE" + kind] = ("text_id", [t for t in texts if t["text_kind"] == kind])
+    return sources
+
+
+@cache
+def _stored(data_dir):
+    """The identity of each stored row by table and id; None where an ancestor is missing."""
+    sources = _stored_rows(data_dir)
     found = {table: {} for table in sources}
     for table, (own_id, rows) in sources.items():
         for row in rows:
@@ -189,8 +210,9 @@ def import_dry_run(data_dir):
         for export in _sound(data_dir):
             sent = [record.identity for record in export.of(table)]
             new = [identity for identity in sent if identity not in known]
+            inserts = len(set(new))
             if sent:
-                yield export.id, table, len(set(new)), len(sent) - len(new), len(new) - len(set(new))
+                yield export.id, table, inserts, len(sent) - len(new), len(new) - inserts
 
 
 def import_with_audit(data_dir):
@@ -281,8 +303,8 @@ def code_report_from_files(data_dir):
             if record.table == "DSETREKVMATEDIAG":
                 head = record.parent.parent
                 dates = [_shown(head[leaf]) for leaf in REQUISITION_LEAVES if leaf.endswith("dato")]
-                number = head["rekvnr"] and head["rekvnr"][:64]
-                yield export.id, record["snomedkode"], head["cprnr"], head["stamansv"], number, *dates
+                names = head["cprnr"], head["stamansv"], head["rekvnr"] and head["rekvnr"][:64]
+                yield export.id, record["snomedkode"], *names, *dates
 
 
 def dataset_with_counts(data_dir):
@@ -333,6 +355,26 @@ def quarantine_export_files(data_dir):
     return [(each.id, each.row["sender"], each.row["file_name"], each.reason) for each in broken]
 
 
+def export_rejected_values(data_dir):
+    records = [(export.id, record) for export in _exports(data_dir) for record in export.records]
+    return {
+        (file_id, record.requisition.number, *fault)
+        for file_id, record in records
+        for fault in record.faults()
+    }
+
+
+def stored_rule_violations(data_dir):
+    found = defaultdict(list)
+    for table, (own_id, rows) in _stored_rows(data_dir).items():
+        for row, column in product(rows, ["inst", "rekvnr", *LEAVES[table]]):
+            if row[column] is None and column in LEAVES[table]:
+                found[table, column, "missing"].append(row[own_id])
+            elif len(str(row[column]).rstrip(" ")) > 255:
+                found[table, column, "max_length"].append(row[own_id])
+    return [(*key, len(ids), min(ids)) for key, ids in found.items()]
+
+
 def backfilled_values_report(data_dir):
     records, defaulted = Counter(), Counter()
     for export in _sound(data_dir):

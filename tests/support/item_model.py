@@ -6,7 +6,7 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 
-from tests.support.export_model import name_of, parse
+from tests.support.export_model import name_of, parse, whole_number
 from tests.support.results import table_rows
 
 _VALUES = ["currency", "code", "amount", "quantity", "urgent", "dato"]
@@ -27,7 +27,7 @@ class Item:
         self.code = self._text("code", required("code", ""), 2, 12)
         amount, quantity = required("amount", "0"), _leaf(element, "quantity")
         self.amount = self._typed("amount", amount, _decimal, 0, Decimal("99999.999999"))
-        self.quantity = quantity and self._typed("quantity", quantity, _integer, 1, 999)
+        self.quantity = quantity and self._typed("quantity", quantity, whole_number, 1, 999)
         self.urgent = self._typed("urgent", required("urgent", "0"), _boolean, False, True)
         day = required("dato", "1900-01-01")
         self.dato = self._typed("dato", day, _date, date(1900, 1, 1), date(2099, 12, 31))
@@ -49,8 +49,9 @@ class Item:
         if name_of(element.tag) == "open":
             self._text("note", _leaf(element, "note"))
             return "Open", [self._text("snomedkode", _leaf(element, "snomedkode"))]
-        codes = [_leaf(line, "snomedkode") for line in _records(element, "line")]
-        return "Filled", [self._text("snomedkode", self._required("snomedkode", c, "")) for c in codes]
+        lines = _records(element, "line")
+        codes = [self._required("snomedkode", _leaf(line, "snomedkode"), "") for line in lines]
+        return "Filled", [self._text("snomedkode", code) for code in codes]
 
     def _required(self, column, text, default):
         if text is None:
@@ -59,7 +60,9 @@ class Item:
 
     def _text(self, column, text, shortest=0, longest=255):
         if text is not None and not shortest <= len(text.rstrip(" ")) <= longest:
-            self.faults.add((column, "max_length" if len(text.rstrip(" ")) > longest else "min_length"))
+            self.faults.add(
+                (column, "max_length" if len(text.rstrip(" ")) > longest else "min_length")
+            )
         return text
 
     def _typed(self, column, text, convert, lowest, highest):
@@ -78,10 +81,6 @@ def _decimal(text):
     return value if abs(value) < 10**12 else None
 
 
-def _integer(text):
-    return int(text) if re.fullmatch("[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63 else None
-
-
 def _boolean(text):
     return {"true": True, "1": True, "false": False, "0": False}.get(text.lower())
 
@@ -135,7 +134,9 @@ def item_key_conflicts(data_dir):
     winners = {}
     for file_id, item_no, item in _sound_items(data_dir):
         winner_file_id, winner = winners.setdefault(item.id, (file_id, item))
-        changed = [name for name, old, new in zip(_VALUES, winner.values, item.values) if old != new]
+        changed = [
+            name for name, old, new in zip(_VALUES, winner.values, item.values) if old != new
+        ]
         if changed:
             yield file_id, item_no, item.id, winner_file_id, ",".join(changed)
 

@@ -61,7 +61,7 @@ class _Maker(random.Random):
         """Each pool is a list to choose from or a function to call."""
         return [
             {id_column: 3 * no - 6}
-            | {name: pool() if callable(pool) else self.choice(pool) for name, pool in pools.items()}
+            | {key: pool() if callable(pool) else self.choice(pool) for key, pool in pools.items()}
             for no in self.sample(range(count), count)
         ]
 
@@ -82,7 +82,9 @@ class _Maker(random.Random):
         return rows + self.choices(rows, k=len(rows) // 4)
 
     def stored(self, count, id_column, **pools):
-        keys = {"inst": ["L1"] * 9 + ["l1", None, " "], "rekvnr": ["7"] * 6 + ["8", "9" * 70, "", None]}
+        keys = {
+            "inst": ["L1"] * 9 + ["l1", None, " "], "rekvnr": ["7"] * 6 + ["8", "9" * 70, "", None]
+        }
         return self.rows(count, id_column, **keys, **pools)
 
     def requisitions(self):
@@ -123,7 +125,9 @@ class _Maker(random.Random):
 
     def element(self, name, content="", **attributes):
         tag = self.choice([name, name, name.lower(), f"p:{name}"])
-        given = (f" {key}={quoteattr(value)}" for key, value in attributes.items() if value is not None)
+        given = (
+            f" {key}={quoteattr(value)}" for key, value in attributes.items() if value is not None
+        )
         return f'<{tag} xmlns:p="urn:made-up"{"".join(given)}>{content}</{tag}>'
 
     def leaf(self, name, pool):
@@ -150,8 +154,12 @@ class _Maker(random.Random):
             return self.record(kind, leaves + self.leaf("SNOMEDKODE", ["M1", "T1", ""]))
 
         def below_requisition():
-            counts = self.record("LPRP", self.leaf("Haste", POSITIONS) + self.leaf("MATTYPE", ["5"]))
-            specimen = self.record("MATE", self.leaf("MATNR", numbers) + self.some(below_specimen, 4))
+            counts = self.record(
+                "LPRP", self.leaf("Haste", POSITIONS) + self.leaf("MATTYPE", ["5"])
+            )
+            specimen = self.record(
+                "MATE", self.leaf("MATNR", numbers) + self.some(below_specimen, 4)
+            )
             return self.choice([counts, specimen, specimen, "<DIAG/>"])
 
         def requisition():
@@ -171,7 +179,8 @@ class _Maker(random.Random):
     def export_files(self):
         contents = [self.export() for _ in range(50)]
         rows = self.rows(
-            70, "file_id", sender=["L1", "L2"], file_name=NAMES + ["../x/y.xml"], size_bytes=[1, 1, 2],
+            70, "file_id", sender=["L1", "L2"], file_name=NAMES + ["../x/y.xml"],
+            size_bytes=[1, 1, 2],
             modified_at=[_START, self.moment()], content=contents,
         )
         return self.at_paths(rows, "source_path")
@@ -188,11 +197,15 @@ class _Maker(random.Random):
         amounts = mostly(["7.5", "7.50", " +.5", "1.", "-0.0000004", "0.0000005"],
                          ["99999.9999995", "-1", "1e3", "1" * 13])
         content = "".join([
-            self.element("Code", self.choice(mostly(["AB", "AB  ", "x" * 12], ["", "A ", "x" * 13]))),
+            self.element(
+                "Code", self.choice(mostly(["AB", "AB  ", "x" * 12], ["", "A ", "x" * 13]))
+            ),
             self.leaf("Amount", amounts),
             self.leaf("Quantity", mostly(["1", "+999", ""], ["0", "1000", "1.0"])),
             self.leaf("Urgent", mostly(["1", "TRUE", " false "], ["yes"])),
-            self.leaf("Dato", mostly(["2024-03-10", " "], ["2023-02-29", "1899-12-31", "2024-3-1"])),
+            self.leaf(
+                "Dato", mostly(["2024-03-10", " "], ["2023-02-29", "1899-12-31", "2024-3-1"])
+            ),
             self.some(lambda: self.element("Tag", escape(self.choice(TEXTS) or "")), 3),
             self.some(lambda: self.element("State", self.some(branch, 2)), 2),
         ])
@@ -269,7 +282,8 @@ class _Maker(random.Random):
 
     def schema_files(self):
         return self.rows(
-            60, "schema_id", feed=["f", "f", "g"], feed_version=[1, 2, 5], file_name=["s.xsd", "t.xsd"],
+            60, "schema_id", feed=["f", "f", "g"], feed_version=[1, 2, 5],
+            file_name=["s.xsd", "t.xsd"],
             content=self.schema, example_xml=lambda: self.damaged(self.example()),
         )
 
@@ -280,7 +294,8 @@ class _Maker(random.Random):
 
     def folder_listings(self):
         rows = self.rows(
-            300, "listing_id", polled_at=self.moment, file_name=self.file_name, size_bytes=[1, 1, 2],
+            300, "listing_id", polled_at=self.moment, file_name=self.file_name,
+            size_bytes=[1, 1, 2],
             place=["remote"] * 30 + ["in", "imported", "error", "Remote"], modified_at=self.moment,
         )
         return self.at_paths(rows, "full_path")
@@ -304,7 +319,8 @@ class _Maker(random.Random):
         times = ["2024-03-10T02:30:00"] * 20 + ["2024-02-30T00:00:00", "2024-03-10", "Timestamp"]
         events = ["insert"] * 4 + ["skip", "default-row-insert", "file-summary", "Insert", ""]
         cells = [
-            self.choice(times), self.choice([*NAMES, "", f"{self.random()}.xml"]), self.choice(events),
+            self.choice(times), self.choice([*NAMES, "", f"{self.random()}.xml"]),
+            self.choice(events),
             "E", self.choice(["A", "A", "B", "a", ""]), number(), self.choice(["A", "A", "B", ""]),
             number(), number(), number(), self.choice([*TEXTS, *["0", "1"] * 9]),
         ]
@@ -317,7 +333,9 @@ class _Maker(random.Random):
         return self.shipped_twice(self.rows(500, "line_id", line=self.audit_line))
 
     def event_line(self):
-        tables = self.sample(["DSET", "DSETREKV", "dsetrekv", "DSETREKVMATE", "Æ"], self.randint(0, 4))
+        tables = self.sample(
+            ["DSET", "DSETREKV", "dsetrekv", "DSETREKVMATE", "Æ"], self.randint(0, 4)
+        )
         fields = {
             "file": self.file_name(),
             "totalRows": self.choice([None, 0, 5]),
@@ -328,28 +346,36 @@ class _Maker(random.Random):
         }
         event = {
             "ts": self.choice([self.moment().strftime("%Y-%m-%dT%H:%M:%S.%f9Z")] * 30 + ["soon"]),
-            "type": self.choice(["file-success"] * 4 + ["file-failure", "remote-copy"] * 2 + ["other"]),
+            "type": self.choice(
+                ["file-success"] * 4 + ["file-failure", "remote-copy"] * 2 + ["other"]
+            ),
             **dict(self.sample(sorted(fields.items()), 5)),
         }
         return self.damaged(json.dumps(self.choice([event] * 30 + [[event]])))
 
     def free_line(self):
         words = [
-            "--connection", "--CONNECTION=", '"a b"', "'c;d'", "Password", "pwd=", "myPwd", "=", " = ",
+            "--connection", "--CONNECTION=", '"a b"', "'c;d'", "Password", "pwd=", "myPwd", "=",
+            " = ",
             " ", " ", ";", '"', "'", "\n", "made-up",
         ]
         value = self.choice(["1", "TRUE", "Yes", "on", " 1", "", "a=b", "1\n"])
-        setting = f"{self.choice(['t', 't', '', 't u'])} Setting {self.choice(['A_1', 'a_1', 'é'])}="
+        first_word, flag = self.choice(["t", "t", "", "t u"]), self.choice(["A_1", "a_1", "é"])
+        setting = f"{first_word} Setting {flag}="
         return self.choice([setting + value, self.some(lambda: self.choice(words), 12)])
 
     def log_lines(self):
         makers = {
             "events": self.event_line,
-            "history": lambda: self.choice([*BLANKS, self.file_name(), f" {self.file_name().upper()}\r"]),
+            "history": lambda: self.choice(
+                [*BLANKS, self.file_name(), f" {self.file_name().upper()}\r"]
+            ),
             "startup": self.free_line,
             "import": self.free_line,
         }
-        rows = self.rows(1000, "line_id", log_name=["events"] * 12 + ["startup", "import"] * 6 + ["history"])
+        rows = self.rows(
+            1000, "line_id", log_name=["events"] * 12 + ["startup", "import"] * 6 + ["history"]
+        )
         return self.shipped_twice([row | {"line": makers[row["log_name"]]()} for row in rows])
 
 

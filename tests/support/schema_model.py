@@ -74,7 +74,9 @@ def _definition(schema, node, attribute):
         return next(child for child in node if child.tag.endswith("Type"))
     if name.startswith(("xs:", "xsd:")):
         return None
-    return next(t for t in schema if t.tag.endswith("Type") and t.get("name") == name.split(":")[-1])
+    return next(
+        t for t in schema if t.tag.endswith("Type") and t.get("name") == name.split(":")[-1]
+    )
 
 
 def _pascal(name):
@@ -117,9 +119,9 @@ def schema_summary(data_dir):
             continue
         for node in root:
             kind = node.tag.split("}")[1]
-            named = node.find("{*}restriction").get("base") if kind == "simpleType" else node.get("type")
-            namespace = root.get("targetNamespace")
-            yield row["schema_id"], kind, node.get("name"), namespace, named and named.split(":")[-1]
+            named = node[0].get("base") if kind == "simpleType" else node.get("type")
+            type_name = named and named.split(":")[-1]
+            yield row["schema_id"], kind, node.get("name"), root.get("targetNamespace"), type_name
 
 
 def schema_tables(data_dir):
@@ -152,7 +154,9 @@ def schema_value_types(data_dir):
         else:
             usual = {"duration": 64, "anyURI": 512}.get(value.built_in, 255)
             width = sizes.get("maxLength", sizes.get("length", usual))
-            sql_type = _SQL_TYPES.get(value.built_in, f"NVARCHAR({'MAX' if width > 4000 else width})")
+            sql_type = _SQL_TYPES.get(
+                value.built_in, f"NVARCHAR({'MAX' if width > 4000 else width})"
+            )
         yield schema_id, value.path, sql_type
 
 
@@ -196,7 +200,9 @@ def schema_version_drift(data_dir):
     series = defaultdict(list)
     for row, _, nodes in _schemas(data_dir):
         values = {node.path: (node.built_in, node.optional) for node in nodes if node.built_in}
-        series[row["feed"], row["file_name"]].append((row["feed_version"], row["schema_id"], values))
+        series[row["feed"], row["file_name"]].append(
+            (row["feed_version"], row["schema_id"], values)
+        )
     for versions in series.values():
         for (_, old_id, old), (_, new_id, new) in pairwise(sorted(versions)):
             for path in {path for path, _ in old.items() ^ new.items()}:
@@ -223,11 +229,13 @@ def schema_dependency_levels(data_dir):
 
 def import_by_own_schema(data_dir):
     def rows(element, above, roots):
-        candidates = roots + [child for child in (above.children if above else []) if child.is_table]
+        candidates = roots + [
+            child for child in (above.children if above else []) if child.is_table
+        ]
         table = next((t for t in candidates if t.name.lower() == name_of(element.tag)), None)
         if table:
             filled = {name_of(c.tag) for c in element if not len(c) and (c.text or "").strip()}
-            names = {name_of(key) for key in element.keys()} & {a.name.lower() for a in table.attributes}
+            names = set(map(name_of, element.keys())) & {a.name.lower() for a in table.attributes}
             names |= filled & {leaf.name.lower() for leaf in table.leaves}
             yield table.path, len(names) + bool(table.built_in and (element.text or "").strip())
         for child in element:

@@ -29,7 +29,7 @@ def test_import_by_an_xsd_then_query_a_view(spark, tmp_path, capsys):
     (tmp_path / "site").write_text(f"--schema={tmp_path}/prices.xsd\n--out={tmp_path}/out\n")
 
     main(["import", f"@{tmp_path}/site", f"--inbox={tmp_path}/in", "--settle-seconds=0"])
-    assert "ListEntry -> 2" in capsys.readouterr().out
+    assert "LISTENTRY -> 2" in capsys.readouterr().out
 
     statement = "SELECT id, `order` FROM vw_ListEntry"
     main(["sql", f"@{tmp_path}/site", statement, f"--save={tmp_path}/answer"])

@@ -5,8 +5,8 @@ from dataclasses import replace
 
 import pytest
 
-from docmart.feeds import EXPORT_FEED
-from docmart.plans.database_load import load_into_database, sqlite_database
+from docmart.feeds import EXPORT_FEED, ITEM, ITEM_FEED
+from docmart.plans.database_load import SQL_SERVER, load_into_database, sqlite_database
 from tests.support.results import as_files
 from tests.support.samples import export, requisition
 
@@ -16,19 +16,19 @@ def run(database, statement):
         return connection.execute(statement).fetchall()
 
 
-def test_a_refused_file_leaves_no_row_and_a_second_run_adds_only_that_file(spark, tmp_path):
+def test_a_refused_file_leaves_no_row_and_a_second_run_adds_only_it(spark, store, tmp_path):
     database = replace(sqlite_database(str(tmp_path / "mart.sqlite")), connections=1)
     files = as_files(spark, export(requisition("1", "M1")), export(requisition("2", "M1", "BAD")))
-    load_into_database(files.where("file_id = 1"), EXPORT_FEED, database)
+    load_into_database(files.where("file_id = 1"), EXPORT_FEED, database, store)
     run(database, """CREATE TRIGGER refuse BEFORE INSERT ON DSETREKVMATEDIAG
                      WHEN new.snomedkode = 'BAD' BEGIN SELECT raise(ABORT, 'refused'); END""")
 
     with pytest.raises(Exception, match="refused"):
-        load_into_database(files, EXPORT_FEED, database)
+        load_into_database(files, EXPORT_FEED, database, store)
     assert run(database, "SELECT rekvnr FROM DSETREKV") == [("1",)]
 
     run(database, "DROP TRIGGER refuse")
-    report = load_into_database(files, EXPORT_FEED, database)
+    report = load_into_database(files, EXPORT_FEED, database, store)
     assert report.where("table_name = 'DSETREKVMATEDIAG'").head()[1:] == (3, 2, 1, 3)
     assert run(database, """
         SELECT r.rekvnr, m.matnr, d.snomedkode FROM DSETREKVMATEDIAG d
@@ -36,6 +36,14 @@ def test_a_refused_file_leaves_no_row_and_a_second_run_adds_only_that_file(spark
         ORDER BY 1, 3""") == [("1", 1, "M1"), ("2", 1, "BAD"), ("2", 1, "M1")]
 
 
+def test_statements_follow_the_dialect():
+    items = ITEM_FEED[ITEM]
+    assert '"amount" decimal(18,6) NOT NULL, "quantity" bigint, "urgent" bit' in (
+        SQL_SERVER.create_statement(items)
+    )
+    assert SQL_SERVER.insert_statement(items).count("?") == len(items.columns) + 2
+
+
 def test_sqlite_is_refused_on_storage_that_is_not_mounted():
     with pytest.raises(ValueError):
         sqlite_database("hdfs://cluster/mart.sqlite")

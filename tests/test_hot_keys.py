@@ -62,7 +62,9 @@ def test_a_rare_value_is_carried_across_slices_that_have_none(rows):
 def test_sums_run_over_the_whole_table(rows):
     result, totals = ordered.sums_before(rows, ["id"], before=F.col("id"))
     assert totals == {"before": sum(range(6000))}
-    assert_same_rows(result.select("id", "before"), zip(range(6000), accumulate(range(6000), initial=0)))
+    assert_same_rows(
+        result.select("id", "before"), zip(range(6000), accumulate(range(6000), initial=0))
+    )
 
 
 def test_pieces_of_a_hot_group_are_joined_in_order(rows):
@@ -89,7 +91,9 @@ def test_joins_on_a_hot_key_are_split(spark, settings):
     children = spark.range(0, 90_000, 1, 8).selectExpr(
         "id AS row_id", "if(id % 3 = 0, 0, id) AS parent_id", "md5(string(id)) AS text"
     )
-    mart = Mart(spark, EXPORT_FEED, lambda t: children.selectExpr("*", *(f"text {c}" for c in t.columns)))
+    mart = Mart(
+        spark, EXPORT_FEED, lambda t: children.selectExpr("*", *(f"text {c}" for c in t.columns))
+    )
     sizes = children.groupBy("parent_id").count()
 
     for joined, joins in [(lookup(children, sizes, ["parent_id"]), 1), (views.codes(mart), 2)]:
@@ -107,7 +111,9 @@ def test_components_are_found_when_no_task_holds_all_links(spark, settings):
     settings(adaptive_coalescePartitions_enabled=False)
     nodes = random.Random(1).sample(range(10_000), 900)
     chain, star, circle = nodes[:500], nodes[500:800], nodes[800:]
-    links = [*zip(chain, chain[1:]), *((n, max(star)) for n in star), *zip(circle, circle[1:] + circle)]
+    links = [
+        *zip(chain, chain[1:]), *((n, max(star)) for n in star), *zip(circle, circle[1:] + circle)
+    ]
     frame = spark.createDataFrame([*links, *links[:50], (1, None)], "one int, other int")
     expected = [(node, min(group)) for group in (chain, star, circle) for node in group]
     assert_same_rows(graphs.connected_components(frame), expected)

@@ -15,11 +15,12 @@ from docmart.plans import maintenance
 from docmart.plans.audit_trail import AUDIT
 from docmart.plans.gate import ARCHIVE, QUARANTINE
 from docmart.plans.importer import Importer
-from docmart.plans.statistics import EVENTS, STATISTICS
+from docmart.plans.statistics import EVENTS, STATISTICS, summarize
 from docmart.reports.imported import file_summaries
 from docmart.reports.operations import reconciled_files
 from docmart.sources.audit_csv import AUDIT_COLUMNS
 from docmart.sources.event_log import read_events
+from docmart.sources.lines import read_audit_files, read_log_files
 from docmart.sources.store import Store
 from docmart.sources.tables import stored_mart
 from tests.support.odd_tables import write_tables
@@ -72,7 +73,9 @@ def test_folder_import_sorts_files_and_takes_each_version_once(spark, store, tmp
     (inbox / "lab" / "_latin.XML").write_bytes(latin.encode("latin-1"))
     (inbox / "cut.xml").write_text(export(requisition("2", "M2"))[:-3])
     (inbox / "empty.xml").touch()
-    (inbox / "number.xml").write_text(export(requisition("3", "M3"), requisition("4", specimen="x")))
+    (inbox / "word.xml").write_text(
+        export(requisition("3", "M3"), requisition("4", specimen="x"))
+    )
     (inbox / "upload.xml.tmp").write_text(export(requisition("5", "M5")))
     importer = Importer(store, EXPORT_FEED)
 
@@ -86,7 +89,7 @@ def test_folder_import_sorts_files_and_takes_each_version_once(spark, store, tmp
     assert_same_rows(store.read(ARCHIVE).select("content"), [(latin.encode("latin-1"),)])
     assert_same_rows(
         store.read(QUARANTINE).select("file_id", "file_name", "reason"),
-        [(2, "cut.xml", "malformed"), (3, "empty.xml", "malformed"), (4, "number.xml", "bad_number")],
+        [(2, "cut.xml", "malformed"), (3, "empty.xml", "malformed"), (4, "word.xml", "bad_number")],
     )
 
     (inbox / "cut.xml").write_text(export(requisition("2", "M2")))
@@ -98,9 +101,8 @@ def test_folder_import_sorts_files_and_takes_each_version_once(spark, store, tmp
     statistics = json.loads(document.read_text())
     assert [statistics[key] for key in ("success_files", "failed_files", "total_rows")] == [2, 3, 8]
     assert statistics["per_table"][DIAGNOSIS] == 2
-    log = spark.read.text(store.folders(EVENTS))
-    events = read_events(log.selectExpr("xxhash64(value) line_id", "'events' log_name", "value line"))
-    assert_same_rows(events.groupBy("event_type").count(), [("file-success", 2), ("file-failure", 3)])
+    events = read_events(read_log_files(spark, store.folders(EVENTS), "events"))
+    assert summarize(events).collect() == store.read(STATISTICS).collect()
     assert len(os.listdir(inbox)) == 5
 
 
@@ -130,7 +132,9 @@ def test_merge_attaches_new_children_to_rows_stored_by_another_policy(spark, sto
     specimens = sorted(rows_of(store.read(MATERIAL)))
 
     merger = Importer(store, EXPORT_FEED, Duplicates.ACROSS_FILES)
-    outcomes = merger.import_files(as_files(spark, export(requisition("7", "M2", "M3")), first_id=2))
+    outcomes = merger.import_files(
+        as_files(spark, export(requisition("7", "M2", "M3")), first_id=2)
+    )
 
     assert outcomes.head().by_table == {DIAGNOSIS: 1}
     assert sorted(rows_of(store.read(MATERIAL))) == specimens
@@ -161,7 +165,7 @@ def test_the_first_item_wins_across_imports_and_later_children_join_it(spark, st
 
 
 def test_audit_explains_each_decision_and_balances(spark, store):
-    document = export(requisition("7", "M,1", "M,1"), "<NOTAT/>")
+    document = export(requisition("7", "M,\n1", "M,\n1"), "<NOTAT/>")
     Importer(store, EXPORT_FEED, audit=True).import_files(as_files(spark, document))
 
     records = [r for path in written_files(store, AUDIT) for r in csv.DictReader(path.open())]
@@ -172,7 +176,7 @@ def test_audit_explains_each_decision_and_balances(spark, store):
     assert by_kind["skip", "DIAG"]["NewId"] == by_kind["insert", "DIAG"]["NewId"]
     assert "is stored" in by_kind["skip", "DIAG"]["Params"]
     assert by_kind["skip-no-table", "NOTAT"]["ParentTable"] == DATASET
-    lines = spark.read.text(store.folders(AUDIT)).selectExpr("xxhash64(value) line_id", "value line")
+    lines = read_audit_files(spark, store.folders(AUDIT))
     assert_same_rows(reconciled_files(lines), [("file1.xml", 4, 1, 1, 4, "balanced")])
 
 

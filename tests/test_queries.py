@@ -83,8 +83,9 @@ def test_estimated_persons_are_close_to_the_true_number(spark, data_dir):
 def test_estimated_percentiles_stand_at_nearly_the_right_rank(spark, data_dir):
     durations = defaultdict(list)
     for record in run_sql(data_dir, STATEMENTS["audit_read_records"]).to_pylist():
-        if record["event"] == "insert" and None not in (record["table_name"], record["duration_ms"]):
-            durations[record["table_name"]].append(record["duration_ms"])
+        table, duration = record["table_name"], record["duration_ms"]
+        if record["event"] == "insert" and None not in (table, duration):
+            durations[table].append(duration)
     result = rows_of(QUERIES["approx_duration_percentiles"](spark, data_dir))
     assert {row[:2] for row in result} == {(name, len(ms)) for name, ms in durations.items()}
     for table, count, *estimates in result:
@@ -109,6 +110,8 @@ def test_expected_durations_are_the_least_squares_fit(spark, data_dir):
     fitted = features @ np.linalg.lstsq(features, durations, rcond=None)[0]
 
     result = sorted(rows_of(QUERIES["learn_import_duration"](spark, data_dir)))
-    assert [r[:3] for r in result] == [(e["line_id"], e["file_name"], e["duration_ms"]) for e in events]
+    assert [r[:3] for r in result] == [
+        (e["line_id"], e["file_name"], e["duration_ms"]) for e in events
+    ]
     assert [row[3] for row in result] == pytest.approx(fitted, rel=1e-9, abs=1e-7)
     assert [row[4] for row in result] == pytest.approx(durations / np.maximum(fitted, 1))

@@ -16,6 +16,7 @@ from docmart.queries import schemas as schema_queries
 from docmart.schemas import artifacts
 from docmart.schemas.to_layout import layout_from_xsd
 from docmart.sources.tables import read_table
+from docmart.sources.xml_records import parse_xml
 from docmart.sources.xsd_declarations import SchemaReader
 from tests.support import schema_model
 from tests.support.results import as_files, assert_same_rows, table_rows
@@ -24,7 +25,9 @@ from tests.support.samples import export, list_schema, requisition, schema
 
 @pytest.mark.parametrize(("feed", "layout"), [("export", EXPORT_FEED), ("item", ITEM_FEED)])
 def test_built_in_layouts_are_what_their_schemas_declare(spark, sample_dir, feed, layout):
-    [xsd] = [row["content"] for row in table_rows(sample_dir, "schema_files") if row["feed"] == feed]
+    [xsd] = [
+        row["content"] for row in table_rows(sample_dir, "schema_files") if row["feed"] == feed
+    ]
     assert layout_from_xsd(spark, xsd) == layout
 
 
@@ -56,7 +59,9 @@ def test_references_groups_extensions_and_recursion_are_read():
           <xs:group ref="Either"/><xs:element name="part" type="Part" minOccurs="0"/>
         </xs:sequence></xs:extension></xs:complexContent></xs:complexType>
         <xs:element name="part" type="Part"/>"""))
-    found = [("/".join(d.names), d.built_in, d.is_table, d.in_choice) for d in reader.declarations()]
+    found = [
+        ("/".join(d.names), d.built_in, d.is_table, d.in_choice) for d in reader.declarations()
+    ]
     assert found == [
         ("note", "int", True, False),
         ("part", None, True, False),
@@ -122,10 +127,33 @@ def test_the_model_has_every_table_and_column_of_the_catalog(spark, data_dir):
     assert model.select("schema_id", "kind", "name").distinct().count() == sum(counts.values())
 
 
-def test_example_documents_fill_each_table_of_their_schema_once(spark, data_dir, store):
-    examples = schema_queries.schema_example_documents(spark, data_dir)
-    xsds = read_table(spark, data_dir, "schema_files").select("schema_id", "content")
-    documents = examples.join(xsds, "schema_id").select("schema_id", "content", "example_xml")
-    own_schema.import_with_own_schemas(documents.toDF("document_id", "xsd", "xml"), store)
-    expected = [row[:2] for row in schema_model.schema_tables(data_dir)]
-    assert_same_rows(store.read(own_schema.ROWS).select("document_id", "table_path"), expected)
+def test_example_documents_show_every_table_and_value_once(spark, data_dir):
+    def paths(element, above=""):
+        yield above + element.tag
+        yield from (f"{above}{element.tag}/@{name}" for name in element.keys())
+        for child in element:
+            yield from paths(child, f"{above}{element.tag}/")
+
+    examples = schema_queries.schema_example_documents(spark, data_dir).collect()
+    shown = [
+        (row.schema_id, path) for row in examples for path in paths(parse_xml(row.example_xml))
+    ]
+    declared = [*schema_model.schema_tables(data_dir), *schema_model.schema_value_types(data_dir)]
+    assert sorted(shown) == sorted({row[:2] for row in declared})
+
+
+def test_documents_are_imported_by_their_own_schemas(spark, store):
+    xsd = list_schema('<xs:attribute name="Id"/>')
+    rows = [
+        (1, xsd, '<list><wrap><entry ID="a"/></wrap></list>'), (2, xsd, "<cut"), (3, None, "<a/>")
+    ]
+    documents = spark.createDataFrame(rows, "document_id bigint, xsd string, xml string")
+
+    own_schema.import_with_own_schemas(documents, store)
+
+    imported = sorted(map(tuple, store.read(own_schema.ROWS).collect()))
+    assert imported == [(1, "List", 1, None, {}), (1, "List/Entry", 2, 1, {"id": "a"})]
+    assert_same_rows(
+        store.read(own_schema.QUARANTINE),
+        [(2, "unreadable_document", xsd, "<cut"), (3, "unreadable_schema", None, "<a/>")],
+    )

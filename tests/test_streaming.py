@@ -20,7 +20,9 @@ from tests.support.samples import export, requisition, stored_codes
 
 def forget_last_batch(store_folder):
     """Leave the checkpoint as it is after a stop just before Spark records a finished batch."""
-    last = max(Path(store_folder).glob("_streams/*/commits/[0-9]*"), key=lambda path: int(path.name))
+    last = max(
+        Path(store_folder).glob("_streams/*/commits/[0-9]*"), key=lambda path: int(path.name)
+    )
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
     last.unlink()
 

@@ -19,7 +19,9 @@ TWO_KEYS = schema("""
 
 def test_the_first_matching_key_decides_and_skipped_records_claim_nothing(spark, store):
     chance = random.Random(3)
-    cards = [(f"a{chance.randrange(12)}", chance.randrange(12), chance.randrange(3)) for _ in range(40)]
+    cards = [
+        (f"a{chance.randrange(12)}", chance.randrange(12), chance.randrange(3)) for _ in range(40)
+    ]
     stored, notes = [], set()
     for a, b, note in cards:
         matches = [row for row in stored if row[0] == a] + [row for row in stored if row[1] == b]

@@ -18,7 +18,9 @@ def read(document, layout=EXPORT_FEED):
 
 def test_the_last_non_blank_occurrence_of_a_leaf_counts():
     leaves = "<TEAM>1</TEAM><p:team> a<!-- -->&amp;<![CDATA[<b>]]></p:team><TEAM> </TEAM><UNDNR/>"
-    records, unknown = read(f'<dset xmlns:p="urn:p"><REKV p:INST="" other="x">{leaves}</REKV></dset>')
+    records, unknown = read(
+        f'<dset xmlns:p="urn:p"><REKV p:INST="" other="x">{leaves}</REKV></dset>'
+    )
     assert records == [("DSET", (), {}), ("DSETREKV", (0,), {"inst": "", "team": " a&<b>"})]
     assert unknown == []
 
@@ -32,7 +34,8 @@ def test_records_are_found_through_wrappers_but_leaves_are_not():
 def test_a_choice_records_its_first_branch_as_the_schema_spells_it():
     records, _ = read("<Root><Item><State><FILLED/><Open/></State></Item></Root>", ITEM_FEED)
     assert [values for _, _, values in records[2:]] == [
-        {"choiceoption": "Filled"}, {"choiceparentoption": "Filled"}, {"choiceparentoption": "Open"},
+        {"choiceoption": "Filled"}, {"choiceparentoption": "Filled"},
+        {"choiceparentoption": "Open"},
     ]
 
 
