@@ -1,5 +1,7 @@
 """Day-first date texts, and UTC days and times that do not depend on the session's time zone."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from docmart.functions.text import ColumnOrName
 # The characters that senders put between day, month and year.
 DATE_SEPARATORS = " -/."
 # DDMMYYYY; the calendar has no year 0.
-DAY_DIGITS = "[0-9]{4}(?!0000)[0-9]{4}"
+DAY_MONTH_YEAR = "([0-9]{2})([0-9]{2})(?!0000)([0-9]{4})"
 ISO_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 ISO_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 # How JSON files hold timestamps. Spark's default would cut them to milliseconds.
@@ -22,10 +24,10 @@ def parse_day_sql(text: str) -> str:
 
     The date rules are kept as SQL because generated view definitions need them in that form.
     """
-    digits = f"translate({text}, '{DATE_SEPARATORS}', '')"
-    iso_day = ", ".join(reversed(_day_parts(digits)))
-    is_day = rf"{digits} RLIKE r'\A{DAY_DIGITS}\z'"
-    return f"if({is_day}, try_cast(concat_ws('-', {iso_day}) AS date), NULL)"
+    digits = reduce(lambda inner, mark: f"replace({inner}, '{mark}')", DATE_SEPARATORS, text)
+    # Any other text leaves all three groups empty, and the cast turns that into null.
+    iso_day = rf"regexp_replace({digits}, r'(?s)\A(?:{DAY_MONTH_YEAR}|.*)\z', '$3-$2-$1')"
+    return f"try_cast({iso_day} AS date)"
 
 
 def display_day_sql(value: str, data_type: str = "string") -> str:
@@ -35,7 +37,7 @@ def display_day_sql(value: str, data_type: str = "string") -> str:
     """
     if data_type in ("date", "timestamp_ntz"):
         return f"date_format({value}, 'dd-MM-yyyy')"
-    shown = ", ".join(_day_parts(value))
+    shown = f"substr({value}, 1, 2), substr({value}, 3, 2), substr({value}, 5)"
     return rf"if({value} RLIKE r'\A[0-9]{{8}}\z', concat_ws('-', {shown}), NULL)"
 
 
@@ -56,7 +58,3 @@ def utc_day(moment: ColumnOrName) -> Column:
 def format_utc(moment: ColumnOrName, pattern: str) -> Column:
     """Format a timestamp in UTC. ``date_format`` has no time zone argument, but ``to_csv`` has."""
     return F.to_csv(F.struct(moment), {"timestampFormat": pattern, "timeZone": "UTC"})
-
-
-def _day_parts(digits: str) -> list[str]:
-    return [f"substr({digits}, 1, 2)", f"substr({digits}, 3, 2)", f"substr({digits}, 5, 4)"]

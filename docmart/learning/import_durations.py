@@ -42,22 +42,20 @@ def expected_durations(log_lines: DataFrame, layout: Layout) -> DataFrame:
 def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> Column:
     """The fitted value of an ordinary least-squares fit with a constant.
 
-    One aggregation yields all means and covariances. The small system is then solved for its
-    shortest solution, which stays exact when features are constant or collinear.
+    One aggregation yields the means and a second the sums of products around them. That small
+    system is solved for its shortest solution, which copes with constant and collinear features.
     """
     names = [*features, target]
+    means = [mean or 0.0 for mean in rows.selectExpr(*(f"avg({name})" for name in names)).head()]
+    centred = [f"({name} - ({mean!r}D))" for name, mean in zip(names, means)]
     upper = np.triu_indices(len(names))
-    moments = rows.selectExpr(
-        *(f"avg({name})" for name in names),
-        *(f"covar_pop({names[one]}, {names[other]})" for one, other in zip(*upper)),
-    ).head()
-    values = np.array([value or 0.0 for value in moments])
-    means, covariance = values[: len(names)], np.zeros((len(names), len(names)))
-    covariance[upper] = covariance.T[upper] = values[len(names) :]
+    sums = rows.selectExpr(*(f"sum({centred[i]} * {centred[j]})" for i, j in zip(*upper))).head()
+    covariance = np.zeros((len(names), len(names)))
+    covariance[upper] = covariance.T[upper] = [total or 0.0 for total in sums]
 
     spread = np.sqrt(np.diag(covariance)[:-1])
     spread[spread == 0] = 1
     correlation = covariance[:-1, :-1] / np.outer(spread, spread)
     solution = np.linalg.lstsq(correlation, covariance[:-1, -1] / spread, rcond=_COLLINEARITY)[0]
-    terms = zip(features, means.tolist(), (solution / spread).tolist())
-    return sum(((F.col(name) - mean) * slope for name, mean, slope in terms), F.lit(means[-1]))
+    terms = (f"{x} * ({slope!r}D)" for x, slope in zip(centred, (solution / spread).tolist()))
+    return F.expr(" + ".join([f"{means[-1]!r}D", *terms]))

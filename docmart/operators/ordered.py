@@ -25,6 +25,7 @@ from docmart.operators.frames import shuffle_partitions
 
 _MIN_SLICES = 32
 _SAMPLES_PER_SLICE = 8
+_IDS_PER_TASK = 2**33
 
 
 class Totalled(NamedTuple):
@@ -186,8 +187,18 @@ class _Cuts:
         return first_case(first_difference, otherwise=True)
 
     def _sample(self, rows: DataFrame) -> DataFrame:
-        """A sorted uniform sample of fixed size: the point with the lowest hash in each bucket."""
+        """A sorted uniform sample of fixed size: the point with the lowest draw in each bucket.
+
+        The n-th row of a task has next to no chance unless its draw is below about size / n, so
+        most rows are dropped before the aggregation.
+        """
         size = max(shuffle_partitions(rows.sparkSession), _MIN_SLICES) * _SAMPLES_PER_SLICE
-        point, draw = F.struct(*self._columns), F.xxhash64(*self._columns)
-        drawn = rows.groupBy(F.pmod(draw, size)).agg(F.min_by(point, draw).alias("point"))
+        hashed = rows.select(F.struct(*self._columns).alias("point")).selectExpr(
+            "point",
+            f"pmod(xxhash64(point), {size}) AS bucket",
+            "xxhash64(point) / pow(2, 64) + 0.5 AS draw",
+            f"monotonically_increasing_id() % {_IDS_PER_TASK} AS row_in_task",
+        )
+        contenders = hashed.where(f"draw * row_in_task <= {4 * size}")
+        drawn = contenders.groupBy("bucket").agg(F.expr("min_by(point, draw) AS point"))
         return drawn.agg(F.expr("sort_array(collect_list(point)) AS points"))

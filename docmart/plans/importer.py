@@ -27,7 +27,7 @@ from docmart.plans.statistics import event_changes
 from docmart.scratch import Scratch
 from docmart.sources.event_log import FAILURE, SUCCESS
 from docmart.sources.files import Folder
-from docmart.sources.store import Append, Change, Replace, Store
+from docmart.sources.store import Append, Change, Notes, Replace, Store
 
 # The tables that an import keeps beside those of the layout. The underscores keep them apart.
 OUTCOMES = "file_outcomes"
@@ -74,16 +74,26 @@ class Importer:
         """
         folder = Folder(inbox)
         with Scratch(self.store.spark) as scratch:
-            waiting = folder.list_files(scratch).where(is_xml_name("file_name"))
+            listing = folder.list_files(scratch)
             if settle_seconds:
                 settled = datetime.now(UTC) - timedelta(seconds=settle_seconds)
-                waiting = waiting.where(F.col("modified_at") <= settled)
-            if OUTCOMES in self.store:
-                version = ["source_path", "size_bytes", "modified_at"]
-                waiting = scratch.save(unseen(waiting, self.outcomes(), version))
-            if not waiting.isEmpty():
-                files, notes = self.number_files(waiting)
-                self.import_files(folder.read(files), notes)
+                listing = listing.where(F.col("modified_at") <= settled)
+            self.import_listed(folder, listing, scratch)
+
+    def import_listed(
+        self, folder: Folder, listing: DataFrame, scratch: Scratch, notes: Notes | None = None
+    ) -> None:
+        """Read and import the XML files in a listing of ``folder`` that have no outcome yet."""
+        waiting = listing.where(is_xml_name("file_name"))
+        if OUTCOMES in self.store:
+            # Not every way of listing a folder tells the time more finely than this.
+            coarse = {"modified_ms": F.unix_millis("modified_at")}
+            version = ["source_path", "size_bytes", *coarse]
+            finished = self.outcomes().withColumns(coarse)
+            waiting = scratch.save(unseen(waiting.withColumns(coarse), finished, version))
+        if not waiting.isEmpty():
+            files, numbering = self.number_files(waiting)
+            self.import_files(folder.read(files), {**(notes or {}), **numbering})
 
     def import_unfinished(self, files: DataFrame) -> None:
         """Import those of ``files`` whose ``file_id`` has no outcome yet, as after a restart."""
@@ -94,7 +104,7 @@ class Importer:
     def import_files(
         self,
         files: DataFrame,
-        notes: Mapping[str, object] | None = None,
+        notes: Notes | None = None,
         also: Callable[[DataFrame], Mapping[str, Change]] = lambda outcomes: {},
     ) -> DataFrame:
         """Import rows with a unique ``file_id``, a ``file_name`` and ``content`` in one commit.
@@ -129,7 +139,7 @@ class Importer:
             )
         return self.store.read_last_write(OUTCOMES)
 
-    def number_files(self, listing: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    def number_files(self, listing: DataFrame) -> tuple[DataFrame, Notes]:
         """Give listed files unused ids, in order of name, and the note that records their use."""
         first_id = self.store.notes.get("next_file_id", 1)
         keyed = listing.withColumn("_name", F.lower("file_name"))

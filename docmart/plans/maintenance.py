@@ -18,7 +18,7 @@ from docmart.mart import Mart
 from docmart.operators.frames import literal_rows, no_rows, row_counts, totals_per_name, union_all
 from docmart.operators.identity import stored_keys
 from docmart.operators.lookups import lookup
-from docmart.plans.importer import ROW_KEYS
+from docmart.plans.importer import OUTCOMES, ROW_KEYS
 from docmart.scratch import Scratch
 from docmart.sources.store import Append, Replace, Store
 
@@ -37,11 +37,14 @@ def load_mart(store: Store, mart: Mart) -> None:
 
 
 def clear(store: Store, layout: Layout) -> DataFrame:
-    """Empty all tables, children before parents, and report each table's step and rows."""
+    """Empty all tables, children before parents, and report each table's step and rows.
+
+    The outcomes of earlier imports are forgotten too, so a folder can be loaded again.
+    """
     before = store.mart(layout)
     steps = []
     for step, table in enumerate(layout.children_first(), start=1):
-        store.truncate(table.name, forget=[ROW_KEYS])
+        store.truncate(table.name, forget=[ROW_KEYS, OUTCOMES])
         steps.append({"table_name": table.name, "level": layout.level(table.name), "step": step})
     counts = row_counts(
         "table_name",

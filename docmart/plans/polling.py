@@ -23,7 +23,7 @@ from docmart.scratch import Scratch
 from docmart.sources.event_log import COPY, FAILURE, SUCCESS
 from docmart.sources.files import Folder
 from docmart.sources.ledger_files import ledger_change, load_ledger, number_new_entries
-from docmart.sources.store import Change, Replace, Store
+from docmart.sources.store import Change, Notes, Replace, Store
 
 DEFAULT_POLL_SECONDS = 300
 MIN_POLL_SECONDS = 30
@@ -67,7 +67,7 @@ def poll_sightings(
     importer: Importer,
     sightings: DataFrame,
     fetch: Callable[[DataFrame], DataFrame],
-    notes: dict[str, object] | None = None,
+    notes: Notes | None = None,
 ) -> None:
     """Land and import the new and changed files among ``sightings``.
 

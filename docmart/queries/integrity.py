@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docmart.feeds import EXPORT_FEED
+from docmart.feeds import EXPORT_FEED, REQUISITION
 from docmart.plans import maintenance
 from docmart.reports import integrity
 from docmart.sources.store import Store
@@ -69,6 +69,8 @@ def orphan_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def _copy(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:
+    """A store with a copy of the stored tables, which is made unless an earlier run left one."""
     store = Store(spark, out_dir)
-    maintenance.load_mart(store, stored_mart(spark, data_dir))
+    if REQUISITION not in store:
+        maintenance.load_mart(store, stored_mart(spark, data_dir))
     return store

@@ -63,9 +63,10 @@ def ledger_seed_local_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Add entries for the files in the local folders that the ledger has lost; return these."""
-    entries = _entries(spark, data_dir)
+    store = Store(spark, out_dir)
+    entries = _current_entries(store, data_dir)
     added = materialize(ledger.entries_for_local_files(_listings(spark, data_dir), entries))
-    save_ledger(Store(spark, out_dir), number_new_entries(entries.unionByName(added)))
+    save_ledger(store, number_new_entries(entries.unionByName(added)))
     return added.select("file_name", "local_path", "source_path", "size_bytes", "status")
 
 
@@ -76,11 +77,12 @@ def ledger_record_copies(
 
     New entries have no id in the result; they get one in the saved ledger.
     """
-    entries = _entries(spark, data_dir)
+    store = Store(spark, out_dir)
+    entries = _current_entries(store, data_dir)
     files = ledger.files_to_copy(ledger.current_share(_listings(spark, data_dir)), entries)
     copies = files.withColumnsRenamed({"full_path": "source_path", "polled_at": "updated_at"})
     updated = materialize(ledger.record_copies(entries, _in_folder(copies, inbox)))
-    save_ledger(Store(spark, out_dir), number_new_entries(updated))
+    save_ledger(store, number_new_entries(updated))
     return updated
 
 
@@ -88,7 +90,8 @@ def ledger_apply_outcomes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str = LOCAL_INBOX
 ) -> DataFrame:
     """Move entries to imported or failed by the logged outcomes; show old and new status."""
-    store, entries = Store(spark, out_dir), _entries(spark, data_dir)
+    store = Store(spark, out_dir)
+    entries = _current_entries(store, data_dir)
     outcomes = read_events(read_table(spark, data_dir, "log_lines"), SUCCESS, FAILURE)
     remembered = entries.withColumn("old_status", F.col("status"))
     updated = materialize(ledger.apply_outcomes(remembered, _in_folder(outcomes, inbox)))
@@ -113,6 +116,12 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ledger_entries")
 
 
+def _current_entries(store: Store, data_dir: str) -> DataFrame:
+    """The ledger that an earlier run saved in the store, or else the input's."""
+    saved = ledger_files.LEDGER in store
+    return ledger_files.load_ledger(store) if saved else _entries(store.spark, data_dir)
+
+
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "folder_listings")
 

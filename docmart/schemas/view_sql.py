@@ -91,10 +91,8 @@ def _codes_of(chain: list[Table], dates: list[str]) -> str:
         holders = [level for level in levels if column in chain[level].columns]
         return f"string(t{holders[0]}.{column})" if holders else _NO_TEXT
 
-    shown = {
-        field.name: display_day_sql(f"t0.`{field.name}`", field.domain.data_type)
-        for field in _dates(chain[0])
-    }
+    shown = {field.name: field.domain.data_type for field in _dates(chain[0])}
+    displays = [f"{display_day_sql(f'`{n}`', kind)} AS `{n}_shown`" for n, kind in shown.items()]
     columns = {
         "row_id": f"t{own}.row_id",
         CODE_COLUMN: value(CODE_COLUMN, own),
@@ -106,10 +104,10 @@ def _codes_of(chain: list[Table], dates: list[str]) -> str:
         "source_table": f"'{chain[own].name}'",
         "choice_parent_option": value("choiceparentoption", own),
         "choice_option": value("choiceoption", own),
-        **{name: shown.get(name, _NO_TEXT) for name in dates},
+        **{name: f"t0.`{name}_shown`" if name in shown else _NO_TEXT for name in dates},
     }
     # The joins nest from the top, so the largest table, at the bottom, is shuffled only once.
-    source = f"`{chain[0].name}` t0"
+    source = f"(SELECT {', '.join(['*', *displays])} FROM `{chain[0].name}`) t0"
     for level, table in enumerate(chain[1:], start=1):
         link = f"t{level}.parent_id = t{level - 1}.row_id"
         source = f"`{table.name}` t{level} LEFT JOIN ({source}) ON {link}"

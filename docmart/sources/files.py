@@ -21,6 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from docmart.operators.python_rows import map_rows
 from docmart.scratch import Scratch
 
+# Local and mounted paths are recorded without a scheme, however they were given.
+LOCAL_SCHEME = "^file:(//)?"
+
 _ENTRY = pa.schema({
     "source_path": pa.string(),
     "file_name": pa.string(),
@@ -38,6 +41,7 @@ class Folder:
     """A folder with all its subfolders. Paths of its files start with its ``location``."""
 
     def __init__(self, location: str):
+        location = re.sub(LOCAL_SCHEME, "", location)
         if re.match("[a-z0-9]+:/", location):
             uri = quote(re.sub("^s3a:", "s3:", location), safe=":/@")
             self._files, self._base = fs.FileSystem.from_uri(uri)

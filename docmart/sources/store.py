@@ -60,6 +60,7 @@ class Replace:
 
 
 Change = Append | Replace
+Notes = Mapping[str, object]
 
 
 class ConcurrentCommit(RuntimeError):
@@ -110,7 +111,7 @@ class Store:
     def commit(
         self,
         changes: Mapping[str, Change],
-        notes: Mapping[str, object] | None = None,
+        notes: Notes | None = None,
         forget: Collection[str] = (),
     ) -> None:
         """Write all changes side by side, then make them visible in one step.

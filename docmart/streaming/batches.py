@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docmart.sources.store import Append, Change, Replace, Store
+from docmart.sources.store import Append, Change, Notes, Replace, Store
 
 # Takes a batch, and the notes that must be part of the one commit that it makes.
-BatchHandler = Callable[[DataFrame, dict[str, int]], None]
+BatchHandler = Callable[[DataFrame, Notes], None]
 
 _MAX_INCREMENTS = 16
 

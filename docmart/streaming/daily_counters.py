@@ -7,7 +7,7 @@ from docmart.functions.dates import utc_day
 from docmart.operators.lookups import unseen
 from docmart.scratch import Scratch
 from docmart.sources.event_log import SUCCESS, read_events
-from docmart.sources.store import Append, Store
+from docmart.sources.store import Append, Notes, Store
 from docmart.streaming.batches import RunningTable, start_stream
 
 DAILY_COUNTERS = RunningTable(
@@ -24,7 +24,7 @@ def count_events(
     A watermark would forget lines, so the ids of all counted ones are kept in a table.
     """
 
-    def add_batch(batch: DataFrame, progress: dict[str, int]) -> None:
+    def add_batch(batch: DataFrame, progress: Notes) -> None:
         with Scratch(store.spark) as scratch:
             columns = ["line_id", "ts", "event_type", "total_rows", "by_table"]
             events = scratch.save(read_events(batch).select(*columns))

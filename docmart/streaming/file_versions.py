@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docmart.operators.ledger import remote_listings
 from docmart.operators.ordered import number_rows
-from docmart.sources.store import Store
+from docmart.sources.store import Notes, Store
 from docmart.streaming.batches import RunningTable, start_stream
 
 FILE_VERSIONS = RunningTable(
@@ -29,7 +29,7 @@ def follow_listings(
         "1L AS sightings",
     )
 
-    def upsert(batch: DataFrame, progress: dict[str, int]) -> None:
+    def upsert(batch: DataFrame, progress: Notes) -> None:
         store.commit(FILE_VERSIONS.upsert(store, batch), progress)
 
     return start_stream(sightings, store, FILE_VERSIONS.name, upsert, interval_seconds)

@@ -11,7 +11,7 @@ from docmart.operators.identity import stored_keys
 from docmart.operators.lookups import unseen
 from docmart.operators.shred import shred, unpack
 from docmart.scratch import Scratch, materialize
-from docmart.sources.store import Append, Store
+from docmart.sources.store import Append, Notes, Store
 from docmart.streaming.batches import start_stream
 
 
@@ -26,7 +26,7 @@ def pass_on_new_rows(
     layout, table = mart.layout, mart.layout[name]
     stored = materialize(stored_keys(mart, [table]).select("row_key"))
 
-    def append(batch: DataFrame, progress: dict[str, int]) -> None:
+    def append(batch: DataFrame, progress: Notes) -> None:
         records = shred(
             sound_documents(spread(batch, "file_id"), layout),
             layout,

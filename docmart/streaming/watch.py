@@ -8,8 +8,9 @@ from docmart.functions.text import base_name, is_xml_name
 from docmart.operators.frames import spread
 from docmart.plans.importer import Importer
 from docmart.scratch import Scratch
-from docmart.sources.files import Folder
+from docmart.sources.files import LOCAL_SCHEME, Folder
 from docmart.sources.hadoop import HadoopPath
+from docmart.sources.store import Notes
 from docmart.streaming.batches import start_stream
 
 FILES_PER_BATCH = 100_000
@@ -20,7 +21,7 @@ def watch_files(
 ) -> StreamingQuery:
     """Import the XML files in a stream of rows with ``file_id``, ``file_name`` and ``content``."""
 
-    def import_batch(batch: DataFrame, progress: dict[str, int]) -> None:
+    def import_batch(batch: DataFrame, progress: Notes) -> None:
         importer.import_files(spread(batch, "file_id"), progress)
 
     xml_files = files.where(is_xml_name("file_name"))
@@ -39,6 +40,7 @@ def watch_folder(
     rewritten in place, use ``Importer.import_folder`` or a poll instead.
     """
     spark = importer.store.spark
+    folder = Folder(HadoopPath(spark, inbox).qualified())
     arrivals = spark.readStream.load(
         inbox,
         "binaryFile",
@@ -49,16 +51,14 @@ def watch_folder(
         # By default a file is overlooked if it is a week older than the newest one seen.
         maxFileAge="36500d",
     ).select(
-        F.col("path").alias("source_path"),
+        F.regexp_replace("path", LOCAL_SCHEME, "").alias("source_path"),
         base_name("path", "/").alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
-    folder = Folder(HadoopPath(spark, inbox).qualified())
 
-    def import_batch(batch: DataFrame, progress: dict[str, int]) -> None:
+    def import_batch(batch: DataFrame, progress: Notes) -> None:
         with Scratch(spark) as scratch:
-            files, notes = importer.number_files(scratch.save(batch))
-            importer.import_files(folder.read(files), notes | progress)
+            importer.import_listed(folder, scratch.save(batch), scratch, progress)
 
     return start_stream(arrivals, importer.store, "folder", import_batch, interval_seconds)

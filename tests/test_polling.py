@@ -10,10 +10,10 @@ from docmart.operators import ledger
 from docmart.plans import polling
 from docmart.plans.importer import Importer
 from docmart.plans.statistics import STATISTICS
-from docmart.queries.ledger import poll_share_by_name
+from docmart.queries import ledger as jobs
 from docmart.sources import ledger_files
 from docmart.sources.store import Store
-from tests.support.results import assert_same_rows
+from tests.support.results import assert_same_rows, rows_of
 from tests.support.samples import export, requisition, stored_codes
 
 
@@ -98,6 +98,16 @@ def test_both_file_forms_of_the_ledger_are_migrated(store, tmp_path):
     assert_same_rows(saved(), [(1, "b.xml", None), *others])
 
 
-def test_names_in_the_history_are_not_copied_again(spark, odd_dir, tmp_path):
-    assert not poll_share_by_name(spark, odd_dir, str(tmp_path)).isEmpty()
-    assert poll_share_by_name(spark, odd_dir, str(tmp_path)).isEmpty()
+@pytest.mark.parametrize("job", [jobs.poll_share_by_name, jobs.ledger_seed_local_files])
+def test_a_second_run_adds_no_name(spark, odd_dir, tmp_path, job):
+    assert not job(spark, odd_dir, str(tmp_path)).isEmpty()
+    assert job(spark, odd_dir, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("job", [jobs.ledger_record_copies, jobs.ledger_apply_outcomes])
+def test_a_second_run_leaves_the_saved_ledger_unchanged(spark, odd_dir, tmp_path, job):
+    def saved_after_a_run():
+        job(spark, odd_dir, str(tmp_path))
+        return ledger_files.load_ledger(Store(spark, str(tmp_path)))
+
+    assert_same_rows(saved_after_a_run(), rows_of(saved_after_a_run()))
