@@ -6,6 +6,7 @@ row per word, which is joined like any other, so neither vocabulary nor codes ne
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from docmart.feeds import DIAGNOSIS, REPORT_TEXTS
 from docmart.functions.text import code_of, is_blank
 from docmart.mart import Mart
 from docmart.operators.lookups import lookup
-from docmart.operators.ordered import join_in_order
+from docmart.operators.ordered import concatenation, join_per_slice
 from docmart.operators.picking import first_per_key, last_per_key
 from docmart.reports.extracts import sequenced_pieces
 from docmart.scratch import Scratch
@@ -25,7 +26,21 @@ SUGGESTIONS = "suggested_codes"
 ACCURACY = "suggestion_accuracy"
 
 # Weights are whole numbers, so their sums do not depend on the order in which they are added.
-_WEIGHT_SCALE = 10**9
+_WEIGHT_SCALE = 10**6
+
+_LETTER, _GAP = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
+_WORDS_AT_THE_ENDS = rf"\A{_LETTER}++|(?<!{_LETTER}){_LETTER}++\z"
+_ALL_BETWEEN_THEM = rf"(?s){_GAP}(?:.*{_GAP})?"
+
+
+class Conclusions(NamedTuple):
+    """``specimens`` has one row per ``mate_id``, with its ``label`` and ``held_out``.
+
+    ``passages`` has each specimen's words, spread over the ``text`` of a few rows.
+    """
+
+    specimens: DataFrame
+    passages: DataFrame
 
 
 @dataclass(frozen=True)
@@ -35,42 +50,51 @@ class WordVotes:
     votes: DataFrame
     commonest: str | None
 
-    def predict(self, examples: DataFrame) -> DataFrame:
-        """Add ``predicted_code`` to rows with a unique ``mate_id`` and their ``words``."""
-        ballots = lookup(_one_per_word(examples, "mate_id"), self.votes, ["word"], "inner")
+    def predict(self, specimens: DataFrame, passages: DataFrame) -> DataFrame:
+        """The specimens with their ``predicted_code``."""
+        ballots = lookup(_words(passages, "mate_id"), self.votes, ["word"], "inner")
         scores = ballots.groupBy("mate_id", "code").agg(F.expr("sum(weight) AS score"))
         winners = last_per_key(scores, ["mate_id"], ["score", "code"])
         predicted = F.coalesce("code", F.lit(self.commonest)).alias("predicted_code")
-        return examples.join(winners, "mate_id", "left").select(*examples.columns, predicted)
+        return specimens.join(winners, "mate_id", "left").select(*specimens.columns, predicted)
 
 
-def conclusions(mart: Mart) -> DataFrame:
-    """Each specimen that has a conclusion, with its ``words`` and its first finding as ``label``.
+def read_conclusions(mart: Mart, scratch: Scratch) -> Conclusions:
+    """The specimens that have a conclusion, labelled with their first finding.
 
-    About a fifth is ``held_out``. That is decided by the text's length, so that copies of a text
-    never end up on both sides.
+    About a fifth is held out. That is decided by the text's length, so that copies of a text never
+    end up on both sides. A very long text stays in parts: only the words at their ends, which may
+    have been cut in two, are brought together.
     """
     written = mart[REPORT_TEXTS["KONK"]].where(~is_blank("fritekst"))
     pieces = sequenced_pieces(written, F.col("fritekst"))
-    texts = join_in_order(pieces, ["mate_id"], ["place", "row_id"], "text")
+    parts = scratch.save(join_per_slice(pieces, ["mate_id"], ["place", "row_id"], "text"))
+    middles = parts.select("mate_id", F.regexp_replace("text", _WORDS_AT_THE_ENDS, ""))
+    ends = parts.withColumns(
+        {"length": F.length("text"), "text": F.regexp_replace("text", _ALL_BETWEEN_THEM, " ")}
+    )
+    seams = ends.groupBy("mate_id").agg(
+        concatenation("text", ["part_no"]), F.expr("sum(length) % 5 = 0 AS held_out")
+    )
+
     codes = mart[DIAGNOSIS].select("parent_id", "row_id", code_of("snomedkode"))
     findings = codes.toDF("mate_id", "row_id", "label").where("startswith(label, 'M')")
     labels = first_per_key(findings, ["mate_id"], ["row_id"])
-    return texts.join(labels, "mate_id", "left").selectExpr(
-        "mate_id",
-        "label",
-        "length(text) % 5 = 0 AS held_out",
-        r"array_distinct(regexp_extract_all(lower(text), r'[\p{L}\p{N}]+', 0)) AS words",
+    labelled = scratch.save(seams.join(labels, "mate_id", "left"))
+    return Conclusions(
+        labelled.select("mate_id", "label", "held_out"),
+        labelled.select("mate_id", "text").union(middles),
     )
 
 
-def train(examples: DataFrame) -> WordVotes:
-    """Learn from rows with ``words`` and a ``label``."""
-    sizes = examples.groupBy("label").agg(F.expr("count(*) AS label_rows"))
+def train(specimens: DataFrame, passages: DataFrame) -> WordVotes:
+    """Learn from the given specimens, which all have a label, and from no others."""
+    sizes = specimens.groupBy("label").agg(F.expr("count(*) AS label_rows"))
     total, commonest = sizes.selectExpr(
         "coalesce(sum(label_rows), 1)", "max_by(label, struct(label_rows, label))"
     ).head()
-    pairs = _one_per_word(examples, "label").groupBy("word", "label").count()
+    examples = lookup(passages, specimens, ["mate_id"], "inner")
+    pairs = _words(examples, "label").groupBy("word", "label").count()
     word_sizes = pairs.groupBy("word").agg(F.expr("sum(count) AS word_rows"))
     # The added 1 keeps a word that was seen once from seeming certain.
     gains = lookup(lookup(pairs, word_sizes, ["word"]), sizes, ["label"]).selectExpr(
@@ -84,11 +108,10 @@ def train(examples: DataFrame) -> WordVotes:
 def suggest_codes(mart: Mart, store: Store) -> DataFrame:
     """Train, suggest a code for every conclusion, and write the model and its held-out accuracy."""
     with Scratch(store.spark) as scratch:
-        examples = scratch.save(conclusions(mart))
-        model = train(examples.where("label IS NOT NULL AND NOT held_out"))
+        specimens, passages = read_conclusions(mart, scratch)
+        model = train(specimens.where("label IS NOT NULL AND NOT held_out"), passages)
         store.commit({WORD_VOTES: Replace(model.votes)}, {"commonest_code": model.commonest})
-        suggestions = load_model(store).predict(examples).drop("words")
-        store.commit({SUGGESTIONS: Replace(suggestions)})
+        store.commit({SUGGESTIONS: Replace(load_model(store).predict(specimens, passages))})
     suggestions = store.read(SUGGESTIONS)
     store.commit({ACCURACY: Replace(_accuracy(suggestions, model.commonest), "json")})
     return suggestions
@@ -98,8 +121,9 @@ def load_model(store: Store) -> WordVotes:
     return WordVotes(store.read(WORD_VOTES), store.notes["commonest_code"])
 
 
-def _one_per_word(examples: DataFrame, column: str) -> DataFrame:
-    return examples.selectExpr(column, "explode(words) AS word")
+def _words(passages: DataFrame, beside: str) -> DataFrame:
+    words = F.explode(F.regexp_extract_all("text", F.lit(f"{_LETTER}+"), 0)).alias("word")
+    return passages.select(beside, words).withColumn("word", F.lower("word"))
 
 
 def _accuracy(suggestions: DataFrame, commonest: str | None) -> DataFrame:

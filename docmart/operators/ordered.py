@@ -70,19 +70,26 @@ def join_in_order(
 ) -> DataFrame:
     """One row per group, with the pieces in column ``text`` concatenated in order.
 
-    A hot group is sorted and joined slice by slice, so its last task only receives the finished
-    parts of the one value that it has to return.
+    The last task of a hot group only receives the finished parts of the one value it must return.
     """
+    parts = join_per_slice(rows, keys, order, text)
+    return parts.groupBy(*keys).agg(concatenation(text, ["part_no"]))
 
-    def joined(place: Sequence[str]) -> Column:
-        pieces = F.sort_array(F.collect_list(F.struct(*place, text)))
-        return F.array_join(pieces[text], "").alias(text)
 
+def join_per_slice(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], text: str
+) -> DataFrame:
+    """Each group's concatenated ``text`` as parts in order of ``part_no``; one unless it is hot."""
     cuts = _Cuts(rows, keys, order)
     if not cuts.count:
-        return rows.groupBy(*keys).agg(joined(order))
-    parts = cuts.assign(rows).groupBy(*keys, "_slice").agg(joined(order))
-    return parts.groupBy(*keys).agg(joined(["_slice"]))
+        return rows.groupBy(*keys).agg(F.lit(0).alias("part_no"), concatenation(text, order))
+    sliced = cuts.assign(rows).withColumnRenamed("_slice", "part_no")
+    return sliced.groupBy(*keys, "part_no").agg(concatenation(text, order))
+
+
+def concatenation(text: str, order: Sequence[str]) -> Column:
+    """The aggregate that joins a group's texts in order, for groups of bounded size."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "").alias(text)
 
 
 class _Fold(NamedTuple):

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One import compiles more classes than the default cache holds, and the next needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job with one session gains nothing from isolation, and its generated code loads faster.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

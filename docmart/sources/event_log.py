@@ -23,7 +23,6 @@ _FIELDS = {
     "source": ("source_path", "string"),
     "dest": ("dest_path", "string"),
 }
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unfit"}
 
 
 def read_events(log_lines: DataFrame, *event_types: str) -> DataFrame:
@@ -55,16 +54,15 @@ def as_log_records(events: DataFrame) -> DataFrame:
 
 def _parse(log_lines: DataFrame) -> DataFrame:
     declared = ", ".join(f"`{key}` {data_type}" for key, (_, data_type) in _FIELDS.items())
-    fields = F.from_json("line", f"ts string, {declared}, _unfit string", _STRICT_JSON)
+    fields = F.from_json("line", f"ts string, {declared}", {"allowSingleQuotes": "false"})
     lines = log_lines.where("log_name = 'events'")
     parsed = with_columns_once(lines, fields=fields).select("line_id", "line", "fields.*")
 
     is_time = matches("ts", rf"{ISO_DAY}T{ISO_TIME}(?:\.[0-9]+)?Z")
     timed = parsed.withColumn("ts", F.when(is_time, F.expr("try_cast(ts AS timestamp)")))
-    # A whole object with one field of the wrong type is still an event; a cut one is not.
+    # from_json gives what it can of a cut line and ignores what follows an object; this does not.
     is_object = F.expr(r"""
-        (_unfit IS NULL OR json_object_keys(line) IS NOT NULL)
-        AND btrim(line, ' \t\r\n') LIKE '{%}'
+        btrim(line, ' \t\r\n') LIKE '{%}' AND json_array_length(concat('[', line, ']')) = 1
     """)
     is_event = F.isnotnull("ts") & F.col("type").isin(*EVENT_TYPES) & is_object
     return timed.withColumn("is_event", F.equal_null(is_event, F.lit(True))).selectExpr(

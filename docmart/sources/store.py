@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -42,6 +43,8 @@ FORMAT_OPTIONS = {
 }
 _PARALLEL_WRITES = 16
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Append:
@@ -175,3 +178,4 @@ class Store:
         except FileExistsError as error:
             raise ConcurrentCommit(f"{self.root} already has a version {version}") from error
         self.version, self._tables, self.notes = version, tables, notes
+        _log.info("committed version %d of %s", version, self.root)

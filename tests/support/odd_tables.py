@@ -351,7 +351,8 @@ class _Maker(random.Random):
             ),
             **dict(self.sample(sorted(fields.items()), 5)),
         }
-        return self.damaged(json.dumps(self.choice([event] * 30 + [[event]])))
+        line = json.dumps(event)
+        return self.damaged(self.choice([line] * 40 + [f"[{line}]", line * 2, line[:-1]]))
 
     def free_line(self):
         words = [

@@ -1,5 +1,6 @@
 """The code suggester by its held-out accuracy, and the least-squares fit on awkward features."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -7,7 +8,9 @@ import pytest
 from docmart.learning import finding_codes
 from docmart.learning.import_durations import least_squares
 from docmart.queries.analytics import learn_code_from_conclusion
+from docmart.scratch import Scratch
 from docmart.sources.store import Store
+from docmart.sources.tables import stored_mart
 from tests.support.odd_tables import write_tables
 from tests.support.results import assert_same_rows
 
@@ -55,6 +58,23 @@ def test_held_out_labels_are_not_learned_and_every_row_gets_a_code(spark, tmp_pa
     )
 
 
+def test_a_long_conclusion_keeps_its_words_wherever_it_is_cut(spark, tmp_path):
+    words = [f"w{'o' * (no % 90)}rd{no}" for no in range(200)]
+    text = ", ".join(words)
+    pieces = [
+        {"text_id": at, "mate_id": 1, "text_kind": "KONK", "fritekst": text[at : at + 2]}
+        for at in range(0, len(text), 2)
+    ]
+    write_tables(tmp_path, {"report_texts": pieces})
+    with Scratch(spark) as scratch:
+        read = finding_codes.read_conclusions(stored_mart(spark, str(tmp_path)), scratch)
+        assert_same_rows(read.specimens, [(1, None, len(text) % 5 == 0)])
+        passages = [row.text for row in read.passages.collect()]
+
+    assert sorted(re.findall(r"\w+", " ".join(passages))) == sorted(words)
+    assert max(map(len, passages)) < len(text) / 3
+
+
 def test_the_fit_is_exact_with_constant_and_collinear_features(spark):
     rows = spark.range(50).selectExpr(
         "double(id) AS x", "id * 1e6 AS scaled", "7D AS fixed", "id % 3 AS z", "4 + 2 * x - z AS y"
