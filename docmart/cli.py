@@ -141,8 +141,8 @@ def _layout(options: argparse.Namespace) -> Layout:
 
 
 def _importer(options: argparse.Namespace) -> Importer:
-    duplicates = Duplicates(options.duplicates)
-    return Importer(_store(options), _layout(options), duplicates, options.audit)
+    layout = _layout(options).without_defaults() if options.keep_nulls else _layout(options)
+    return Importer(_store(options), layout, Duplicates(options.duplicates), options.audit)
 
 
 def _existing(location: str) -> str:
@@ -171,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     mart.add_argument("--schema", default="export", help="an XSD file, or 'export' or 'item'")
     imports = argparse.ArgumentParser(add_help=False, parents=[mart])
     imports.add_argument("--audit", action="store_true", help="record every decision as CSV")
+    imports.add_argument("--keep-nulls", action="store_true", help="give missing values no default")
     imports.add_argument(
         "--duplicates",
         choices=[policy.value for policy in Duplicates],

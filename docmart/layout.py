@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 # Where a field's value comes from, beside "@attribute" and "leaf" names in lower case.
@@ -130,3 +130,11 @@ class Layout:
     def children_first(self) -> list[Table]:
         """The order in which tables can be emptied without ever leaving an orphan."""
         return sorted(self.tables, key=lambda table: (-self.level(table.name), table.name))
+
+    def without_defaults(self) -> Layout:
+        """The same layout with no value required, so that missing ones are stored as null."""
+
+        def optional(field: Field) -> Field:
+            return replace(field, domain=replace(field.domain, required=False))
+
+        return Layout(tuple(replace(t, fields=tuple(map(optional, t.fields))) for t in self.tables))

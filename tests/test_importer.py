@@ -66,6 +66,13 @@ def test_ids_follow_the_order_of_files_even_if_file_ids_are_far_apart(spark, sto
     assert stored_codes(importer.mart()) == [("first", "M1"), ("last", "M2")]
 
 
+def test_missing_values_get_defaults_unless_the_layout_waives_them(spark, store):
+    for layout in (EXPORT_FEED, EXPORT_FEED.without_defaults()):
+        Importer(store, layout).import_files(as_files(spark, export("<REKV><MATE/></REKV>")))
+    specimens = store.read(MATERIAL).select("inst", "matnr", "mattype")
+    assert_same_rows(specimens, [(None, 0, ""), (None, None, None)])
+
+
 def test_folder_import_sorts_files_and_takes_each_version_once(spark, store, tmp_path):
     inbox = tmp_path / "in box"
     (inbox / "lab").mkdir(parents=True)

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -22,16 +23,30 @@ MODELS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run a few at a time: on small tables one alone leaves cores idle."""
+    cases = [item for item in request.session.items if "results" in item.fixturenames]
+    names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name])
-    assert result.columns == expected.column_names
+def test_query_agrees_with_its_sql(results, data_dir, name):
+    result, expected = results[name].result(), run_sql(data_dir, STATEMENTS[name])
+    assert result.column_names == expected.column_names
     assert_same_rows(result, rows_of(expected))
 
 
 @pytest.mark.parametrize("name", sorted(MODELS))
-def test_query_agrees_with_plain_python(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), MODELS[name](data_dir))
+def test_query_agrees_with_plain_python(results, data_dir, name):
+    assert_same_rows(results[name].result(), MODELS[name](data_dir))
 
 
 def test_content_keys_are_equal_exactly_when_identities_are(spark, data_dir):
