@@ -37,12 +37,12 @@ def sums_before(rows: DataFrame, order: Sequence[str], **amounts: Column) -> Tot
     """Add, per keyword, the sum of an integer amount over all earlier rows of the DataFrame."""
     cuts = _Cuts(rows, [], order)
     sliced = cuts.assign(rows)
-    sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    sums = (F.coalesce(F.sum(amount), F.lit(0)).alias(name) for name, amount in amounts.items())
     per_slice = {row["_slice"]: row for row in sliced.groupBy("_slice").agg(*sums).collect()}
     earlier_in_slice = _earlier(["_slice"], order)
     columns, totals = {}, {}
     for name, amount in amounts.items():
-        sizes = [per_slice[no][name] or 0 if no in per_slice else 0 for no in range(cuts.count + 1)]
+        sizes = [per_slice[no][name] if no in per_slice else 0 for no in range(cuts.count + 1)]
         *offsets, totals[name] = accumulate(sizes, initial=0)
         offset = F.get(constant(offsets, "array<bigint>"), "_slice")
         columns[name] = offset + F.coalesce(F.sum(amount).over(earlier_in_slice), F.lit(0))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docmart.feeds import EXPORT_FEED, ITEM, ITEM_FEED, MATERIAL, REQUISITION
 from docmart.operators.documents import gate_documents, parse_documents, sound_documents
+from docmart.plans.item_branches import write_branches
 from docmart.reports import deliveries, exports, items
 from docmart.sources.store import Store
 from docmart.sources.tables import read_documents, read_exports, stored_mart
@@ -87,7 +88,7 @@ def item_choice_branches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Which branch the state of each item took. Each branch is written as a table of its own."""
-    return items.write_branches(_sound_items(spark, data_dir), Store(spark, out_dir))
+    return write_branches(_sound_items(spark, data_dir), Store(spark, out_dir))
 
 
 def item_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

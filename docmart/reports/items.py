@@ -1,4 +1,4 @@
-"""Readings of the item feed: tags, choices, codes, and what a first-write-wins import drops."""
+"""Readings of the item feed: tags, codes, and what a first-write-wins import drops."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,8 @@ from docmart.feeds import ITEM, ITEM_FEED
 from docmart.functions.dates import display_day
 from docmart.operators.lookups import lookup
 from docmart.operators.picking import first_per_key
-from docmart.operators.shred import Record, shred, stored_columns
+from docmart.operators.shred import Record, shred
 from docmart.scratch import materialize
-from docmart.sources.store import Replace, Store
 
 
 def tags(documents: DataFrame) -> DataFrame:
@@ -51,41 +50,6 @@ def code_report(documents: DataFrame) -> DataFrame:
     return rows.withColumn("dato", display_day("dato", "date"))
 
 
-def write_branches(documents: DataFrame, store: Store) -> DataFrame:
-    """Write the states, each branch and the lines as tables; return each state with its counts.
-
-    Rows are identified by ``file_id`` and ``row_no``, and refer to their parent by ``parent_no``.
-    """
-
-    def describe(record: Record) -> dict[str, Column]:
-        return {
-            "table_name": F.lit(record.table.name),
-            "row_no": record.number,
-            "parent_no": record.parent.number,
-            "state_no": record.ancestor(feeds.ITEM_STATE).number,
-            "item_id": record.ancestor(ITEM).value("id"),
-            "texts": record.texts,
-        }
-
-    counted = {
-        "open_rows": feeds.ITEM_OPEN,
-        "filled_rows": feeds.ITEM_FILLED,
-        "line_rows": feeds.ITEM_LINE,
-    }
-    tables = [feeds.ITEM_STATE, *counted.values()]
-    rows = materialize(shred(documents, ITEM_FEED, tables, describe))
-
-    def as_table(name: str) -> Replace:
-        columns = ["file_id", "row_no", "parent_no", *stored_columns(ITEM_FEED[name])]
-        return Replace(rows.where(f"table_name = '{name}'").select(*columns))
-
-    store.commit({name: as_table(name) for name in tables})
-    return rows.groupBy("file_id", "state_no", "item_id").agg(
-        F.expr(f"max(if(table_name = '{feeds.ITEM_STATE}', texts[0], NULL)) AS choice_option"),
-        *(F.expr(f"count_if(table_name = '{table}') AS {name}") for name, table in counted.items()),
-    )
-
-
 def key_conflicts(documents: DataFrame) -> DataFrame:
     """The items that lose to an earlier one with their id although their values differ."""
 

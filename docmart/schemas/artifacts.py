@@ -30,6 +30,19 @@ _SAMPLES = dict.fromkeys(TYPED, "1") | {
     "duration": "P1D",
     "language": "en",
 }
+# A value for the declaration ``d``: at or next to a bound if it has one, else a sample cut to size.
+_SAMPLE_VALUE = """coalesce(
+    d.facets['minInclusive'],
+    d.facets['maxInclusive'],
+    string(try_cast(d.facets['minExclusive'] AS decimal(30)) + 1),
+    string(try_cast(d.facets['maxExclusive'] AS decimal(30)) - 1),
+    if(d.built_in = 'date', string(try_cast(d.facets['minExclusive'] AS date) + 1), NULL),
+    if(d.built_in = 'date', string(try_cast(d.facets['maxExclusive'] AS date) - 1), NULL),
+    samples[d.built_in],
+    rpad('text', coalesce(try_cast(d.facets['length'] AS int), least(
+        greatest(4, try_cast(d.facets['minLength'] AS int)), try_cast(d.facets['maxLength'] AS int)
+    )), 'x')
+)"""
 
 _PARTS_OF_TABLE = """concat(
     array(struct('primary_key' AS kind, table_name AS name, 'row_id' AS definition)),
@@ -67,10 +80,10 @@ def write_models(schema_files: DataFrame, store: Store) -> DataFrame:
 def example_documents(schemas: DataFrame) -> DataFrame:
     """A skeleton document per global element, which shows each declaration once.
 
-    Values fit their built-in type, but facets are not heeded and all branches of a choice appear.
+    Values heed type, length and bounds, but not patterns. All branches of a choice appear.
     """
     name = "element_at(d.names, -1)"
-    sample = "if(d.built_in IS NULL, '', coalesce(samples[d.built_in], 'text'))"
+    sample = f"if(d.built_in IS NULL, '', {_SAMPLE_VALUE})"
     document = _nested_text(
         opening=f"""if(d.is_attribute, concat(' ', {name}, '="'), concat('<', {name}))""",
         content=f"concat(if(d.is_attribute, '', '>'), {sample})",

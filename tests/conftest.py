@@ -6,9 +6,9 @@ import pytest
 
 from docmart.session import open_session
 from docmart.sources.store import Store
-from tests.support.odd_tables import write_odd_tables
+from tests.support.odd_tables import write_odd_tables, write_tables
 
-# "made-up" stands for the tables of ``odd_tables``; any other name is a folder in TEST_DATA_DIR.
+# "made-up" and "empty" are written by the tests; any other name is a folder in TEST_DATA_DIR.
 TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "sf0.001,made-up").split(",")
 
 
@@ -37,16 +37,22 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty-tables")
+    write_tables(folder, {})
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session", params=TABLE_SETS)
-def data_dir(request, odd_dir):
-    if request.param == "made-up":
-        return odd_dir
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+def data_dir(request, odd_dir, empty_dir):
+    written = {"made-up": odd_dir, "empty": empty_dir}
+    return written.get(request.param) or os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 @pytest.fixture

@@ -121,6 +121,7 @@ def test_expected_durations_are_the_least_squares_fit(spark, data_dir):
 
     tables = list(export_model.LEAVES)[1:]
     features = np.array([[1, *(rows_in(table, event) for table in tables)] for event in events])
+    features = features.reshape(len(events), 1 + len(tables))
     durations = np.array([event["duration_ms"] for event in events])
     fitted = features @ np.linalg.lstsq(features, durations, rcond=None)[0]
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from docmart.feeds import EXPORT_FEED, ITEM_FEED
 from docmart.layout import Layout, Table
+from docmart.operators.documents import gate_documents
 from docmart.plans import own_schema
 from docmart.plans.gate import QUARANTINE
 from docmart.plans.importer import Importer
 from docmart.queries import schemas as schema_queries
-from docmart.schemas import artifacts
+from docmart.schemas import artifacts, catalog
 from docmart.schemas.to_layout import layout_from_xsd
 from docmart.sources.tables import read_table
 from docmart.sources.xml_records import parse_xml
@@ -71,6 +72,14 @@ def test_references_groups_extensions_and_recursion_are_read():
     ]
 
 
+def test_levels_stop_at_their_cap_in_a_very_deep_schema(spark):
+    opening = '<xs:element name="e"><xs:complexType><xs:sequence>'
+    deep = schema(opening * 400 + "</xs:sequence></xs:complexType></xs:element>" * 400)
+    files = spark.createDataFrame([(1, deep)], "schema_id bigint, content string")
+    levels = catalog.dependency_levels(catalog.read_declarations(files)).drop("delete_order")
+    assert_same_rows(levels, [(1, "e" * (depth + 1), min(depth, 100)) for depth in range(400)])
+
+
 def test_every_type_is_converted_defaulted_and_checked(spark, store):
     types = {
         "short": (" +7 ", 7, 0),
@@ -142,6 +151,14 @@ def test_example_documents_show_every_table_and_value_once(spark, data_dir):
     assert sorted(shown) == sorted({row[:2] for row in declared})
 
 
+def test_the_example_for_a_feed_passes_its_gate(spark, sample_dir):
+    files = read_table(spark, sample_dir, "schema_files").where("feed = 'item'")
+    examples = artifacts.example_documents(catalog.read_declarations(files))
+    documents = examples.selectExpr("schema_id AS file_id", "example_xml AS content")
+    [gated] = gate_documents(documents, ITEM_FEED).collect()
+    assert (gated.reason, len(gated.records)) == (None, len(ITEM_FEED.tables))
+
+
 def test_documents_are_imported_by_their_own_schemas(spark, store):
     xsd = list_schema('<xs:attribute name="Id"/>')
     rows = [
