@@ -129,6 +129,7 @@ def match_across_files(documents: DataFrame, stored_keys: DataFrame) -> DataFram
     """Point ``offsets`` at any equal stored row or equal record of an earlier file.
 
     Only keys and ids are shuffled by key. The records themselves move once, by their unique file.
+    The only group that is collected is one file's offsets, which came out of a single row.
     """
     claims = documents.selectExpr("file_id", "first_id", f"inline({_CLAIMS})")
     rivals = among(stored_keys, claims, ["row_key"]).select("row_key", "row_id")

@@ -49,7 +49,7 @@ def map_rows(
 
 @contextmanager
 def _collector_paused() -> Iterator[None]:
-    """Parsed documents hold no cycles, and searching them for some takes a third of the time."""
+    """Parsed documents hold no cycles, and searching them for some takes a tenth of the time."""
     gc.disable()
     try:
         yield

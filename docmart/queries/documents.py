@@ -55,6 +55,11 @@ def export_rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resent_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that only repeat an earlier one, under whatever name and formatting."""
+    return deliveries.resent_files(_sound_exports(spark, data_dir), EXPORT_FEED)
+
+
 def import_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each export would insert into the stored tables and skip, without writing anything."""
     return deliveries.dry_run(_sound_exports(spark, data_dir), stored_mart(spark, data_dir))

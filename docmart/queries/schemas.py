@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docmart.schemas import artifacts, catalog, corpus
+from docmart.schemas.sql_scripts import sql_scripts
+from docmart.schemas.to_layout import relational_models
+from docmart.scratch import materialize
 from docmart.sources.store import Store
 from docmart.sources.tables import read_documents
 
@@ -68,6 +71,11 @@ def schema_example_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return artifacts.example_documents(_schemas(spark, data_dir))
 
 
+def schema_sql_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scripts that create, empty and drop each schema's tables in a SQL Server database."""
+    return sql_scripts(relational_models(materialize(_schemas(spark, data_dir))))
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir, "schema_files")
 

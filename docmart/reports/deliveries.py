@@ -13,7 +13,7 @@ from docmart.functions.values import MISSING, broken_rules, default_text
 from docmart.layout import Layout
 from docmart.mart import Mart
 from docmart.operators.documents import column_names, map_values, per_field, table_name
-from docmart.operators.identity import stored_keys
+from docmart.operators.identity import content_key, stored_keys
 from docmart.operators.lookups import lookup
 from docmart.operators.merge import Duplicates, keyed_documents
 from docmart.operators.ordered import sums_before
@@ -82,6 +82,24 @@ def rule_violations(documents: DataFrame, layout: Layout, owner: str) -> DataFra
     return found.withColumn("rejects_file", F.col("rule") != MISSING)
 
 
+def resent_files(documents: DataFrame, layout: Layout) -> DataFrame:
+    """The files that hold just the records of an earlier one, with that ``first_file_id``.
+
+    Order, repeats and spelling do not count. Files with nothing below their anchors are left out.
+    """
+    anchors = [layout.number(table.name) for table in layout.tables if table.is_anchor]
+    filled = documents.where(F.exists("records", lambda record: ~record["table_no"].isin(anchors)))
+    keys = F.sort_array(F.array_distinct(F.transform("row_keys", F.hex)))
+    fingerprinted = materialize(
+        keyed_documents(filled, layout, Duplicates.ACROSS_FILES).select(
+            "file_id", content_key(F.array_join(keys, "")).alias("fingerprint")
+        )
+    )
+    firsts = fingerprinted.groupBy("fingerprint").agg(F.min("file_id").alias("first_file_id"))
+    matched = lookup(fingerprinted, firsts, ["fingerprint"], "inner")
+    return matched.where("file_id > first_file_id").select("file_id", "first_file_id")
+
+
 def dry_run(documents: DataFrame, mart: Mart) -> DataFrame:
     """What merging each file alone into ``mart`` would insert and skip, per table."""
     layout = mart.layout

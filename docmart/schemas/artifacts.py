@@ -94,13 +94,7 @@ def example_documents(schemas: DataFrame) -> DataFrame:
 
 
 def _table_parts(models: DataFrame) -> DataFrame:
-    tables = models.selectExpr(
-        "schema_id",
-        """inline(transform(tables, t -> struct(
-            t.table_name, t.fields, t.unique_keys,
-            get(filter(tables, p -> p.table_path = t.parent_path), 0).table_name AS parent_name
-        )))""",
-    )
+    tables = models.selectExpr("schema_id", "inline(tables)")
     return tables.selectExpr("schema_id", f"inline({_PARTS_OF_TABLE}) AS (kind, name, definition)")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docmart.layout import OWN_TEXT, Domain, Field, Layout, Table
+from docmart.operators.frames import with_columns_once
 from docmart.schemas import catalog, value_types
 from docmart.scratch import Scratch
 
@@ -25,6 +26,7 @@ def relational_models(schemas: DataFrame, root_names: DataFrame | None = None) -
 
     ``root_names`` may name the tables of global elements, as ``corpus.root_table_names`` does.
     Where two paths of a schema give the same table name, the later one gets a number.
+    No group reaches beyond one schema, which arrived as a single row.
     """
     same_table = ["schema_id", "table_path"]
     keys = catalog.unique_keys(schemas).groupBy(*same_table).agg(
@@ -35,17 +37,21 @@ def relational_models(schemas: DataFrame, root_names: DataFrame | None = None) -
         .join(_fields(schemas), same_table, "left")
         .join(keys, same_table, "left")
     )
-    return complete.groupBy("schema_id").agg(
+    models = complete.groupBy("schema_id").agg(
         F.expr("""sort_array(collect_list(struct(
             position, table_path, parent_path, table_name, element, branches,
             coalesce(fields, array()) AS fields, coalesce(keys, array()) AS unique_keys
         ))) AS tables""")
     )
+    name_of = F.map_from_arrays("tables.table_path", "tables.table_name")
+    linked = F.transform(
+        "tables", lambda table: table.withField("parent_name", F.col("name_of")[table.parent_path])
+    )
+    return with_columns_once(models, name_of=name_of).select("schema_id", linked.alias("tables"))
 
 
 def as_layout(tables: Sequence[Mapping]) -> Layout:
     """The layout for one ``tables`` array of ``relational_models``."""
-    names = {table["table_path"]: table["table_name"] for table in tables}
 
     def as_field(field: Mapping) -> Field:
         checks = tuple((check["key"], check["value"]) for check in field["checks"])
@@ -56,7 +62,7 @@ def as_layout(tables: Sequence[Mapping]) -> Layout:
         return Table(
             name=table["table_name"],
             element=table["element"],
-            parent=names.get(table["parent_path"]),
+            parent=table["parent_name"],
             fields=tuple(map(as_field, table["fields"])),
             unique_keys=tuple(map(tuple, table["unique_keys"])),
             branches=tuple(table["branches"]),

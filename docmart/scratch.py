@@ -23,22 +23,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once. The files stay, since the result may be read at any later time."""
+    """Compute ``rows`` once. The result can be read until the application ends."""
     return Scratch(rows.sparkSession).save(rows)
 
 
 class Scratch:
-    """A folder of intermediate tables. As a context manager it removes them at the end."""
+    """A new folder of intermediate tables.
+
+    It is removed at the end of its ``with`` block, or else when the application ends.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._folder = new_folder(spark, "scratch")
+        HadoopPath(spark, self._folder).create_temporary()
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        HadoopPath(self.spark, self._folder).delete()
+        HadoopPath(self.spark, self._folder).delete_temporary()
 
     def save(self, rows: DataFrame, fan_out: bool = False) -> DataFrame:
         """Write ``rows`` and return a DataFrame that reads them back.

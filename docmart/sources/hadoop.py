@@ -45,5 +45,14 @@ class HadoopPath:
             self._files.delete(draft, False)
             raise FileExistsError(self._path.toString())
 
-    def delete(self) -> None:
-        self._files.delete(self._path, True)
+    def create_temporary(self) -> None:
+        """Make a new folder that is removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def delete_temporary(self) -> None:
+        """Remove a folder of ``create_temporary`` now. Any other path is left alone."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)

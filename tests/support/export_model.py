@@ -364,6 +364,14 @@ def export_rejected_values(data_dir):
     }
 
 
+def resent_export_files(data_dir):
+    firsts = {}
+    for export in _sound(data_dir):
+        identities = frozenset(record.identity for record in export.records if record.parent)
+        if identities and firsts.setdefault(identities, export.id) != export.id:
+            yield export.id, firsts[identities]
+
+
 def stored_rule_violations(data_dir):
     found = defaultdict(list)
     for table, (own_id, rows) in _stored_rows(data_dir).items():

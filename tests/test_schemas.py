@@ -1,5 +1,7 @@
 """Layouts derived from XSDs, and the models and examples generated from them."""
 
+import sqlite3
+from contextlib import closing
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -127,6 +129,24 @@ def test_generated_views_and_document_types_work(spark, sample_dir, store):
     assert (delivered["_rekvnr"], delivered.MATE[0].DIAG[0].SNOMEDKODE) == ("7", "M1")
 
 
+def test_generated_scripts_enforce_keys_and_checks(spark, sample_dir):
+    """SQLite reads the same syntax, but for the name of its length function and unbounded text."""
+    for scripts in schema_queries.schema_sql_scripts(spark, sample_dir).collect():
+        with closing(sqlite3.connect(":memory:")) as database:
+            database.create_function("LEN", 1, lambda text: len(text) if text else text)
+            database.execute("PRAGMA foreign_keys = ON")
+            database.executescript(scripts.create_script.replace("(MAX)", ""))
+            if "[RootItem]" in scripts.create_script:
+                insert = "INSERT INTO RootItem VALUES (?, ?, ?, NULL, ?, ?, NULL, 0, '2024-01-01')"
+                database.execute("INSERT INTO Root VALUES (1)")
+                database.execute(insert, (2, 1, "i1", "AB", 5))
+                for refused in [(9, "i2", "AB", 5), (1, "i1", "AB", 5), (1, "i2", "A", 5)]:
+                    with pytest.raises(sqlite3.IntegrityError):
+                        database.execute(insert, (3, *refused))
+            database.executescript(scripts.clear_script + scripts.drop_script)
+            assert database.execute("SELECT name FROM sqlite_master").fetchall() == []
+
+
 def test_the_model_has_every_table_and_column_of_the_catalog(spark, data_dir):
     model = schema_queries.generate_schema_model(spark, data_dir)
     counts = dict(model.groupBy("kind").count().collect())
