@@ -72,7 +72,7 @@ class Importer:
 
         Files modified in the last ``settle_seconds`` may still be written and are left for later.
         """
-        folder = Folder(inbox)
+        folder = Folder(self.store.spark, inbox)
         with Scratch(self.store.spark) as scratch:
             listing = folder.list_files(scratch)
             if settle_seconds:

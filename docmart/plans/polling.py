@@ -27,7 +27,7 @@ from docmart.sources.store import Change, Notes, Replace, Store
 
 DEFAULT_POLL_SECONDS = 300
 MIN_POLL_SECONDS = 30
-LAST_POLL = "last_poll"
+LANDED = "landed_files"
 
 _SIGHTING = ("file_id", "source_path", "file_name", "size_bytes", "modified_at")
 _LANDING_SUBFOLDERS = 64
@@ -47,17 +47,19 @@ def keep_polling(
     polls: int | None = None,
     sleep: Callable[[int], None] = time.sleep,
 ) -> None:
-    """Poll a folder ``polls`` times, or for ever."""
+    """Poll a folder ``polls`` times, or for ever. A share that is away is tried again next time."""
     for poll_no in itertools.islice(itertools.count(), polls):
         if poll_no:
             sleep(poll_interval(interval_seconds))
-        _log.info("polling %s", share)
-        poll_folder(importer, share)
+        if Folder(importer.store.spark, share).exists():
+            poll_folder(importer, share)
+        else:
+            _log.warning("%s cannot be reached", share)
 
 
 def poll_folder(importer: Importer, share: str) -> None:
     """Poll a folder once. Files that the ledger knows are listed but not opened."""
-    folder = Folder(share)
+    folder = Folder(importer.store.spark, share)
     with Scratch(importer.store.spark) as scratch:
         sightings, notes = importer.number_files(folder.list_files(scratch))
         poll_sightings(importer, scratch.save(sightings), folder.read, notes)
@@ -68,35 +70,34 @@ def poll_sightings(
     sightings: DataFrame,
     fetch: Callable[[DataFrame], DataFrame],
     notes: Notes | None = None,
-) -> None:
-    """Land and import the new and changed files among ``sightings``.
+) -> DataFrame:
+    """Land and import the new and changed files among ``sightings``, and return their outcomes.
 
-    ``fetch`` adds ``content`` to the sightings that are worth copying. Afterwards the store's
-    table ``last_poll`` holds every sighting of an XML file with its verdict.
+    ``fetch`` adds ``content`` to the sightings that are worth copying. A poll that finds nothing
+    new commits nothing.
     """
     store = importer.store
     import_waiting(importer)
     with Scratch(store.spark) as scratch:
         entries = load_ledger(store)
         verdicts = ledger.classify_sightings(sightings.select(*_SIGHTING), entries, scratch)
-        verdicts = scratch.save(_with_local_paths(verdicts, store))
-        copies = verdicts.where(ledger.must_copy())
-        changes: dict[str, Change] = {LAST_POLL: Replace(verdicts)}
-        any_copy = not copies.isEmpty()
-        if any_copy:
-            _landing(store).write(fetch(copies), "local_path")
-            changes |= event_changes(store, _copy_events(copies))
-        if any_copy or not verdicts.where("verdict = 'legacy'").isEmpty():
-            changes |= ledger_change(number_new_entries(scratch.save(_after(entries, verdicts))))
-        store.commit(changes, {**(notes or {}), "files_waiting": any_copy})
-    import_waiting(importer)
-
-
-def import_waiting(importer: Importer) -> None:
-    """Import the files that the last poll landed, unless that is done, and mark their entries."""
+        news = scratch.save(_with_local_paths(verdicts.where("verdict <> 'unchanged'"), store))
+        copies = news.where(ledger.must_copy())
+        if not news.isEmpty():
+            changes = ledger_change(number_new_entries(scratch.save(_after(entries, news))))
+            if any_copy := not copies.isEmpty():
+                _landing(store).write(fetch(copies), "local_path")
+                changes = {**event_changes(store, _copy_events(copies)), **changes}
+                changes[LANDED] = Replace(copies)
+            store.commit(changes, {**(notes or {}), "files_waiting": any_copy})
+    return import_waiting(importer)
+
+
+def import_waiting(importer: Importer) -> DataFrame:
+    """Import what the last poll landed, unless that is done; mark the entries; return outcomes."""
     store = importer.store
     if not store.notes.get("files_waiting"):
-        return
+        return importer.outcomes().limit(0)
 
     def mark_entries(outcomes: DataFrame) -> dict[str, Change]:
         events = outcomes.selectExpr(
@@ -107,32 +108,19 @@ def import_waiting(importer: Importer) -> None:
         )
         return ledger_change(ledger.apply_outcomes(load_ledger(store), events))
 
-    waiting = store.read(LAST_POLL).where(ledger.must_copy()).selectExpr(
+    waiting = store.read(LANDED).selectExpr(
         "file_id",
         "substring_index(local_path, '/', -1) AS file_name",
         "local_path AS source_path",
         "size_bytes",
         "modified_at",
     )
-    importer.import_files(_landing(store).read(waiting), {"files_waiting": False}, mark_entries)
-
-
-def last_poll_actions(importer: Importer) -> DataFrame:
-    """Each sighting of the last poll as 'known', 'imported' or 'failed', with the records read."""
-    outcomes = importer.outcomes().selectExpr(
-        "file_id", "source_path AS local_path", "status", "records_read"
-    )
-    polled = importer.store.read(LAST_POLL).join(outcomes, ["file_id", "local_path"], "left")
-    return polled.selectExpr(
-        "file_id",
-        "source_path",
-        "coalesce(status, 'known') AS action",
-        "coalesce(records_read, 0) AS records_read",
-    )
+    files = _landing(store).read(waiting)
+    return importer.import_files(files, {"files_waiting": False}, also=mark_entries)
 
 
 def _landing(store: Store) -> Folder:
-    return Folder(f"{store.root}/_landing")
+    return Folder(store.spark, f"{store.root}/_landing")
 
 
 def _with_local_paths(verdicts: DataFrame, store: Store) -> DataFrame:

@@ -7,6 +7,7 @@ from docmart.feeds import EXPORT_FEED
 from docmart.operators import ledger
 from docmart.plans import polling
 from docmart.plans.importer import Importer
+from docmart.reports.imported import poll_actions
 from docmart.reports.operations import delivery_gaps
 from docmart.scratch import Scratch, materialize
 from docmart.sources import ledger_files
@@ -31,8 +32,8 @@ def poll_share_and_import(
         save_ledger(job.store, _entries(spark, data_dir))
     contents = read_documents(spark, data_dir, "export_files").select("file_id", "content")
     sightings = read_table(spark, data_dir, "export_files")
-    polling.poll_sightings(job, sightings, fetch=lambda wanted: contents.join(wanted, "file_id"))
-    return polling.last_poll_actions(job)
+    outcomes = polling.poll_sightings(job, sightings, lambda new: contents.join(new, "file_id"))
+    return poll_actions(sightings, outcomes)
 
 
 def poll_share_by_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

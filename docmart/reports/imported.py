@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docmart.feeds import DIAGNOSIS, MATERIAL, REQUISITION
 from docmart.functions.rendering import count_list
+from docmart.functions.text import is_xml_name
 from docmart.mart import Mart
 from docmart.operators.frames import totals_per_name, union_all
 
@@ -53,3 +54,15 @@ def merge_summary(before: Mart, outcomes: DataFrame) -> DataFrame:
         "records - inserted AS skipped",
         "rows_before + inserted AS rows_after",
     )
+
+
+def poll_actions(sightings: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each sighting of an XML file as 'known', 'imported' or 'failed', with the records read."""
+    polled = sightings.where(is_xml_name("file_name")).select("file_id", "source_path")
+    taken = outcomes.select("file_id", "status", "records_read")
+    return polled.join(taken, "file_id", "left").selectExpr(
+        "file_id",
+        "source_path",
+        "coalesce(status, 'known') AS action",
+        "coalesce(records_read, 0) AS records_read",
+    )

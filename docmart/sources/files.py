@@ -1,25 +1,26 @@
 """Folders of delivered files, listed, read and written by tasks.
 
 Spark's file sources hide empty files and names that start with an underscore, fail the whole job
-on one unreadable file, and cannot open just the paths that a DataFrame names. An importer needs
-all three, so folders are reached through Arrow's file systems (local or mounted, HDFS, S3, GCS).
+on one unreadable file, and cannot open just the paths that a DataFrame names. An importer can live
+with none of this, so folders are reached through Arrow's file systems (mounted, HDFS, S3, GCS).
 """
 
 import math
-import os
 import re
+import uuid
 from collections.abc import Iterator
 from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from docmart.operators.python_rows import map_rows
 from docmart.scratch import Scratch
+from docmart.sources.hadoop import HadoopPath
 
 # Local and mounted paths are recorded without a scheme, however they were given.
 LOCAL_SCHEME = "^file:(//)?"
@@ -40,16 +41,14 @@ _DECLARED_ENCODING = r"""\A(\x{FEFF}?<\?xml[^>]*?\sencoding\s*=\s*["'])[A-Za-z][
 class Folder:
     """A folder with all its subfolders. Paths of its files start with its ``location``."""
 
-    def __init__(self, location: str):
-        location = re.sub(LOCAL_SCHEME, "", location)
-        if re.match("[a-z0-9]+:/", location):
-            uri = quote(re.sub("^s3a:", "s3:", location), safe=":/@")
-            self._files, self._base = fs.FileSystem.from_uri(uri)
-        else:
-            location = os.path.abspath(location)
-            self._files, self._base = fs.LocalFileSystem(), location
-        self.location = location.rstrip("/")
-        self._base = self._base.rstrip("/")
+    def __init__(self, spark: SparkSession, location: str):
+        qualified = HadoopPath(spark, location).qualified()
+        uri = quote(re.sub("^s3a:", "s3:", qualified), safe=":/@")
+        self._files, self._base = fs.FileSystem.from_uri(uri)
+        self.location = re.sub(LOCAL_SCHEME, "", qualified)
+
+    def exists(self) -> bool:
+        return self._files.get_file_info(self._base).type == fs.FileType.Directory
 
     def create(self) -> None:
         self._files.create_dir(self._base)
@@ -79,7 +78,7 @@ class Folder:
         return map_rows(shares, self._read_file, [path_column], "content binary", files.columns)
 
     def write(self, files: DataFrame, path_column: str) -> None:
-        """Store each non-null ``content`` under its path. A repeated task writes the same again.
+        """Store each non-null ``content`` under its path, where it only ever appears complete.
 
         Text is stored as UTF-8, and an XML declaration is made to say so.
         """
@@ -115,8 +114,11 @@ class Folder:
     def _write_file(self, path: str, content: bytes) -> tuple[int]:
         target = self._native(path)
         self._files.create_dir(target.rpartition("/")[0])
-        with self._files.open_output_stream(target, compression=None) as stream:
-            return (stream.write(content),)
+        draft = f"{target}.{uuid.uuid4().hex[:12]}.part"
+        with self._files.open_output_stream(draft) as stream:
+            stream.write(content)
+        self._files.move(draft, target)
+        return (len(content),)
 
     def _native(self, path: str) -> str:
         inside = path.removeprefix(self.location)

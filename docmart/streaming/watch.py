@@ -9,7 +9,6 @@ from docmart.operators.frames import spread
 from docmart.plans.importer import Importer
 from docmart.scratch import Scratch
 from docmart.sources.files import LOCAL_SCHEME, Folder
-from docmart.sources.hadoop import HadoopPath
 from docmart.sources.store import Notes
 from docmart.streaming.batches import start_stream
 
@@ -40,7 +39,7 @@ def watch_folder(
     rewritten in place, use ``Importer.import_folder`` or a poll instead.
     """
     spark = importer.store.spark
-    folder = Folder(HadoopPath(spark, inbox).qualified())
+    folder = Folder(spark, inbox)
     arrivals = spark.readStream.load(
         inbox,
         "binaryFile",

@@ -42,7 +42,7 @@ def test_a_failed_file_is_taken_again_only_when_it_changes(store, share, tmp_pat
 
     polling.keep_polling(importer, str(share), interval_seconds=1, polls=2, sleep=pauses.append)
 
-    assert pauses == [30]
+    assert (pauses, store.version) == ([30], 3)
     assert_same_rows(statuses(store), [("OLD.xml", 1), ("good.xml", 1), ("bad.xml", 2)])
     adopted = ledger_files.load_ledger(store).where("file_name = 'OLD.xml'").head()
     assert adopted.source_path == str(share / "old.xml") and adopted.size_bytes > 0
@@ -56,9 +56,15 @@ def test_a_failed_file_is_taken_again_only_when_it_changes(store, share, tmp_pat
     assert_same_rows(totals, [(3, 2, 1)])
 
 
+def test_polling_goes_on_while_the_share_is_away(store, tmp_path, caplog):
+    importer, pauses = Importer(store, EXPORT_FEED), []
+    polling.keep_polling(importer, str(tmp_path / "away"), polls=2, sleep=pauses.append)
+    assert (pauses, caplog.text.count("cannot be reached")) == ([300], 2)
+
+
 def test_files_landed_before_a_stop_are_imported_by_the_next_poll(spark, store, share):
     class StoppingImporter(Importer):
-        def import_files(self, *arguments):
+        def import_files(self, *arguments, **options):
             raise KeyboardInterrupt
 
     (share / "good.xml").write_text(export(requisition("1", "M1")))

@@ -64,7 +64,7 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
 
 
 def test_a_folder_writes_nothing_outside_itself(spark, tmp_path):
-    folder = Folder(str(tmp_path / "inside"))
+    folder = Folder(spark, str(tmp_path / "inside"))
     escaping = spark.createDataFrame(
         [(f"{folder.location}/../out.xml", "<a/>")], ["path", "content"]
     )
