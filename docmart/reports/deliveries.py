@@ -62,24 +62,22 @@ def backfilled_values(documents: DataFrame, layout: Layout, per: str) -> DataFra
 
 def rule_violations(documents: DataFrame, layout: Layout, owner: str) -> DataFrame:
     """Each rule that a column breaks within one record of table ``owner``, descendants included."""
-    level, owner_no = layout.level(owner), layout.number(owner)
-
-    def findings(record: Column) -> Column:
-        above = F.coalesce(F.get("records", F.get(record["ancestors"], level)), record)
-        record_no = F.when(above["table_no"] == owner_no, above["number"]).alias("record_no")
-        per_column = F.zip_with(
-            column_names(layout, record),
-            map_values(layout, record, broken_rules),
-            lambda column, rules: F.transform(
-                rules,
-                lambda rule: F.struct(record_no, column.alias("column_name"), rule.alias("rule")),
-            ),
-        )
-        return F.flatten(per_column)
-
-    distinct = F.array_distinct(F.flatten(F.transform("records", findings)))
-    found = documents.select("file_id", F.inline(distinct)).where("record_no IS NOT NULL")
-    return found.withColumn("rejects_file", F.col("rule") != MISSING)
+    records = documents.selectExpr(
+        "file_id",
+        f"""inline(transform(records, record -> struct(
+            record, coalesce(records[get(record.ancestors, {layout.level(owner)})], record) AS above
+        )))""",
+    )
+    owned = records.where(f"above.table_no = {layout.number(owner)}")
+    per_column = map_values(layout, F.col("record"), broken_rules)
+    return (
+        owned.select("*", F.posexplode(per_column).alias("slot", "rules"))
+        .selectExpr("file_id", "above.number", "record.table_no", "slot", "explode(rules) AS rule")
+        .withColumn("column_name", F.get(column_names(layout, F.struct("table_no")), "slot"))
+        .selectExpr("file_id", "number AS record_no", "column_name", "rule")
+        .distinct()
+        .withColumn("rejects_file", F.col("rule") != MISSING)
+    )
 
 
 def resent_files(documents: DataFrame, layout: Layout) -> DataFrame:

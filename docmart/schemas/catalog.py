@@ -79,9 +79,8 @@ def table_name(names: Column) -> Column:
 
 def tables(schemas: DataFrame) -> DataFrame:
     """Each table with its name, primary key and link to its parent."""
-    paths = schemas.selectExpr(
-        "schema_id", "explode(array_distinct(filter(declarations, d -> d.is_table).names)) AS names"
-    )
+    declared = distinct_by(F.expr("filter(declarations, d -> d.is_table)"), "names")
+    paths = schemas.select("schema_id", F.explode(declared["names"]).alias("names"))
     parent = table_name(F.expr("slice(names, 1, size(names) - 1)"))
     named = paths.withColumns({
         "table_name": table_name(F.col("names")),
