@@ -1,0 +1,80 @@
+"""Counting, for each set of a corpus, the tokens that no other set holds."""
+
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from docmart.llm.batches import map_portions, run_bounds
+from docmart.llm.words import as_binary
+
+OwnedTokens = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+
+# Stands in for the owner of a token that has several.
+_SHARED = 0
+_TOKENS_PER_BUCKET = 500_000
+
+
+def private_token_counts(
+    texts: DataFrame, owned_tokens: OwnedTokens, total: int, share: float
+) -> DataFrame:
+    """``owner`` and ``n_private``: its tokens, within a ``share`` of all values, that it has alone.
+
+    ``owned_tokens`` gives the random 64-bit tokens of a portion of ``texts`` and the owner of each;
+    there are ``total`` in all. They are too many for a row each, and travel in one parcel per
+    portion and bucket. A token is in a parcel only once, so a frequent one makes no hot bucket.
+    """
+    buckets = max(1, math.ceil(total * share / _TOKENS_PER_BUCKET))
+    step = partial(_parcels, owned_tokens, share, buckets)
+    parcels = map_portions(texts, step, "bucket long, tokens binary, owners binary")
+    return (
+        parcels.repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_counts, "owner long, n_private long")
+        .groupBy("owner")
+        .agg(F.sum("n_private").alias("n_private"))
+    )
+
+
+def _parcels(
+    owned_tokens: OwnedTokens, share: float, buckets: int, portion: pa.RecordBatch
+) -> dict[str, object]:
+    tokens, owners = owned_tokens(portion)
+    counted = (tokens & 0xFF) < share * 256
+    tokens, owners = _folded([(tokens[counted], owners[counted])])
+    bucket = np.floor((tokens / 2.0**64 + 0.5) * buckets).astype(np.int64)
+    bounds = run_bounds(bucket)
+    return {
+        "bucket": bucket[bounds[:-1]],
+        "tokens": as_binary(tokens.view(np.uint8), 8 * bounds),
+        "owners": as_binary(owners.view(np.uint8), 8 * bounds),
+    }
+
+
+def _folded(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens in order, each with its only owner or else as shared."""
+    tokens, owners = map(np.concatenate, zip(*parts))
+    order = np.argsort(tokens)
+    tokens, owners = tokens[order], owners[order]
+    firsts = run_bounds(tokens)[:-1]
+    lowest, highest = np.minimum.reduceat(owners, firsts), np.maximum.reduceat(owners, firsts)
+    return tokens[firsts], np.where(lowest == highest, lowest, _SHARED)
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parcels = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for _, bucket in groupby(parcels, key=lambda parcel: parcel[0]):
+        parts, unfolded = [], 0
+        for _, tokens, owners in bucket:
+            parts.append((np.frombuffer(tokens, np.int64), np.frombuffer(owners, np.int64)))
+            unfolded += len(parts[-1][0])
+            if unfolded > 2 * _TOKENS_PER_BUCKET:
+                parts, unfolded = [_folded(parts)], 0
+        _, owners = _folded(parts)
+        counts = np.unique(owners[owners != _SHARED], return_counts=True)
+        yield pa.record_batch(list(counts), names=["owner", "n_private"])
