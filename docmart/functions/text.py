@@ -78,8 +78,3 @@ def folder_name(path: ColumnOrName, separator: str = "\\") -> Column:
 def with_suffix(file_name: ColumnOrName, suffix: Column) -> Column:
     """The name, which has an extension, with ``suffix`` put before its last dot."""
     return F.concat(folder_name(file_name, "."), suffix, F.lit("."), base_name(file_name, "."))
-
-
-def safe_file_name(file_name: ColumnOrName) -> Column:
-    """A delivered name made fit for any file system: no separators, no length problems."""
-    return F.right(F.regexp_replace(file_name, "[^A-Za-z0-9._-]", "_"), F.lit(200))

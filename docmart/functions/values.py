@@ -5,7 +5,7 @@ import operator
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docmart.functions.arrays import first_case
+from docmart.functions.arrays import bind, first_case
 from docmart.functions.dates import ISO_DAY, ISO_TIME
 from docmart.functions.text import matches, trimmed
 from docmart.layout import Domain
@@ -62,6 +62,8 @@ _REASONS = {
 }
 RANGE_FACETS = tuple(_RANGE_FACETS)
 MISSING = "missing"
+# No XML document can hold this character, so no value is spelled like it.
+REJECTED = "\0"
 
 
 def default_text(domain: Domain) -> str:
@@ -80,7 +82,8 @@ def stored_value(text: Column, domain: Domain) -> Column:
 
 def broken_rules(text: Column, domain: Domain) -> Column:
     """The names of all rules that a text breaks. A default is checked like a delivered value."""
-    failures = [(MISSING, F.isnull(text) & F.lit(domain.required)), *_failures(text, domain)]
+    missing = MISSING, F.isnull(text) & F.lit(domain.required)
+    failures = [missing, *_failures(text, stored_value(text, domain), domain)]
     return F.array_compact(F.array(*(F.when(failed, rule) for rule, failed in failures)))
 
 
@@ -89,13 +92,23 @@ def rejection_reason(text: Column, domain: Domain) -> Column:
     reasons = _REASONS
     if _type_family(domain) in _NUMBER_SPELLINGS:
         reasons = reasons | {"type": "bad_number"}
-    cases = [(failed, reasons[rule]) for rule, failed in _failures(text, domain)]
-    return first_case(cases).cast("string")
+    failures = _failures(text, stored_value(text, domain), domain)
+    return first_case((failed, reasons[rule]) for rule, failed in failures).cast("string")
 
 
-def _failures(text: Column, domain: Domain) -> list[tuple[str, Column]]:
-    """Each rejecting rule with the condition under which it fails. Null values pass."""
+def checked_text(text: Column, domain: Domain) -> Column:
+    """The stored value in its canonical spelling, or ``REJECTED``; the text is converted once."""
+
+    def spelled(value: Column) -> Column:
+        cases = ((failed, REJECTED) for _, failed in _failures(text, value, domain))
+        return first_case(cases, otherwise=value.cast("string"))
+
     value = stored_value(text, domain)
+    return spelled(value) if domain.data_type == "string" else bind(value, spelled)
+
+
+def _failures(text: Column, value: Column, domain: Domain) -> list[tuple[str, Column]]:
+    """Each rejecting rule with the condition under which it fails. Null values pass."""
     failures = []
     if domain.data_type != "string":
         failures.append(("type", F.isnotnull(text) & F.isnull(value)))

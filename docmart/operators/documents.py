@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmart.functions.arrays import constant, first_case
-from docmart.functions.values import rejection_reason, stored_value
+from docmart.functions.values import REJECTED, checked_text, rejection_reason, stored_value
 from docmart.layout import Domain, Field, Layout, Table
+from docmart.operators.frames import with_columns_once
 from docmart.operators.python_rows import map_rows
 from docmart.sources.xml_records import (
     RECORDS_TYPE,
@@ -29,7 +30,7 @@ UNREADABLE = "unreadable"
 MALFORMED = "malformed"
 
 _PARSED = (
-    "reason string, detail string, duration_ms bigint, "
+    "reason string, detail string, parse_ms bigint, values_replaced bigint, "
     f"records {RECORDS_TYPE}, unknown {UNKNOWN_TYPE}"
 )
 
@@ -41,6 +42,7 @@ def parse_documents(
 
     ``content`` may be text or bytes. If it is null or not well-formed, the file has no records,
     ``reason`` is 'unreadable' or 'malformed', and ``detail`` holds the parser's message.
+    ``values_replaced`` counts the leaves whose text was lost to a different, later one.
     """
     parse = partial(_parse, document_shape(layout))
     return map_rows(files, parse, ["content"], _PARSED, keep)
@@ -56,6 +58,35 @@ def gate_documents(
     return parse_documents(files, layout, keep).withColumn("reason", _first_reason(layout))
 
 
+def with_stored_values(parsed: DataFrame, layout: Layout) -> DataFrame:
+    """Gate parsed files and respell their texts as stored values, both in one pass over these.
+
+    A broken file is left with no records. Only such a file is read again, for its ``reason``.
+    """
+    checked, reason = _checked_columns(layout)
+    judged = with_columns_once(with_columns_once(parsed, _checked=checked), reason=reason)
+    records = F.expr("if(reason IS NULL, _checked, array())")
+    return judged.withColumn("records", records).drop("_checked")
+
+
+def only_lineage(documents: DataFrame, layout: Layout, name: str) -> DataFrame:
+    """Keep only the records of one table and of its ancestors, table by table in document order."""
+    numbers = [layout.number(table.name) for table in layout.lineage(name)]
+    levels = ", ".join(f"filter(records, record -> record.table_no = {no})" for no in numbers)
+
+    def new_position(old: Column, level: Column) -> Column:
+        above = F.aggregate(F.slice("_sizes", 1, level), F.lit(0), lambda total, size: total + size)
+        return above + F.get("records", old)["number"] - 1
+
+    def relinked(record: Column) -> Column:
+        return record.withField("ancestors", F.transform(record["ancestors"], new_position))
+
+    moved = F.transform(F.flatten("_levels"), relinked)
+    split = with_columns_once(documents, _levels=F.expr(f"array({levels})"))
+    sized = with_columns_once(split, _sizes=F.transform("_levels", lambda level: F.size(level)))
+    return with_columns_once(sized, records=moved).drop("_levels", "_sizes")
+
+
 def sound_documents(
     files: DataFrame, layout: Layout, keep: Sequence[str] = ("file_id",)
 ) -> DataFrame:
@@ -118,12 +149,21 @@ def _first_reason(layout: Layout) -> Column:
     return F.coalesce("reason", F.array_min(reasons))
 
 
+@cache
+def _checked_columns(layout: Layout) -> tuple[Column, Column]:
+    checked = F.transform(
+        "records", lambda r: r.withField("texts", map_values(layout, r, checked_text))
+    )
+    is_broken = F.exists("_checked", lambda record: F.array_contains(record["texts"], REJECTED))
+    return checked, F.when(is_broken, _first_reason(layout)).otherwise(F.col("reason"))
+
+
 def _parse(shape: Shape, content: str | bytes | None) -> tuple:
     if content is None:
-        return UNREADABLE, None, 0, [], []
+        return UNREADABLE, None, 0, 0, [], []
     started = time.perf_counter()
     try:
-        records, unknown = find_records(parse_xml(content), shape)
+        records, unknown, replaced = find_records(parse_xml(content), shape)
     except NotWellFormed as error:
-        return MALFORMED, str(error), 0, [], []
-    return None, None, int((time.perf_counter() - started) * 1000), records, unknown
+        return MALFORMED, str(error), 0, 0, [], []
+    return None, None, int((time.perf_counter() - started) * 1000), replaced, records, unknown

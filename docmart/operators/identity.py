@@ -2,7 +2,8 @@
 
 A row's *signature* is a hash of its table's name and its stored values. Its *key* is a hash of the
 signatures of its ancestors and itself, so rows are equal only under equal parents. A table with a
-declared unique key starts afresh: there the values of that key alone identify a row.
+declared unique key starts afresh: there the values of that key alone identify a row, or all its
+values if the key has a null in it.
 
 Hashes are 128 bits of SHA-256. Among 10^12 rows the chance of any collision is about 10^-15.
 """
@@ -36,9 +37,20 @@ def signature(name: Column, texts: Column) -> Column:
     return _hash(F.concat(name, F.to_json(texts)))
 
 
-def row_signature(table: Table, columns: Sequence[str] | None = None) -> Column:
+def is_complete(key_texts: Column) -> Column:
+    return ~F.exists(key_texts, lambda text: F.isnull(text))
+
+
+def identifying_texts(key_texts: Column, all_texts: Column) -> Column:
+    return F.when(is_complete(key_texts), key_texts).otherwise(all_texts)
+
+
+def row_signature(table: Table) -> Column:
     """The signature of a flat row that has the table's columns."""
-    return signature(F.lit(table.name), F.expr(as_texts(columns or identity_columns(table))))
+    texts = F.expr(as_texts(table.columns))
+    if table.unique_keys:
+        texts = identifying_texts(F.expr(as_texts(identity_columns(table))), texts)
+    return signature(F.lit(table.name), texts)
 
 
 def content_key(signatures: Column) -> Column:
@@ -60,7 +72,8 @@ def record_signatures(layout: Layout, file_mark: Column | None = None) -> Column
         texts = record["texts"]
         if any(table.unique_keys for table in layout.tables):
             slots = per_table(layout, record, identity_slots, "array<int>")
-            texts = F.transform(slots, lambda slot: F.get(record["texts"], slot))
+            key_texts = F.transform(slots, lambda slot: F.get(record["texts"], slot))
+            texts = identifying_texts(key_texts, texts)
         if file_mark is not None:
             is_anchor = per_table(layout, record, lambda table: table.is_anchor, "boolean")
             texts = F.when(is_anchor, F.array(file_mark, position.cast("string"))).otherwise(texts)

@@ -110,6 +110,12 @@ def classify_sightings(sightings: DataFrame, entries: DataFrame, scratch: Scratc
     return union_all([first, later]).drop("previous")
 
 
+def without_unchanged(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """The files that the ledger does not have under their path with their size and time."""
+    compared = _compare(files.withColumn("path_key", F.lower("source_path")), entries)
+    return compared.where("NOT unchanged").select(files.columns)
+
+
 def must_copy() -> Column:
     return F.expr("verdict IN ('new', 'changed')")
 
@@ -131,13 +137,18 @@ def record_copies(entries: DataFrame, copies: DataFrame) -> DataFrame:
 
     ``copies`` has one row per path, with the columns of an entry but for id and status.
     """
-    copied_paths = copies.selectExpr("lower(source_path) AS path_key")
-    keyed = entries.withColumn("path_key", F.when(~_is_legacy(), F.lower("source_path")))
-    untouched = lookup(keyed, copied_paths, ["path_key"], "left_anti")
+    untouched = entries_of_paths(entries, copies, "left_anti")
     added = copies.withColumn("status", F.lit(COPIED)).drop("entry_id")
     return union_all([untouched, added]).select(*ENTRY_COLUMNS)
 
 
+def entries_of_paths(entries: DataFrame, files: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The entries for the paths of some files, or with 'left_anti' all the others."""
+    paths = files.selectExpr("lower(source_path) AS path_key")
+    keyed = entries.withColumn("path_key", F.when(~_is_legacy(), F.lower("source_path")))
+    return lookup(keyed, paths, ["path_key"], how).drop("path_key")
+
+
 def amend_entries(entries: DataFrame, amendments: DataFrame) -> DataFrame:
     """Overwrite the columns that ``amendments`` has, in the entries whose ``entry_id`` it names."""
     amended = [column for column in amendments.columns if column != "entry_id"]

@@ -17,15 +17,12 @@ from pyspark.sql import functions as F
 from docmart.functions.arrays import bind, constant, first_positions, positions
 from docmart.layout import Layout, Table
 from docmart.operators import identity
-from docmart.operators.documents import stored_texts
+from docmart.operators.documents import with_stored_values
 from docmart.operators.frames import with_columns_once
 from docmart.operators.lookups import among, lookup
 from docmart.operators.ordered import sums_before
 from docmart.operators.shred import unpack
 
-# Ids may be left unused to save a shuffle, but no more than this many per record.
-_MAX_IDS_PER_RECORD = 10_000
-
 _CLAIMS = """transform(row_keys, (row_key, position) -> struct(
     position, row_key, first_id + offsets[position] AS row_id
 ))"""
@@ -56,11 +53,6 @@ class Offer(NamedTuple):
     next_id: int
 
 
-def with_stored_values(gated: DataFrame, layout: Layout) -> DataFrame:
-    """Respell the texts of ``records`` as stored values. A broken file is left with no records."""
-    return with_columns_once(gated, records=_stored_records(layout))
-
-
 def with_signatures(
     documents: DataFrame, layout: Layout, duplicates: Duplicates, batch: int = 0
 ) -> DataFrame:
@@ -79,9 +71,9 @@ def match_within_files(signed: DataFrame, layout: Layout) -> DataFrame:
     return with_columns_once(keyed, offsets=offsets)
 
 
-def keyed_documents(gated: DataFrame, layout: Layout, duplicates: Duplicates) -> DataFrame:
-    """All three steps above, for work that looks at each file alone."""
-    signed = with_signatures(with_stored_values(gated, layout), layout, duplicates)
+def keyed_documents(parsed: DataFrame, layout: Layout, duplicates: Duplicates) -> DataFrame:
+    """Stored values and the two steps above, for work that looks at each file alone."""
+    signed = with_signatures(with_stored_values(parsed, layout), layout, duplicates)
     return match_within_files(signed, layout)
 
 
@@ -105,31 +97,17 @@ def split_by_table(matched: DataFrame, layout: Layout) -> DataFrame:
 
 
 def offer_ids(documents: DataFrame, next_id: int) -> Offer:
-    """Add ``first_id``, using no id below ``next_id``.
-
-    Where file ids are fairly dense, each gets a block as wide as the largest file, which is plain
-    arithmetic. Otherwise the blocks are packed by a running sum, at the price of a shuffle.
-    """
-    sizes = documents.selectExpr("file_id", "size(offsets) AS size")
-    lowest, highest, widest, records = sizes.selectExpr(
-        "min(file_id)", "max(file_id)", "max(size)", "sum(size)"
-    ).head()
-    if not records:
-        used, numbered = 0, documents.withColumn("first_id", F.expr("0L"))
-    elif (used := (highest - lowest + 1) * widest) <= records * _MAX_IDS_PER_RECORD:
-        numbered = documents.withColumn("first_id", F.expr(f"(file_id - ({lowest}L)) * {widest}"))
-    else:
-        offsets = sums_before(sizes, ["file_id"], first_id=F.col("size")).rows
-        used, numbered = records, documents.join(offsets.drop("size"), "file_id")
-    continued = numbered.withColumn("first_id", F.expr(f"first_id + {next_id}"))
-    return Offer(continued, next_id + used)
+    """Add ``first_id``: the files' records are numbered on from ``next_id``, without gaps."""
+    numbered, totals = sums_before(documents, ["file_id"], first_id=F.size("offsets"))
+    continued = numbered.withColumn("first_id", F.col("first_id") + next_id)
+    return Offer(continued, next_id + totals["first_id"])
 
 
 def match_across_files(documents: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Point ``offsets`` at any equal stored row or equal record of an earlier file.
 
-    Only keys and ids are shuffled by key. The records themselves move once, by their unique file.
-    The only group that is collected is one file's offsets, which came out of a single row.
+    Only keys and ids are shuffled by key. The only group that is collected is one file's offsets,
+    which came out of a single row.
     """
     claims = documents.selectExpr("file_id", "first_id", f"inline({_CLAIMS})")
     rivals = among(stored_keys, claims, ["row_key"]).select("row_key", "row_id")
@@ -169,6 +147,19 @@ def inserted_rows(documents: DataFrame, layout: Layout, table: Table) -> DataFra
     return rows.where("inserted").selectExpr("row_id", "parent_id", *unpack(table), "file_id")
 
 
+def decided_records(documents: DataFrame, layout: Layout) -> DataFrame:
+    """Every record, inserted or skipped, with its place and the row that stands for it."""
+    per_table = ", ".join(
+        f"""transform({_records_column(layout, table)}, (record, at) -> struct(
+            '{table.name}' AS table_name, at + 1 AS record_no, record.position,
+            record.parent AS parent_position, first_id + offsets[record.position] AS row_id,
+            offsets[record.position] = record.position AS inserted, record.texts
+        ))"""
+        for table in layout.tables
+    )
+    return documents.selectExpr("file_id", f"inline(concat({per_table}))")
+
+
 def inserted_keys(documents: DataFrame) -> DataFrame:
     """``row_key`` and ``row_id`` of the new rows of all tables."""
     claims = documents.selectExpr("first_id", f"inline({_CLAIMS})")
@@ -185,6 +176,11 @@ def records_per_table(layout: Layout) -> Column:
     return _tally(layout, "table_nos")
 
 
+def record_columns(layout: Layout) -> list[str]:
+    """The columns into which ``split_by_table`` puts the records."""
+    return [_records_column(layout, table) for table in layout.tables]
+
+
 def _records_column(layout: Layout, table: Table) -> str:
     return f"records_{layout.number(table.name)}"
 
@@ -201,12 +197,6 @@ def _tally(layout: Layout, table_nos: str) -> Column:
     return F.map_filter(every_table, lambda name, count: count > 0)
 
 
-@cache
-def _stored_records(layout: Layout) -> Column:
-    respelled = F.transform("records", lambda r: r.withField("texts", stored_texts(layout, r)))
-    return F.when(F.isnull("reason"), respelled).otherwise(F.array())
-
-
 @cache
 def _signatures(layout: Layout, duplicates: Duplicates) -> Column:
     file_mark = F.col("_file_mark") if duplicates is Duplicates.WITHIN_ANCHOR else None

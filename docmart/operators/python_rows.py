@@ -5,12 +5,14 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Whole files are held as Python objects only this many at a time.
+# Whole files are held as Python objects only this many at a time, and fewer if they are large.
 _ROWS_AT_A_TIME = 128
+_BYTES_AT_A_TIME = 4 * 1024 * 1024
 
 
 def map_rows(
@@ -19,11 +21,13 @@ def map_rows(
     inputs: Sequence[str],
     outputs: str,
     keep: Sequence[str],
+    size_column: str | None = None,
 ) -> DataFrame:
     """The ``keep`` columns, followed by the ``outputs`` that ``function(*inputs)`` returns.
 
     Kept columns pass through as Arrow arrays and never become Python objects. The optimizer does
     not look into this step, so it cannot call ``function`` twice for a row as it may with a UDF.
+    A row weighs as many bytes as its text inputs have, or else as the kept ``size_column`` says.
     """
     keep, inputs = list(keep), list(inputs)
     added = StructType.fromDDL(outputs)
@@ -38,15 +42,31 @@ def map_rows(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_AT_A_TIME):
+            for start, end in _steps(_row_bytes(batch, inputs, size_column)):
                 with _collector_paused():
-                    extended = extend(batch.slice(start, _ROWS_AT_A_TIME))
+                    extended = extend(batch.slice(start, end - start))
                 yield extended
 
     schema = StructType([*(rows.schema[name] for name in keep), *added.fields])
     return rows.select(*dict.fromkeys(keep + inputs)).mapInArrow(apply, schema)
 
 
+def _row_bytes(batch: pa.RecordBatch, inputs: list[str], size_column: str | None) -> list[int]:
+    texts = (batch[name] for name in inputs if batch[name].type in (pa.string(), pa.binary()))
+    sizes = [batch[size_column]] if size_column else map(pc.binary_length, texts)
+    columns = [[0] * batch.num_rows, *(size.fill_null(0).to_numpy().tolist() for size in sizes)]
+    return list(map(sum, zip(*columns)))
+
+
+def _steps(row_bytes: list[int]) -> Iterator[tuple[int, int]]:
+    start, held = 0, 0
+    for end, size in enumerate(row_bytes, start=1):
+        held += size
+        if held >= _BYTES_AT_A_TIME or end - start == _ROWS_AT_A_TIME or end == len(row_bytes):
+            yield start, end
+            start, held = end, 0
+
+
 @contextmanager
 def _collector_paused() -> Iterator[None]:
     """Parsed documents hold no cycles, and searching them for some takes a tenth of the time."""

@@ -51,7 +51,8 @@ class Record:
         texts = self.stored_texts
         if self.table.unique_keys:
             columns = identity.identity_columns(self.table)
-            texts = F.array(*(self.value(column).cast("string") for column in columns))
+            key_texts = F.array(*(self.value(column).cast("string") for column in columns))
+            texts = identity.identifying_texts(key_texts, texts)
         return identity.signature(F.lit(self.table.name), texts)
 
     @property

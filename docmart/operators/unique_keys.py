@@ -1,22 +1,29 @@
 """Tables with more than one unique key.
 
 A record is matched by the first of its table's keys that an existing row holds, and is inserted
-only if there is none. A skipped record claims none of its keys, so whether a record gets in can
-depend on a chain of earlier decisions. They are settled here before content keys are computed.
+only if there is none. A key with a null in it matches nothing. A skipped record claims none of its
+keys, so whether a record gets in can depend on a chain of earlier decisions. They are settled here
+before content keys are computed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docmart.functions.arrays import as_texts
 from docmart.layout import Layout, Table
 from docmart.mart import Mart
 from docmart.operators.documents import per_table, table_name
 from docmart.operators.frames import union_all
-from docmart.operators.identity import row_signature, signature
+from docmart.operators.graphs import connected_components
+from docmart.operators.identity import is_complete, row_signature, signature
 from docmart.operators.lookups import among, lookup
+from docmart.operators.ordered import number_rows
+from docmart.operators.python_rows import map_rows
 from docmart.scratch import Scratch
 
 _CLAIM = ["key_no", "key_value"]
+# One task decides at most this many records of one tangle at a time.
+_RECORDS_AT_A_TIME = 50_000
 
 
 def tables_with_several_keys(layout: Layout) -> list[Table]:
@@ -30,9 +37,9 @@ def adopt_matching_signatures(signed: DataFrame, mart: Mart, scratch: Scratch) -
     """
     signed = scratch.save(signed)
     claims = scratch.save(_record_claims(signed, mart.layout))
-    stored = among(_stored_claims(mart), claims, _CLAIM)
-    holders = stored.groupBy(*_CLAIM).agg(F.expr("min_by(signature, row_id) AS signature"))
-    holders = _settle(claims, scratch.save(holders), scratch)
+    stored = among(_stored_claims(mart), claims, _CLAIM).groupBy(*_CLAIM)
+    holders = scratch.save(stored.agg(F.expr("min_by(signature, row_id) AS signature")))
+    holders = union_all([holders, _settle(claims, holders, scratch)])
 
     held = holders.selectExpr(*_CLAIM, "place AS held_since", "signature AS held_by")
     adopted = (
@@ -52,19 +59,61 @@ def adopt_matching_signatures(signed: DataFrame, mart: Mart, scratch: Scratch) -
 
 
 def _settle(claims: DataFrame, holders: DataFrame, scratch: Scratch) -> DataFrame:
-    """``holders`` and the claims of all records that get inserted.
+    """The claims of all records that get inserted, given the keys of ``holders``.
 
-    Each pass drops the records with a key that is taken, and accepts those that come first among
-    the rest on all of their keys. The earliest open record always does, so every pass gets further.
+    Records that share keys, directly or through others, form a *tangle*, and tangles are
+    independent. Each is decided in order by one task, however long its chains are. Only a very
+    large one takes further passes, for its later records that the earlier ones leave open.
     """
+    accepted = scratch.pile(claims.schema)
     while True:
         beaten = lookup(claims, holders.select(*_CLAIM), _CLAIM, "left_semi").select("place")
         claims = scratch.save(claims.join(beaten, "place", "left_anti"))
+        turns = number_rows(scratch.save(_with_tangles(claims)), ["tangle"], ["place"], "turn")
+        records = scratch.save(turns)
+        is_due = F.col("turn") <= _RECORDS_AT_A_TIME
+        holders = accepted.add(_each_claim(_inserted_in_order(records.where(is_due))))
+        claims = _each_claim(records.where(~is_due))
         if claims.isEmpty():
-            return union_all([holders, claims])
-        earliest = claims.groupBy(*_CLAIM).agg(F.min("place").alias("earliest"))
-        behind = lookup(claims, earliest, _CLAIM).where("place > earliest").select("place")
-        holders = union_all([holders, scratch.save(claims.join(behind, "place", "left_anti"))])
+            return accepted.read()
+
+
+def _with_tangles(claims: DataFrame) -> DataFrame:
+    """Each record with its ``keys`` and the name of its tangle."""
+    records = claims.groupBy("place", "signature").agg(
+        F.sort_array(F.collect_list(F.struct(*_CLAIM))).alias("keys")
+    )
+    first_key = "keys[0].key_value AS node"
+    tangles = connected_components(records.selectExpr(first_key, "explode(keys.key_value)"))
+    return lookup(records.selectExpr("*", first_key), tangles, ["node"]).selectExpr(
+        *records.columns, "coalesce(component, node) AS tangle"
+    )
+
+
+def _inserted_in_order(records: DataFrame) -> DataFrame:
+    members = F.sort_array(F.collect_list(F.struct("place", "signature", "keys")))
+    tangles = records.groupBy("tangle").agg(members.alias("members"))
+    listed = tangles.withColumn("keys", F.col("members.keys"))
+    decided = map_rows(listed, _first_come, ["keys"], "inserted array<int>", ["members"])
+    return decided.selectExpr("inline(transform(inserted, at -> members[at]))")
+
+
+def _first_come(records: list[list[dict]]) -> tuple[list[int]]:
+    taken, inserted = set(), []
+    for at, keys in enumerate(records):
+        wanted = [tuple(key.values()) for key in keys]
+        if taken.isdisjoint(wanted):
+            taken.update(wanted)
+            inserted.append(at)
+    return (inserted,)
+
+
+def _each_claim(records: DataFrame) -> DataFrame:
+    return records.select("place", "signature", F.inline("keys"))
+
+
+def _key_value(name: Column, texts: Column) -> Column:
+    return F.when(is_complete(texts), signature(name, texts))
 
 
 def _record_claims(signed: DataFrame, layout: Layout) -> DataFrame:
@@ -74,7 +123,7 @@ def _record_claims(signed: DataFrame, layout: Layout) -> DataFrame:
 
     def key_value(slots: Column) -> Column:
         texts = F.transform(slots, lambda slot: F.get(record["texts"], slot))
-        return signature(table_name(layout, record), texts)
+        return _key_value(table_name(layout, record), texts)
 
     record = F.col("entry.records")
     values = F.transform(per_table(layout, record, key_slots, "array<array<int>>"), key_value)
@@ -85,13 +134,13 @@ def _record_claims(signed: DataFrame, layout: Layout) -> DataFrame:
         F.expr("struct(file_id, position) AS place"),
         F.expr("entry.signatures AS signature"),
         F.posexplode(values).alias(*_CLAIM),
-    )
+    ).where("key_value IS NOT NULL")
 
 
 def _stored_claims(mart: Mart) -> DataFrame:
     def claims_of(table: Table) -> DataFrame:
-        values = F.array(*(row_signature(table, key) for key in table.unique_keys))
+        values = (_key_value(F.lit(table.name), F.expr(as_texts(key))) for key in table.unique_keys)
         own = row_signature(table).alias("signature")
-        return mart[table.name].select("row_id", own, F.posexplode(values).alias(*_CLAIM))
+        return mart[table.name].select("row_id", own, F.posexplode(F.array(*values)).alias(*_CLAIM))
 
     return union_all(map(claims_of, tables_with_several_keys(mart.layout)))

@@ -38,8 +38,7 @@ def audit_changes(documents: DataFrame, layout: Layout) -> dict[str, Change]:
 def audit_records(documents: DataFrame, layout: Layout) -> DataFrame:
     """``file_id`` and the eleven audit cells, for the sound files among an import's ``documents``.
 
-    Rows are decided all at once and have no duration of their own, so each is given an equal
-    share of the time that its file took to parse.
+    Rows and files are decided all at once, so the cells for their durations stay empty.
     """
     sound = documents.where("reason IS NULL").withColumns({
         "Timestamp": format_utc("finished_at", "yyyy-MM-dd'T'HH:mm:ss"),
@@ -64,11 +63,8 @@ def _facts(table: Table) -> dict[str, object]:
 
 
 def _decisions(sound: DataFrame, layout: Layout, facts: Column) -> DataFrame:
-    records = sound.selectExpr(
-        *_OF_FILE,
-        "duration_ms DIV greatest(size(offsets), 1) AS share_ms",
-        f"inline({decisions_sql(layout, layout.tables)})",
-    ).withColumn("facts", F.get(facts, "table_no"))
+    decided = sound.selectExpr(*_OF_FILE, f"inline({decisions_sql(layout, layout.tables)})")
+    records = decided.withColumn("facts", F.get(facts, "table_no"))
     preview = row_preview(F.col("texts"), F.col("facts.columns"), F.col("facts.styles"))
     return records.withColumn("preview", preview).selectExpr(
         *_OF_FILE,
@@ -79,7 +75,6 @@ def _decisions(sound: DataFrame, layout: Layout, facts: Column) -> DataFrame:
         "facts.parent AS ParentTable",
         "string(parent_id) AS ParentId",
         "if(parent_id IS NULL, NULL, 'parent_id') AS FkColumn",
-        "string(share_ms) AS Reason",
         "if(inserted, preview, facts.skip_reason) AS Params",
     )
 
@@ -105,7 +100,6 @@ def _summaries(sound: DataFrame) -> DataFrame:
     return sound.withColumn("summary", count_list("by_table")).selectExpr(
         *_OF_FILE,
         f"'{audit_csv.FILE_SUMMARY}' AS Event",
-        "string(duration_ms) AS FkColumn",
         "summary AS Reason",
         "string(total_rows) AS Params",
     )

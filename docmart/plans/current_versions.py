@@ -1,7 +1,8 @@
 """One current version per laboratory and requisition number.
 
 Each row remembers why it is current, in the columns of ``_PRECEDENCE``. An upsert is then a
-maximum, which gives the same table in whatever order and batches the versions arrive.
+maximum, which gives the same table in whatever order and batches the versions arrive. A batch
+only appends its own winners; readers take the maximum, and now and then it is written back.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,6 @@ from docmart.functions.dates import parse_day
 from docmart.functions.text import is_blank
 from docmart.mart import Mart
 from docmart.operators.documents import sound_documents
-from docmart.operators.frames import union_all
 from docmart.operators.picking import last_per_key
 from docmart.operators.shred import shred, unpack
 from docmart.sources.store import Append, Replace, Store
@@ -23,6 +23,13 @@ APPLIED_FILES = "applied_files"
 _KEY = ["inst", "rekvnr"]
 # The latest change wins; then a file's record over a stored row; then the later one of these.
 _PRECEDENCE = ["changed_on", "from_file", "origin_id", "place_in_file"]
+_MAX_INCREMENTS = 16
+
+
+def current_requisitions(store: Store) -> DataFrame:
+    """The current version of each key, with its number of ``versions``."""
+    stored = store.read(CURRENT)
+    return _newest(stored) if len(store.folders(CURRENT)) > 1 else stored
 
 
 def start_from_stored(store: Store, mart: Mart) -> None:
@@ -51,11 +58,13 @@ def upsert_files(store: Store, files: DataFrame) -> None:
         "file_id AS origin_id",
         "place_in_file",
     )
-    candidates = [_as_candidates(versions), *([store.read(CURRENT)] if CURRENT in store else [])]
     store.commit({
-        CURRENT: Replace(_newest(union_all(candidates))),
+        CURRENT: Append(_newest(_as_candidates(versions))),
         APPLIED_FILES: Append(fresh.select("file_id")),
     })
+    if len(store.folders(CURRENT)) > _MAX_INCREMENTS:
+        folded = {CURRENT: current_requisitions(store), APPLIED_FILES: store.read(APPLIED_FILES)}
+        store.commit({name: Replace(rows) for name, rows in folded.items()})
 
 
 def _as_candidates(versions: DataFrame) -> DataFrame:

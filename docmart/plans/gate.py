@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.layout import Layout
-from docmart.operators.documents import gate_documents
+from docmart.operators.documents import gate_documents, parse_documents
 from docmart.scratch import Scratch, materialize
 from docmart.sources.store import Append, Change, Store
 
@@ -19,18 +19,19 @@ FILE_COLUMNS = {
     "source_path": "string",
     "size_bytes": "bigint",
     "modified_at": "timestamp",
+    "local_path": "string",
 }
 _AS_DELIVERED = (*FILE_COLUMNS, "binary(content) AS content")
 
 
 def gate_files(files: DataFrame, layout: Layout) -> DataFrame:
     """Parse and check files, keeping their content and all that is recorded of them."""
-    described = [
-        name if name in files.columns else f"CAST(NULL AS {data_type}) AS {name}"
-        for name, data_type in FILE_COLUMNS.items()
-    ]
-    complete = files.selectExpr(*described, "content")
-    return gate_documents(complete, layout, keep=complete.columns)
+    return gate_documents(_described(files), layout, keep=[*FILE_COLUMNS, "content"])
+
+
+def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
+    """Like ``gate_files``, for jobs that check the values as they convert them."""
+    return parse_documents(_described(files), layout, keep=[*FILE_COLUMNS, "content"])
 
 
 def quarantine_change(gated: DataFrame) -> dict[str, Change]:
@@ -39,6 +40,11 @@ def quarantine_change(gated: DataFrame) -> dict[str, Change]:
     return {QUARANTINE: Append(broken.selectExpr(*_AS_DELIVERED, "reason", "detail"))}
 
 
+def refusal_change(files: DataFrame, refusals: DataFrame) -> dict[str, Change]:
+    """The same for the ``files`` that ``refusals`` names, with a ``reason`` and a ``detail``."""
+    return quarantine_change(_described(files).join(refusals, "file_id"))
+
+
 def archive_change(gated: DataFrame) -> dict[str, Change]:
     """The change that keeps the sound files as they were delivered."""
     return {ARCHIVE: Append(gated.where("reason IS NULL").selectExpr(*_AS_DELIVERED))}
@@ -57,3 +63,11 @@ def admit(gated: DataFrame, store: Store) -> DataFrame:
     gated = materialize(gated.withColumn("content", needed))
     store.commit(quarantine_change(gated))
     return gated.where("reason IS NULL").drop("content")
+
+
+def _described(files: DataFrame) -> DataFrame:
+    described = [
+        name if name in files.columns else f"CAST(NULL AS {data_type}) AS {name}"
+        for name, data_type in FILE_COLUMNS.items()
+    ]
+    return files.selectExpr(*described, "content")

@@ -1,13 +1,14 @@
 """Importing XML files into the tables of a layout.
 
-A batch is parsed once into a scratch table. From there the mart's tables, the archive, the
-quarantine, the outcomes, the events and the statistics are written side by side, and one commit
-makes them all visible. Unless records must be matched across files, no record is shuffled.
+A batch is parsed once into a scratch table. Ids and matches are worked out on its keys alone. Then
+the mart's tables, the archive, the quarantine, the outcomes, the events and the statistics are
+written side by side, and one commit makes them all visible.
 """
 
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,22 +17,28 @@ from docmart.functions.text import is_xml_name
 from docmart.layout import Layout
 from docmart.mart import Mart
 from docmart.operators import merge
+from docmart.operators.documents import with_stored_values
 from docmart.operators.identity import stored_keys
 from docmart.operators.lookups import unseen
 from docmart.operators.merge import Duplicates
 from docmart.operators.ordered import sums_before
 from docmart.operators.unique_keys import adopt_matching_signatures, tables_with_several_keys
 from docmart.plans.audit_trail import audit_changes
-from docmart.plans.gate import FILE_COLUMNS, archive_change, gate_files, quarantine_change
+from docmart.plans.gate import FILE_COLUMNS, archive_change, parse_files, quarantine_change
 from docmart.plans.statistics import event_changes
 from docmart.scratch import Scratch
 from docmart.sources.event_log import FAILURE, SUCCESS
 from docmart.sources.files import Folder
+from docmart.sources.key_index import rows_near
 from docmart.sources.store import Append, Change, Notes, Replace, Store
 
 # The tables that an import keeps beside those of the layout. The underscores keep them apart.
 OUTCOMES = "file_outcomes"
 ROW_KEYS = "row_keys"
+DECISIONS = "record_decisions"
+
+# Derives further changes for an import's commit from the outcomes of its files.
+Also = Callable[[DataFrame], Mapping[str, Change]]
 
 _OUTCOME_COLUMNS = FILE_COLUMNS | {
     "status": "string",
@@ -41,7 +48,8 @@ _OUTCOME_COLUMNS = FILE_COLUMNS | {
     "by_table": "map<string, bigint>",
     "records_read": "bigint",
     "read_by_table": "map<string, bigint>",
-    "duration_ms": "bigint",
+    "values_replaced": "bigint",
+    "parse_ms": "bigint",
     "finished_at": "timestamp",
 }
 
@@ -51,49 +59,51 @@ class Importer:
     """Imports files of one ``layout`` into a ``store``, each wholly or not at all.
 
     Delivered files are never moved or changed. Their contents are kept in the archive or the
-    quarantine, and their outcomes say which files are finished.
+    quarantine, and their outcomes say which files are finished. ``audit`` logs every decision as
+    CSV. ``decisions`` keeps every record in a table, skipped ones too, with the row it went to.
     """
 
     store: Store
     layout: Layout
     duplicates: Duplicates = Duplicates.WITHIN_ANCHOR
     audit: bool = False
+    decisions: bool = False
 
     def mart(self) -> Mart:
         return self.store.mart(self.layout)
 
     def outcomes(self) -> DataFrame:
-        """One row per finished file: 'imported' or 'failed', and its new rows per table."""
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in _OUTCOME_COLUMNS.items())
-        return self.store.read(OUTCOMES, schema)
+        return read_outcomes(self.store)
+
+    def import_folder(self, inbox: str, settle_seconds: float = 0, recursive: bool = False) -> None:
+        """Import the XML files of a folder that are new, or have changed since they were taken."""
+        folder = Folder(self.store.spark, inbox, recursive)
+        with Scratch(self.store.spark) as scratch:
+            self.import_listed(folder, self.waiting_files(folder, scratch, settle_seconds))
 
-    def import_folder(self, inbox: str, settle_seconds: float = 0) -> None:
-        """Import the XML files of a folder that are new, or have changed since they were taken.
+    def waiting_files(self, folder: Folder, scratch: Scratch, settle_seconds: float) -> DataFrame:
+        """The XML files of a folder that have no outcome in their present version.
 
-        Files modified in the last ``settle_seconds`` may still be written and are left for later.
+        One that changes within ``settle_seconds`` is still being written, and is left for later.
         """
-        folder = Folder(self.store.spark, inbox)
-        with Scratch(self.store.spark) as scratch:
-            listing = folder.list_files(scratch)
-            if settle_seconds:
-                settled = datetime.now(UTC) - timedelta(seconds=settle_seconds)
-                listing = listing.where(F.col("modified_at") <= settled)
-            self.import_listed(folder, listing, scratch)
-
-    def import_listed(
-        self, folder: Folder, listing: DataFrame, scratch: Scratch, notes: Notes | None = None
-    ) -> None:
-        """Read and import the XML files in a listing of ``folder`` that have no outcome yet."""
-        waiting = listing.where(is_xml_name("file_name"))
+        listing = folder.list_files(scratch).where(is_xml_name("file_name"))
+        settled_at = time.monotonic() + settle_seconds
+        waiting = listing.withColumn("local_path", F.col("source_path"))
         if OUTCOMES in self.store:
-            # Not every way of listing a folder tells the time more finely than this.
-            coarse = {"modified_ms": F.unix_millis("modified_at")}
-            version = ["source_path", "size_bytes", *coarse]
-            finished = self.outcomes().withColumns(coarse)
-            waiting = scratch.save(unseen(waiting.withColumns(coarse), finished, version))
+            read_from = F.coalesce("local_path", "source_path")
+            finished = self.outcomes().withColumn("local_path", read_from)
+            version = ["local_path", "size_bytes", "modified_at"]
+            waiting = scratch.save(unseen(waiting, finished, version))
+        if settle_seconds and not waiting.isEmpty():
+            time.sleep(max(settled_at - time.monotonic(), 0))
+            waiting = scratch.save(folder.unchanged(waiting))
+        return waiting
+
+    def import_listed(self, folder: Folder, waiting: DataFrame, also: Also | None = None) -> None:
+        """Number, read and import what ``waiting_files`` found, if anything."""
         if not waiting.isEmpty():
             files, numbering = self.number_files(waiting)
-            self.import_files(folder.read(files), {**(notes or {}), **numbering})
+            self.import_files(folder.read(files, "local_path"), numbering, also)
 
     def import_unfinished(self, files: DataFrame) -> None:
         """Import those of ``files`` whose ``file_id`` has no outcome yet, as after a restart."""
@@ -102,10 +112,7 @@ class Importer:
             self.import_files(files.join(finished, "file_id", "left_anti"))
 
     def import_files(
-        self,
-        files: DataFrame,
-        notes: Notes | None = None,
-        also: Callable[[DataFrame], Mapping[str, Change]] = lambda outcomes: {},
+        self, files: DataFrame, notes: Notes | None = None, also: Also | None = None
     ) -> DataFrame:
         """Import rows with a unique ``file_id``, a ``file_name`` and ``content`` in one commit.
 
@@ -116,18 +123,14 @@ class Importer:
             self._refresh_keys()
         with Scratch(self.store.spark) as scratch:
             staged = scratch.save(self._parse(files, scratch), fan_out=True)
-            documents, next_id = merge.offer_ids(staged.drop("content"), self._next_id())
-            if self._spans_files:
-                known_keys = self.store.read(ROW_KEYS, "row_key binary, row_id bigint")
-                matched = merge.match_across_files(documents, known_keys)
-                documents = scratch.save(matched, fan_out=True)
-            documents = self._with_outcomes(documents)
-            outcomes = documents.selectExpr(*_OUTCOME_COLUMNS)
+            placed, next_id = self._place(staged, scratch)
+            outcomes = placed.selectExpr(*_OUTCOME_COLUMNS)
+            documents = staged.select("file_id", *self._bulky_columns).join(placed, "file_id")
             changes = {
-                **also(outcomes),
+                **(also(outcomes) if also else {}),
                 **event_changes(self.store, outcome_events(outcomes)),
                 **(audit_changes(documents, self.layout) if self.audit else {}),
-                **self._row_changes(documents),
+                **self._row_changes(documents, placed),
                 **archive_change(staged),
                 **quarantine_change(staged),
                 OUTCOMES: Append(outcomes),
@@ -142,19 +145,35 @@ class Importer:
     def number_files(self, listing: DataFrame) -> tuple[DataFrame, Notes]:
         """Give listed files unused ids, in order of name, and the note that records their use."""
         first_id = self.store.notes.get("next_file_id", 1)
-        keyed = listing.withColumn("_name", F.lower("file_name"))
-        numbered, totals = sums_before(keyed, ["_name", "source_path"], file_id=F.lit(1))
-        files = numbered.withColumn("file_id", F.col("file_id") + first_id).drop("_name")
+        folded = {"_name": F.lower("file_name"), "_path": F.lower("source_path")}
+        order = [*folded, "source_path"]
+        numbered, totals = sums_before(listing.withColumns(folded), order, file_id=F.lit(1))
+        files = numbered.withColumn("file_id", F.col("file_id") + first_id).drop(*folded)
         return files, {"next_file_id": first_id + totals["file_id"]}
 
     @property
     def _spans_files(self) -> bool:
         return self.duplicates.spans_files(self.layout)
 
+    @property
+    def _bulky_columns(self) -> list[str]:
+        return [*merge.record_columns(self.layout), "unknown"]
+
+    def _place(self, staged: DataFrame, scratch: Scratch) -> merge.Offer:
+        """Each file's ids and its outcome, without its records."""
+        outlines = staged.drop("content", *self._bulky_columns)
+        placed, next_id = merge.offer_ids(outlines, self._next_id())
+        if self._spans_files:
+            known = self.store.read(ROW_KEYS, "row_key binary, row_id bigint")
+            batch = staged.select(F.explode("row_keys").alias("row_key"))
+            near = rows_near(known, self.store.size_bytes(ROW_KEYS), batch, "row_key")
+            placed = merge.match_across_files(placed, near)
+        return merge.Offer(scratch.save(self._with_outcomes(placed), fan_out=True), next_id)
+
     def _parse(self, files: DataFrame, scratch: Scratch) -> DataFrame:
         """One row per file, with all that can be decided without giving out ids."""
         layout = self.layout
-        documents = merge.with_stored_values(gate_files(files, layout), layout)
+        documents = with_stored_values(parse_files(files, layout), layout)
         if self.duplicates is Duplicates.KEEP:
             return merge.split_by_table(merge.keep_every_record(documents), layout)
         signed = merge.with_signatures(documents, layout, self.duplicates, self.store.version)
@@ -180,15 +199,18 @@ class Importer:
         is_current = ROW_KEYS in store and store.notes["keys_for"] == self.duplicates.value
         if not is_current and any(name in store for name in self.layout.names):
             keys = stored_keys(self.mart(), self.layout.tables).select("row_key", "row_id")
-            store.commit({ROW_KEYS: Replace(keys)}, {"keys_for": self.duplicates.value})
+            change = Replace(keys, sorted_by="row_key")
+            store.commit({ROW_KEYS: change}, {"keys_for": self.duplicates.value})
 
-    def _row_changes(self, documents: DataFrame) -> dict[str, Change]:
+    def _row_changes(self, documents: DataFrame, placed: DataFrame) -> dict[str, Change]:
         changes = {
             table.name: Append(merge.inserted_rows(documents, self.layout, table))
             for table in self.layout.tables
         }
         if self._spans_files:
-            changes[ROW_KEYS] = Append(merge.inserted_keys(documents))
+            changes[ROW_KEYS] = Append(merge.inserted_keys(placed), sorted_by="row_key")
+        if self.decisions:
+            changes[DECISIONS] = Append(merge.decided_records(documents, self.layout))
         return changes
 
     def _with_outcomes(self, documents: DataFrame) -> DataFrame:
@@ -205,14 +227,23 @@ class Importer:
         )
 
 
+def read_outcomes(store: Store) -> DataFrame:
+    """One row per finished file: 'imported' or 'failed', and its new rows per table.
+
+    ``values_replaced`` counts the texts that were lost to a later occurrence of the same leaf, as
+    happens in a repeating group, whose members are columns.
+    """
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in _OUTCOME_COLUMNS.items())
+    return store.read(OUTCOMES, schema)
+
+
 def outcome_events(outcomes: DataFrame) -> DataFrame:
-    """A success or a failure event per file."""
+    """A success or failure event per file. Files are imported together, so none has a duration."""
     return outcomes.selectExpr(
         "finished_at AS ts",
         f"if(reason IS NULL, '{SUCCESS}', '{FAILURE}') AS event_type",
         "file_name",
         "if(reason IS NULL, total_rows, NULL) AS total_rows",
-        "if(reason IS NULL, duration_ms, NULL) AS duration_ms",
         "if(reason IS NULL, by_table, NULL) AS by_table",
         "if(reason IS NULL, NULL, concat_ws(': ', reason, detail)) AS error_text",
     )

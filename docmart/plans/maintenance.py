@@ -20,6 +20,7 @@ from docmart.operators.identity import stored_keys
 from docmart.operators.lookups import lookup
 from docmart.plans.importer import OUTCOMES, ROW_KEYS
 from docmart.scratch import Scratch
+from docmart.sources.ledger_files import LEDGER, LEDGER_CHANGES
 from docmart.sources.store import Append, Replace, Store
 
 REMOVED_COPIES = "removed_copies"
@@ -36,16 +37,19 @@ def load_mart(store: Store, mart: Mart) -> None:
     store.commit(changes, {"next_id": None}, forget=[ROW_KEYS])
 
 
-def clear(store: Store, layout: Layout) -> DataFrame:
+def clear(store: Store, layout: Layout, reset_ledger: bool = False) -> DataFrame:
     """Empty all tables, children before parents, and report each table's step and rows.
 
-    The outcomes of earlier imports are forgotten too, so a folder can be loaded again.
+    The outcomes of earlier imports are forgotten too, so a folder can be loaded again. With
+    ``reset_ledger`` so is the ledger, and the next poll takes the whole share again.
     """
     before = store.mart(layout)
     steps = []
     for step, table in enumerate(layout.children_first(), start=1):
         store.truncate(table.name, forget=[ROW_KEYS, OUTCOMES])
         steps.append({"table_name": table.name, "level": layout.level(table.name), "step": step})
+    if reset_ledger:
+        store.commit({}, forget=[LEDGER, LEDGER_CHANGES])
     counts = row_counts(
         "table_name",
         rows_deleted=before.frames(layout.tables),

@@ -1,140 +1,176 @@
 """Polling a remote share: copy what the ledger does not know, import it and record the outcome.
 
-A poll makes two commits. The first records the landed files as copied and waiting; the second
-imports them and marks their entries. After a stop in between, the next poll imports what waits.
+A poll makes two commits. The first records the landed files as copied; the second imports them and
+marks their entries. After a stop in between, the next poll imports what waits. Each commit writes
+only the ledger entries that it changes.
 """
 
-import itertools
 import logging
-import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
+from functools import partial
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docmart.functions.text import safe_file_name, with_suffix
+from docmart.functions.text import is_xml_name, matches
 from docmart.operators import ledger
+from docmart.operators.frames import union_all
 from docmart.operators.picking import last_per_key
 from docmart.plans.importer import Importer
 from docmart.plans.statistics import event_changes
 from docmart.scratch import Scratch
-from docmart.sources.event_log import COPY, FAILURE, SUCCESS
+from docmart.sources.event_log import COPY
 from docmart.sources.files import Folder
-from docmart.sources.ledger_files import ledger_change, load_ledger, number_new_entries
-from docmart.sources.store import Change, Notes, Replace, Store
+from docmart.sources.ledger_files import ledger_increment, load_ledger, numbered_after
+from docmart.sources.store import Append, Change, Notes, Replace, Store
 
-DEFAULT_POLL_SECONDS = 300
-MIN_POLL_SECONDS = 30
 LANDED = "landed_files"
+FAILED_COPIES = "failed_copies"
 
 _SIGHTING = ("file_id", "source_path", "file_name", "size_bytes", "modified_at")
-_LANDING_SUBFOLDERS = 64
+# A copy is named by its poll and its id, so any delivered name can land and none collides.
+_LANDED_NAME = r"polled-[0-9a-f]{32}-.*\.xml"
 
 _log = logging.getLogger(__name__)
 
+Fetch = Callable[[DataFrame], DataFrame]
 
-def poll_interval(seconds: int | None = None) -> int:
-    """The pause between two polls: 300 seconds by default, and never less than 30."""
-    return max(DEFAULT_POLL_SECONDS if seconds is None else seconds, MIN_POLL_SECONDS)
 
+class Share(Protocol):
+    """A place with files, usually a ``Folder``."""
+
+    def list_files(self, scratch: Scratch) -> DataFrame:
+        """``source_path``, ``file_name``, ``size_bytes`` and ``modified_at`` of every file."""
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """Some listed files with their ``content``, which is null if it cannot be read."""
+
+
+def poll_folder(importer: Importer, share: Share) -> None:
+    """Poll a share once, and import the copies from the store's own landing folder."""
+    import_landed(importer)
+    copy_news(importer, share, _landing(importer.store))
+    import_landed(importer)
+
+
+def poll_sightings(importer: Importer, sightings: DataFrame, fetch: Fetch) -> DataFrame:
+    """Land and import the new and changed files among past ``sightings``; return their outcomes.
+
+    ``fetch`` adds ``content`` to those worth copying. One without content fails as unreadable.
+    """
+    import_landed(importer)
+    _land(importer.store, sightings, fetch, _landing(importer.store), {}, retry_failures=False)
+    return import_landed(importer)
 
-def keep_polling(
-    importer: Importer,
-    share: str,
-    interval_seconds: int | None = None,
-    polls: int | None = None,
-    sleep: Callable[[int], None] = time.sleep,
-) -> None:
-    """Poll a folder ``polls`` times, or for ever. A share that is away is tried again next time."""
-    for poll_no in itertools.islice(itertools.count(), polls):
-        if poll_no:
-            sleep(poll_interval(interval_seconds))
-        if Folder(importer.store.spark, share).exists():
-            poll_folder(importer, share)
-        else:
-            _log.warning("%s cannot be reached", share)
-
-
-def poll_folder(importer: Importer, share: str) -> None:
-    """Poll a folder once. Files that the ledger knows are listed but not opened."""
-    folder = Folder(importer.store.spark, share)
-    with Scratch(importer.store.spark) as scratch:
-        sightings, notes = importer.number_files(folder.list_files(scratch))
-        poll_sightings(importer, scratch.save(sightings), folder.read, notes)
-
-
-def poll_sightings(
-    importer: Importer,
-    sightings: DataFrame,
-    fetch: Callable[[DataFrame], DataFrame],
-    notes: Notes | None = None,
-) -> DataFrame:
-    """Land and import the new and changed files among ``sightings``, and return their outcomes.
 
-    ``fetch`` adds ``content`` to the sightings that are worth copying. A poll that finds nothing
-    new commits nothing.
+def copy_news(importer: Importer, share: Share, target: Folder) -> None:
+    """Copy the share's new and changed XML files to ``target``, and enter them in the ledger.
+
+    Known files are listed but not opened, and a poll that finds nothing new commits nothing. A
+    copy that fails is logged and gets no entry, so the next poll tries it again.
     """
     store = importer.store
-    import_waiting(importer)
     with Scratch(store.spark) as scratch:
-        entries = load_ledger(store)
-        verdicts = ledger.classify_sightings(sightings.select(*_SIGHTING), entries, scratch)
-        news = scratch.save(_with_local_paths(verdicts.where("verdict <> 'unchanged'"), store))
-        copies = news.where(ledger.must_copy())
+        listing = share.list_files(scratch).where(is_xml_name("file_name"))
+        news = scratch.save(ledger.without_unchanged(listing, load_ledger(store)))
         if not news.isEmpty():
-            changes = ledger_change(number_new_entries(scratch.save(_after(entries, news))))
-            if any_copy := not copies.isEmpty():
-                _landing(store).write(fetch(copies), "local_path")
-                changes = {**event_changes(store, _copy_events(copies)), **changes}
-                changes[LANDED] = Replace(copies)
-            store.commit(changes, {**(notes or {}), "files_waiting": any_copy})
-    return import_waiting(importer)
+            sightings, notes = importer.number_files(news)
+            _land(store, scratch.save(sightings), share.read, target, notes, retry_failures=True)
 
 
-def import_waiting(importer: Importer) -> DataFrame:
-    """Import what the last poll landed, unless that is done; mark the entries; return outcomes."""
+def import_landed(importer: Importer) -> DataFrame:
+    """Import the copies that wait in the store's landing folder, and return their outcomes."""
     store = importer.store
     if not store.notes.get("files_waiting"):
         return importer.outcomes().limit(0)
+    files = _landing(store).read(store.read(LANDED), "local_path")
+    return importer.import_files(files, {"files_waiting": False}, partial(mark_entries, store))
 
-    def mark_entries(outcomes: DataFrame) -> dict[str, Change]:
-        events = outcomes.selectExpr(
-            "source_path AS local_path",
-            "finished_at AS ts",
-            "file_id AS line_id",
-            f"if(status = 'imported', '{SUCCESS}', '{FAILURE}') AS event_type",
-        )
-        return ledger_change(ledger.apply_outcomes(load_ledger(store), events))
-
-    waiting = store.read(LANDED).selectExpr(
-        "file_id",
-        "substring_index(local_path, '/', -1) AS file_name",
-        "local_path AS source_path",
-        "size_bytes",
-        "modified_at",
+
+def as_delivered(store: Store, files: DataFrame) -> DataFrame:
+    """Give the copies among some local files the name and the path that they have on the share."""
+    remote = _copied(store).selectExpr("local_path", "struct(file_name, source_path) AS remote")
+    latest = remote.groupBy("local_path").agg(F.max("remote").alias("remote"))
+    renamed = {name: F.coalesce(f"remote.{name}", name) for name in ("file_name", "source_path")}
+    return files.join(latest, "local_path", "left").withColumns(renamed).drop("remote")
+
+
+def mark_entries(store: Store, outcomes: DataFrame) -> dict[str, Change]:
+    """The change that moves the entries of these copies to imported or failed."""
+    verdicts = outcomes.selectExpr(
+        "local_path",
+        f"if(status = 'imported', {ledger.IMPORTED}, {ledger.FAILED}) AS status",
+        "finished_at AS updated_at",
     )
-    files = _landing(store).read(waiting)
-    return importer.import_files(files, {"files_waiting": False}, also=mark_entries)
+    marked = _copied(store).drop("status", "updated_at").join(verdicts, "local_path")
+    return ledger_increment(store, marked)
+
+
+def seed_ledger(store: Store, places: Mapping[str, Share]) -> None:
+    """Enter the XML files in the ``ledger.LOCAL_PLACES`` whose names the ledger does not know."""
+    with Scratch(store.spark) as scratch:
+        listings = union_all(
+            folder.list_files(scratch).withColumn("place", F.lit(place))
+            for place, folder in places.items()
+        )
+        found = listings.where(~matches("file_name", _LANDED_NAME)).selectExpr(
+            "place", "file_name", "source_path AS full_path", "source_path AS listing_id"
+        )
+        entries = load_ledger(store)
+        added = scratch.save(ledger.entries_for_local_files(found, entries))
+        if not added.isEmpty():
+            store.commit(ledger_increment(store, numbered_after(added, entries)))
 
 
 def _landing(store: Store) -> Folder:
     return Folder(store.spark, f"{store.root}/_landing")
 
 
-def _with_local_paths(verdicts: DataFrame, store: Store) -> DataFrame:
-    """Each poll lands in a new folder and each name carries its file's id, so nothing collides."""
-    local_path = F.concat_ws(
-        "/",
-        F.lit(f"{_landing(store).location}/{uuid.uuid4().hex}"),
-        F.pmod("file_id", _LANDING_SUBFOLDERS),
-        with_suffix(safe_file_name("file_name"), F.expr("concat('_', file_id)")),
-    )
-    return verdicts.withColumns({
-        "local_path": F.when(ledger.must_copy(), local_path),
-        "updated_at": F.lit(datetime.now(UTC)),
-    })
+def _copied(store: Store) -> DataFrame:
+    return load_ledger(store).where(F.col("status") == ledger.COPIED)
+
+
+def _land(
+    store: Store,
+    sightings: DataFrame,
+    fetch: Fetch,
+    target: Folder,
+    notes: Notes,
+    retry_failures: bool,
+) -> None:
+    with Scratch(store.spark) as scratch:
+        entries = load_ledger(store)
+        verdicts = ledger.classify_sightings(sightings.select(*_SIGHTING), entries, scratch)
+        placed = {"local_path": _local_path(target), "updated_at": F.lit(datetime.now(UTC))}
+        news = scratch.save(verdicts.where("verdict <> 'unchanged'").withColumns(placed))
+        if news.isEmpty():
+            return
+        target.create()
+        fetched = fetch(news.where(ledger.must_copy()))
+        attempts = scratch.save(target.try_writing(fetched, "local_path", news.columns))
+        is_retried = F.isnotnull("error") & F.lit(retry_failures)
+        copies, failures = attempts.where(~is_retried), attempts.where(is_retried)
+        copied, failed = attempts.agg(F.count_if(~is_retried), F.count_if(is_retried)).head()
+
+        changes = ledger_increment(store, *_changed_entries(entries, news, copies))
+        if copied:
+            changes |= event_changes(store, _copy_events(copies))
+        if copied and target.location == _landing(store).location:
+            changes[LANDED] = Replace(copies.select(*_SIGHTING, "local_path"))
+            notes = {**notes, "files_waiting": True}
+        if failed:
+            _log.warning("%d files could not be copied; see the table %s", failed, FAILED_COPIES)
+            logged = failures.selectExpr("updated_at AS ts", "source_path", "file_name", "error")
+            changes[FAILED_COPIES] = Append(logged)
+        store.commit(changes, notes)
+
+
+def _local_path(target: Folder) -> Column:
+    stem = f"{target.location}/polled-{uuid.uuid4().hex}-"
+    return F.concat(F.lit(stem), "file_id", F.lit(".xml"))
 
 
 def _copy_events(copies: DataFrame) -> DataFrame:
@@ -143,10 +179,16 @@ def _copy_events(copies: DataFrame) -> DataFrame:
     )
 
 
-def _after(entries: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The ledger with adopted legacy entries filled in and each path's last copy recorded."""
-    adopted = verdicts.where("verdict = 'legacy'").select(
+def _changed_entries(
+    entries: DataFrame, verdicts: DataFrame, copies: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The adopted entries, filled in, with one per copied path; and the entries they replace."""
+    adoptions = verdicts.where("verdict = 'legacy'").select(
         "entry_id", "source_path", "size_bytes", "modified_at", "updated_at"
     )
-    copies = last_per_key(verdicts.where(ledger.must_copy()), ["path_key"], ["file_id"])
-    return ledger.record_copies(ledger.amend_entries(entries, adopted), copies)
+    adopted = entries.drop(*adoptions.columns[1:]).join(adoptions, "entry_id")
+    latest = last_per_key(copies, ["path_key"], ["file_id"])
+    changed = ledger.record_copies(adopted, latest)
+    added = numbered_after(changed.where("entry_id IS NULL"), entries)
+    written = changed.where("entry_id IS NOT NULL").unionByName(added)
+    return written, ledger.entries_of_paths(entries.unionByName(adopted), latest)

@@ -10,6 +10,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from docmart.sources.hadoop import HadoopPath
 
@@ -57,6 +58,26 @@ class Scratch:
             return saved
         return saved.coalesce(2 + HadoopPath(self.spark, path).size_bytes() // _MIN_BYTES_PER_TASK)
 
+    def pile(self, schema: StructType) -> Pile:
+        return Pile(self.spark, f"{self._folder}/{uuid.uuid4().hex}", schema)
+
+
+class Pile:
+    """A scratch table that a loop adds to. It is read by one scan, however many parts it has."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        self._folder = folder
+        self._reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write one more part, and return a DataFrame that reads just that part back."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._reader.parquet(path)
+
+    def read(self) -> DataFrame:
+        return self._reader.parquet(self._folder)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext

@@ -6,9 +6,10 @@ with none of this, so folders are reached through Arrow's file systems (mounted,
 """
 
 import math
+import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice
 from urllib.parse import quote
 
@@ -18,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from docmart.operators.frames import union_all
 from docmart.operators.python_rows import map_rows
 from docmart.scratch import Scratch
 from docmart.sources.hadoop import HadoopPath
 
 # Local and mounted paths are recorded without a scheme, however they were given.
-LOCAL_SCHEME = "^file:(//)?"
+_LOCAL_SCHEME = "^file:(//)?"
 
 _ENTRY = pa.schema({
     "source_path": pa.string(),
@@ -32,20 +34,22 @@ _ENTRY = pa.schema({
     "modified_at": pa.timestamp("us", "UTC"),
     "is_folder": pa.bool_(),
 })
-_ENTRIES_PER_BATCH = 10_000
+_ENTRIES_PER_PAGE = 10_000
 _BYTES_PER_TASK = 128 * 1024 * 1024
+_READ_ATTEMPTS = 3
 # The encoding in an XML declaration, preceded by all that comes before it.
 _DECLARED_ENCODING = r"""\A(\x{FEFF}?<\?xml[^>]*?\sencoding\s*=\s*["'])[A-Za-z][A-Za-z0-9._-]*"""
 
 
 class Folder:
-    """A folder with all its subfolders. Paths of its files start with its ``location``."""
+    """A folder, with its subfolders if ``recursive``. Its files' paths start with ``location``."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, recursive: bool = False):
         qualified = HadoopPath(spark, location).qualified()
         uri = quote(re.sub("^s3a:", "s3:", qualified), safe=":/@")
         self._files, self._base = fs.FileSystem.from_uri(uri)
-        self.location = re.sub(LOCAL_SCHEME, "", qualified)
+        self._recursive = recursive
+        self.location = re.sub(_LOCAL_SCHEME, "", qualified)
 
     def exists(self) -> bool:
         return self._files.get_file_info(self._base).type == fs.FileType.Directory
@@ -56,15 +60,28 @@ class Folder:
     def list_files(self, scratch: Scratch) -> DataFrame:
         """``source_path``, ``file_name``, ``size_bytes`` and ``modified_at`` of every file.
 
-        The top level is listed first, then its subfolders side by side. The listing is saved, so
-        that all later steps see the same files however the folder changes.
+        The folders of each level are listed side by side. A mounted folder gives its names page by
+        page, and all tasks share the work of looking up their sizes and times. The listing is
+        saved, so that all later steps see the same files however the folder changes.
         """
-        spark = scratch.spark
-        top = spark.range(0, 1, 1, 1).select(F.lit(self.location).alias("source_path"))
-        cores = spark.sparkContext.defaultParallelism
-        entries = scratch.save(self._entries(top))
-        below = self._entries(entries.where("is_folder").repartition(cores, "source_path"))
-        return scratch.save(entries.union(below).where("NOT is_folder").drop("is_folder"))
+        if not self.exists():
+            raise FileNotFoundError(f"{self.location} cannot be reached")
+        spark, schema = scratch.spark, from_arrow_schema(_ENTRY)
+        cores, levels = spark.sparkContext.defaultParallelism, []
+        folders = spark.range(0, 1, 1, 1).select(F.lit(self.location).alias("source_path"))
+        while True:
+            named = folders.mapInArrow(self._list_folders, schema).repartition(cores, "source_path")
+            levels.append(scratch.save(named.mapInArrow(self._complete_entries, schema)))
+            folders = levels[-1].where("is_folder").repartition(cores, "source_path")
+            if not self._recursive or levels[-1].where("is_folder").isEmpty():
+                return union_all(levels).where("NOT is_folder").drop("is_folder")
+
+    def unchanged(self, files: DataFrame) -> DataFrame:
+        """Those listed files that still have the size and the time with which they were listed."""
+        now = "size_now bigint, time_now timestamp"
+        seen = map_rows(files, self._size_and_time, ["source_path"], now, files.columns)
+        steady = seen.where("size_bytes = size_now AND modified_at <=> time_now")
+        return steady.select(files.columns)
 
     def read(self, files: DataFrame, path_column: str = "source_path") -> DataFrame:
         """Add each file's bytes as ``content``, null if it cannot be read.
@@ -75,50 +92,89 @@ class Folder:
         total_bytes = files.agg(F.sum("size_bytes")).head()[0] or 0
         tasks = max(cores, math.ceil(total_bytes / _BYTES_PER_TASK))
         shares = files.repartition(tasks, path_column)
-        return map_rows(shares, self._read_file, [path_column], "content binary", files.columns)
+        return map_rows(
+            shares, self._read_file, [path_column], "content binary", files.columns, "size_bytes"
+        )
 
     def write(self, files: DataFrame, path_column: str) -> None:
-        """Store each non-null ``content`` under its path, where it only ever appears complete.
+        """Store each ``content`` under its path, and fail if any cannot be stored."""
+        error = self.try_writing(files, path_column, []).agg(F.max("error")).head()[0]
+        if error:
+            raise OSError(error)
 
-        Text is stored as UTF-8, and an XML declaration is made to say so.
+    def try_writing(self, files: DataFrame, path_column: str, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and any ``error``. Computing these rows stores the files.
+
+        A file only ever appears complete. Text is stored as UTF-8, and an XML declaration is made
+        to say so.
         """
         if dict(files.dtypes)["content"] == "string":
             redeclared = F.regexp_replace("content", _DECLARED_ENCODING, "$1utf-8")
             files = files.withColumn("content", redeclared.cast("binary"))
-        present = files.where("content IS NOT NULL")
-        written = map_rows(present, self._write_file, [path_column, "content"], "size bigint", [])
-        written.write.format("noop").mode("append").save()
-
-    def _entries(self, folders: DataFrame) -> DataFrame:
-        return folders.mapInArrow(self._list_folders, from_arrow_schema(_ENTRY))
+        return map_rows(files, self._write_file, [path_column, "content"], "error string", keep)
 
     def _list_folders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["source_path"].to_pylist()):
-            selector = fs.FileSelector(self._native(path), recursive=path != self.location)
-            entries = map(self._entry, self._files.get_file_info(selector))
-            while part := list(islice(entries, _ENTRIES_PER_BATCH)):
-                yield pa.record_batch(list(zip(*part)), schema=_ENTRY)
-
-    def _entry(self, info: fs.FileInfo) -> tuple:
-        path = self.location + info.path.removeprefix(self._base)
-        modified_us = None if info.mtime_ns is None else info.mtime_ns // 1000
-        return path, info.base_name, info.size, modified_us, info.type == fs.FileType.Directory
+            entries = self._entries_in(path)
+            while page := list(islice(entries, _ENTRIES_PER_PAGE)):
+                yield pa.RecordBatch.from_pylist(page, _ENTRY)
+
+    def _entries_in(self, folder: str) -> Iterator[dict]:
+        if isinstance(self._files, fs.LocalFileSystem):
+            with os.scandir(self._native(folder)) as found:
+                yield from ({"source_path": f"{folder}/{entry.name}"} for entry in found)
+        else:
+            selector = fs.FileSelector(self._native(folder))
+            yield from map(self._entry, self._files.get_file_info(selector))
+
+    def _complete_entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            page = batch.to_pylist()
+            entries = [e if e["file_name"] else self._look_up(e["source_path"]) for e in page]
+            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+    def _look_up(self, path: str) -> dict:
+        return self._entry(self._files.get_file_info(self._native(path)))
+
+    def _entry(self, info: fs.FileInfo) -> dict:
+        """``is_folder`` is null for what is neither file nor folder, or is gone."""
+        return {
+            "source_path": self.location + info.path.removeprefix(self._base),
+            "file_name": info.base_name,
+            "size_bytes": info.size,
+            "modified_at": None if info.mtime_ns is None else info.mtime_ns // 1000,
+            "is_folder": {fs.FileType.Directory: True, fs.FileType.File: False}.get(info.type),
+        }
+
+    def _size_and_time(self, path: str) -> tuple[int | None, int | None]:
+        entry = self._look_up(path)
+        return entry["size_bytes"], entry["modified_at"]
 
     def _read_file(self, path: str) -> tuple[bytes | None]:
-        try:
-            with self._files.open_input_file(self._native(path)) as stream:
-                return (stream.read(),)
-        except (FileNotFoundError, PermissionError):
-            return (None,)
-
-    def _write_file(self, path: str, content: bytes) -> tuple[int]:
+        for _ in range(_READ_ATTEMPTS):
+            try:
+                with self._files.open_input_file(self._native(path)) as stream:
+                    return (stream.read(),)
+            except OSError:
+                # If the whole folder is away, the fault is not this file's.
+                if not self.exists():
+                    raise
+        return (None,)
+
+    def _write_file(self, path: str, content: bytes | None) -> tuple[str | None]:
         target = self._native(path)
-        self._files.create_dir(target.rpartition("/")[0])
-        draft = f"{target}.{uuid.uuid4().hex[:12]}.part"
-        with self._files.open_output_stream(draft) as stream:
-            stream.write(content)
-        self._files.move(draft, target)
-        return (len(content),)
+        if content is None:
+            return ("the source cannot be read",)
+        folder = target.rpartition("/")[0]
+        draft = f"{folder}/{uuid.uuid4().hex}.part"
+        try:
+            self._files.create_dir(folder)
+            with self._files.open_output_stream(draft) as stream:
+                stream.write(content)
+            self._files.move(draft, target)
+        except OSError as error:
+            return (str(error),)
+        return (None,)
 
     def _native(self, path: str) -> str:
         inside = path.removeprefix(self.location)

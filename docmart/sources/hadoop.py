@@ -27,10 +27,10 @@ class HadoopPath:
     def size_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last file in this folder, by name, that matches a glob pattern."""
+    def matches(self, pattern: str) -> list[str]:
+        """The paths in this folder that match a glob pattern."""
         found = self._files.globStatus(self._as_path(self._path, pattern))
-        return found[len(found) - 1].getPath().toString() if found else None
+        return [status.getPath().toString() for status in found or []]
 
     def read_bytes(self) -> bytes:
         with closing(self._files.open(self._path)) as stream:
@@ -56,3 +56,6 @@ class HadoopPath:
         """Remove a folder of ``create_temporary`` now. Any other path is left alone."""
         if self._files.cancelDeleteOnExit(self._path):
             self._files.delete(self._path, True)
+
+    def delete(self) -> None:
+        self._files.delete(self._path, True)

@@ -7,10 +7,12 @@ from docmart.functions.text import non_blank
 from docmart.operators.frames import union_all
 from docmart.operators.ledger import ENTRY_COLUMNS, FAILED, legacy_entries
 from docmart.operators.ordered import number_rows
+from docmart.operators.picking import last_per_key
 from docmart.sources.lines import read_lines, with_position
-from docmart.sources.store import Append, Replace, Store
+from docmart.sources.store import Append, Change, Notes, Replace, Store
 
 LEDGER = "file_ledger"
+LEDGER_CHANGES = "file_ledger_changes"
 HISTORY = "name_history"
 
 # Per column of the ledger: its key in the JSON form, and its type.
@@ -55,21 +57,38 @@ def migrate_ledger(store: Store, arrays_path: str | None, names_path: str | None
     if names_path:
         names = read_name_list(store.spark, names_path)
         entries = entries.union(names.withColumn("entry_id", F.col("entry_id") + last_id))
-    store.commit(ledger_change(entries), {"names_after_id": last_id})
+    save_ledger(store, entries, {"names_after_id": last_id})
 
 
 def load_ledger(store: Store) -> DataFrame:
-    """The entries that the store holds; none if it has no ledger yet."""
-    return _from_json_keys(store.read(LEDGER, _JSON_SCHEMA))
+    """The entries that the store holds: the saved ledger, with all the changes made since."""
+    saved = store.read(LEDGER, _JSON_SCHEMA)
+    if LEDGER_CHANGES not in store:
+        return _from_json_keys(saved)
+    changes = last_per_key(store.read(LEDGER_CHANGES), ["EntryId"], ["Version", "Removed"])
+    untouched = saved.join(changes, "EntryId", "left_anti")
+    return _from_json_keys(union_all([untouched, changes.where("NOT Removed")]))
 
 
-def ledger_change(entries: DataFrame) -> dict[str, Replace]:
-    """The change that replaces the ledger, to be committed alone or with other tables."""
-    return {LEDGER: Replace(with_json_keys(entries), "json")}
+def ledger_increment(
+    store: Store, written: DataFrame, removed: DataFrame | None = None
+) -> dict[str, Change]:
+    """The change that adds or overwrites the ``written`` entries and drops the ``removed`` ones."""
+    rows = with_json_keys(written).withColumn("Removed", F.lit(False))
+    if removed is not None:
+        rows = union_all([rows, removed.selectExpr("entry_id AS EntryId", "true AS Removed")])
+    return {LEDGER_CHANGES: Append(rows.withColumn("Version", F.lit(store.version + 1)), "json")}
 
 
-def save_ledger(store: Store, entries: DataFrame) -> None:
-    store.commit(ledger_change(entries))
+def save_ledger(store: Store, entries: DataFrame, notes: Notes | None = None) -> None:
+    """Replace the whole ledger."""
+    store.commit({LEDGER: Replace(with_json_keys(entries), "json")}, notes, forget=[LEDGER_CHANGES])
+
+
+def fold_ledger(store: Store, max_increments: int = 0) -> None:
+    """Save the ledger anew if it has more increments than this."""
+    if len(store.folders(LEDGER_CHANGES)) > max_increments:
+        save_ledger(store, load_ledger(store))
 
 
 def forget_failures(store: Store) -> None:
@@ -80,10 +99,14 @@ def forget_failures(store: Store) -> None:
 
 def number_new_entries(entries: DataFrame) -> DataFrame:
     """Put the entries that have no id yet at the end of the list."""
-    added = entries.where("entry_id IS NULL")
+    added = numbered_after(entries.where("entry_id IS NULL"), entries)
+    return union_all([entries.where("entry_id IS NOT NULL"), added])
+
+
+def numbered_after(added: DataFrame, entries: DataFrame) -> DataFrame:
+    """New entries with ids that continue after those of ``entries``."""
     numbered = number_rows(added, [], ["updated_at", "source_path", "file_name"], "entry_id")
-    continued = numbered.withColumn("entry_id", F.col("entry_id") + _last_id(entries))
-    return union_all([entries.where("entry_id IS NOT NULL"), continued])
+    return numbered.withColumn("entry_id", F.col("entry_id") + _last_id(entries))
 
 
 def with_json_keys(entries: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Spark writes one table at a time, but a file's rows belong to many tables. So each write goes to
 a new subfolder, ``<root>/<table>/<write>``, and counts only once a numbered manifest in
-``<root>/_commits`` lists it. A job that stops halfway leaves folders that no reader sees. Nothing
-is overwritten or deleted, so running readers are never disturbed.
+``<root>/_commits`` lists it. A job that stops halfway leaves folders that no reader sees. No commit
+overwrites or deletes anything, so running readers are never disturbed.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import copy
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -41,25 +42,33 @@ FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
+COMMITS = "_commits"
+# Jobs that run on and on compact a table once it has more folders than this.
+MAX_FOLDERS = 32
+
 _PARALLEL_WRITES = 16
+_WRITE_PATTERN = "[0-9]" * 10 + "-" + "[0-9a-f]" * 12
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Append:
-    """Rows to add to a table."""
+    """Rows to add to a table. They are stored, and kept, in the order of ``sorted_by``."""
 
     rows: DataFrame
     format: str = "parquet"
+    sorted_by: str | None = None
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Rows that take the place of all that a table holds."""
+    """Rows that take the place of all that a table holds, but for its oldest ``kept_folders``."""
 
     rows: DataFrame
     format: str = "parquet"
+    sorted_by: str | None = None
+    kept_folders: int = 0
 
 
 Change = Append | Replace
@@ -79,11 +88,11 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = HadoopPath(spark, root).qualified() if root else new_folder(spark, "store")
-        latest = HadoopPath(spark, self._commits).last_match("*.json")
-        manifest = json.loads(HadoopPath(spark, latest).read_bytes()) if latest else {}
-        self.version: int = manifest.get("version", 0)
+        self.version = self._latest_version()
+        manifest = json.loads(self._manifest(self.version).read_bytes()) if self.version else {}
         self.notes: dict[str, object] = manifest.get("notes", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})
+        self._own_folders: set[str] = set()
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -102,6 +111,9 @@ class Store:
             return no_rows(self.spark, schema_if_absent)
         return self._load(name, self.folders(name))
 
+    def size_bytes(self, name: str) -> int:
+        return sum(self._folder_sizes(name))
+
     def read_last_write(self, name: str) -> DataFrame:
         """The rows that the latest change of a table brought."""
         return self._load(name, self.folders(name)[-1:])
@@ -133,9 +145,14 @@ class Store:
 
         tables = self._tables_without(forget)
         for name, change in changes.items():
-            kept = tables[name]["writes"] if name in tables and isinstance(change, Append) else []
-            schema = change.rows.schema.toNullable().toDDL()
-            tables[name] = {"format": change.format, "schema": schema, "writes": [*kept, write]}
+            writes = tables[name]["writes"] if name in tables else []
+            kept = writes if isinstance(change, Append) else writes[: change.kept_folders]
+            tables[name] = {
+                "format": change.format,
+                "schema": change.rows.schema.toNullable().toDDL(),
+                "sorted_by": change.sorted_by,
+                "writes": [*kept, write],
+            }
         self._publish(tables, {**self.notes, **(notes or {})})
 
     def truncate(self, name: str, forget: Collection[str] = ()) -> None:
@@ -144,22 +161,59 @@ class Store:
             emptied = {name: {**self._tables[name], "writes": []}}
             self._publish(self._tables_without(forget) | emptied, self.notes)
 
-    def compact(self) -> None:
-        """Rewrite each table that many batches have added to as one folder of well-sized files."""
-        self.commit({
-            name: Replace(self.read(name).hint("rebalance"), table["format"])
-            for name, table in self._tables.items()
-            if len(table["writes"]) > 1
-        })
+    def compact(self, max_folders: int = 1) -> None:
+        """Merge the folders of each table that has more than ``max_folders`` into well-sized files.
+
+        An old folder that is larger than all later ones together stays if there is room for it, so
+        a job that compacts as it runs rewrites each row only a logarithmic number of times.
+        """
+        changes = {}
+        for name, table in self._tables.items():
+            if len(table["writes"]) > max_folders:
+                sizes, kept = self._folder_sizes(name), 0
+                while kept < max_folders - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
+                    kept += 1
+                rows = self._load(name, self.folders(name)[kept:]).hint("rebalance")
+                changes[name] = Replace(rows, table["format"], table.get("sorted_by"), kept)
+        if changes:
+            self.commit(changes)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of past and failed commits that are no longer part of any table."""
+        listed = {folder for name in self for folder in self.folders(name)}
+        written = HadoopPath(self.spark, self.root).matches(f"*/{_WRITE_PATTERN}")
+        settled = (f for f in written if int(f.rpartition("/")[2][:10]) <= self.version)
+        return [folder for folder in settled if folder not in listed]
+
+    def purge(self) -> list[str]:
+        """Remove the superseded folders that this very object wrote, and name all the others.
+
+        Those of earlier runs are left for their owner to remove. Older snapshots become unreadable.
+        """
+        superseded = self.superseded_folders()
+        for folder in self._own_folders.intersection(superseded):
+            HadoopPath(self.spark, folder).delete()
+        return [folder for folder in superseded if folder not in self._own_folders]
 
     def write_table(self, name: str, write: str, change: Change) -> None:
         """Write the files of one change. They count for nothing until ``commit`` lists them."""
         folder = f"{self.root}/{name}/{write}"
-        change.rows.write.save(folder, change.format, **FORMAT_OPTIONS[change.format])
+        rows = change.rows.orderBy(change.sorted_by) if change.sorted_by else change.rows
+        rows.write.save(folder, change.format, **FORMAT_OPTIONS[change.format])
+        self._own_folders.add(folder)
+
+    def _manifest(self, version: int) -> HadoopPath:
+        return HadoopPath(self.spark, f"{self.root}/{COMMITS}/{version:010d}.json")
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so the last one is found without listing them."""
+        absent = 1
+        while self._manifest(absent).exists():
+            absent *= 2
+        return bisect_left(range(1, absent), True, key=lambda no: not self._manifest(no).exists())
 
-    @property
-    def _commits(self) -> str:
-        return f"{self.root}/_commits"
+    def _folder_sizes(self, name: str) -> list[int]:
+        return [HadoopPath(self.spark, folder).size_bytes() for folder in self.folders(name)]
 
     def _load(self, name: str, folders: list[str]) -> DataFrame:
         schema, file_format = self._tables[name]["schema"], self._tables[name]["format"]
@@ -174,7 +228,7 @@ class Store:
         version = self.version + 1
         manifest = json.dumps({"version": version, "notes": notes, "tables": tables})
         try:
-            HadoopPath(self.spark, f"{self._commits}/{version:010d}.json").publish(manifest)
+            self._manifest(version).publish(manifest)
         except FileExistsError as error:
             raise ConcurrentCommit(f"{self.root} already has a version {version}") from error
         self.version, self._tables, self.notes = version, tables, notes

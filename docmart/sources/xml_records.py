@@ -8,6 +8,7 @@ Python. Types, checks, keys and everything that concerns more than one file are
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 from docmart.layout import CHOSEN_BRANCH, OWN_NAME, OWN_TEXT, Layout
@@ -28,7 +29,11 @@ class NotWellFormed(ValueError):
 
 @dataclass
 class Shape:
-    """What to look for inside the elements of one table. All keys are in lower case."""
+    """What to look for inside the elements of one table. All keys are in lower case.
+
+    An element that is neither a leaf nor one of the ``children`` starts a record without a parent
+    if it is among the ``strays``.
+    """
 
     table_no: int = -1
     element: str = ""
@@ -36,6 +41,15 @@ class Shape:
     slots: dict[str, int] = field(default_factory=dict)
     branches: dict[str, str] = field(default_factory=dict)
     children: dict[str, Shape] = field(default_factory=dict)
+    strays: dict[str, Shape] = field(default_factory=dict)
+
+
+class Contents(NamedTuple):
+    """The records and unknown elements of a document, and how many values later ones replaced."""
+
+    records: list[tuple]
+    unknown: list[dict]
+    values_replaced: int
 
 
 def document_shape(layout: Layout) -> Shape:
@@ -63,12 +77,12 @@ def local_name(tag: str) -> str:
     return tag.rpartition("}")[2]
 
 
-def find_records(root: ElementTree.Element, document: Shape) -> tuple[list[tuple], list[dict]]:
+def find_records(root: ElementTree.Element, document: Shape) -> Contents:
     """The records and the unknown elements of a document, both in document order.
 
     An unknown element holds no values, but the records inside it count as if it were not there.
     """
-    records, unknown = [], []
+    records, unknown, replaced = [], [], 0
     names, per_table, per_parent = _LowerLocalNames(), {}, {}
     open_elements = [(iter([root]), document, None, (), None)]
     while open_elements:
@@ -81,14 +95,18 @@ def find_records(root: ElementTree.Element, document: Shape) -> tuple[list[tuple
                 slot = shape.slots[CHOSEN_BRANCH]
                 texts[slot] = texts[slot] or branches[name]
             if is_leaf and (text := element.text) and not text.isspace():
-                texts[leaves[name]] = text
-            if name in tables:
-                inner, lineage = tables[name], (*ancestors, len(records))
+                slot = leaves[name]
+                if texts[slot] and texts[slot] != text:
+                    replaced += 1
+                texts[slot] = text
+            if name in tables or (not is_leaf and name in shape.strays):
+                inner = tables.get(name) or shape.strays[name]
+                above = ancestors if name in tables else ()
                 table_no, inner_texts = inner.table_no, _own_texts(element, inner, names)
-                family = table_no, ancestors
+                family, lineage = (table_no, above), (*above, len(records))
                 number = per_table[table_no] = per_table.get(table_no, 0) + 1
                 sibling_no = per_parent[family] = per_parent.get(family, 0) + 1
-                records.append((table_no, number, sibling_no, ancestors, inner_texts))
+                records.append((table_no, number, sibling_no, above, inner_texts))
                 if wrapper:
                     wrapper["passed"] += 1
                 open_elements.append((iter(element[:]), inner, inner_texts, lineage, None))
@@ -100,7 +118,7 @@ def find_records(root: ElementTree.Element, document: Shape) -> tuple[list[tuple
                 break
         else:
             open_elements.pop()
-    return records, unknown
+    return Contents(records, unknown, replaced)
 
 
 class _LowerLocalNames(dict):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docmart.sources.store import Append, Change, Notes, Replace, Store
+from docmart.sources.store import MAX_FOLDERS, Append, Change, Notes, Replace, Store
 
 # Takes a batch, and the notes that must be part of the one commit that it makes.
 BatchHandler = Callable[[DataFrame, Notes], None]
@@ -34,6 +34,7 @@ def start_stream(
         progress = f"stream/{name}/{query_id}"
         if batch_id > store.notes.get(progress, -1):
             handle(batch, {progress: batch_id})
+            store.compact(MAX_FOLDERS)
 
     writer = stream.writeStream.foreachBatch(apply_once)
     if interval_seconds is None:

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from docmart.layout import Table
 from docmart.mart import Mart
 from docmart.operators.documents import sound_documents
-from docmart.operators.frames import spread
+from docmart.operators.frames import spread, union_all
 from docmart.operators.identity import stored_keys
 from docmart.operators.lookups import unseen
 from docmart.operators.shred import shred, unpack
-from docmart.scratch import Scratch, materialize
-from docmart.sources.store import Append, Notes, Store
+from docmart.scratch import Scratch
+from docmart.sources.key_index import rows_near
+from docmart.sources.store import Append, Notes, Replace, Store
 from docmart.streaming.batches import start_stream
 
 
@@ -20,11 +21,14 @@ def pass_on_new_rows(
 ) -> StreamingQuery:
     """Append the distinct records of one table that ``mart`` lacks to a table of the store.
 
-    The mart is read once, at the start. Beyond that the rows passed on are the stream's only state,
-    so a repeat is dropped however late it comes.
+    The mart is read once, at the start. Its keys and those of the rows passed on are the stream's
+    only state, so a repeat is dropped however late it comes. They are kept sorted, and a small
+    batch reads only the pages that may hold its own.
     """
     layout, table = mart.layout, mart.layout[name]
-    stored = materialize(stored_keys(mart, [table]).select("row_key"))
+    key_table = f"{name}_known_keys"
+    keys = union_all([stored_keys(mart, [table]), passed_on(store, table)]).select("row_key")
+    store.commit({key_table: Replace(keys, sorted_by="row_key")})
 
     def append(batch: DataFrame, progress: Notes) -> None:
         records = shred(
@@ -35,10 +39,14 @@ def pass_on_new_rows(
             keep=[],
         )
         with Scratch(store.spark) as scratch:
-            known = stored.union(passed_on(store, table).select("row_key"))
-            fresh = unseen(scratch.save(records.distinct()), known, ["row_key"])
-            rows = fresh.selectExpr("row_key", *unpack(table))
-            store.commit({_table_name(table): Append(rows)}, progress)
+            records = scratch.save(records.distinct())
+            near = rows_near(store.read(key_table), store.size_bytes(key_table), records, "row_key")
+            fresh = scratch.save(unseen(records, near, ["row_key"]))
+            changes = {
+                _table_name(table): Append(fresh.selectExpr("row_key", *unpack(table))),
+                key_table: Append(fresh.select("row_key"), sorted_by="row_key"),
+            }
+            store.commit(changes, progress)
 
     return start_stream(files, store, _table_name(table), append, interval_seconds)
 

@@ -1,19 +1,14 @@
-"""The importer as a service: it takes the backlog first, then each file as it arrives."""
+"""Importing a stream of files. For a folder that senders write to, see ``plans.service``."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docmart.functions.text import base_name, is_xml_name
+from docmart.functions.text import is_xml_name
 from docmart.operators.frames import spread
 from docmart.plans.importer import Importer
-from docmart.scratch import Scratch
-from docmart.sources.files import LOCAL_SCHEME, Folder
 from docmart.sources.store import Notes
 from docmart.streaming.batches import start_stream
 
-FILES_PER_BATCH = 100_000
-
 
 def watch_files(
     importer: Importer, files: DataFrame, interval_seconds: float | None = None
@@ -25,39 +20,3 @@ def watch_files(
 
     xml_files = files.where(is_xml_name("file_name"))
     return start_stream(xml_files, importer.store, "files", import_batch, interval_seconds)
-
-
-def watch_folder(
-    importer: Importer,
-    inbox: str,
-    interval_seconds: float | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> StreamingQuery:
-    """Import the XML files that appear in a folder. Senders must move them in complete.
-
-    Spark's file stream knows a file by its path and overlooks empty ones. Where files are
-    rewritten in place, use ``Importer.import_folder`` or a poll instead.
-    """
-    spark = importer.store.spark
-    folder = Folder(spark, inbox)
-    arrivals = spark.readStream.load(
-        inbox,
-        "binaryFile",
-        "path string, modificationTime timestamp, length bigint, content binary",
-        pathGlobFilter="*.[xX][mM][lL]",
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        # By default a file is overlooked if it is a week older than the newest one seen.
-        maxFileAge="36500d",
-    ).select(
-        F.regexp_replace("path", LOCAL_SCHEME, "").alias("source_path"),
-        base_name("path", "/").alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-
-    def import_batch(batch: DataFrame, progress: Notes) -> None:
-        with Scratch(spark) as scratch:
-            importer.import_listed(folder, scratch.save(batch), scratch, progress)
-
-    return start_stream(arrivals, importer.store, "folder", import_batch, interval_seconds)

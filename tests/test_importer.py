@@ -55,9 +55,10 @@ def test_a_file_delivered_twice(spark, store, duplicates, anchors, requisitions,
     assert len(ids) == len(set(ids))
 
 
-def test_ids_follow_the_order_of_files_even_if_file_ids_are_far_apart(spark, store):
-    files = as_files(spark, export(requisition("last", "M2")), first_id=2**62).union(
-        as_files(spark, export(requisition("first", "M1")), first_id=-(2**62))
+@pytest.mark.parametrize("distance", [1, 5_000, 2**62])
+def test_ids_follow_the_order_of_files_however_far_apart_their_ids_are(spark, store, distance):
+    files = as_files(spark, export(requisition("last", "M2")), first_id=distance).union(
+        as_files(spark, export(requisition("first", "M1")), first_id=-distance)
     )
     importer = Importer(store, EXPORT_FEED)
     importer.import_files(files)
@@ -73,6 +74,13 @@ def test_missing_values_get_defaults_unless_the_layout_waives_them(spark, store)
     assert_same_rows(specimens, [(None, 0, ""), (None, None, None)])
 
 
+def test_values_that_later_ones_replace_are_counted(spark, store):
+    teams = "".join(f"<TEAM>{team}</TEAM>" for team in ("1", "2", "2", " ", "3"))
+    files = as_files(spark, export(f"<REKV>{teams}</REKV>"))
+    outcomes = Importer(store, EXPORT_FEED).import_files(files)
+    assert (outcomes.head().values_replaced, store.read(REQUISITION).head().team) == (2, "3")
+
+
 def test_folder_import_sorts_files_and_takes_each_version_once(spark, store, tmp_path):
     inbox = tmp_path / "in box"
     (inbox / "lab").mkdir(parents=True)
@@ -86,10 +94,8 @@ def test_folder_import_sorts_files_and_takes_each_version_once(spark, store, tmp
     (inbox / "upload.xml.tmp").write_text(export(requisition("5", "M5")))
     importer = Importer(store, EXPORT_FEED)
 
-    importer.import_folder(str(inbox), settle_seconds=3600)
-    assert store.version == 0
-    importer.import_folder(str(inbox))
-    importer.import_folder(str(inbox))
+    importer.import_folder(str(inbox), settle_seconds=0.1, recursive=True)
+    importer.import_folder(str(inbox), recursive=True)
 
     assert store.version == 1
     assert stored_codes(importer.mart()) == [("1", "Æ1")]

@@ -7,11 +7,15 @@ import pytest
 
 from docmart.feeds import EXPORT_FEED
 from docmart.operators import ledger
-from docmart.plans import polling
+from docmart.plans import maintenance, polling
+from docmart.plans.audit_trail import AUDIT
+from docmart.plans.gate import ARCHIVE, QUARANTINE
 from docmart.plans.importer import Importer
-from docmart.plans.statistics import STATISTICS
+from docmart.plans.service import Service, poll_interval
+from docmart.plans.statistics import EVENTS, STATISTICS
 from docmart.queries import ledger as jobs
 from docmart.sources import ledger_files
+from docmart.sources.files import Folder
 from docmart.sources.store import Store
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.samples import export, requisition, stored_codes
@@ -23,13 +27,17 @@ def share(tmp_path):
     return tmp_path / "share"
 
 
+def poll(importer, share):
+    polling.poll_folder(importer, Folder(importer.store.spark, str(share)))
+
+
 def statuses(store):
     return ledger_files.load_ledger(store).select("file_name", "status")
 
 
 @pytest.mark.parametrize(("asked", "used"), [(None, 300), (0, 30), (29, 30), (600, 600)])
 def test_poll_interval(asked, used):
-    assert polling.poll_interval(asked) == used
+    assert poll_interval(asked) == used
 
 
 def test_a_failed_file_is_taken_again_only_when_it_changes(store, share, tmp_path):
@@ -40,7 +48,8 @@ def test_a_failed_file_is_taken_again_only_when_it_changes(store, share, tmp_pat
     (share / "bad.xml").write_text("<DSET>")
     importer, pauses = Importer(store, EXPORT_FEED), []
 
-    polling.keep_polling(importer, str(share), interval_seconds=1, polls=2, sleep=pauses.append)
+    service = Service(importer, share=Folder(store.spark, str(share)), poll_seconds=1)
+    assert service.run(cycles=2, sleep=pauses.append) == 0
 
     assert (pauses, store.version) == ([30], 3)
     assert_same_rows(statuses(store), [("OLD.xml", 1), ("good.xml", 1), ("bad.xml", 2)])
@@ -48,18 +57,46 @@ def test_a_failed_file_is_taken_again_only_when_it_changes(store, share, tmp_pat
     assert adopted.source_path == str(share / "old.xml") and adopted.size_bytes > 0
 
     (share / "bad.xml").write_text(export(requisition("2", "M2")))
-    polling.poll_folder(importer, str(share))
+    poll(importer, share)
 
+    for increment in store.folders(ledger_files.LEDGER_CHANGES)[-2:]:
+        written = store.spark.read.json(increment).where("NOT Removed")
+        assert_same_rows(written.select("FileName"), [("bad.xml",)])
+    ledger_files.fold_ledger(store)
+    assert ledger_files.LEDGER_CHANGES not in store
     assert_same_rows(statuses(store), [("OLD.xml", 1), ("good.xml", 1), ("bad.xml", 1)])
     assert stored_codes(importer.mart()) == [("1", "M1"), ("2", "M2")]
     totals = store.read(STATISTICS).select("remote_files_copied", "success_files", "failed_files")
     assert_same_rows(totals, [(3, 2, 1)])
 
 
-def test_polling_goes_on_while_the_share_is_away(store, tmp_path, caplog):
-    importer, pauses = Importer(store, EXPORT_FEED), []
-    polling.keep_polling(importer, str(tmp_path / "away"), polls=2, sleep=pauses.append)
-    assert (pauses, caplog.text.count("cannot be reached")) == ([300], 2)
+def test_a_failed_poll_is_logged_and_tried_again(spark, store, tmp_path, caplog):
+    def bring_back(seconds):
+        (tmp_path / "away").mkdir()
+        (tmp_path / "away" / "good.xml").write_text(export(requisition("1", "M1")))
+
+    service = Service(Importer(store, EXPORT_FEED), share=Folder(spark, f"{tmp_path}/away"))
+    assert service.run(cycles=2, sleep=bring_back) == caplog.text.count("cannot be reached") == 1
+    assert stored_codes(service.importer.mart()) == [("1", "M1")]
+
+
+def test_names_are_recorded_whole_and_a_cleared_mart_can_be_polled_again(store, share):
+    good, bad = ("prøve å".ljust(236, letter) + ".xml" for letter in "gb")
+    (share / good).write_text(export(requisition("1", "M1")))
+    (share / bad).touch()
+    importer = Importer(store, EXPORT_FEED, audit=True)
+    poll(importer, share)
+
+    for table, name in ((ARCHIVE, good), (QUARANTINE, bad)):
+        recorded = store.read(table).select("file_name", "source_path")
+        assert_same_rows(recorded, [(name, str(share / name))])
+    assert_same_rows(importer.outcomes().select("file_name"), [(good,), (bad,)])
+    assert_same_rows(store.read(EVENTS).select("file").dropna(), [(good,), (bad,)])
+    assert_same_rows(store.read(AUDIT).select("File").distinct(), [(good,)])
+
+    maintenance.clear(store, EXPORT_FEED, reset_ledger=True)
+    poll(importer, share)
+    assert stored_codes(importer.mart()) == [("1", "M1")]
 
 
 def test_files_landed_before_a_stop_are_imported_by_the_next_poll(spark, store, share):
@@ -69,11 +106,11 @@ def test_files_landed_before_a_stop_are_imported_by_the_next_poll(spark, store,
 
     (share / "good.xml").write_text(export(requisition("1", "M1")))
     with pytest.raises(KeyboardInterrupt):
-        polling.poll_folder(StoppingImporter(store, EXPORT_FEED), str(share))
+        poll(StoppingImporter(store, EXPORT_FEED), share)
     assert_same_rows(statuses(store), [("good.xml", ledger.COPIED)])
 
     restarted = Importer(Store(spark, store.root), EXPORT_FEED)
-    polling.poll_folder(restarted, str(share))
+    poll(restarted, share)
     assert_same_rows(statuses(restarted.store), [("good.xml", ledger.IMPORTED)])
     assert stored_codes(restarted.mart()) == [("1", "M1")]
 

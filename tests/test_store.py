@@ -40,6 +40,42 @@ def test_compacting_keeps_the_rows_and_truncating_keeps_the_columns(spark, store
     assert (emptied.dtypes, emptied.count()) == ([("id", "bigint")], 0)
 
 
+def test_compacting_as_a_job_runs_leaves_a_large_old_folder_alone(spark, store):
+    for size in (100_000, 2, 2, 2):
+        store.commit({"a": Append(spark.range(size))})
+    oldest = store.folders("a")[0]
+    store.compact(max_folders=4)
+    assert store.version == 4
+    store.compact(max_folders=3)
+    reopened = Store(spark, store.root)
+    assert (reopened.folders("a")[:-1], reopened.read("a").count()) == ([oldest], 100_006)
+
+
+def test_a_purge_removes_only_the_superseded_folders_of_its_own_run(spark, tmp_path):
+    earlier = Store(spark, str(tmp_path))
+    earlier.commit({"a": Append(spark.range(1))})
+    (tmp_path / "a" / "notes").mkdir()
+    store = Store(spark, str(tmp_path))
+    for size in (2, 3):
+        store.commit({"a": Replace(spark.range(size))})
+    assert len(store.superseded_folders()) == 2
+
+    assert store.purge() == store.superseded_folders() == earlier.folders("a")
+    assert (len(list((tmp_path / "a").iterdir())), store.read("a").count()) == (3, 3)
+
+
+def test_a_flat_folder_is_listed_in_pages_and_subfolders_on_request(spark, tmp_path):
+    (tmp_path / "sub" / "deep").mkdir(parents=True)
+    (tmp_path / "sub" / "deep" / "x").write_text("abc")
+    (tmp_path / "dangling").symlink_to(tmp_path / "gone")
+    for number in range(10_500):
+        (tmp_path / f"_{number}").touch()
+    for recursive, expected in ((False, (10_500, 0)), (True, (10_501, 3))):
+        with Scratch(spark) as scratch:
+            listing = Folder(spark, str(tmp_path), recursive).list_files(scratch)
+            assert listing.selectExpr("count(modified_at)", "sum(size_bytes)").head() == expected
+
+
 @pytest.mark.parametrize("file_format", ["json", "csv"])
 def test_text_formats_give_back_what_was_written(spark, store, file_format):
     texts = [text for text in TEXTS if text] + ['"', "\r", "\\", "\N{BYTE ORDER MARK}x", "a\0b"]

@@ -7,15 +7,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from docmart.feeds import EXPORT_FEED
-from docmart.plans.importer import Importer
 from docmart.queries import sql, streams
 from docmart.sources.store import Store
 from docmart.streaming import batches
-from docmart.streaming.watch import watch_folder
 from tests.support import export_model
 from tests.support.results import assert_same_rows, rows_of, run_sql
-from tests.support.samples import export, requisition, stored_codes
 
 
 def forget_last_batch(store_folder):
@@ -53,31 +49,6 @@ def test_shuffled_arrivals_with_a_restart_and_a_replay(spark, odd_dir, tmp_path,
         assert_same_rows(result, getattr(export_model, name)(odd_dir))
 
 
-def test_a_watched_folder_takes_the_backlog_and_then_arrivals(spark, tmp_path):
-    inbox, out = tmp_path / "in box", tmp_path / "out"
-    inbox.mkdir()
-
-    def deliver(number):
-        (tmp_path / "upload").write_text(export(requisition(number, f"M{number}")))
-        (tmp_path / "upload").replace(inbox / f"{number} æ.XML")
-
-    deliver("1")
-    (inbox / "notes.txt").write_text("no export")
-    watch_folder(Importer(Store(spark, str(out)), EXPORT_FEED), str(inbox)).awaitTermination()
-    forget_last_batch(out)
-
-    importer = Importer(Store(spark, str(out)), EXPORT_FEED)
-    service = watch_folder(importer, str(inbox), interval_seconds=0.5)
-    try:
-        service.processAllAvailable()
-        deliver("2")
-        while importer.store.version < 2:
-            service.processAllAvailable()
-    finally:
-        service.stop()
-    assert stored_codes(importer.mart()) == [("1", "M1"), ("2", "M2")]
-
-
 def test_increments_of_a_running_table_are_folded(spark, store, monkeypatch):
     monkeypatch.setattr(batches, "_MAX_INCREMENTS", 2)
     table = batches.RunningTable("totals", "key bigint, total bigint", {"total": "sum"})

@@ -2,10 +2,13 @@
 
 import random
 
+import pytest
+
+from docmart.operators import unique_keys
 from docmart.plans.importer import Importer
 from docmart.schemas.to_layout import layout_from_xsd
 from tests.support.results import as_files, assert_same_rows
-from tests.support.samples import schema
+from tests.support.samples import list_schema, schema
 
 TWO_KEYS = schema("""
     <xs:element name="Card">
@@ -17,7 +20,11 @@ TWO_KEYS = schema("""
     </xs:element>""")
 
 
-def test_the_first_matching_key_decides_and_skipped_records_claim_nothing(spark, store):
+@pytest.mark.parametrize("at_a_time", [1000, 5])
+def test_the_first_matching_key_decides_and_skipped_records_claim_nothing(
+    spark, store, monkeypatch, at_a_time
+):
+    monkeypatch.setattr(unique_keys, "_RECORDS_AT_A_TIME", at_a_time)
     chance = random.Random(3)
     cards = [
         (f"a{chance.randrange(12)}", chance.randrange(12), chance.randrange(3)) for _ in range(40)
@@ -38,3 +45,12 @@ def test_the_first_matching_key_decides_and_skipped_records_claim_nothing(spark,
     assert_same_rows(mart["Card"].select("a", "b"), stored)
     joined = "SELECT a, b, note FROM `CardNote` n LEFT JOIN `Card` c ON c.row_id = n.parent_id"
     assert_same_rows(mart.sql(joined), notes)
+
+
+def test_rows_without_their_only_key_are_told_apart_by_their_values(spark, store):
+    xsd = list_schema('<xs:attribute name="id" type="xs:ID"/><xs:attribute name="note"/>')
+    entries = ['note="a"', 'note="b"', 'note="a"', 'id="1" note="c"', 'id="1" note="d"']
+    document = "<List>" + "".join(f"<Entry {entry}/>" for entry in entries) + "</List>"
+    Importer(store, layout_from_xsd(spark, xsd)).import_files(as_files(spark, document))
+    stored = store.read("ListEntry").select("id", "note")
+    assert_same_rows(stored, [(None, "a"), (None, "b"), ("1", "c")])

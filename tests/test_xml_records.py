@@ -7,7 +7,7 @@ from docmart.sources.xml_records import NotWellFormed, document_shape, find_reco
 
 
 def read(document, layout=EXPORT_FEED):
-    records, unknown = find_records(parse_xml(document), document_shape(layout))
+    records, unknown, _ = find_records(parse_xml(document), document_shape(layout))
     described = []
     for table_no, _, _, ancestors, texts in records:
         table = layout.tables[table_no]
