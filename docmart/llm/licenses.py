@@ -168,7 +168,7 @@ def _best_per_passage(verified: DataFrame) -> DataFrame:
     def unbeaten(matches: Column) -> Column:
         def stands_alone(own: Column, rank: Column) -> Column:
             middle, better = (own.first_word + own.last_word) / 2, F.slice(matches, 1, rank)
-            return ~F.exists(better, lambda rival: middle.between(rival.first_word, rival.last_word))
+            return ~F.exists(better, lambda won: middle.between(won.first_word, won.last_word))
 
         return F.filter(matches, stands_alone)
 

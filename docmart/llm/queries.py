@@ -123,7 +123,6 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_words",
         "n_removed",
         F.sha2(single_spaced(whole_text()), 256).alias("kept_sha256"),
-        "removed_spans",
     )
 
 
