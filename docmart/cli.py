@@ -9,23 +9,25 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from docmart import __version__, queries
-from docmart.feeds import EXPORT_FEED, ITEM_FEED
+from docmart.feeds import EXPORT_FEED, ITEM_FEED, SLIDE_FEED
 from docmart.layout import Layout
 from docmart.operators.merge import Duplicates
-from docmart.plans import maintenance, polling
+from docmart.plans import maintenance
 from docmart.plans.importer import Importer
+from docmart.plans.publishing import publish_lasting_views
+from docmart.plans.service import Service
 from docmart.plans.statistics import STATISTICS
 from docmart.reports.views import publish_views
 from docmart.schemas import artifacts, catalog, corpus
-from docmart.schemas.to_layout import layout_from_xsd
+from docmart.schemas.to_layout import layout_from_file
 from docmart.scratch import Scratch
 from docmart.session import open_session
 from docmart.sources import ledger_files
+from docmart.sources.files import Folder
 from docmart.sources.hadoop import HadoopPath
 from docmart.sources.store import Replace, Store
-from docmart.streaming.watch import watch_folder
 
-_BUILT_IN_FEEDS = {"export": EXPORT_FEED, "item": ITEM_FEED}
+_BUILT_IN_FEEDS = {"export": EXPORT_FEED, "item": ITEM_FEED, "slide": SLIDE_FEED}
 _SHOWN_ROWS = 40
 
 
@@ -43,26 +45,35 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _import(options: argparse.Namespace) -> None:
     """Import the XML files of a folder that are not finished yet."""
     importer = _importer(options)
-    importer.import_folder(_existing(options.inbox), options.settle_seconds)
+    importer.import_folder(_existing(options.inbox), options.settle_seconds, options.recursive)
     _show_statistics(importer.store)
 
 
 def _watch(options: argparse.Namespace) -> None:
-    """Import a folder's backlog, then each file that arrives."""
-    importer = _importer(options)
-    interval = None if options.once else options.interval
-    watch_folder(importer, _existing(options.inbox), interval).awaitTermination()
-    _show_statistics(importer.store)
+    """Import a folder's backlog, then each file that arrives or changes."""
+    service = Service(
+        _importer(options),
+        inbox=_folder(options.inbox, options.recursive),
+        watch_seconds=options.interval,
+        settle_seconds=options.settle_seconds,
+    )
+    _serve(service, options)
 
 
 def _poll(options: argparse.Namespace) -> None:
     """Copy and import the new and changed files of a remote share, again and again."""
-    importer = _importer(options)
+    archives = {"imported": options.imported, "error": options.error}
+    service = Service(
+        _importer(options),
+        inbox=options.inbox and _folder(options.inbox),
+        share=_folder(options.share, options.recursive),
+        archives={place: _folder(location) for place, location in archives.items() if location},
+        poll_seconds=options.interval,
+        settle_seconds=options.settle_seconds,
+    )
     if options.retry_failed:
-        ledger_files.forget_failures(importer.store)
-    polls = 1 if options.once else None
-    polling.keep_polling(importer, _existing(options.share), options.interval, polls)
-    _show_statistics(importer.store)
+        ledger_files.forget_failures(service.importer.store)
+    _serve(service, options)
 
 
 def _migrate_ledger(options: argparse.Namespace) -> None:
@@ -79,9 +90,15 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(store.spark.sql(options.statement), options.save)
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Define the tables and the standard views in Spark's catalog, where they follow the store."""
+    print(*publish_lasting_views(_store(options), _layout(options), options.database), sep="\n")
+
+
 def _clear(options: argparse.Namespace) -> None:
     """Empty the mart's tables, children before parents."""
-    _deliver(maintenance.clear(_store(options), _layout(options)).orderBy("step"))
+    steps = maintenance.clear(_store(options), _layout(options), options.reset_ledger)
+    _deliver(steps.orderBy("step"))
 
 
 def _expire(options: argparse.Namespace) -> None:
@@ -107,6 +124,11 @@ def _compact(options: argparse.Namespace) -> None:
     _store(options).compact()
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    """List the folders that no table uses any more. Deleted rows stay there until these go."""
+    print(*_store(options).superseded_folders(), sep="\n")
+
+
 def _model(options: argparse.Namespace) -> None:
     """Write summaries, relational models and example documents for a folder of XSD files."""
     store = _store(options)
@@ -136,8 +158,7 @@ def _store(options: argparse.Namespace) -> Store:
 def _layout(options: argparse.Namespace) -> Layout:
     if options.schema in _BUILT_IN_FEEDS:
         return _BUILT_IN_FEEDS[options.schema]
-    spark = open_session()
-    return layout_from_xsd(spark, HadoopPath(spark, _existing(options.schema)).read_bytes())
+    return layout_from_file(open_session(), options.schema)
 
 
 def _importer(options: argparse.Namespace) -> Importer:
@@ -152,6 +173,17 @@ def _existing(location: str) -> str:
     return path.qualified()
 
 
+def _folder(location: str, recursive: bool = False) -> Folder:
+    return Folder(open_session(), _existing(location), recursive)
+
+
+def _serve(service: Service, options: argparse.Namespace) -> None:
+    faults = service.run(cycles=1 if options.once else None)
+    _show_statistics(service.importer.store)
+    if faults:
+        raise SystemExit(f"{faults} of the steps failed")
+
+
 def _show_statistics(store: Store) -> None:
     if STATISTICS in store:
         store.read(STATISTICS).show(truncate=False, vertical=True)
@@ -168,9 +200,13 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--out", required=True, help="folder of the store")
     mart = argparse.ArgumentParser(add_help=False, parents=[stored])
-    mart.add_argument("--schema", default="export", help="an XSD file, or 'export' or 'item'")
+    mart.add_argument("--schema", default="export", help="an XSD file, 'export', 'item' or 'slide'")
     imports = argparse.ArgumentParser(add_help=False, parents=[mart])
     imports.add_argument("--audit", action="store_true", help="record every decision as CSV")
+    imports.add_argument("--recursive", action="store_true", help="read subfolders too")
+    imports.add_argument(
+        "--settle-seconds", type=float, default=2, help="how long a file must stay unchanged"
+    )
     imports.add_argument("--keep-nulls", action="store_true", help="give missing values no default")
     imports.add_argument(
         "--duplicates",
@@ -195,12 +231,14 @@ def _parser() -> argparse.ArgumentParser:
 
     argument = command("import", _import, imports)
     argument("--inbox", required=True)
-    argument("--settle-seconds", type=float, default=2, help="leave files this young for later")
     argument = command("watch", _watch, service)
     argument("--inbox", required=True)
     argument("--interval", type=float, default=10, help="seconds between looks into the folder")
     argument = command("poll", _poll, service)
     argument("--share", required=True)
+    argument("--inbox", help="copy to this folder and watch it; by default, copy into the store")
+    argument("--imported", help="folder of files imported earlier, which are not copied again")
+    argument("--error", help="folder of files that failed earlier, which are not copied again")
     argument("--interval", type=int, help="seconds between polls: 300 by default, 30 at least")
     argument("--retry-failed", action="store_true", help="first take the failed files again")
     argument = command("migrate-ledger", _migrate_ledger, stored)
@@ -208,12 +246,16 @@ def _parser() -> argparse.ArgumentParser:
     argument("--names", help="file with one name per line")
     argument = command("sql", _sql, mart, saved)
     argument("statement")
-    command("clear", _clear, mart)
+    argument = command("publish", _publish, mart)
+    argument("--database", required=True)
+    argument = command("clear", _clear, mart)
+    argument("--reset-ledger", action="store_true", help="let the next poll take all files again")
     argument = command("expire", _expire, stored)
     argument("--before", type=date.fromisoformat, required=True, help="first day to keep")
     command("deduplicate", _deduplicate, mart)
     command("reject-orphans", _reject_orphans, mart)
     command("compact", _compact, stored)
+    command("superseded", _superseded, stored)
     argument = command("model", _model, stored)
     argument("--schemas", required=True, help="folder of XSD files")
     argument = command("query", _query, saved)

@@ -1,4 +1,4 @@
-"""Layouts of the two built-in feeds. ``docmart.schemas.to_layout`` derives one from any XSD."""
+"""Layouts of the three built-in feeds. ``docmart.schemas.to_layout`` derives one from any XSD."""
 
 from dataclasses import replace
 
@@ -20,6 +20,9 @@ ITEM_OPEN = "RootItemStateOpen"
 ITEM_FILLED = "RootItemStateFilled"
 ITEM_LINE = "RootItemStateFilledLine"
 
+SLIDE = "Slide"
+SLIDE_SCAN = "SlideScan"
+
 # The leaf elements of a requisition, in the order of the export format.
 REQUISITION_LEAVES = """
     undafd undafdsor undyder undydersor undnr prioritet team cprnr cprnrmor kommune
@@ -93,3 +96,15 @@ ITEM_FEED = Layout((
     Table(ITEM_FILLED, "Filled", ITEM_STATE, (_BRANCH,)),
     Table(ITEM_LINE, "Line", ITEM_FILLED, (_leaf("snomedkode"),)),
 ))
+
+_SLIDE_FIELDS = (
+    _attribute("id", _TEXT),
+    _leaf("lab"),
+    _leaf("serial", _domain("bigint", required=False)),
+    _leaf("stain", _OPTIONAL_TEXT),
+)
+
+SLIDE_FEED = Layout((
+    Table(SLIDE, "Slide", None, _SLIDE_FIELDS, unique_keys=(("id",), ("lab", "serial"))),
+    Table(SLIDE_SCAN, "Scan", SLIDE, (_leaf("scanner"), _leaf("zoom", _domain("bigint")))),
+))

@@ -7,9 +7,9 @@ need not wait for each other's ids, and a task that is run again inserts nothing
 """
 
 import sqlite3
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import closing
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -21,12 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docmart.layout import Layout, Table
+from docmart.layout import Layout
 from docmart.operators.frames import literal_rows, totals_per_name, union_all
 from docmart.operators.merge import Duplicates, keyed_documents
-from docmart.plans.gate import admit, gate_files
+from docmart.plans.gate import admit, parse_files, refusal_change
+from docmart.schemas.dialects import SQLITE, Dialect
+from docmart.scratch import materialize
 from docmart.sources.store import Store
 
+REFUSED = "refused_by_database"
+
 # A file's distinct rows as the parameters of their inserts, sorted by table and key.
 _INSERTS = """sort_array(filter(
     transform(records, (record, at) -> struct(record.table_no, concat(
@@ -34,51 +38,8 @@ _INSERTS = """sort_array(filter(
     ) AS cells)),
     (statement, at) -> offsets[at] = at
 ))"""
-
-
-@dataclass(frozen=True)
-class Dialect:
-    """What differs between databases.
-
-    ``insert`` must do nothing if a row with the same ``row_id`` exists. ``types`` holds the names
-    that differ from Spark's.
-    """
-
-    create: str = "CREATE TABLE IF NOT EXISTS {table} ({columns})"
-    insert: str = "INSERT INTO {table} ({columns}) VALUES ({marks}) ON CONFLICT DO NOTHING"
-    mark: str = "?"
-    types: Mapping[str, str] = field(default_factory=dict)
-
-    def create_statement(self, table: Table) -> str:
-        link = f' NOT NULL REFERENCES "{table.parent}" (row_id)' if table.parent else ""
-        columns = ["row_id char(32) PRIMARY KEY", f"parent_id char(32){link}"]
-        for column in table.fields:
-            data_type = self.types.get(column.domain.spark_type, column.domain.spark_type)
-            constraint = " NOT NULL" if column.domain.required else ""
-            columns.append(f'"{column.name}" {data_type}{constraint}')
-        return self.create.format(table=f'"{table.name}"', columns=", ".join(columns))
-
-    def insert_statement(self, table: Table) -> str:
-        columns = ["row_id", "parent_id", *(f'"{name}"' for name in table.columns)]
-        marks = ", ".join([self.mark] * len(columns))
-        return self.insert.format(table=f'"{table.name}"', columns=", ".join(columns), marks=marks)
-
-
-SQLITE = Dialect(types={"string": "text"})
-SQL_SERVER = Dialect(
-    create="IF OBJECT_ID('{table}') IS NULL CREATE TABLE {table} ({columns})",
-    insert=(
-        "MERGE {table} WITH (HOLDLOCK) AS stored USING (VALUES ({marks})) AS sent ({columns}) "
-        "ON stored.row_id = sent.row_id WHEN NOT MATCHED THEN INSERT VALUES ({columns});"
-    ),
-    types={
-        "string": "nvarchar(max)",
-        "boolean": "bit",
-        "tinyint": "smallint",
-        "double": "float",
-        "timestamp_ntz": "datetime2",
-    },
-)
+# The DB-API errors that a file's values cause. Any other is the database's, and fails the task.
+_REFUSALS = {"IntegrityError", "DataError"}
 
 
 @dataclass(frozen=True)
@@ -109,9 +70,11 @@ def load_into_database(
 ) -> DataFrame:
     """Store the sound ``files`` and report, per table, what was read and what the database holds.
 
-    Missing tables are created. Equal records are stored once, whatever their file.
+    Missing tables are created. Equal records are stored once, whatever their file. A file that the
+    database refuses is rolled back and quarantined, and the others go on. Rows that a lost task had
+    already stored count as skipped.
     """
-    keyed = keyed_documents(gate_files(files, layout), layout, Duplicates.ACROSS_FILES)
+    keyed = keyed_documents(parse_files(files, layout), layout, Duplicates.ACROSS_FILES)
     prepared = admit(
         keyed.selectExpr(
             "* EXCEPT (records, row_keys, offsets, `unknown`)",
@@ -121,13 +84,19 @@ def load_into_database(
         quarantine,
     )
 
-    _run(database, [database.dialect.create_statement(table) for table in layout.tables])
-    before = _count_rows(database, layout)
+    _create_tables(database, layout)
     statements = [database.dialect.insert_statement(table) for table in layout.tables]
-    shares = prepared.repartition(database.connections, "file_id").select("file_id", "inserts")
-    sent = shares.mapInArrow(partial(_send, database.connect, statements), "file_id bigint")
-    sent.write.format("noop").mode("append").save()
-    return _report(prepared, layout, before, _count_rows(database, layout))
+    shares = prepared.repartition(database.connections, "file_id")
+    sent = materialize(
+        shares.select("file_id", "table_nos", "inserts").mapInArrow(
+            partial(_send, database.connect, statements),
+            "file_id bigint, table_nos array<int>, inserted array<bigint>, detail string",
+        )
+    )
+    refusals = sent.where("detail IS NOT NULL").withColumn("reason", F.lit(REFUSED))
+    if not refusals.isEmpty():
+        quarantine.commit(refusal_change(files, refusals))
+    return _report(sent.where("detail IS NULL"), layout, _count_rows(database, layout))
 
 
 def _connect_sqlite(path: str) -> sqlite3.Connection:
@@ -139,22 +108,39 @@ def _connect_sqlite(path: str) -> sqlite3.Connection:
 def _send(
     connect: Callable[[], Any], statements: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One transaction per file. Its rows are sorted, parents first, so locks come in one order."""
     with closing(connect()) as connection:
-        cursor = connection.cursor()
         for batch in batches:
-            for inserts in batch["inserts"]:
-                for table_no, rows in groupby(inserts.as_py(), key=itemgetter("table_no")):
-                    cursor.executemany(statements[table_no], [row["cells"] for row in rows])
-                connection.commit()
-            yield batch.select(["file_id"])
+            sent = [_send_file(connection, statements, rows.as_py()) for rows in batch["inserts"]]
+            inserted, details = zip(*sent)
+            yield (
+                batch.drop_columns("inserts")
+                .append_column("inserted", pa.array(inserted, pa.list_(pa.int64())))
+                .append_column("detail", pa.array(details, pa.string()))
+            )
+
+
+def _send_file(connection: Any, statements: list[str], inserts: list[dict]) -> tuple:
+    """One transaction. Its rows are sorted, parents first, so locks come in one order."""
+    cursor, inserted = connection.cursor(), [0] * len(statements)
+    try:
+        for table_no, rows in groupby(inserts, key=itemgetter("table_no")):
+            cursor.executemany(statements[table_no], [row["cells"] for row in rows])
+            inserted[table_no] = cursor.rowcount
+        connection.commit()
+    except Exception as error:
+        if _REFUSALS.isdisjoint(kind.__name__ for kind in type(error).__mro__):
+            raise
+        connection.rollback()
+        return None, str(error)
+    return inserted, None
 
 
-def _run(database: Database, statements: list[str]) -> None:
+def _create_tables(database: Database, layout: Layout) -> None:
     with closing(database.connect()) as connection:
         cursor = connection.cursor()
-        for statement in statements:
-            cursor.execute(statement)
+        for table in layout.tables:
+            for statement in database.dialect.create_statements(table):
+                cursor.execute(statement)
         connection.commit()
 
 
@@ -166,18 +152,24 @@ def _count_rows(database: Database, layout: Layout) -> list[int]:
         return list(cursor.fetchone())
 
 
-def _report(prepared: DataFrame, layout: Layout, before: list[int], after: list[int]) -> DataFrame:
+def _report(sent: DataFrame, layout: Layout, rows_after: list[int]) -> DataFrame:
+    """``inserted`` and ``skipped`` are null if the database's connector counts no rows."""
     stored = literal_rows(
-        prepared.sparkSession,
-        [
-            {"table_name": name, "inserted": now - then, "rows_after": now}
-            for name, then, now in zip(layout.names, before, after)
-        ],
-        "table_name string, inserted bigint, rows_after bigint",
-    )
-    read = prepared.selectExpr("explode(table_nos) AS table_no").select(
-        F.get(F.lit(layout.names), "table_no").alias("table_name"), F.expr("1 AS records_read")
+        sent.sparkSession,
+        [{"table_no": no, "rows_after": rows} for no, rows in enumerate(rows_after)],
+        "table_no int, rows_after bigint",
     )
-    return totals_per_name(union_all([read, stored]), "table_name", layout.names).selectExpr(
-        "table_name", "records_read", "inserted", "records_read - inserted AS skipped", "rows_after"
+    inserted = sent.selectExpr("posexplode(inserted) AS (table_no, counted)")
+    amounts = union_all([
+        sent.selectExpr("explode(table_nos) AS table_no", "1 AS records_read"),
+        inserted.selectExpr("*", "counted < 0 AS uncounted"),
+        stored,
+    ])
+    named = amounts.withColumn("table_name", F.get(F.lit(layout.names), "table_no"))
+    return totals_per_name(named.drop("table_no"), "table_name", layout.names).selectExpr(
+        "table_name",
+        "records_read",
+        "if(uncounted = 0, counted, NULL) AS inserted",
+        "records_read - inserted AS skipped",
+        "rows_after",
     )

@@ -1,81 +1,153 @@
-"""Importing documents of many feeds at once, each by the schema that comes with it."""
+"""Importing documents of many feeds at once, each by its own schema, without any checks of values.
 
-from collections.abc import Iterable
+Thousands of feeds would mean many thousands of tables, so all rows go to one. Each has its
+``table_path``, its ``row_id`` and ``parent_id`` within the document, and a map of its values.
+"""
+
+import json
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docmart.layout import OWN_TEXT
 from docmart.operators.python_rows import map_rows
 from docmart.scratch import Scratch
-from docmart.sources.store import Append, Store
+from docmart.sources.store import Append, Replace, Store
 from docmart.sources.xml_records import RECORDS_TYPE, NotWellFormed, Shape, find_records, parse_xml
-from docmart.sources.xsd_declarations import Declaration, SchemaReader
+from docmart.sources.xsd_declarations import SchemaReader
+from docmart.sources.xsd_files import Content, SchemaFault
 
 ROWS = "document_rows"
 QUARANTINE = "quarantined_documents"
+FAULTY_SETS = "quarantined_schema_sets"
 
 _PARSED = (
     "reason string, tables array<struct<path: string, columns: array<string>>>, "
     f"records {RECORDS_TYPE}"
 )
+_OUTLINE = """to_json(transform(declarations, d -> struct(
+    d.names, d.is_attribute, d.is_table, d.built_in
+))) AS outline"""
+_REMEMBERED_SHAPES = 256
+
+# The path and the value names of each table.
+Tables = list[tuple[str, list[str]]]
 
 
 def import_with_own_schemas(documents: DataFrame, store: Store) -> None:
-    """Import rows of ``document_id``, ``xsd`` and ``xml``, without duplicate or value checks.
+    """Import rows of ``document_id``, ``xsd`` and ``xml``.
 
-    Thousands of feeds would mean many thousands of tables, so all rows go to one. Each has its
-    ``table_path``, its ``row_id`` and ``parent_id`` within the document, and a map of its values.
+    A global element starts a row wherever it occurs, and values are named in lower case. A schema
+    that is unreadable, needs other files, names an unknown type or is recursive is refused.
     """
     with Scratch(store.spark) as scratch:
         parsed = map_rows(documents, _parse, ["xsd", "xml"], _PARSED, documents.columns)
-        staged = scratch.save(
-            parsed.selectExpr(
-                "* EXCEPT (xsd, xml)", "if(reason IS NULL, NULL, struct(xsd, xml)) AS rejected"
-            )
-        )
-        rows = staged.selectExpr(
-            "document_id",
-            """inline(transform(records, (record, position) -> struct(
-                tables[record.table_no].path AS table_path,
-                position + 1 AS row_id,
-                try_element_at(record.ancestors, -1) + 1 AS parent_id,
-                map_filter(map_from_arrays(tables[record.table_no].columns, record.texts),
-                           (name, text) -> text IS NOT NULL) AS `values`
-            )))""",
-        )
-        rejected = staged.where("reason IS NOT NULL").select("document_id", "reason", "rejected.*")
-        store.commit({ROWS: Append(rows), QUARANTINE: Append(rejected)})
-
-
-def _parse(xsd: str | bytes | None, xml: str | bytes | None) -> tuple:
-    try:
-        document, tables = _shapes(SchemaReader(xsd or "").declarations())
-    except NotWellFormed:
-        return "unreadable_schema", [], []
+        store.commit(_changes(parsed, ["xsd", "xml"], scratch))
+
+
+def import_by_sets(documents: DataFrame, sets: DataFrame, store: Store) -> None:
+    """Import rows of ``document_id``, ``xsd_id`` and ``xml`` by the sets of ``read_sets``.
+
+    A global element that is no child of the row around it starts a row without a parent. Values are
+    named as declared, attributes with an ``@``. A document that gives no rows is quarantined as
+    'no_schema', 'malformed' or 'no_rows', and a set that is not usable with its fault.
+    """
+    with Scratch(store.spark) as scratch:
+        sets = scratch.save(sets.selectExpr("xsd_id", "fault", "detail", _OUTLINE))
+        paired = documents.join(sets.where("fault IS NULL"), "xsd_id", "left")
+        parsed = map_rows(paired, _SetParser(), ["outline", "xml"], _PARSED, documents.columns)
+        faulty = Replace(sets.where("fault IS NOT NULL").drop("outline"))
+        store.commit(_changes(parsed, ["xsd_id", "xml"], scratch) | {FAULTY_SETS: faulty})
+
+
+def listed_rows(store: Store) -> DataFrame:
+    """Each stored row with its values as sorted text, and each refused document as its row 0."""
+    entries = "transform(map_entries(`values`), entry -> concat(entry.key, '=', entry.value))"
+    rows = store.read(ROWS).selectExpr(
+        "document_id",
+        "row_id AS row_no",
+        "'imported' AS status",
+        "parent_id AS parent_row_no",
+        "table_path",
+        f"array_join(sort_array({entries}), '; ') AS row_values",
+    )
+    refused = store.read(QUARANTINE).selectExpr("document_id", "0 AS row_no", "reason AS status")
+    return rows.unionByName(refused, allowMissingColumns=True)
+
+
+def _changes(parsed: DataFrame, delivered: list[str], scratch: Scratch) -> dict[str, Append]:
+    rejected = F.when(F.isnotnull("reason"), F.struct(*delivered))
+    staged = scratch.save(parsed.withColumn("rejected", rejected).drop(*delivered))
+    rows = staged.selectExpr(
+        "document_id",
+        """inline(transform(records, (record, position) -> struct(
+            tables[record.table_no].path AS table_path,
+            position + 1 AS row_id,
+            try_element_at(record.ancestors, -1) + 1 AS parent_id,
+            map_filter(map_from_arrays(tables[record.table_no].columns, record.texts),
+                       (name, text) -> text IS NOT NULL) AS `values`
+        )))""",
+    )
+    refused = staged.where("reason IS NOT NULL").select("document_id", "reason", "rejected.*")
+    return {ROWS: Append(rows), QUARANTINE: Append(refused)}
+
+
+def _parse(xsd: Content, xml: Content) -> tuple:
     try:
-        records, _ = find_records(parse_xml(xml or ""), document)
+        declarations = [declared._asdict() for declared in SchemaReader(xsd).usable_declarations()]
+        root = parse_xml(xml or "")
+    except SchemaFault as fault:
+        return f"{fault.kind}_schema", [], []
     except NotWellFormed:
         return "unreadable_document", [], []
-    return None, tables, records
+    (document, *shapes), tables = _shapes(declarations, lambda mark, name: name.lower())
+    for shape in shapes:
+        shape.children |= document.children
+    return None, tables, find_records(root, document).records
+
+
+class _SetParser:
+    """Reads a document by the outline of its set, and remembers the shapes of the latest sets."""
+
+    def __init__(self) -> None:
+        self._known: dict[str, tuple[Shape, Tables]] = {}
+
+    def __call__(self, outline: str | None, xml: Content) -> tuple:
+        if outline is None:
+            return "no_schema", [], []
+        document, tables = self._known.get(outline) or self._learn(outline)
+        try:
+            records = find_records(parse_xml(xml or ""), document).records
+        except NotWellFormed:
+            return "malformed", [], []
+        return (None, tables, records) if records else ("no_rows", [], [])
+
+    def _learn(self, outline: str) -> tuple[Shape, Tables]:
+        (document, *shapes), tables = _shapes(json.loads(outline), lambda mark, name: mark + name)
+        for shape in shapes:
+            shape.strays = document.children
+        if len(self._known) == _REMEMBERED_SHAPES:
+            self._known.clear()
+        return self._known.setdefault(outline, (document, tables))
 
 
-def _shapes(declarations: Iterable[Declaration]) -> tuple[Shape, list[tuple[str, list[str]]]]:
-    """The shape of a schema's documents, and the path and value names of each of its tables."""
+def _shapes(
+    declarations: Iterable[Mapping], column_name: Callable[[str, str], str]
+) -> tuple[list[Shape], Tables]:
+    """The shape of a whole document, followed by that of each table; and the tables."""
     shapes, tables = {(): Shape()}, []
     for declared in declarations:
-        path, name = declared.names, declared.names[-1].lower()
-        if declared.is_table and path not in shapes:
+        path, name, is_table = tuple(declared["names"]), declared["names"][-1], declared["is_table"]
+        if is_table and path not in shapes:
             shapes[path] = Shape(table_no=len(tables))
-            shapes[path[:-1]].children.setdefault(name, shapes[path])
+            shapes[path[:-1]].children.setdefault(name.lower(), shapes[path])
             tables.append(("/".join(path), []))
-        if declared.built_in is not None:
-            owner = shapes[path if declared.is_table else path[:-1]]
-            columns = tables[owner.table_no][1]
-            if name not in columns:
-                columns.append(name)
-            source = OWN_TEXT if declared.is_table else "@" * declared.is_attribute + name
-            owner.slots[source], owner.width = columns.index(name), len(columns)
-    # A global element starts a row wherever it occurs.
-    for shape in shapes.values():
-        shape.children |= shapes[()].children
-    return shapes[()], tables
+        if declared.get("built_in") is not None:
+            owner, mark = shapes[path if is_table else path[:-1]], "@" * declared["is_attribute"]
+            columns, column = tables[owner.table_no][1], column_name(mark, name)
+            if column not in columns:
+                columns.append(column)
+            source = OWN_TEXT if is_table else mark + name.lower()
+            owner.slots[source], owner.width = columns.index(column), len(columns)
+    return list(shapes.values()), tables

@@ -1,19 +1,23 @@
-"""Jobs that import the files waiting in ``export_files`` and ``item_files``."""
+"""Jobs that import the files waiting in the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart import feeds
-from docmart.feeds import EXPORT_FEED, ITEM_FEED
+from docmart.feeds import EXPORT_FEED, ITEM_FEED, SLIDE_FEED
+from docmart.operators.documents import only_lineage
 from docmart.operators.merge import Duplicates
 from docmart.plans import current_versions, gate, own_schema
 from docmart.plans.audit_trail import AUDIT_COUNTS
 from docmart.plans.database_load import Database, load_into_database, sqlite_database
-from docmart.plans.importer import Importer
+from docmart.plans.importer import DECISIONS, Importer
 from docmart.plans.maintenance import load_mart
 from docmart.reports import exports, imported
+from docmart.reports.slides import slide_decisions
+from docmart.schemas.sets import read_sets
+from docmart.scratch import Scratch
 from docmart.sources.store import Store
-from docmart.sources.tables import read_documents, read_exports, stored_mart
+from docmart.sources.tables import read_documents, read_exports, read_table, stored_mart
 
 
 def import_append_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,6 +59,18 @@ def import_item_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def import_with_two_unique_keys(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Import the slides, which have two unique keys; show for each which key matched which row.
+
+    The first key that matches decides, and a skipped slide claims neither of its own.
+    """
+    job = Importer(Store(spark, out_dir), SLIDE_FEED, decisions=True)
+    job.import_files(read_documents(spark, data_dir, "slide_files"))
+    return slide_decisions(job.store.read(DECISIONS))
+
+
 def import_into_sql_database(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: Database | None = None
 ) -> DataFrame:
@@ -82,6 +98,20 @@ def import_by_own_schema(
     )
 
 
+def import_by_schema_set(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Import each document by its schema of several files; list its rows, or why it has none."""
+    store = Store(spark, out_dir)
+    documents = read_documents(spark, data_dir, "feed_files").selectExpr(
+        "file_id AS document_id", "xsd_id", "content AS xml"
+    )
+    with Scratch(spark) as scratch:
+        sets = read_sets(read_table(spark, data_dir, "schema_set_files"), scratch)
+        own_schema.import_by_sets(documents, sets, store)
+    return own_schema.listed_rows(store).withColumnRenamed("document_id", "file_id")
+
+
 def quarantine_export_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -96,7 +126,8 @@ def code_report_from_files(
 ) -> DataFrame:
     """Go from the raw exports to the code report in one run, quarantining the broken files."""
     gated = gate.gate_files(read_exports(spark, data_dir), EXPORT_FEED)
-    return exports.code_report(gate.admit(gated, Store(spark, out_dir)))
+    needed = only_lineage(gated.drop("unknown"), EXPORT_FEED, feeds.DIAGNOSIS)
+    return exports.code_report(gate.admit(needed, Store(spark, out_dir)))
 
 
 def upsert_current_requisitions(
@@ -107,7 +138,7 @@ def upsert_current_requisitions(
     if current_versions.CURRENT not in store:
         current_versions.start_from_stored(store, stored_mart(spark, data_dir))
     current_versions.upsert_files(store, read_exports(spark, data_dir))
-    return store.read(current_versions.CURRENT).selectExpr(
+    return current_versions.current_requisitions(store).selectExpr(
         "inst",
         "rekvnr",
         "cprnr",

@@ -25,7 +25,7 @@ def poll_share_and_import(
 ) -> DataFrame:
     """Hold each sighting of an export against the ledger; land and import the new and changed.
 
-    ``polling.keep_polling`` repeats the same poll on a real folder at an interval.
+    A ``Service`` repeats the same poll on a real folder at an interval.
     """
     job = Importer(Store(spark, out_dir), EXPORT_FEED)
     if ledger_files.LEDGER not in job.store:
@@ -119,7 +119,7 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _current_entries(store: Store, data_dir: str) -> DataFrame:
     """The ledger that an earlier run saved in the store, or else the input's."""
-    saved = ledger_files.LEDGER in store
+    saved = ledger_files.LEDGER in store or ledger_files.LEDGER_CHANGES in store
     return ledger_files.load_ledger(store) if saved else _entries(store.spark, data_dir)
 
 

@@ -1,13 +1,13 @@
-"""The relational models behind the corpus of schemas in ``schema_files``."""
+"""The relational models behind the schemas in ``schema_files`` and ``schema_set_files``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docmart.schemas import artifacts, catalog, corpus
+from docmart.schemas import artifacts, catalog, corpus, sets
 from docmart.schemas.sql_scripts import sql_scripts
 from docmart.schemas.to_layout import relational_models
-from docmart.scratch import materialize
+from docmart.scratch import Scratch, materialize
 from docmart.sources.store import Store
-from docmart.sources.tables import read_documents
+from docmart.sources.tables import read_documents, read_table
 
 
 def schema_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,6 +76,17 @@ def schema_sql_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_scripts(relational_models(materialize(_schemas(spark, data_dir))))
 
 
+def schema_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single-file schemas that an import would refuse, each with its fault and its cause."""
+    return catalog.read_faults(_files(spark, data_dir))
+
+
+def resolve_schema_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value of each schema of several files with the file that declares it, or the fault."""
+    files = read_table(spark, data_dir, "schema_set_files")
+    return sets.set_values(sets.read_sets(files, Scratch(spark)))
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir, "schema_files")
 

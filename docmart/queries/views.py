@@ -1,14 +1,19 @@
 """The standard views and extracts of the stored tables."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.feeds import DATASET, DIAGNOSIS, MATERIAL, REQUISITION
+from docmart.feeds import DATASET, DIAGNOSIS, EXPORT_FEED, MATERIAL, REQUISITION
 from docmart.functions.rendering import csv_cell
-from docmart.operators.frames import row_counts
+from docmart.operators.frames import literal_rows, row_counts
+from docmart.plans.importer import Importer
+from docmart.plans.publishing import publish_lasting_views
 from docmart.reports import extracts, views
 from docmart.sources.store import Replace, Store
-from docmart.sources.tables import stored_mart, with_input_ids
+from docmart.sources.tables import read_exports, stored_mart, with_input_ids
 
 
 def code_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +48,32 @@ def publish_mart_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts("view_name", row_count={name: spark.table(name) for name in names})
 
 
+def serve_lasting_views(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: str | None = None,
+    published_at: datetime = datetime(2024, 10, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Publish permanent views between two imports; count what new sessions see before and after.
+
+    The exports modified before ``published_at`` are imported first, and the others afterwards.
+    """
+
+    def sizes() -> DataFrame:
+        return views.view_sizes(spark.newSession(), database, names)
+
+    job, files = Importer(Store(spark, out_dir), EXPORT_FEED), read_exports(spark, data_dir)
+    database = database or f"docmart_{uuid.uuid4().hex}"
+    job.import_files(files.where(F.col("modified_at") < published_at))
+    names = publish_lasting_views(job.store, EXPORT_FEED, database)
+    before = dict(sizes().drop("child_rows").collect())
+    job.import_files(files.where(F.col("modified_at") >= published_at))
+    after = [row.asDict() | {"rows_at_publish": before[row.view_name]} for row in sizes().collect()]
+    schema = "view_name string, rows_at_publish bigint, rows bigint, child_rows bigint"
+    return literal_rows(spark, after, schema).withColumnRenamed("rows", "rows_at_end")
+
+
 def validate_deployment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick check after a load: anchors, requisitions, and requisitions with date issues."""
     mart = stored_mart(spark, data_dir)

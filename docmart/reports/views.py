@@ -1,8 +1,9 @@
 """The standard views of a mart, as DataFrames and under their names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from docmart.mart import Mart
+from docmart.operators.frames import totals_per_name, union_all
 from docmart.schemas import view_sql
 
 
@@ -32,3 +33,16 @@ def publish_views(mart: Mart) -> list[str]:
     for name, query in views.items():
         mart.sql(query).createOrReplaceTempView(f"`{name}`")
     return list(views)
+
+
+def view_sizes(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
+    """The ``rows`` of some published views, and the ``child_rows`` of those that count children."""
+
+    def amounts(name: str) -> DataFrame:
+        view = spark.table(f"`{database}`.`{name}`")
+        children = " + ".join(["0L", *(f"`{c}`" for c in view.columns if c.endswith("_count"))])
+        return view.selectExpr(f"'{name}' AS view_name", "1 AS rows", f"{children} AS child_rows")
+
+    totals = totals_per_name(union_all(map(amounts, names)), "view_name", names)
+    children = "if(endswith(view_name, '_WithCounts'), child_rows, NULL) AS child_rows"
+    return totals.selectExpr("view_name", "rows", children)

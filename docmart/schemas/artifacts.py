@@ -1,16 +1,14 @@
 """What is generated from each schema: its model, the type of its documents and an example."""
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmart.functions.arrays import constant
-from docmart.operators.frames import union_all
-from docmart.operators.python_rows import map_rows
+from docmart.layout import Layout
+from docmart.operators.frames import union_all, with_columns_once
 from docmart.schemas.catalog import read_declarations
 from docmart.schemas.corpus import root_table_names
-from docmart.schemas.to_layout import as_layout, relational_models
+from docmart.schemas.to_layout import map_layouts, relational_models
 from docmart.schemas.value_types import TYPED
 from docmart.schemas.view_sql import standard_views
 from docmart.scratch import Scratch
@@ -30,8 +28,9 @@ _SAMPLES = dict.fromkeys(TYPED, "1") | {
     "duration": "P1D",
     "language": "en",
 }
-# A value for the declaration ``d``: at or next to a bound if it has one, else a sample cut to size.
+# A value for the declaration ``d``: an allowed one, one by a bound, or else a sample cut to size.
 _SAMPLE_VALUE = """coalesce(
+    d.facets['enumeration'],
     d.facets['minInclusive'],
     d.facets['maxInclusive'],
     string(try_cast(d.facets['minExclusive'] AS decimal(30)) + 1),
@@ -80,19 +79,33 @@ def write_models(schema_files: DataFrame, store: Store) -> DataFrame:
 def example_documents(schemas: DataFrame) -> DataFrame:
     """A skeleton document per global element, which shows each declaration once.
 
-    Values heed type, length and bounds, but not patterns. All branches of a choice appear.
+    Of a choice only the first branch appears. Names carry their namespaces as the schema qualifies
+    them. Values heed type, enumeration, length and bounds, but not patterns.
     """
-    name = "element_at(d.names, -1)"
-    sample = f"if(d.built_in IS NULL, '', {_SAMPLE_VALUE})"
+    prefix = "'n' || array_position(namespaces, d.namespace)"
+    name = f"concat_ws(':', {prefix}, element_at(d.names, -1))"
+    binding = f"""concat(' xmlns:n', no + 1, '="', {_escaped("uri")}, '"')"""
+    bindings = f"array_join(transform(namespaces, (uri, no) -> {binding}), '')"
+    sample = f"if(d.built_in IS NULL, '', {_escaped(_SAMPLE_VALUE)})"
     document = _nested_text(
-        opening=f"""if(d.is_attribute, concat(' ', {name}, '="'), concat('<', {name}))""",
+        opening=f"""if(d.is_attribute, concat(' ', {name}, '="'),
+                       concat('<', {name}, if(size(d.names) = 1, {bindings}, '')))""",
         content=f"concat(if(d.is_attribute, '', '>'), {sample})",
         closing=f"""if(d.is_attribute, '"', concat('</', {name}, '>'))""",
     )
-    roots = _per_root(schemas).withColumn("samples", constant(_SAMPLES, "map<string, string>"))
+    shown = F.expr("filter(declarations, d -> NOT d.is_alternative)")
+    roots = with_columns_once(
+        _per_root(schemas.withColumn("declarations", shown)),
+        samples=constant(_SAMPLES, "map<string, string>"),
+        namespaces=F.array_distinct(F.array_compact("declarations.namespace")),
+    )
     return roots.select("schema_id", "element_name", document.alias("example_xml"))
 
 
+def _escaped(text: str) -> str:
+    return f"""replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '"', '&quot;')"""
+
+
 def _table_parts(models: DataFrame) -> DataFrame:
     tables = models.selectExpr("schema_id", "inline(tables)")
     return tables.selectExpr("schema_id", f"inline({_PARTS_OF_TABLE}) AS (kind, name, definition)")
@@ -100,13 +113,10 @@ def _table_parts(models: DataFrame) -> DataFrame:
 
 def _statements(models: DataFrame) -> DataFrame:
     outputs = "statements array<struct<kind: string, name: string, definition: string>>"
-    as_json = models.withColumn("tables", F.to_json("tables", {"ignoreNullFields": "false"}))
-    rendered = map_rows(as_json, _render, ["tables"], outputs, ["schema_id"])
-    return rendered.selectExpr("schema_id", "inline(statements)")
+    return map_layouts(models, _render, outputs).selectExpr("schema_id", "inline(statements)")
 
 
-def _render(tables: str) -> tuple[list[tuple[str, str, str]]]:
-    layout = as_layout(json.loads(tables))
+def _render(layout: Layout) -> tuple[list[tuple[str, str, str]]]:
     statements = [
         ("table", t.name, f"CREATE TABLE IF NOT EXISTS `{t.name}` ({t.schema}) USING parquet")
         for t in layout.tables

@@ -1,7 +1,7 @@
 """Tables, columns, types, checks and keys for a corpus of schemas.
 
 A global element is a table, and so is every complex or repeating element below a table. Other
-elements and attributes are columns. All functions but the two readers take what
+elements and attributes are columns. All functions but the readers take what
 ``read_declarations`` returns; no group that they form reaches beyond one schema.
 """
 
@@ -15,11 +15,17 @@ from docmart.functions.names import column_key, letters_and_digits, pascal_name
 from docmart.layout import CHOSEN_BRANCH, OWN_NAME, OWN_TEXT
 from docmart.operators.python_rows import map_rows
 from docmart.schemas import value_types
-from docmart.sources.xml_records import NotWellFormed
 from docmart.sources.xsd_declarations import DECLARATIONS_TYPE, GLOBALS_TYPE, SchemaReader
+from docmart.sources.xsd_files import Content, SchemaFault
 
 MAX_LEVEL = 100
 
+# SQL for the path of the element around a declaration ``d``, and for that of its value.
+ENCLOSING_PATH = "nullif(array_join(slice(d.names, 1, size(d.names) - 1), '/'), '')"
+VALUE_PATH = (
+    f"concat_ws('/', {ENCLOSING_PATH}, if(d.is_attribute, '@', '') || element_at(d.names, -1))"
+)
+
 # Besides a simple element's own column, a choice gives its table and its branches one each.
 _COLUMNS_OF_DECLARATION = f"""array_compact(array(
     if(built_in IS NOT NULL, struct(
@@ -45,12 +51,21 @@ def read_globals(schema_files: DataFrame, keep: Sequence[str] = ("schema_id",))
 
 
 def read_declarations(schema_files: DataFrame, keep: Sequence[str] = ("schema_id",)) -> DataFrame:
-    """The readable schemas, each with the array of its ``declarations``."""
+    """The schemas with the array of their ``declarations``, but for unreadable or recursive ones.
+
+    Each file is described on its own. ``read_faults`` says why one is absent or unfit for imports.
+    """
     outputs = f"declarations {DECLARATIONS_TYPE}"
     parsed = map_rows(schema_files, _declarations, ["content"], outputs, keep)
     return parsed.where("declarations IS NOT NULL")
 
 
+def read_faults(schema_files: DataFrame, keep: Sequence[str] = ("schema_id",)) -> DataFrame:
+    """The files that an import would refuse as a whole schema, with ``fault`` and ``detail``."""
+    judged = map_rows(schema_files, _fault, ["content"], "fault string, detail string", keep)
+    return judged.where("fault IS NOT NULL")
+
+
 def declaration_rows(schemas: DataFrame) -> DataFrame:
     """One row per declaration, with its ``name``, its own path and that of the element above."""
     return schemas.selectExpr("schema_id", "inline(declarations)").selectExpr(
@@ -63,10 +78,8 @@ def declaration_rows(schemas: DataFrame) -> DataFrame:
 
 def declared_values() -> Column:
     """A schema's attributes and simple elements, as an array with one entry per ``value_path``."""
-    values = F.expr("""transform(filter(declarations, d -> d.built_in IS NOT NULL), d -> struct(
-        concat_ws('/', slice(d.names, 1, size(d.names) - 1),
-                  concat(if(d.is_attribute, '@', ''), element_at(d.names, -1))) AS value_path,
-        d.built_in, d.optional, d.facets
+    values = F.expr(f"""transform(filter(declarations, d -> d.built_in IS NOT NULL), d -> struct(
+        {VALUE_PATH} AS value_path, d.built_in, d.optional, d.facets
     ))""")
     return distinct_by(values, "value_path")
 
@@ -198,16 +211,24 @@ def dependency_levels(schemas: DataFrame) -> DataFrame:
     )
 
 
-def _globals(content: str | bytes | None) -> tuple:
+def _globals(content: Content) -> tuple:
     try:
-        reader = SchemaReader(content or "")
-    except NotWellFormed:
+        reader = SchemaReader(content)
+    except SchemaFault:
         return False, None, []
     return True, reader.target_namespace, list(reader.globals())
 
 
-def _declarations(content: str | bytes | None) -> tuple:
+def _declarations(content: Content) -> tuple:
     try:
-        return (list(SchemaReader(content or "").declarations()),)
-    except NotWellFormed:
+        return (list(SchemaReader(content).declarations()),)
+    except SchemaFault:
         return (None,)
+
+
+def _fault(content: Content) -> tuple:
+    try:
+        SchemaReader(content).usable_declarations()
+    except SchemaFault as fault:
+        return fault.kind, fault.detail
+    return None, None

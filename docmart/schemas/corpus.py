@@ -18,7 +18,7 @@ SUMMARY_JSON = "schema_summary_json"
 
 def read_schema_folder(location: str, scratch: Scratch) -> DataFrame:
     """The .xsd files of a folder as a corpus. Each subfolder is a feed with a single version."""
-    folder = Folder(scratch.spark, location)
+    folder = Folder(scratch.spark, location, recursive=True)
     listing = folder.list_files(scratch).where("file_name ILIKE '%.xsd'")
     numbered = number_rows(listing, [], ["source_path"], "schema_id")
     feed = base_name(folder_name("source_path", "/"), "/")

@@ -1,71 +1,27 @@
-"""Scripts that create, empty and drop the tables of each schema in a SQL Server database.
+"""Scripts that create, empty and drop the tables of each schema in a SQL database."""
 
-They are put together from ``to_layout.relational_models``. Table and column names there consist
-of letters, digits and underscores, so only the arguments of checks need quoting.
-"""
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from docmart.functions.arrays import constant
-from docmart.functions.rendering import single_quoted
-from docmart.functions.text import matches
+from docmart.layout import Layout
+from docmart.schemas.dialects import SQL_SERVER, Dialect
+from docmart.schemas.to_layout import map_layouts
 
-# Per facet: what must hold, with places for the column and the facet's argument.
-_CONDITIONS = {
-    "length": "LEN([%s]) = %s",
-    "minLength": "LEN([%s]) >= %s",
-    "maxLength": "LEN([%s]) <= %s",
-    "minInclusive": "[%s] >= %s",
-    "minExclusive": "[%s] > %s",
-    "maxInclusive": "[%s] <= %s",
-    "maxExclusive": "[%s] < %s",
-}
 
+def sql_scripts(models: DataFrame, dialect: Dialect = SQL_SERVER) -> DataFrame:
+    """Per schema: ``create_script``, parents first, and two scripts that go children first.
 
-def sql_scripts(models: DataFrame) -> DataFrame:
-    """Per schema: ``create_script``, parents first, and two scripts that go children first."""
+    ``models`` come from ``relational_models``. The tables are those that a database load fills.
+    """
+    outputs = "create_script string, clear_script string, drop_script string"
+    return map_layouts(models, partial(_scripts, dialect), outputs)
 
-    def children_first(statement: str) -> Column:
-        names = F.reverse(F.col("tables.table_name"))
-        return F.array_join(F.transform(names, lambda name: F.format_string(statement, name)), "\n")
 
-    return models.select(
-        "schema_id",
-        F.array_join(F.transform("tables", _create_table), "\n").alias("create_script"),
-        children_first("DELETE FROM [%s];").alias("clear_script"),
-        children_first("DROP TABLE IF EXISTS [%s];").alias("drop_script"),
+def _scripts(dialect: Dialect, layout: Layout) -> tuple[str, ...]:
+    scripts = (
+        [statement for table in layout.tables for statement in dialect.create_statements(table)],
+        [f'DELETE FROM "{name}"' for name in reversed(layout.names)],
+        [f'DROP TABLE IF EXISTS "{name}"' for name in reversed(layout.names)],
     )
-
-
-def _create_table(table: Column) -> Column:
-    parent = table["parent_name"]
-    link = F.format_string("parent_id BIGINT NOT NULL REFERENCES [%s] (row_id)", parent)
-    parts = F.concat_ws(
-        ",\n    ",
-        F.lit("row_id BIGINT NOT NULL PRIMARY KEY"),
-        F.when(F.isnotnull(parent), link),
-        F.transform(table["fields"], _column),
-        F.transform(table["unique_keys"], _unique_key),
-        F.flatten(F.transform(table["fields"], _checks)),
-    )
-    return F.format_string("CREATE TABLE [%s] (\n    %s\n);", table["table_name"], parts)
-
-
-def _column(field: Column) -> Column:
-    nullability = F.when(field["is_nullable"], "NULL").otherwise("NOT NULL")
-    return F.format_string("[%s] %s %s", field["column_key"], field["sql_type"], nullability)
-
-
-def _checks(field: Column) -> Column:
-    def as_constraint(check: Column) -> Column:
-        condition = F.element_at(constant(_CONDITIONS, "map<string, string>"), check["key"])
-        is_number = matches(check["value"], r"-?[0-9]+(?:\.[0-9]+)?")
-        argument = F.when(is_number, check["value"]).otherwise(single_quoted(check["value"]))
-        return F.format_string("CHECK (%s)", F.printf(condition, field["column_key"], argument))
-
-    return F.transform(field["checks"], as_constraint)
-
-
-def _unique_key(columns: Column) -> Column:
-    return F.format_string("UNIQUE ([%s])", F.array_join(columns, "], ["))
+    return tuple("\n".join(f"{statement};" for statement in script) for script in scripts)

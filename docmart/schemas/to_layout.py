@@ -1,24 +1,48 @@
 """From the catalog of a schema to the ``Layout`` by which its documents are imported."""
 
-from collections.abc import Mapping, Sequence
+import json
+import re
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docmart.layout import OWN_TEXT, Domain, Field, Layout, Table
-from docmart.operators.frames import with_columns_once
+from docmart.operators.frames import literal_rows, with_columns_once
+from docmart.operators.python_rows import map_rows
 from docmart.schemas import catalog, value_types
 from docmart.scratch import Scratch
+from docmart.sources.hadoop import HadoopPath
+from docmart.sources.xsd_declarations import DECLARATIONS_TYPE, SchemaReader
+
+
+def layout_from_file(spark: SparkSession, location: str) -> Layout:
+    """The layout that a schema file declares, with the files that it includes and imports."""
+    qualified = HadoopPath(spark, location).qualified()
+    system, path = re.fullmatch("(.*?:(?://[^/]*)?)(.*)", qualified).groups()
+
+    def load(target: str) -> bytes:
+        file = HadoopPath(spark, system + target)
+        if not file.exists():
+            raise FileNotFoundError(f"{target} does not exist")
+        return file.read_bytes()
+
+    return _layout_of(spark, SchemaReader(load(path), path, load))
 
 
 def layout_from_xsd(spark: SparkSession, content: str | bytes) -> Layout:
-    """The layout that one schema declares."""
-    schema_file = spark.range(0, 1, 1, 1).select("id", F.lit(content)).toDF("schema_id", "content")
-    with Scratch(spark) as scratch:
-        model = relational_models(scratch.save(catalog.read_declarations(schema_file))).head()
-    if model is None:
-        raise ValueError("the schema is not well-formed or has no global element")
-    return as_layout(model.asDict(recursive=True)["tables"])
+    """The layout that the text of a schema declares. An unusable one is a ``SchemaFault``."""
+    return _layout_of(spark, SchemaReader(content))
+
+
+def map_layouts(models: DataFrame, function: Callable[[Layout], tuple], outputs: str) -> DataFrame:
+    """``schema_id`` and the ``outputs`` that ``function`` gives for the layout of each model."""
+    as_json = models.withColumn("tables", F.to_json("tables", {"ignoreNullFields": "false"}))
+
+    def apply(tables: str) -> tuple:
+        return function(as_layout(json.loads(tables)))
+
+    return map_rows(as_json, apply, ["tables"], outputs, ["schema_id"])
 
 
 def relational_models(schemas: DataFrame, root_names: DataFrame | None = None) -> DataFrame:
@@ -71,6 +95,16 @@ def as_layout(tables: Sequence[Mapping]) -> Layout:
     return Layout(tuple(map(as_table, tables)))
 
 
+def _layout_of(spark: SparkSession, reader: SchemaReader) -> Layout:
+    row = {"schema_id": 0, "declarations": [d._asdict() for d in reader.usable_declarations()]}
+    schema = literal_rows(spark, [row], f"schema_id bigint, declarations {DECLARATIONS_TYPE}")
+    with Scratch(spark) as scratch:
+        model = relational_models(scratch.save(schema)).head()
+    if model is None:
+        raise ValueError("the schema has no global element")
+    return as_layout(model.asDict(recursive=True)["tables"])
+
+
 def _named_tables(schemas: DataFrame, root_names: DataFrame | None) -> DataFrame:
     # A declaration speaks for its own table, and for its parent's if it is a branch of a choice.
     roles = catalog.declaration_rows(schemas).selectExpr(

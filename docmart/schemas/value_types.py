@@ -22,6 +22,7 @@ _FIXED_TYPES = {
     "unsignedByte": ("TINYINT", "smallint"),
     "unsignedShort": ("INT", "int"),
     "unsignedInt": ("INT", "bigint"),
+    "unsignedLong": ("NVARCHAR(255)", "decimal(20,0)"),
     "boolean": ("BIT", "boolean"),
     "float": ("REAL", "float"),
     "double": ("FLOAT", "double"),
@@ -37,7 +38,7 @@ _TEXT_TYPES = (
 _USUAL_WIDTH = 255
 _WIDTHS = {"anyURI": 512, "duration": 64}
 
-TYPED = (*_FIXED_TYPES, "decimal", "unsignedLong")
+TYPED = (*_FIXED_TYPES, "decimal")
 _ORDERED = tuple(name for name in TYPED if name != "boolean")
 
 

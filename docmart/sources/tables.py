@@ -53,6 +53,11 @@ SCHEMAS = {
     ),
     "audit_lines": "line_id bigint, line string",
     "log_lines": "line_id bigint, log_name string, line string",
+    "slide_files": "file_id bigint, file_name string, modified_at timestamp, content string",
+    "schema_set_files": (
+        "xsd_id bigint, feed string, file_path string, is_main boolean, content string"
+    ),
+    "feed_files": "file_id bigint, xsd_id bigint, file_name string, content string",
 }
 
 # Per mart table: the input table that holds its rows, their id, their parent's id and a filter.

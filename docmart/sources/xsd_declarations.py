@@ -5,25 +5,33 @@ worked out by Spark in ``docmart.schemas``.
 """
 
 from collections.abc import Iterator
+from graphlib import CycleError, TopologicalSorter
 from typing import NamedTuple
-from xml.etree.ElementTree import Element, TreeBuilder
-
-from docmart.sources.xml_records import local_name, parse_xml
-
-XSD_NAMESPACE = "http://www.w3.org/2001/XMLSchema"
+from xml.etree.ElementTree import Element
+
+from docmart.sources.xml_records import local_name
+from docmart.sources.xsd_files import (
+    MISSING_FILE,
+    RECURSIVE,
+    TYPES,
+    UNRESOLVED,
+    XSD_NAMESPACE,
+    SchemaFault,
+    SchemaSet,
+    children,
+)
 
 GLOBALS_TYPE = "array<struct<kind: string, declared_name: string, type_name: string>>"
 DECLARATIONS_TYPE = (
     "array<struct<position: array<int>, names: array<string>, is_attribute: boolean, "
     "is_table: boolean, repeats: boolean, optional: boolean, in_choice: boolean, "
-    "has_choice: boolean, built_in: string, facets: map<string, string>, "
-    "keys: array<array<string>>>>"
+    "has_choice: boolean, is_alternative: boolean, built_in: string, facets: map<string, string>, "
+    "keys: array<array<string>>, namespace: string, declared_in: string>>"
 )
 
-_TYPES = ("simpleType", "complexType")
-_CONTAINERS = (
-    "sequence", "choice", "all", "group", "attributeGroup", "complexContent", "extension",
-    "restriction",
+_PARTS = (
+    "element", "attribute", "sequence", "choice", "all", "group", "attributeGroup",
+    "complexContent", "extension", "restriction",
 )
 
 
@@ -31,7 +39,9 @@ class Declaration(NamedTuple):
     """An element or attribute at one place below a global element.
 
     ``position`` sorts in document order; attributes count below zero and elements above.
-    ``built_in`` is None for a complex element. ``keys`` holds the field paths of each unique key.
+    ``is_alternative`` marks all that lies in any but the first branch of a choice. ``built_in`` is
+    None for a complex element. ``keys`` holds the field paths of each unique key. ``namespace`` is
+    that of its name in a document, if it has one there.
     """
 
     position: tuple[int, ...]
@@ -42,118 +52,153 @@ class Declaration(NamedTuple):
     optional: bool
     in_choice: bool
     has_choice: bool
+    is_alternative: bool
     built_in: str | None
     facets: dict[str, str]
     keys: list[list[str]]
+    namespace: str | None
+    declared_in: str
+
 
+class _Use(NamedTuple):
+    """A part of a complex type, and how it stands to the choices around it."""
 
-class SchemaReader:
-    """One schema. Imports are not followed, and a type is left out where it contains itself."""
+    node: Element
+    in_choice: bool = False
+    is_alternative: bool = False
 
-    def __init__(self, content: str | bytes):
-        builder = _PrefixRecorder()
-        self._root = parse_xml(content, builder)
-        self._built_in_prefixes = builder.xsd_prefixes
-        self._named = {(local_name(node.tag), node.get("name")): node for node in self._root}
-        self.target_namespace = self._root.get("targetNamespace")
+
+class SchemaReader(SchemaSet):
+    """One schema, of one file or of several. Raises ``SchemaFault`` if a file is unreadable."""
+
+    @property
+    def target_namespace(self) -> str | None:
+        return self.files[0].root.get("targetNamespace")
 
     def globals(self) -> Iterator[tuple[str, str, str | None]]:
-        """Kind, name and the type or base that it names, for each global element and type."""
-        for (kind, name), node in self._named.items():
-            if name is not None and kind in ("element", *_TYPES):
+        """Kind, name and the type or base that it names, for the main file's elements and types."""
+        named = {(local_name(node.tag), node.get("name")): node for node in self.files[0].root}
+        for (kind, name), node in named.items():
+            if name is not None and kind in ("element", *TYPES):
                 restriction = _child(node, "restriction")
                 type_name = node.get("type") if restriction is None else restriction.get("base")
                 yield kind, name, type_name and _unprefixed(type_name)
 
+    def usable_declarations(self) -> list[Declaration]:
+        """The declarations, or a ``SchemaFault`` if importing by them could lose a value."""
+        if self.missing_paths:
+            raise SchemaFault(MISSING_FILE, self.missing_paths[0])
+        if unknown := next(self.unresolved(), None):
+            raise SchemaFault(UNRESOLVED, unknown)
+        contents = {
+            owner: [self._type_of(self._declared(use.node)) for use in self._members(_Use(owner))]
+            for file in self.files
+            for owner in file.root.iter(f"{{{XSD_NAMESPACE}}}complexType")
+        }
+        try:
+            TopologicalSorter(contents).prepare()
+        except CycleError as error:
+            raise _recursion(error.args[1]) from None
+        return list(self.declarations())
+
     def declarations(self) -> Iterator[Declaration]:
-        """All that can be reached from the global elements, parents before their children."""
-        roots = [(node, False) for node in _children(self._root, "element")]
-        pending = _last_first(roots, (), (), ())
+        """All that can be reached from the global elements, parents before their children.
+
+        This also describes a file apart from those that it needs: a type that is not found counts
+        as built in. An element that can contain itself has no end, and is a ``SchemaFault``.
+        """
+        pending = _last_first([_Use(node) for node in self.global_elements()], (), (), ())
         while pending:
-            use, in_choice, position, above, enclosing = pending.pop()
-            kind = local_name(use.tag)
-            node = self._resolve(use.get("ref"), kind, default=use)
+            use, position, above, enclosing = pending.pop()
+            node = self._declared(use.node)
             definition = self._type_of(node)
-            if definition in enclosing or node.get("name") is None:
+            if definition in enclosing:
+                raise _recursion([definition])
+            if node.get("name") is None:
                 continue
             names, members, built_in, facets = (*above, node.get("name")), [], None, {}
             if _is_complex(definition):
-                members = list(self._members(definition))
+                members = list(self._members(_Use(definition, False, use.is_alternative)))
                 pending += _last_first(members, position, names, (*enclosing, definition))
             else:
                 built_in, facets = self._value_type(node)
-            repeats = _occurs(use, "maxOccurs") not in ("0", "1")
+            repeats = _occurs(use.node, "maxOccurs") not in ("0", "1")
             yield Declaration(
                 position=position,
                 names=names,
-                is_attribute=kind == "attribute",
+                is_attribute=local_name(node.tag) == "attribute",
                 is_table=built_in is None or repeats or not above,
                 repeats=repeats,
-                optional=_is_optional(use),
-                in_choice=in_choice,
+                optional=_is_optional(use.node),
+                in_choice=use.in_choice,
                 has_choice=built_in is None and _has_choice(definition, members),
+                is_alternative=use.is_alternative,
                 built_in=built_in,
                 facets=facets,
-                keys=[_field_paths(key) for key in _children(node, "unique", "key")],
+                keys=[_field_paths(key) for key in children(node, "unique", "key")],
+                namespace=self._namespace_of(node),
+                declared_in=self.file_of(node).path,
             )
 
-    def _members(self, node: Element, in_choice: bool = False, seen: tuple = ()) -> Iterator[tuple]:
+    def _members(self, use: _Use, seen: tuple = ()) -> Iterator[_Use]:
         """The elements and attributes of a complex type, through its groups and base types."""
-        for child in node:
-            kind = local_name(child.tag)
+        is_choice = local_name(use.node.tag) == "choice"
+        for no, child in enumerate(children(use.node, *_PARTS)):
+            kind, is_later_branch = local_name(child.tag), is_choice and no > 0
+            part = _Use(child, use.in_choice or is_choice, use.is_alternative or is_later_branch)
             if kind in ("element", "attribute"):
-                yield child, in_choice
-            elif kind in _CONTAINERS:
-                base = self._type_of(child) if kind == "extension" else None
-                included = self._resolve(child.get("ref"), kind, default=base)
-                if included is not None and included not in seen:
-                    yield from self._members(included, in_choice, (*seen, included))
-                yield from self._members(child, in_choice or kind == "choice", seen)
+                yield part
+                continue
+            included = self._type_of(child) if kind == "extension" else self._declared(child)
+            if included not in (None, child, *seen):
+                yield from self._members(part._replace(node=included), (*seen, included))
+            yield from self._members(part, seen)
 
     def _value_type(self, node: Element, seen: tuple = ()) -> tuple[str, dict[str, str]]:
-        """The built-in type in which a value's bases end, and the facets of its own restriction."""
+        """The built-in type in which a value's bases end, and the facets of its own restriction.
+
+        Of an enumeration only one value is given, and that is inherited.
+        """
         definition = self._type_of(node)
         if definition is None or definition in seen:
             return _unprefixed(node.get("type") or node.get("base") or "string"), {}
-        content = _child(definition, "simpleContent", default=definition)
-        derivation = _child(content, "restriction", "extension")
-        if derivation is None:
+        restriction = _child(definition, "restriction")
+        if restriction is None:
             return "string", {}
-        built_in, _ = self._value_type(derivation, (*seen, definition))
-        facets = (facet for facet in derivation if "value" in facet.attrib)
-        return built_in, {local_name(facet.tag): facet.get("value") for facet in facets}
+        built_in, inherited = self._value_type(restriction, (*seen, definition))
+        facets = {name: value for name, value in inherited.items() if name == "enumeration"}
+        own = (facet for facet in restriction if "value" in facet.attrib)
+        return built_in, facets | {local_name(facet.tag): facet.get("value") for facet in own}
 
-    def _type_of(self, node: Element) -> Element | None:
-        name = node.get("type") or node.get("base")
-        return self._resolve(name, *_TYPES) if name else _child(node, *_TYPES)
+    def _declared(self, use: Element) -> Element:
+        """What a ref stands for; any other node is its own declaration."""
+        target = self.find(use, "ref", local_name(use.tag)) if use.get("ref") else None
+        return use if target is None else target
 
-    def _resolve(
-        self, qualified: str | None, *kinds: str, default: Element | None = None
-    ) -> Element | None:
-        prefix, _, name = (qualified or "").rpartition(":")
-        if name and prefix not in self._built_in_prefixes:
-            for kind in kinds:
-                if (kind, name) in self._named:
-                    return self._named[kind, name]
-        return default
+    def _type_of(self, node: Element) -> Element | None:
+        for attribute in ("type", "base"):
+            if node.get(attribute):
+                return self.find(node, attribute, *TYPES)
+        return _child(node, *TYPES)
 
+    def _namespace_of(self, node: Element) -> str | None:
+        file = self.file_of(node)
+        form = node.get("form") or file.root.get(f"{local_name(node.tag)}FormDefault")
+        is_qualified = form == "qualified" or node in file.root
+        return file.namespace if file.namespace and is_qualified else None
 
-class _PrefixRecorder(TreeBuilder):
-    def __init__(self) -> None:
-        super().__init__()
-        self.xsd_prefixes: set[str] = set()
 
-    def start_ns(self, prefix: str, uri: str) -> None:
-        if uri == XSD_NAMESPACE:
-            self.xsd_prefixes.add(prefix)
+def _recursion(definitions: list[Element]) -> SchemaFault:
+    names = filter(None, (definition.get("name") for definition in definitions))
+    return SchemaFault(RECURSIVE, f"{next(names, 'an element')} can contain itself")
 
 
-def _last_first(members: list[tuple], position: tuple, names: tuple, enclosing: tuple) -> list:
+def _last_first(members: list[_Use], position: tuple, names: tuple, enclosing: tuple) -> list:
     """Members with their places in the tree, in the order in which they go on a stack."""
     placed = []
-    for no, (node, in_choice) in enumerate(members):
-        place = no - len(members) if local_name(node.tag) == "attribute" else no + 1
-        placed.append((node, in_choice, (*position, place), names, enclosing))
+    for no, use in enumerate(members):
+        place = no - len(members) if local_name(use.node.tag) == "attribute" else no + 1
+        placed.append((use, (*position, place), names, enclosing))
     return placed[::-1]
 
 
@@ -167,16 +212,12 @@ def _is_optional(use: Element) -> bool:
     return _occurs(use, "minOccurs") == "0"
 
 
-def _has_choice(definition: Element, members: list[tuple]) -> bool:
-    return _child(definition, "choice") is not None or any(in_choice for _, in_choice in members)
-
-
-def _children(node: Element, *kinds: str) -> list[Element]:
-    return [child for child in node if local_name(child.tag) in kinds]
+def _has_choice(definition: Element, members: list[_Use]) -> bool:
+    return _child(definition, "choice") is not None or any(use.in_choice for use in members)
 
 
-def _child(node: Element, *kinds: str, default: Element | None = None) -> Element | None:
-    return next(iter(_children(node, *kinds)), default)
+def _child(node: Element, *kinds: str) -> Element | None:
+    return next(iter(children(node, *kinds)), None)
 
 
 def _is_complex(definition: Element | None) -> bool:
@@ -186,7 +227,7 @@ def _is_complex(definition: Element | None) -> bool:
 
 
 def _field_paths(key: Element) -> list[str]:
-    return [field.get("xpath", "") for field in _children(key, "field")]
+    return [field.get("xpath", "") for field in children(key, "field")]
 
 
 def _unprefixed(qualified: str) -> str:

@@ -6,7 +6,7 @@ Each public function is named after a query and returns its rows as tuples.
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import cache
 from itertools import product
 from xml.etree import ElementTree
@@ -397,3 +397,46 @@ def backfilled_values_report(data_dir):
 def stream_distinct_requisitions(data_dir):
     sent = {record.identity for _, record in _records(data_dir, "DSETREKV")}
     return [values for _, values, _ in sent - set(_stored(data_dir)["DSETREKV"].values())]
+
+
+def serve_lasting_views(data_dir):
+    def views_of(record):
+        has_children = any(table[:-4] == record.table for table in LEAVES)
+        dates = (record[leaf] for leaf in LEAVES[record.table] if leaf.endswith("dato"))
+        yield f"vw_{record.table}"
+        yield from [f"vw_{record.table}_WithCounts"] * has_children
+        yield from ["vw_Snomed"] * record.table.endswith("DIAG")
+        yield from ["vw_DSETREKV_DateNormalizationIssues"] * (not all(map(_day, dates)))
+
+    early, all_rows, children = Counter(), Counter(), Counter()
+    for export in _exports(data_dir):
+        shown = [view for record in export.stored for view in views_of(record)]
+        all_rows.update(shown)
+        early.update(shown * _is_early(export.row))
+        children.update(f"vw_{r.parent.table}_WithCounts" for r in export.stored if r.parent)
+    counting = [f"vw_{table}_WithCounts" for table in ("DSET", "DSETREKV", "DSETREKVMATE")]
+    others = [f"vw_{name}" for name in (*LEAVES, "Snomed", "DSETREKV_DateNormalizationIssues")]
+    for view in counting + others:
+        yield view, early[view], all_rows[view], children[view] if view in counting else None
+
+
+def run_import_service(data_dir):
+    rows = table_rows(data_dir, "export_files")
+    archived = {row["file_name"].lower() for row in rows if _is_early(row)}
+    for path, row in sorted({row["source_path"].lower(): row for row in rows}.items()):
+        name, export = row["file_name"].lower(), Export(row)
+        if not name.endswith(".xml") or path.count("\\") > 5:
+            yield export.id, "ignored", 0, None, 0
+        elif name in archived:
+            archived.remove(name)
+            yield export.id, "adopted", 0, 1, 0
+        elif row["content"] is None:
+            yield export.id, "copy_failed", 2, None, 0
+        elif export.reason:
+            yield export.id, "failed", 1, 2, 0
+        else:
+            yield export.id, "imported", 1, 1, len(export.records)
+
+
+def _is_early(row):
+    return row["modified_at"].replace(tzinfo=UTC) < datetime(2024, 10, 1, tzinfo=UTC)

@@ -15,9 +15,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from docmart.sources.tables import SCHEMAS
+from tests.support.samples import schema
 
 _ARROW_TYPES = {
-    "bigint": pa.int64(), "int": pa.int32(), "string": pa.string(),
+    "bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 # Half an hour before the clocks go forward in the time zone of the test session.
@@ -264,7 +265,7 @@ class _Maker(random.Random):
 
         roots = self.sample(["a", "A-b", "root", "_1"], self.randint(0, 2))
         namespace = self.choice(["urn:x:one", "URN:X:ONE", "http://made-up.example/v1.2/", None])
-        return self.damaged(
+        text = (
             '<xs:schema xmlns:xs="http://www.w3.org/2001/XMLSchema" '
             + (f'targetNamespace="{namespace}" xmlns:t="{namespace}">' if namespace else ">")
             + '<xs:simpleType name="string"><xs:restriction base="xs:short"/></xs:simpleType>'
@@ -273,6 +274,7 @@ class _Maker(random.Random):
             + "".join(declaration("element", root, 3, keys=self.some(key, 2)) for root in roots)
             + "</xs:schema>"
         )
+        return self.damaged(text if namespace else text.replace('"t:', '"'))
 
     def example(self, depth=4):
         name = self.choice(["a", "root"] if depth == 4 else _XML_NAMES)
@@ -379,6 +381,64 @@ class _Maker(random.Random):
         )
         return self.shipped_twice([row | {"line": makers[row["log_name"]]()} for row in rows])
 
+    def slide(self):
+        def scan():
+            zooms = ["", "20", " 020", "40"] * 20 + ["x"]
+            return self.element("Scan", self.leaf("Scanner", TEXTS[:6]) + self.leaf("Zoom", zooms))
+
+        serials = ["", "", "+1", *map(str, range(12))]
+        content = self.leaf("Lab", ["", "a", "A"]) + self.leaf("Serial", serials)
+        slide_id = self.choice([None, "", *(f"s{no}" for no in range(40))])
+        return self.element("Slide", content + self.some(scan, 3), id=slide_id)
+
+    def slide_files(self):
+        return self.rows(
+            60, "file_id", file_name=NAMES, modified_at=self.moment,
+            content=lambda: self.damaged(self.element("Delivery", self.some(self.slide, 4))),
+        )
+
+    def schema_set_files(self):
+        def file(head, body):
+            return schema(body).replace(">", f" {head}>", 1)
+
+        def contents():
+            inner = self.choice(["xs:date"] * 6 + ["p:T", "T", "q:T"])
+            return {
+                "main.xsd": file('targetNamespace="urn:a" xmlns:p="urn:a" xmlns="urn:b"', """
+                    <xs:include schemaLocation="sub/t.xsd"/><xs:import schemaLocation="t.xsd"/>
+                    <xs:element name="A"><xs:complexType><xs:complexContent><xs:extension base="T">
+                      <xs:choice><xs:element ref="p:B" maxOccurs="2"/>
+                        <xs:element name="C" type="p:T"/><xs:element ref="E"/></xs:choice>
+                    </xs:extension></xs:complexContent></xs:complexType></xs:element>"""),
+                "sub/t.xsd": file("", """
+                    <xs:include schemaLocation="../main.xsd"/><xs:element name="B" type="T"/>
+                    <xs:simpleType name="T"><xs:restriction base="xs:int"/></xs:simpleType>"""),
+                "t.xsd": file('targetNamespace="urn:b" xmlns:p="urn:b"', f"""
+                    <xs:element name="E" type="xs:string"/>
+                    <xs:complexType name="T"><xs:sequence><xs:element name="D" type="{inner}"/>
+                    </xs:sequence><xs:attribute name="Id" use="required"/></xs:complexType>"""),
+            }
+
+        files = [
+            {"feed": f"f{no}", "file_path": path, "is_main": path == "main.xsd"}
+            | {"content": self.damaged(text)}
+            for no in range(24)
+            for path, text in [*contents().items(), *[("t.xsd", "<outdated")] * (no % 2)]
+            if self.random() < 0.95
+        ]
+        return [file | {"xsd_id": no} for no, file in enumerate(files)]
+
+    def feed_files(self):
+        def element(depth=3):
+            inner = self.some(lambda: element(depth - 1), depth)
+            content = inner or escape(self.choice(TEXTS) or "")
+            return self.element(self.choice("AABCDEX"), content, id=self.choice([None, "", "1"]))
+
+        return self.rows(
+            400, "file_id", xsd_id=[None, *range(30)], file_name=NAMES,
+            content=lambda: self.damaged(element()),
+        )
+
 
 # Several of these fall on one name once they are normalised.
 _XML_NAMES = ["b", "c", "ab", "a-b", "a.b", "b_c", "_1", "n1", "_", "id", "æble", "ChoiceOption"]

@@ -6,8 +6,15 @@ from dataclasses import replace
 import pytest
 
 from docmart.feeds import EXPORT_FEED, ITEM, ITEM_FEED
-from docmart.plans.database_load import SQL_SERVER, load_into_database, sqlite_database
-from tests.support.results import as_files
+from docmart.plans.database_load import REFUSED, load_into_database, sqlite_database
+from docmart.plans.gate import QUARANTINE
+from docmart.schemas import catalog
+from docmart.schemas.dialects import SQL_SERVER, SQLITE
+from docmart.schemas.sql_scripts import sql_scripts
+from docmart.schemas.to_layout import relational_models
+from docmart.sources.tables import read_table
+from tests.support import item_model
+from tests.support.results import as_files, assert_same_rows
 from tests.support.samples import export, requisition
 
 
@@ -16,16 +23,17 @@ def run(database, statement):
         return connection.execute(statement).fetchall()
 
 
-def test_a_refused_file_leaves_no_row_and_a_second_run_adds_only_it(spark, store, tmp_path):
+def test_a_refused_file_is_quarantined_and_a_second_run_adds_only_it(spark, store, tmp_path):
     database = replace(sqlite_database(str(tmp_path / "mart.sqlite")), connections=1)
-    files = as_files(spark, export(requisition("1", "M1")), export(requisition("2", "M1", "BAD")))
-    load_into_database(files.where("file_id = 1"), EXPORT_FEED, database, store)
+    files = as_files(spark, export(requisition("2", "M1", "BAD")), export(requisition("1", "M1")))
+    load_into_database(files.limit(0), EXPORT_FEED, database, store)
     run(database, """CREATE TRIGGER refuse BEFORE INSERT ON DSETREKVMATEDIAG
                      WHEN new.snomedkode = 'BAD' BEGIN SELECT raise(ABORT, 'refused'); END""")
 
-    with pytest.raises(Exception, match="refused"):
-        load_into_database(files, EXPORT_FEED, database, store)
+    load_into_database(files, EXPORT_FEED, database, store)
     assert run(database, "SELECT rekvnr FROM DSETREKV") == [("1",)]
+    refused = store.read(QUARANTINE).selectExpr("file_id", "reason", "detail", "string(content)")
+    assert_same_rows(refused, [(1, REFUSED, "refused", files.head().content)])
 
     run(database, "DROP TRIGGER refuse")
     report = load_into_database(files, EXPORT_FEED, database, store)
@@ -36,10 +44,24 @@ def test_a_refused_file_leaves_no_row_and_a_second_run_adds_only_it(spark, store
         ORDER BY 1, 3""") == [("1", 1, "M1"), ("2", 1, "BAD"), ("2", 1, "M1")]
 
 
+def test_the_loader_fills_the_tables_that_the_script_creates(spark, sample_dir, store, tmp_path):
+    schemas = read_table(spark, sample_dir, "schema_files").where("feed = 'item'")
+    scripts = sql_scripts(relational_models(catalog.read_declarations(schemas)), SQLITE).head()
+    database = sqlite_database(str(tmp_path / "items.sqlite"))
+    with closing(database.connect()) as connection:
+        connection.executescript(scripts.create_script)
+
+    load_into_database(read_table(spark, sample_dir, "item_files"), ITEM_FEED, database, store)
+
+    assert store.read(QUARANTINE).where(f"reason = '{REFUSED}'").isEmpty()
+    expected = sorted(item[:1] for item in item_model.import_item_feed(sample_dir))
+    assert sorted(run(database, "SELECT id FROM RootItem")) == expected
+
+
 def test_statements_follow_the_dialect():
     items = ITEM_FEED[ITEM]
     assert '"amount" decimal(18,6) NOT NULL, "quantity" bigint, "urgent" bit' in (
-        SQL_SERVER.create_statement(items)
+        " ".join(SQL_SERVER.create_statements(items)[0].split())
     )
     assert SQL_SERVER.insert_statement(items).count("?") == len(items.columns) + 2
 

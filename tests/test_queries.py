@@ -10,14 +10,14 @@ import pytest
 
 from docmart import queries
 from docmart.queries import sql
-from tests.support import export_model, item_model, schema_model
+from tests.support import export_model, item_model, schema_model, schema_set_model, slide_model
 from tests.support.results import assert_same_rows, rows_of, run_sql, table_rows
 
 QUERIES = queries.by_name()
 STATEMENTS = sql.statements()
 MODELS = {
     name: getattr(model, name)
-    for model in (export_model, item_model, schema_model)
+    for model in (export_model, item_model, schema_model, schema_set_model, slide_model)
     for name in QUERIES
     if hasattr(model, name) and name != "shred_diagnoses_with_keys"
 }

@@ -1,5 +1,6 @@
 """Layouts derived from XSDs, and the models and examples generated from them."""
 
+import re
 import sqlite3
 from contextlib import closing
 from dataclasses import replace
@@ -9,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from docmart.feeds import EXPORT_FEED, ITEM_FEED
+from docmart.feeds import EXPORT_FEED, ITEM_FEED, SLIDE_FEED
 from docmart.layout import Layout, Table
 from docmart.operators.documents import gate_documents
 from docmart.plans import own_schema
@@ -17,10 +18,13 @@ from docmart.plans.gate import QUARANTINE
 from docmart.plans.importer import Importer
 from docmart.queries import schemas as schema_queries
 from docmart.schemas import artifacts, catalog
-from docmart.schemas.to_layout import layout_from_xsd
+from docmart.schemas.dialects import SQLITE
+from docmart.schemas.sql_scripts import sql_scripts
+from docmart.schemas.to_layout import layout_from_file, layout_from_xsd, relational_models
 from docmart.sources.tables import read_table
-from docmart.sources.xml_records import parse_xml
+from docmart.sources.xml_records import local_name, parse_xml
 from docmart.sources.xsd_declarations import SchemaReader
+from docmart.sources.xsd_files import SchemaFault
 from tests.support import schema_model
 from tests.support.results import as_files, assert_same_rows, table_rows
 from tests.support.samples import export, list_schema, requisition, schema
@@ -34,6 +38,64 @@ def test_built_in_layouts_are_what_their_schemas_declare(spark, sample_dir, feed
     assert layout_from_xsd(spark, xsd) == layout
 
 
+def test_the_slide_layout_is_what_its_schema_declares(spark, sample_dir):
+    [row] = [row for row in table_rows(sample_dir, "schema_set_files") if row["feed"] == "slide"]
+    assert layout_from_xsd(spark, row["content"]) == SLIDE_FEED
+
+
+def test_a_schema_that_could_lose_values_is_refused_with_its_reason(spark):
+    nested = """<xs:complexType name="N">
+        <xs:all><xs:element name="Sub" type="N"/></xs:all></xs:complexType>"""
+    bodies = {
+        ("recursive", "N can contain itself"): nested,
+        ("unresolved", "type N in the schema"): "",
+        ("missing_file", "n.xsd"): '<xs:include schemaLocation="./n.xsd"/>',
+    }
+    texts = [schema(f'{body}<xs:element name="Node" type="N"/>') for body in bodies.values()]
+    for fault, text in zip(bodies, texts):
+        with pytest.raises(SchemaFault, match=": ".join(fault)):
+            layout_from_xsd(spark, text)
+    files = spark.createDataFrame(enumerate([*texts, list_schema("")]), ["schema_id", "content"])
+    assert_same_rows(catalog.read_faults(files), [(no, *fault) for no, fault in enumerate(bodies)])
+
+
+def test_a_schema_of_two_files_is_imported_in_full(spark, store, tmp_path):
+    (tmp_path / "shared parts").mkdir()
+    (tmp_path / "main.xsd").write_text(schema("""
+        <xs:include schemaLocation="shared parts/box.xsd"/><xs:element name="Box" type="B"/>"""))
+    (tmp_path / "shared parts" / "box.xsd").write_text(schema("""
+        <xs:include schemaLocation="../main.xsd"/><xs:complexType name="B"><xs:sequence>
+          <xs:element name="Size" type="xs:int" maxOccurs="3"/>
+        </xs:sequence></xs:complexType>"""))
+    importer = Importer(store, layout_from_file(spark, f"{tmp_path}/main.xsd"))
+    importer.import_files(as_files(spark, "<Box><Size>4</Size><Size>05</Size></Box>"))
+    assert importer.layout.names == ["Box", "BoxSize"]
+    assert_same_rows(store.read("BoxSize").select("parent_id", "size"), [(1, 4), (1, 5)])
+
+
+def test_every_numeric_type_is_checked_by_value_around_its_bounds(spark):
+    types = """int long integer positiveInteger nonNegativeInteger short byte unsignedByte
+               unsignedShort unsignedInt unsignedLong decimal float double""".split()
+    bounds = dict.fromkeys(types, (5, 100))
+    bounds |= dict.fromkeys(["negativeInteger", "nonPositiveInteger"], (-100, -5))
+    attributes = "".join(
+        f'<xs:attribute name="{name}"><xs:simpleType><xs:restriction base="xs:{name}">'
+        f'<xs:minInclusive value="{low}"/><xs:maxInclusive value="{high}"/>'
+        "</xs:restriction></xs:simpleType></xs:attribute>"
+        for name, (low, high) in bounds.items()
+    )
+    sizes = (4, 5, 10, 99, 100, 101, 70000, 2**64 - 1)
+    values = [sign * size for sign in (1, -1) for size in sizes]
+    expected = [
+        (f'<List><Entry {name}="{value}"/></List>', low <= value <= high)
+        for name, (low, high) in bounds.items()
+        for value in values
+    ]
+    files = as_files(spark, *(document for document, _ in expected))
+    gated = gate_documents(files, layout_from_xsd(spark, list_schema(attributes)), ["content"])
+    assert_same_rows(gated.selectExpr("content", "reason IS NULL"), expected)
+
+
 @pytest.mark.parametrize("xsd", ["<xs:schema", schema("")])
 def test_a_schema_without_tables_is_refused(spark, xsd):
     with pytest.raises(ValueError):
@@ -47,7 +109,7 @@ def test_a_layout_needs_parents_first_and_distinct_names():
             Layout(tables)
 
 
-def test_references_groups_extensions_and_recursion_are_read():
+def test_references_groups_and_extensions_are_read():
     reader = SchemaReader(schema("""
         <xs:element name="note" type="xs:int"/>
         <xs:attributeGroup name="Marks"><xs:attribute name="mark"/></xs:attributeGroup>
@@ -59,7 +121,7 @@ def test_references_groups_extensions_and_recursion_are_read():
         </xs:simpleContent></xs:complexType>
         <xs:complexType name="Base"><xs:attributeGroup ref="Marks"/></xs:complexType>
         <xs:complexType name="Part"><xs:complexContent><xs:extension base="Base"><xs:sequence>
-          <xs:group ref="Either"/><xs:element name="part" type="Part" minOccurs="0"/>
+          <xs:group ref="Either"/>
         </xs:sequence></xs:extension></xs:complexContent></xs:complexType>
         <xs:element name="part" type="Part"/>"""))
     found = [
@@ -70,7 +132,7 @@ def test_references_groups_extensions_and_recursion_are_read():
         ("part", None, True, False),
         ("part/mark", "string", False, False),
         ("part/note", "int", True, True),
-        ("part/price", "decimal", False, True),
+        ("part/price", "string", False, True),
     ]
 
 
@@ -130,15 +192,14 @@ def test_generated_views_and_document_types_work(spark, sample_dir, store):
 
 
 def test_generated_scripts_enforce_keys_and_checks(spark, sample_dir):
-    """SQLite reads the same syntax, but for the name of its length function and unbounded text."""
-    for scripts in schema_queries.schema_sql_scripts(spark, sample_dir).collect():
+    schemas = catalog.read_declarations(read_table(spark, sample_dir, "schema_files"))
+    for scripts in sql_scripts(relational_models(schemas), SQLITE).collect():
         with closing(sqlite3.connect(":memory:")) as database:
-            database.create_function("LEN", 1, lambda text: len(text) if text else text)
             database.execute("PRAGMA foreign_keys = ON")
-            database.executescript(scripts.create_script.replace("(MAX)", ""))
-            if "[RootItem]" in scripts.create_script:
+            database.executescript(scripts.create_script)
+            if '"RootItem"' in scripts.create_script:
                 insert = "INSERT INTO RootItem VALUES (?, ?, ?, NULL, ?, ?, NULL, 0, '2024-01-01')"
-                database.execute("INSERT INTO Root VALUES (1)")
+                database.execute("INSERT INTO Root VALUES (1, NULL)")
                 database.execute(insert, (2, 1, "i1", "AB", 5))
                 for refused in [(9, "i2", "AB", 5), (1, "i1", "AB", 5), (1, "i2", "A", 5)]:
                     with pytest.raises(sqlite3.IntegrityError):
@@ -147,6 +208,20 @@ def test_generated_scripts_enforce_keys_and_checks(spark, sample_dir):
             assert database.execute("SELECT name FROM sqlite_master").fetchall() == []
 
 
+def test_sql_server_gets_no_key_on_a_column_that_it_cannot_index(spark, sample_dir):
+    keys = []
+    for scripts in schema_queries.schema_sql_scripts(spark, sample_dir).collect():
+        for table in scripts.create_script.split("CREATE TABLE"):
+            types = dict(re.findall(r"(?m)^    (\S+) (.*?),?$", table))
+            for key in re.findall(r"CREATE UNIQUE INDEX .* \((.*)\);", table):
+                keys.append([types[column] for column in key.split(", ")])
+    hashed = [key for key in keys if key[0].endswith("AS binary(32))) PERSISTED")]
+    assert hashed and len(keys) == len(list(schema_model.schema_unique_constraints(sample_dir)))
+    for key in (key for key in keys if key not in hashed):
+        assert all(column.endswith("NOT NULL") and "max" not in column for column in key)
+        assert sum(map(int, re.findall(r"nvarchar\((\d+)", str(key)))) <= 850
+
+
 def test_the_model_has_every_table_and_column_of_the_catalog(spark, data_dir):
     model = schema_queries.generate_schema_model(spark, data_dir)
     counts = dict(model.groupBy("kind").count().collect())
@@ -156,19 +231,42 @@ def test_the_model_has_every_table_and_column_of_the_catalog(spark, data_dir):
     assert model.select("schema_id", "kind", "name").distinct().count() == sum(counts.values())
 
 
-def test_example_documents_show_every_table_and_value_once(spark, data_dir):
+def test_example_documents_show_each_declaration_once_but_for_other_branches(spark, data_dir):
     def paths(element, above=""):
-        yield above + element.tag
-        yield from (f"{above}{element.tag}/@{name}" for name in element.keys())
+        path = above + local_name(element.tag)
+        yield from (path, *(f"{path}/@{local_name(name)}" for name in element.keys()))
         for child in element:
-            yield from paths(child, f"{above}{element.tag}/")
+            yield from paths(child, f"{path}/")
 
     examples = schema_queries.schema_example_documents(spark, data_dir).collect()
-    shown = [
-        (row.schema_id, path) for row in examples for path in paths(parse_xml(row.example_xml))
-    ]
-    declared = [*schema_model.schema_tables(data_dir), *schema_model.schema_value_types(data_dir)]
-    assert sorted(shown) == sorted({row[:2] for row in declared})
+    roots = [(row.schema_id, parse_xml(row.example_xml)) for row in examples]
+    shown = [(schema_id, path) for schema_id, root in roots for path in paths(root)]
+    listed = [*schema_model.schema_tables(data_dir), *schema_model.schema_value_types(data_dir)]
+    declared = {row[:2] for row in listed}
+    contents = {row["schema_id"]: row["content"] for row in table_rows(data_dir, "schema_files")}
+    assert len(shown) == len(set(shown)) and set(shown) <= declared
+    assert all("choice" in contents[schema_id] for schema_id, _ in declared - set(shown))
+    for schema_id, root in roots:
+        namespace = parse_xml(contents[schema_id]).get("targetNamespace") or ""
+        assert root.tag.rpartition("}")[0][1:] == namespace
+
+
+def test_an_example_has_its_namespace_one_branch_and_an_allowed_value(spark):
+    xsd = list_schema("""
+        <xs:choice>
+          <xs:sequence><xs:element name="A" form="qualified"/><xs:element name="B"/></xs:sequence>
+          <xs:element name="C"><xs:complexType><xs:attribute name="d"/></xs:complexType>
+          </xs:element>
+        </xs:choice>
+        <xs:attribute name="kind"><xs:simpleType><xs:restriction base="xs:string">
+          <xs:enumeration value="H&amp;E"/>
+        </xs:restriction></xs:simpleType></xs:attribute>""")
+    qualified = xsd.replace("<xs:schema", '<xs:schema targetNamespace="urn:lab"')
+    files = spark.createDataFrame([(1, qualified)], ["schema_id", "content"])
+    assert artifacts.example_documents(catalog.read_declarations(files)).head().example_xml == (
+        '<n1:List xmlns:n1="urn:lab">'
+        '<Entry kind="H&amp;E"><n1:A>text</n1:A><B>text</B></Entry></n1:List>'
+    )
 
 
 def test_the_example_for_a_feed_passes_its_gate(spark, sample_dir):
@@ -176,7 +274,8 @@ def test_the_example_for_a_feed_passes_its_gate(spark, sample_dir):
     examples = artifacts.example_documents(catalog.read_declarations(files))
     documents = examples.selectExpr("schema_id AS file_id", "example_xml AS content")
     [gated] = gate_documents(documents, ITEM_FEED).collect()
-    assert (gated.reason, len(gated.records)) == (None, len(ITEM_FEED.tables))
+    shown = [ITEM_FEED.tables[record.table_no].element for record in gated.records]
+    assert (gated.reason, shown) == (None, ["Root", "Item", "Tag", "State", "Open"])
 
 
 def test_documents_are_imported_by_their_own_schemas(spark, store):
