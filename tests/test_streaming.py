@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from docmart.queries import sql, streams
-from docmart.sources.store import Store
 from docmart.streaming import batches
 from tests.support import export_model
 from tests.support.results import assert_same_rows, rows_of, run_sql
