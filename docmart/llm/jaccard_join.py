@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from docmart.llm.batches import each_list, map_groups, map_portions, packed, run_bounds, run_sums
 from docmart.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, annotated, keyed_texts
-from docmart.llm.token_census import private_token_counts
 from docmart.llm.words import Words, as_binary, mixed, ngrams
 from docmart.llm.workspace import Workspace
 from docmart.operators.graphs import connected_components
@@ -93,8 +92,9 @@ def link_similar(
         profiles = work.save(map_portions(texts, partial(_profiles, similarity), schema).distinct())
         linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
         sets = work.save(_distinct_sets(linkable))
-        contenders = work.save(_contenders(texts, sets, similarity, work))
-        groups = work.save(_groups(contenders, group_size, work))
+        contenders = work.save(_contenders(texts, sets, similarity))
+        token_sets = work.save(_with_tokens(contenders, texts, similarity))
+        groups = work.save(_groups(token_sets, group_size, work))
         links = work.save(_links(groups, _group_pairs(groups, similarity, work), similarity))
         classes = lookup(linkable, _classes(sets, links), ["set_key"]).unionByName(
             profiles.where("doc_id IS NULL OR n_shingles = 0"), allowMissingColumns=True
@@ -138,30 +138,41 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _contenders(
-    texts: DataFrame, sets: DataFrame, similarity: _Similarity, work: Workspace
-) -> DataFrame:
-    """``set_key``, ``copies`` and ``tokens`` of the sets that may be similar to another one."""
+def _contenders(texts: DataFrame, sets: DataFrame, similarity: _Similarity) -> DataFrame:
+    """The sets that have few enough tokens of their own to be similar to another one.
+
+    Counting them in only a part of the token space gives a lower bound, which clears most sets.
+    """
+    share = 2.5 * float(1 - similarity.threshold) + 0.01
 
-    def owned_tokens(portion: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def owned_tokens(portion: pa.RecordBatch) -> dict[str, np.ndarray]:
         tokens, bounds = _token_sets(similarity, portion["text"])
-        return tokens, np.repeat(run_sums(tokens, bounds), np.diff(bounds))
+        owners = np.repeat(run_sums(tokens, bounds), np.diff(bounds))
+        counted = (tokens & 0xFF) < share * 256
+        return {"token": tokens[counted], "owner": owners[counted]}
+
+    private = (
+        map_portions(texts, owned_tokens, "token long, owner long")
+        .groupBy("token")
+        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
+        .where("owner = last_owner")
+        .groupBy("owner")
+        .count()
+    )
+    return (
+        sets.join(private, "owner", "left")
+        .where(F.coalesce("count", F.lit(0)) <= similarity.spare(F.col("n_shingles")))
+        .select(*DOCUMENT, "set_key", "copies")
+    )
+
 
-    def with_tokens(portion: pa.RecordBatch) -> dict[str, object]:
+def _with_tokens(sets: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
+    def shingled(portion: pa.RecordBatch) -> dict[str, object]:
         tokens = packed(*_token_sets(similarity, portion["text"]))
         return {"set_key": portion["set_key"], "copies": portion["copies"], "tokens": tokens}
 
-    # Counting only a part of the token space gives a lower bound, which clears most sets already.
-    share = min(1.0, 2.5 * float(1 - similarity.threshold) + 0.01)
-    total = sets.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0
-    private = private_token_counts(texts, owned_tokens, total, share)
-    undecided = work.save(
-        lookup(sets, private, ["owner"])
-        .where(F.coalesce("n_private", F.lit(0)) <= similarity.spare(F.col("n_shingles")))
-        .select(*DOCUMENT, "set_key", "copies")
-    )
-    chosen = texts.join(undecided, DOCUMENT).distinct()
-    return map_portions(chosen, with_tokens, "set_key binary, copies long, tokens array<long>")
+    chosen = texts.join(sets, DOCUMENT).distinct()
+    return map_portions(chosen, shingled, "set_key binary, copies long, tokens array<long>")
 
 
 def _groups(sets: DataFrame, group_size: int, work: Workspace) -> DataFrame:
