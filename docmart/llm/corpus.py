@@ -34,7 +34,16 @@ def whole_text() -> Column:
 def joined(docs: DataFrame, results: DataFrame) -> DataFrame:
     """The shelved rows of ``docs``, each beside its row of ``results`` or beside nulls."""
     rows = shelved(docs, "doc_id", "text").withColumn("text_key", _text_key())
-    return lookup(rows, results, DOCUMENT)
+    return lookup(rows, hashed(results), DOCUMENT)
+
+
+def hashed(results: DataFrame) -> DataFrame:
+    """Mark per-document results for a join with the texts.
+
+    They grow with the corpus, so they are never broadcast. But they are small beside the texts of
+    their partition, which can thus stream past a hash table instead of being sorted.
+    """
+    return results.hint("shuffle_hash")
 
 
 def annotated(docs: DataFrame, results: DataFrame, /, **added: Column) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmart.llm.batches import each_list, map_groups, map_portions, packed, run_bounds, run_sums
-from docmart.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, annotated, keyed_texts
+from docmart.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, annotated, hashed, keyed_texts
 from docmart.llm.words import Words, as_binary, mixed, ngrams
 from docmart.llm.workspace import Workspace
 from docmart.operators.graphs import connected_components
@@ -171,7 +171,7 @@ def _with_tokens(sets: DataFrame, texts: DataFrame, similarity: _Similarity) ->
         tokens = packed(*_token_sets(similarity, portion["text"]))
         return {"set_key": portion["set_key"], "copies": portion["copies"], "tokens": tokens}
 
-    chosen = texts.join(sets, DOCUMENT).distinct()
+    chosen = texts.join(hashed(sets), DOCUMENT).distinct()
     return map_portions(chosen, shingled, "set_key binary, copies long, tokens array<long>")
 
 

@@ -26,7 +26,7 @@ from docmart.llm.batches import (
     taken,
     unpacked,
 )
-from docmart.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, joined, keyed_texts, unshelved
+from docmart.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, hashed, joined, keyed_texts, unshelved
 from docmart.llm.words import Words, ngrams
 from docmart.llm.workspace import Workspace
 from docmart.operators.frames import union_all, with_columns_once
@@ -143,7 +143,7 @@ def _leaves(texts: DataFrame, min_words: int, work: Workspace) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set("anchor").alias("anchors"))
     )
-    suspects = texts.join(wanted, "doc_id").distinct()
+    suspects = texts.join(hashed(wanted), "doc_id").distinct()
     return work.save(map_portions(suspects, partial(_leaf_rows, min_words), _LEAF_SCHEMA))
 
 
