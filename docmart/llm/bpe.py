@@ -34,7 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NO_MERGE = np.iinfo(np.int32).max
 _MAX_SHARED_WORD_BYTES = 32
 # A replay visits each merge once, so it pays to give it more words than other steps get.
-_PORTION_BYTES = 8 * 1024 * 1024
+_PORTION_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
