@@ -23,6 +23,8 @@ from docmart.functions.arrays import constant, first_case
 from docmart.functions.dates import JSON_TIMESTAMPS
 from docmart.operators.frames import shuffle_partitions
 
+# A whole table of up to this many rows is one slice, which saves looking for cuts.
+_ROWS_WITHOUT_CUTS = 50_000
 _MIN_SLICES = 32
 _SAMPLES_PER_SLICE = 8
 _IDS_PER_TASK = 2**33
@@ -35,18 +37,16 @@ class Totalled(NamedTuple):
 
 def sums_before(rows: DataFrame, order: Sequence[str], **amounts: Column) -> Totalled:
     """Add, per keyword, the sum of an integer amount over all earlier rows of the DataFrame."""
-    cuts = _Cuts(rows, [], order)
-    sliced = cuts.assign(rows)
-    sums = (F.coalesce(F.sum(amount), F.lit(0)).alias(name) for name, amount in amounts.items())
-    per_slice = {row["_slice"]: row for row in sliced.groupBy("_slice").agg(*sums).collect()}
-    earlier_in_slice = _earlier(["_slice"], order)
-    columns, totals = {}, {}
-    for name, amount in amounts.items():
-        sizes = [per_slice[no][name] if no in per_slice else 0 for no in range(cuts.count + 1)]
-        *offsets, totals[name] = accumulate(sizes, initial=0)
-        offset = F.get(constant(offsets, "array<bigint>"), "_slice")
-        columns[name] = offset + F.coalesce(F.sum(amount).over(earlier_in_slice), F.lit(0))
-    return Totalled(sliced.withColumns(columns).drop("_slice"), totals)
+    sums = [F.coalesce(F.sum(amount), F.lit(0)).alias(name) for name, amount in amounts.items()]
+    count, *overall = rows.agg(F.count("*"), *sums).head()
+    if count > _ROWS_WITHOUT_CUTS:
+        summed = _sums_by_slice(rows, order, amounts, sums)
+    else:
+        # Spark warns of a window over a constant, as it cannot know that the rows are few.
+        earlier = _earlier([F.xxhash64(*order) % 1], order)
+        running = {name: F.sum(amount).over(earlier) for name, amount in amounts.items()}
+        summed = rows.withColumns({name: F.zeroifnull(value) for name, value in running.items()})
+    return Totalled(summed, dict(zip(amounts, overall)))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -92,6 +92,22 @@ def concatenation(text: str, order: Sequence[str]) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "").alias(text)
 
 
+def _sums_by_slice(
+    rows: DataFrame, order: Sequence[str], amounts: dict[str, Column], sums: list[Column]
+) -> DataFrame:
+    cuts = _Cuts(rows, [], order)
+    sliced = cuts.assign(rows)
+    per_slice = {row["_slice"]: row for row in sliced.groupBy("_slice").agg(*sums).collect()}
+    earlier_in_slice = _earlier(["_slice"], order)
+    columns = {}
+    for name, amount in amounts.items():
+        sizes = [per_slice[no][name] if no in per_slice else 0 for no in range(cuts.count + 1)]
+        *offsets, _ = accumulate(sizes, initial=0)
+        offset = F.get(constant(offsets, "array<bigint>"), "_slice")
+        columns[name] = offset + F.coalesce(F.sum(amount).over(earlier_in_slice), F.lit(0))
+    return sliced.withColumns(columns).drop("_slice")
+
+
 class _Fold(NamedTuple):
     """An associative aggregate in the three forms that a sliced scan needs."""
 
@@ -143,7 +159,7 @@ def _scan(
     )
 
 
-def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+def _earlier(keys: Sequence[Column | str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

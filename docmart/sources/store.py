@@ -197,8 +197,10 @@ class Store:
 
     def write_table(self, name: str, write: str, change: Change) -> None:
         """Write the files of one change. They count for nothing until ``commit`` lists them."""
-        folder = f"{self.root}/{name}/{write}"
-        rows = change.rows.orderBy(change.sorted_by) if change.sorted_by else change.rows
+        folder, rows = f"{self.root}/{name}/{write}", change.rows
+        if change.sorted_by:
+            # A sort samples its input first. After a shuffle, that does not compute it twice.
+            rows = rows.hint("rebalance").orderBy(change.sorted_by)
         rows.write.save(folder, change.format, **FORMAT_OPTIONS[change.format])
         self._own_folders.add(folder)
 

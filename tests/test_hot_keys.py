@@ -59,7 +59,9 @@ def test_a_rare_value_is_carried_across_slices_that_have_none(rows):
     assert_same_rows(result, rows_of(expected))
 
 
-def test_sums_run_over_the_whole_table(rows):
+@pytest.mark.parametrize("rows_without_cuts", [0, 6000])
+def test_sums_run_over_the_whole_table(rows, monkeypatch, rows_without_cuts):
+    monkeypatch.setattr(ordered, "_ROWS_WITHOUT_CUTS", rows_without_cuts)
     result, totals = ordered.sums_before(rows, ["id"], before=F.col("id"))
     assert totals == {"before": sum(range(6000))}
     assert_same_rows(
