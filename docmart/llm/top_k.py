@@ -24,6 +24,8 @@ _BUCKET_RATIO = 1.1
 _FOCUS_SHARE = 2 / 3
 # Bounds are widened by this share, so that rounding never prunes a tie.
 _SLACK = 1e-9
+# At most this many tasks get a copy of one block, and share the queries that reach it.
+_LANES = 64
 _INTEGERS = ("array<tinyint>", "array<smallint>", "array<int>", "array<bigint>")
 
 
@@ -146,10 +148,12 @@ def _search(
     """Each query's best ``k`` in each block within the reach of its batch of queries."""
     members = F.collect_list(F.struct("vec_id", "vector", "floor")).alias("queries")
     batches = queries.groupBy("batch").agg(members, F.max("reach").alias("reach"))
-    tiles = batches.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("reach") - 1))).join(
-        blocks.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batch_count - 1)))),
-        ["batch", "block"],
+    lanes = min(batch_count, _LANES)
+    visits = batches.selectExpr(
+        "queries", f"batch % {lanes} AS lane", "explode(sequence(0, reach - 1)) AS block"
     )
+    copies = blocks.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    tiles = visits.join(copies, ["lane", "block"])
     step, schema = partial(_search_tile, k, skip_own), f"query_id long, vec_id long, score {number}"
     return map_portions(tiles, step, schema, by="vectors", portion_bytes=1)
 
