@@ -23,13 +23,14 @@ APPLIED_FILES = "applied_files"
 _KEY = ["inst", "rekvnr"]
 # The latest change wins; then a file's record over a stored row; then the later one of these.
 _PRECEDENCE = ["changed_on", "from_file", "origin_id", "place_in_file"]
-_MAX_INCREMENTS = 16
+# The store's note of how many batches were appended since the last fold, and its limit.
+_INCREMENTS, _MAX_INCREMENTS = "current_increments", 16
 
 
 def current_requisitions(store: Store) -> DataFrame:
     """The current version of each key, with its number of ``versions``."""
     stored = store.read(CURRENT)
-    return _newest(stored) if len(store.folders(CURRENT)) > 1 else stored
+    return _newest(stored) if store.notes.get(_INCREMENTS) else stored
 
 
 def start_from_stored(store: Store, mart: Mart) -> None:
@@ -58,13 +59,12 @@ def upsert_files(store: Store, files: DataFrame) -> None:
         "file_id AS origin_id",
         "place_in_file",
     )
-    store.commit({
-        CURRENT: Append(_newest(_as_candidates(versions))),
-        APPLIED_FILES: Append(fresh.select("file_id")),
-    })
-    if len(store.folders(CURRENT)) > _MAX_INCREMENTS:
+    increments = store.notes.get(_INCREMENTS, 0) + 1
+    added = {CURRENT: _newest(_as_candidates(versions)), APPLIED_FILES: fresh.select("file_id")}
+    store.commit({name: Append(rows) for name, rows in added.items()}, {_INCREMENTS: increments})
+    if increments > _MAX_INCREMENTS:
         folded = {CURRENT: current_requisitions(store), APPLIED_FILES: store.read(APPLIED_FILES)}
-        store.commit({name: Replace(rows) for name, rows in folded.items()})
+        store.commit({name: Replace(rows) for name, rows in folded.items()}, {_INCREMENTS: 0})
 
 
 def _as_candidates(versions: DataFrame) -> DataFrame:

@@ -50,6 +50,8 @@ def test_an_upsert_writes_only_its_own_keys_until_they_are_folded(spark, store,
     upsert(5, "a", "b", "c")
     assert_same_rows(upsert(9, "a"), [("a", "p9", 2), ("b", "p5", 1), ("c", "p5", 1)])
     assert store.read_last_write(current_versions.CURRENT).count() == 1
+    store.compact()
+    assert current_versions.current_requisitions(store).count() == 3
     assert_same_rows(upsert(1, "a", "b"), [("a", "p9", 3), ("b", "p5", 2), ("c", "p5", 1)])
     assert len(store.folders(current_versions.CURRENT)) == 1
 
