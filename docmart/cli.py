@@ -18,7 +18,7 @@ from docmart.plans.publishing import publish_lasting_views
 from docmart.plans.service import Service
 from docmart.plans.statistics import STATISTICS
 from docmart.reports.views import publish_views
-from docmart.schemas import artifacts, catalog, corpus
+from docmart.schemas import artifacts, corpus
 from docmart.schemas.to_layout import layout_from_file
 from docmart.scratch import Scratch
 from docmart.session import open_session
@@ -135,7 +135,7 @@ def _model(options: argparse.Namespace) -> None:
     with Scratch(store.spark) as scratch:
         files = corpus.read_schema_folder(_existing(options.schemas), scratch)
         corpus.write_summaries(files, store)
-        examples = artifacts.example_documents(catalog.read_declarations(files))
+        examples = artifacts.example_documents(artifacts.resolved_schemas(files, scratch))
         store.commit({"example_documents": Replace(examples, "json")})
         _deliver(artifacts.write_models(files, store).groupBy("kind").count())
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from docmart.functions.arrays import constant
 from docmart.layout import Layout
 from docmart.operators.frames import union_all, with_columns_once
-from docmart.schemas.catalog import read_declarations
 from docmart.schemas.corpus import root_table_names
+from docmart.schemas.sets import read_sets
 from docmart.schemas.to_layout import map_layouts, relational_models
 from docmart.schemas.value_types import TYPED
 from docmart.schemas.view_sql import standard_views
@@ -65,17 +65,43 @@ def write_models(schema_files: DataFrame, store: Store) -> DataFrame:
 
     Tables and views are defined by Spark SQL statements, which run in this order. A
     'document_type' is a schema for Spark's XML reader. The other kinds are 'column',
-    'primary_key', 'foreign_key', 'unique_key' and 'check'.
+    'primary_key', 'foreign_key', 'unique_key' and 'check'. Includes and imports are followed within
+    the feed version; a schema that cannot be resolved there has only a 'fault'.
     """
     identity = ["feed", "feed_version", "schema_id"]
     with Scratch(store.spark) as scratch:
-        schemas = scratch.save(read_declarations(schema_files, identity))
+        schemas = resolved_schemas(schema_files, scratch)
         models = scratch.save(relational_models(schemas, root_table_names(schema_files)))
-        parts = union_all([_table_parts(models), _statements(models), _document_types(schemas)])
-        store.commit({MODEL: Replace(schemas.select(*identity).join(parts, "schema_id"))})
+        faults = schemas.where("fault IS NOT NULL").selectExpr(
+            "schema_id", "'fault' AS kind", "fault AS name", "detail AS definition"
+        )
+        parts = [_table_parts(models), _statements(models), _document_types(schemas), faults]
+        described = schema_files.select(*identity).join(union_all(parts), "schema_id")
+        store.commit({MODEL: Replace(described)})
     return store.read(MODEL).select(*identity, "kind", "name", "definition")
 
 
+def resolved_schemas(schema_files: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``declarations`` below each file's own global elements, or its ``fault`` and ``detail``.
+
+    Files read from a folder find each other by path, others by name in their feed version.
+    """
+    from_folder = "source_path" in schema_files.columns
+    path = "replace(source_path, '://', '/')" if from_folder else "file_name"
+    files = schema_files.selectExpr(
+        "schema_id AS xsd_id",
+        "'' AS feed" if from_folder else "concat_ws('/', feed, feed_version) AS feed",
+        f"{path} AS file_path",
+        "true AS is_main",
+        "content",
+    )
+    sets = read_sets(files, scratch).join(files.select("xsd_id", "file_path"), "xsd_id")
+    roots = "size(filter(declarations, d -> size(d.names) = 1 AND d.declared_in = file_path))"
+    own = "filter(declarations, d -> d.position[0] <= own_roots) AS declarations"
+    counted = with_columns_once(sets, own_roots=F.expr(roots))
+    return scratch.save(counted.selectExpr("xsd_id AS schema_id", "fault", "detail", own))
+
+
 def example_documents(schemas: DataFrame) -> DataFrame:
     """A skeleton document per global element, which shows each declaration once.
 

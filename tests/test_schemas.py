@@ -191,6 +191,23 @@ def test_generated_views_and_document_types_work(spark, sample_dir, store):
     assert (delivered["_rekvnr"], delivered.MATE[0].DIAG[0].SNOMEDKODE) == ("7", "M1")
 
 
+def test_a_model_follows_includes_within_its_feed_version_only(spark, store):
+    main = schema('<xs:include schemaLocation="t.xsd"/><xs:element name="Box" type="B"/>')
+    types = schema("""<xs:element name="Label" type="xs:int"/>
+        <xs:complexType name="B"><xs:attribute name="size" type="xs:short"/></xs:complexType>""")
+    rows = [(1, "f", 1, "m.xsd", main), (2, "f", 1, "t.xsd", types), (3, "f", 2, "m.xsd", main)]
+    names = ["schema_id", "feed", "feed_version", "file_name", "content"]
+    model = artifacts.write_models(spark.createDataFrame(rows, names), store)
+    assert_same_rows(
+        model.where("kind IN ('column', 'fault')").select("schema_id", "name", "definition"),
+        [
+            (1, "Box.size", "SMALLINT"),
+            (2, "Label.label", "BIGINT NOT NULL"),
+            (3, "missing_file", "t.xsd"),
+        ],
+    )
+
+
 def test_generated_scripts_enforce_keys_and_checks(spark, sample_dir):
     schemas = catalog.read_declarations(read_table(spark, sample_dir, "schema_files"))
     for scripts in sql_scripts(relational_models(schemas), SQLITE).collect():
