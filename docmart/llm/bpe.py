@@ -89,7 +89,8 @@ def encode(
 
     A null or empty text has no ids, and bytes that are not UTF-8 are kept as signs. Every row is
     encoded on its own, repeated or not; an empty table stays empty; other columns pass through
-    unless they are named like a result.
+    unless they are named like a result. Letters are those of the ``regex`` package, whose Unicode
+    tables may be newer than tiktoken's.
     """
     context = docs.sparkSession.sparkContext
     frequent = context.broadcast(_frequent_words(docs, vocabulary, shared_words))
