@@ -80,7 +80,7 @@ class Folder:
         """Those listed files that still have the size and the time with which they were listed."""
         now = "size_now bigint, time_now timestamp"
         seen = map_rows(files, self._size_and_time, ["source_path"], now, files.columns)
-        steady = seen.where("size_bytes = size_now AND modified_at <=> time_now")
+        steady = seen.where("size_bytes <=> size_now AND modified_at <=> time_now")
         return steady.select(files.columns)
 
     def read(self, files: DataFrame, path_column: str = "source_path") -> DataFrame:
@@ -122,7 +122,7 @@ class Folder:
     def _entries_in(self, folder: str) -> Iterator[dict]:
         if isinstance(self._files, fs.LocalFileSystem):
             with os.scandir(self._native(folder)) as found:
-                yield from ({"source_path": f"{folder}/{entry.name}"} for entry in found)
+                yield from (_named_entry(folder, entry.name) for entry in found)
         else:
             selector = fs.FileSelector(self._native(folder))
             yield from map(self._entry, self._files.get_file_info(selector))
@@ -181,3 +181,10 @@ class Folder:
         if not (path + "/").startswith(self.location + "/") or ".." in inside.split("/"):
             raise ValueError(f"{path} is not in {self.location}")
         return self._base + inside
+
+
+def _named_entry(folder: str, name: str) -> dict:
+    """A name that is not UTF-8 cannot be opened, so it is listed as a file that is unreadable."""
+    legible = os.fsencode(name).decode(errors="backslashreplace")
+    entry = {"source_path": f"{folder}/{legible}"}
+    return entry if legible == name else entry | {"file_name": legible, "is_folder": False}

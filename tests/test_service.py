@@ -1,5 +1,6 @@
 """The service on real folders: odd names, files that grow, faults, and a lost ledger."""
 
+import os
 import threading
 
 import pytest
@@ -28,6 +29,7 @@ def document(number):
 def test_the_watch_gives_every_file_its_outcome_across_a_restart(spark, store, inbox, monkeypatch):
     (inbox / "old").mkdir()
     contents = {"_a.xml": document(1), ".a.xml": document(2), "empty.xml": "", "cut.XML": "<DSET"}
+    contents[os.fsdecode("prøve.xml".encode("latin-1"))] = document(8)
     for name, text in (contents | {"notes.txt": "", "old/x.xml": document(9)}).items():
         (inbox / name).write_text(text)
     service = Service(Importer(store, EXPORT_FEED), Folder(spark, str(inbox)), settle_seconds=0)
@@ -41,7 +43,7 @@ def test_the_watch_gives_every_file_its_outcome_across_a_restart(spark, store, i
     assert_same_rows(
         importer.outcomes().select("file_name", "status"),
         [(name, "imported") for name in ("_a.xml", ".a.xml", "cut.XML")]
-        + [(name, "failed") for name in ("empty.xml", "cut.XML")],
+        + [(name, "failed") for name in ("empty.xml", "cut.XML", r"pr\xf8ve.xml")],
     )
     assert stored_codes(importer.mart()) == [("1", "M1"), ("2", "M2"), ("3", "M3")]
     assert len(importer.store.folders(OUTCOMES)) == 1
