@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docmart.llm.batches import each_list, map_groups, map_portions, packed, run_bounds, run_sums
+from docmart.llm.batches import (
+    each_list,
+    map_groups,
+    map_portions,
+    packed,
+    run_bounds,
+    run_sums,
+    taken,
+)
 from docmart.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, annotated, hashed, keyed_texts
 from docmart.llm.words import Words, as_binary, mixed, ngrams
 from docmart.llm.workspace import Workspace
@@ -28,8 +36,12 @@ from docmart.operators.lookups import lookup
 _SKETCH_SIZE = 9
 # A group is cut so that its members have about this many tokens in all, or fewer.
 _GROUP_TOKENS = 250_000
+# About this many sets of a family that is cut are compared with all of its parts.
+_PIVOTS = 16
+# If a group ``is_connected``, links lead from all of its members to the set that ``clan`` names.
 _GROUP_SCHEMA = (
-    "group long, members array<binary>, copies array<long>, union array<long>, bits binary"
+    "group long, clan binary, is_connected boolean, "
+    "members array<binary>, copies array<long>, union array<long>, bits binary"
 )
 
 
@@ -55,6 +67,12 @@ class _Group(NamedTuple):
     union: np.ndarray
     bits: np.ndarray
 
+    @classmethod
+    def of(cls, members: np.ndarray, copies: np.ndarray, sets: list[np.ndarray]) -> "_Group":
+        tokens = np.sort(np.concatenate(sets))
+        union = tokens[run_bounds(tokens)[:-1]]
+        return cls(members, copies, union, np.array([_as_bits(each, union) for each in sets]))
+
     def columns(self, tokens: np.ndarray) -> np.ndarray:
         """Each member's bits for these places in the union, as 64-bit words."""
         held = self.bits[:, tokens >> 3] & (128 >> (tokens & 7)).astype(np.uint8)
@@ -64,7 +82,11 @@ class _Group(NamedTuple):
 
 
 def link_similar(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, group_size: int = 512
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    group_size: int = 512,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link all documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -76,12 +98,15 @@ def link_similar(
        group stores its token union; the unions are the rows of the token-group matrix.
     3. Each set probes the matrix with its rarest tokens, which names the groups it may overlap.
     4. Its overlap with such a group's union bounds its similarity to every member. Only if that
-       bound reaches the threshold is the group opened. Links are counted there, not listed.
+       bound reaches the threshold is the group opened. Only spanning links leave the task.
+
+    A large family of near copies makes many groups. Those that are connected to the same pivot are
+    one class already and never meet, so such a family costs linear time. ``count_links`` gives that
+    up to add ``n_links``: the other documents linked to this one directly, copies included.
 
-    Returns ``docs`` with ``n_shingles``, ``n_links`` (the other documents linked to it directly,
-    copies included) and ``component_id``, the smallest id that links lead to, its own included. A
-    text that is null or has no words, and a row without an id, is linked to nothing. See
-    ``docmart.llm.corpus`` for repeated rows and other columns.
+    Returns ``docs`` with ``n_shingles`` and ``component_id``, the smallest id that links lead to,
+    its own included. A text that is null or has no words, and a row without an id, is linked to
+    nothing. See ``docmart.llm.corpus`` for repeated rows and other columns.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -94,9 +119,12 @@ def link_similar(
         sets = work.save(_distinct_sets(linkable))
         contenders = work.save(_contenders(texts, sets, similarity))
         token_sets = work.save(_with_tokens(contenders, texts, similarity))
-        groups = work.save(_groups(token_sets, group_size, work))
+        families = work.save(_families(token_sets))
+        parts = _partitioned(token_sets, families, group_size, pivots=not count_links)
+        step = partial(_packed_groups, similarity)
+        groups = work.save(map_groups(parts, "part", step, _GROUP_SCHEMA, group_size))
         links = work.save(_links(groups, _group_pairs(groups, similarity, work), similarity))
-        classes = lookup(linkable, _classes(sets, links), ["set_key"]).unionByName(
+        classes = lookup(linkable, _classes(sets, links, count_links), ["set_key"]).unionByName(
             profiles.where("doc_id IS NULL OR n_shingles = 0"), allowMissingColumns=True
         )
         results = work.keep(classes.drop("owner", "set_key"))
@@ -105,7 +133,7 @@ def link_similar(
         results,
         n_shingles=F.col("n_shingles"),
         component_id=F.coalesce("component_id", F.col("doc_id").cast("long")),
-        n_links=F.coalesce("n_links", F.lit(0)),
+        **({"n_links": F.coalesce("n_links", F.lit(0))} if count_links else {}),
     )
 
 
@@ -168,58 +196,91 @@ def _contenders(texts: DataFrame, sets: DataFrame, similarity: _Similarity) -> D
 
 def _with_tokens(sets: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
     def shingled(portion: pa.RecordBatch) -> dict[str, object]:
-        tokens = packed(*_token_sets(similarity, portion["text"]))
-        return {"set_key": portion["set_key"], "copies": portion["copies"], "tokens": tokens}
+        tokens = {"tokens": packed(*_token_sets(similarity, portion["text"]))}
+        return {name: portion[name] for name in ("set_key", "copies", "doc_id")} | tokens
 
-    chosen = texts.join(hashed(sets), DOCUMENT).distinct()
-    return map_portions(chosen, shingled, "set_key binary, copies long, tokens array<long>")
+    schema = "set_key binary, copies long, doc_id long, tokens array<long>"
+    return map_portions(texts.join(hashed(sets), DOCUMENT).distinct(), shingled, schema)
 
 
-def _groups(sets: DataFrame, group_size: int, work: Workspace) -> DataFrame:
-    """Partition the sets by a min-hash, and cut large parts.
+def _families(sets: DataFrame) -> DataFrame:
+    """The ``traits`` of each set and its ``family``, a min-hash that its near copies share.
 
-    The min-hash is the smallest token that about as many sets hold as hold the set's other small
-    tokens. That passes over its edits, which would part it from its kin, and over stock phrases,
-    which would lump it with strangers.
+    A token is typical of a set if about as many sets hold it as hold the set's other small tokens.
+    That passes over its edits, which would part it from its kin, and over stock phrases, which
+    would lump it with strangers. A set that has lost its family's smallest token takes that from
+    the sets which hold its own.
     """
-    smallest = F.explode(F.slice("tokens", 1, _SKETCH_SIZE)).alias("token")
-    sketches = sets.select("set_key", F.size("tokens").alias("size"), smallest)
+    traits = F.expr("struct(-copies AS rarity, doc_id, set_key, size(tokens) AS size) AS traits")
+    sketches = sets.select(traits, F.explode(F.slice("tokens", 1, _SKETCH_SIZE)).alias("token"))
     usual = F.get(F.sort_array("sketch.count"), (F.size("sketch") / 2).cast("int"))
     typical = F.filter("sketch", lambda t: (t["count"] * 2 > usual) & (t["count"] < usual * 2))
-    families = work.save(
+    marked = (
         lookup(sketches, sketches.groupBy("token").count(), ["token"])
-        .groupBy("set_key", "size")
+        .groupBy("traits")
         .agg(F.collect_list(F.struct("token", "count")).alias("sketch"))
-        .select("set_key", "size", F.array_min(typical["token"]).alias("family"))
+        .select("traits", typical["token"].alias("typical"))
+    )
+    claims = marked.selectExpr("array_min(typical) AS family", "explode(typical) AS token")
+    smallest = claims.groupBy("token").agg(F.min("family").alias("family"))
+    own = marked.selectExpr("traits", "array_min(typical) AS token")
+    return lookup(own, smallest, ["token"]).drop("token")
+
+
+def _partitioned(sets: DataFrame, families: DataFrame, group_size: int, pivots: bool) -> DataFrame:
+    """Add ``part``: a family, or a share of one that is too large.
+
+    With ``pivots``, a cut family's likely original and a few of its other sets are also guests in
+    all of its other parts.
+    """
+    fullness = F.greatest(F.count("*") / group_size, F.sum("traits.size") / _GROUP_TOKENS)
+    cuts = families.groupBy("family").agg(
+        F.ceil(fullness).alias("parts"),
+        F.expr(f"ceil(count(*) / {_PIVOTS}) AS sets_per_pivot"),
+        F.min("traits").alias("original"),
+    )
+    stands_out = F.expr("traits = original OR pmod(xxhash64(traits), sets_per_pivot) = 0")
+    placed = lookup(families, cuts, ["family"]).withColumns({
+        "home": F.pmod(F.xxhash64("traits.set_key"), "parts"),
+        "is_pivot": F.lit(pivots) & (F.col("parts") > 1) & stands_out,
+    })
+    visits = placed.selectExpr("*", "explode(if(is_pivot, sequence(0, parts - 1), array(home))) no")
+    roles = ["xxhash64(family, no) AS part", "is_pivot", "no <> home AS is_guest"]
+    return sets.join(visits.selectExpr("traits.set_key", *roles), "set_key")
+
+
+def _packed_groups(similarity: _Similarity, portion: pa.RecordBatch) -> dict[str, object]:
+    """The groups of each part: one for each pivot that sets are connected to, one for the rest."""
+    pivots_first = [("part", "ascending"), ("is_pivot", "descending"), ("set_key", "ascending")]
+    portion = portion.sort_by(pivots_first)
+    parts, keys, copies, is_pivot, is_guest = (
+        portion[name].to_numpy(zero_copy_only=False)
+        for name in ("part", "set_key", "copies", "is_pivot", "is_guest")
     )
-    parts = F.ceil(F.greatest(F.count("*") / group_size, F.sum("size") / _GROUP_TOKENS))
-    cut = lookup(families, families.groupBy("family").agg(parts.alias("parts")), ["family"])
-    group = F.xxhash64("family", F.pmod(F.xxhash64("set_key"), "parts"))
-    members = sets.join(cut.select("set_key", group.alias("group")), "set_key")
-    return map_groups(members, "group", _packed_groups, _GROUP_SCHEMA, portion_rows=group_size)
-
-
-def _packed_groups(portion: pa.RecordBatch) -> dict[str, object]:
-    groups = portion["group"].to_numpy()
-    bounds, sets = run_bounds(groups), each_list(portion["tokens"])
-    unions, matrices = [], []
-    for start, end in pairwise(bounds.tolist()):
-        tokens = np.sort(np.concatenate(sets[start:end]))
-        unions.append(tokens[run_bounds(tokens)[:-1]])
-        matrices.append(b"".join(_as_bits(member, unions[-1]) for member in sets[start:end]))
-    return {
-        "group": groups[bounds[:-1]],
-        "members": packed(portion["set_key"], bounds),
-        "copies": packed(portion["copies"], bounds),
-        "union": unions,
-        "bits": matrices,
-    }
-
-
-def _as_bits(tokens: np.ndarray, union: np.ndarray) -> bytes:
+    sets, found = each_list(portion["tokens"]), []
+
+    def group_of(rows: np.ndarray) -> _Group:
+        return _Group.of(keys[rows], copies[rows], [sets[row] for row in rows])
+
+    for start, end in pairwise(run_bounds(parts).tolist()):
+        rows, pivot_of = np.arange(start, end), np.full(end - start, -1)
+        if is_pivot[start]:
+            whole = group_of(rows)
+            roots = rows[_first_rows(_linked(whole, whole, similarity))[0]]
+            pivot_of = np.where(is_pivot[roots], roots, -1)
+        at_home = ~is_guest[rows]
+        for no, pivot in enumerate(sorted(set(pivot_of[at_home].tolist()))):
+            group = group_of(rows[at_home & (pivot_of == pivot)])
+            clan = keys[pivot] if pivot >= 0 else group.members[0]
+            found.append((parts[start] ^ no, clan, pivot >= 0, *group[:3], group.bits.tobytes()))
+    names = ("group", "clan", "is_connected", *_Group._fields)
+    return {name: [row[no] for row in found] for no, name in enumerate(names)}
+
+
+def _as_bits(tokens: np.ndarray, union: np.ndarray) -> np.ndarray:
     held = np.zeros(len(union), bool)
     held[np.searchsorted(union, tokens)] = True
-    return np.packbits(held).tobytes()
+    return np.packbits(held)
 
 
 def _bit_counts(bits: np.ndarray) -> np.ndarray:
@@ -235,7 +296,7 @@ def _unpacked_groups(portion: pa.RecordBatch, prefix: str = "") -> list[_Group]:
 
 
 def _group_pairs(groups: DataFrame, similarity: _Similarity, work: Workspace) -> DataFrame:
-    """``group`` and ``other_group``, for different groups that may hold a pair of similar sets.
+    """``group`` and ``other_group``, for groups of different clans that may hold similar sets.
 
     With tokens ordered by the number of groups that hold them, two similar sets share one of the
     first tokens of each: one more than the other may lack.
@@ -248,10 +309,16 @@ def _group_pairs(groups: DataFrame, similarity: _Similarity, work: Workspace) ->
         .agg(F.sort_array(F.collect_list(F.struct("count", "token", "place"))).alias("shared"))
         .select("group", F.col("shared.place").alias("shared"))
     )
-    step, schema = partial(_probes, similarity), "group long, token long"
+    step, schema = partial(_probes, similarity), "group long, clan binary, token long"
     probes = work.save(map_portions(groups.join(columns, "group"), step, schema, by="union"))
-    meetings = probes.join(probes.toDF("other_group", "token"), "token")
-    return meetings.where("group < other_group").select("group", "other_group").distinct()
+    others = probes.toDF("other_group", "other_clan", "token")
+    return (
+        probes.join(others.drop("other_group").distinct(), "token")
+        .where("clan < other_clan")
+        .join(others, ["token", "other_clan"])
+        .select("group", "other_group")
+        .distinct()
+    )
 
 
 def _probes(similarity: _Similarity, portion: pa.RecordBatch) -> dict[str, object]:
@@ -263,18 +330,19 @@ def _probes(similarity: _Similarity, portion: pa.RecordBatch) -> dict[str, objec
             unshared = size - len(held)
             is_probe[held[: max(0, math.floor(similarity.spare(size)) + 1 - unshared)]] = True
         found.append(group.union[is_probe])
-    groups = np.repeat(portion["group"].to_numpy(), [len(tokens) for tokens in found])
-    return {"group": groups, "token": np.concatenate(found)}
+    rows = np.repeat(np.arange(len(found)), [len(tokens) for tokens in found])
+    return taken(portion, ["group", "clan"], rows) | {"token": np.concatenate(found)}
 
 
 def _links(groups: DataFrame, pairs: DataFrame, similarity: _Similarity) -> DataFrame:
     """Per pair of groups and linked set: its links there, and one set that it is connected to."""
-    within = groups.where("size(members) > 1").selectExpr("group", "group AS other_group")
+    within = groups.where("size(members) > 1 AND NOT is_connected").select("group", "group")
     others = groups.toDF(*(f"other_{name}" for name in groups.columns))
     tiles = pairs.union(within).join(groups, "group").join(others, "other_group")
     step = partial(_tile_links, similarity)
     schema = "set_key binary, connected_to binary, n_links long"
-    return map_portions(tiles.repartition("group", "other_group"), step, schema, by="union")
+    opened = map_portions(tiles.repartition("group", "other_group"), step, schema, by="union")
+    return opened.union(groups.where("is_connected").selectExpr("explode(members)", "clan", "NULL"))
 
 
 def _tile_links(similarity: _Similarity, portion: pa.RecordBatch) -> dict[str, list]:
@@ -321,14 +389,16 @@ def _first_rows(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = lowered[lowered]
 
 
-def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """``component_id`` and ``n_links`` by ``set_key``."""
+def _classes(sets: DataFrame, links: DataFrame, count_links: bool) -> DataFrame:
+    """``component_id``, and on request ``n_links``, by ``set_key``."""
     components = connected_components(links.select("set_key", "connected_to"))
-    placed = lookup(sets, components.toDF("set_key", "component"), ["set_key"]).withColumn(
-        "component", F.coalesce("component", "set_key")
-    )
+    placed = sets.join(components.toDF("set_key", "component"), "set_key", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "set_key"))
     firsts = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    classes = lookup(placed, firsts, ["component"])
+    if not count_links:
+        return classes.select("set_key", "component_id")
     counts = links.groupBy("set_key").agg(F.sum("n_links").alias("to_others"))
-    return lookup(lookup(placed, counts, ["set_key"]), firsts, ["component"]).selectExpr(
+    return classes.join(counts, "set_key", "left").selectExpr(
         "set_key", "component_id", "coalesce(to_others, 0) + copies - 1 AS n_links"
     )

@@ -112,7 +112,7 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document among those that share nine tenths of their 3-word shingles."""
     linked = link_similar(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    return linked.select("doc_id", "n_shingles", "component_id")
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

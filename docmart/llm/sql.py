@@ -65,10 +65,9 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT r.doc_id, l.other_id FROM reached r JOIN links l ON l.doc_id = r.target
 )
-SELECT doc_id, n_shingles,
-       (SELECT min(target) FROM reached r WHERE r.doc_id = s.doc_id) AS component_id,
-       (SELECT count(*) FROM links l WHERE l.doc_id = s.doc_id) AS n_links
-FROM sizes s
+SELECT doc_id, n_shingles, min(target) AS component_id
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY ALL
 """
 
 DEDUPLICATED_PASSAGES = r"""

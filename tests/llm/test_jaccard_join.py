@@ -2,9 +2,11 @@ import random
 
 import pytest
 
+from docmart.llm import jaccard_join
 from docmart.llm.jaccard_join import link_similar
 from tests.llm.brute_force import similarity_classes
 from tests.llm.corpora import as_docs, by_id, edited, prose
+from tests.support.results import assert_same_rows
 
 
 def families(rng):
@@ -23,13 +25,36 @@ def families(rng):
 
 
 @pytest.mark.parametrize(
-    "length, threshold, group_size", [(3, 0.9, 512), (5, 0.8, 7), (1, 0.35, 3), (2, 1.0, 512)]
+    "length, threshold, group_size, count_links",
+    [(3, 0.9, 5, False), (5, 0.8, 7, False), (2, 1, 9, False)]
+    + [(3, 0.9, 512, True), (1, 0.35, 3, True)],
 )
-def test_equals_a_comparison_of_all_pairs(spark, length, threshold, group_size):
+def test_equals_a_comparison_of_all_pairs(spark, length, threshold, group_size, count_links):
     texts = families(random.Random(length))
-    rows = by_id(link_similar(as_docs(spark, texts), length, threshold, group_size))
-    found = [(r["n_shingles"], r["component_id"], r["n_links"]) for _, r in sorted(rows.items())]
-    assert found == similarity_classes(texts, length, threshold)
+    linked = link_similar(as_docs(spark, texts), length, threshold, group_size, count_links)
+    expected = enumerate(similarity_classes(texts, length, threshold))
+    assert_same_rows(linked.drop("text"), [(no, *row[: 2 + count_links]) for no, row in expected])
+
+
+def test_the_groups_of_a_large_family_do_not_all_meet(spark, monkeypatch):
+    """Copies with two changed words are similar to the original, but hardly ever to each other."""
+    rng, meetings, group_pairs = random.Random(1), [], jaccard_join._group_pairs
+    texts = [prose(rng, 140)]
+    for _ in range(4000):
+        texts.append(list(texts[0]))
+        for at in rng.sample(range(140), 2):
+            texts[-1][at] = prose(rng, 1)[0]
+
+    def counted(groups, *arguments):
+        pairs = group_pairs(groups, *arguments)
+        meetings.extend([groups.count(), pairs.count()])
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_group_pairs", counted)
+    linked = link_similar(as_docs(spark, map(" ".join, texts)), 3, 0.9, group_size=20)
+    assert linked.where("component_id = 0").count() == len(texts)
+    groups, pairs = meetings
+    assert groups >= 200 and pairs < groups
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
@@ -37,5 +62,6 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     for size in range(10, 400, 10):
         words = [f"{size}-{no}" for no in range(size)]
         texts += [words, words[size // 10 :], words[: size * 9 // 10 - 1]]
-    rows = by_id(link_similar(as_docs(spark, map(" ".join, texts)), 1, 0.9, group_size=1))
+    docs = as_docs(spark, map(" ".join, texts))
+    rows = by_id(link_similar(docs, 1, 0.9, group_size=1, count_links=True))
     assert [rows[no]["n_links"] for no in range(len(texts))] == [1, 1, 0] * 39

@@ -59,7 +59,11 @@ def benchmark(docs):
 OPERATORS = {
     "lines": (remove_common_blocks, "n_removed_lines > 0 AND text = ''", COPIES),
     "passages": (remove_repeats, "n_removed = n_words AND n_words > 0", COPIES),
-    "similarity": (link_similar, "component_id < doc_id AND n_links = 1", COPIES),
+    "similarity": (
+        lambda docs: link_similar(docs, count_links=True),
+        "component_id < doc_id AND n_links = 1",
+        COPIES,
+    ),
     "personal data": (find_personal_data, "spans.value = array('ann@example.org')", WITH_MARK),
     "licenses": (scan_licenses, "size(licenses) = 1", WITH_MARK),
     "leaks": (lambda docs: find_leaks(docs, benchmark(docs)), "contaminated", WITH_MARK),
