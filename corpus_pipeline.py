@@ -6,6 +6,8 @@ table stays empty. Repeated rows are one document and stay or go together; a row
 compared with no other.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from docmart.llm.decontamination import find_leaks
 from docmart.llm.jaccard_join import link_similar
 from docmart.llm.line_dedup import remove_common_blocks
 from docmart.llm.quality import score_quality
-from docmart.llm.queries import load_vocabulary, read_table
+from docmart.llm.queries import load_vocabulary, read_documents, read_table
 from docmart.llm.workspace import Workspace
+from docmart.session import open_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,9 +76,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each to the Parquet table that the one before wrote."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     *filters, (_, last) = STAGES
     with Workspace(spark) as work:
         for _, stage in filters:
             docs = work.save(stage(spark, docs, sf_dir))
         return work.keep(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("out", help="new folder for the token ids")
+    options = parser.parse_args()
+    run(open_session("corpus-pipeline"), options.data).write.parquet(options.out)

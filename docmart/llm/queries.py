@@ -18,6 +18,7 @@ from docmart.llm.text import single_spaced
 from docmart.llm.top_k import top_inner_products
 from docmart.llm.url_filter import ALLOW, BLOCK, judge_urls
 from docmart.operators.frames import literal_rows
+from docmart.sources.hadoop import HadoopPath
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 URL_RULES = [
@@ -26,12 +27,20 @@ URL_RULES = [
     {"host": "example.com", "path": "/de/", "verdict": BLOCK},
     {"host": "org", "path": "/fr/", "verdict": ALLOW},
 ]
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A table too small to give each core a split is dealt out to all of them."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    size = HadoopPath(spark, f"{data_dir}/documents.parquet").size_bytes()
+    return docs.repartition(cores, "doc_id") if size < cores * _SMALLEST_SPLIT_BYTES else docs
+
+
 def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The multilingual vocabulary, by default from the folder that TOKENIZER_DIR names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -40,7 +49,7 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the blocks of lines that it has in common with an earlier one."""
-    cut = remove_common_blocks(read_table(spark, data_dir, "documents"))
+    cut = remove_common_blocks(read_documents(spark, data_dir))
     return cut.select("doc_id", "text", "n_removed_lines", "removed_blocks")
 
 
@@ -68,7 +77,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(places, ",")
 
     seeds = F.filter("spans", lambda span: span.kind != DISCOVERED)
-    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+    return find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in SEED_RULES),
         F.sha2(listed(seeds), 256).alias("base_sha256"),
@@ -87,7 +96,7 @@ def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the decoded bytes."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return bpe.encode(docs, load_vocabulary(tokenizer_dir), decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -98,26 +107,26 @@ def token_digests(
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, with its source as the host and its language as the path."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     scored = score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
     return scored.select("doc_id", "text_score", "site_prior", "quality_score", "keep")
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document declares."""
-    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    scanned = scan_licenses(read_documents(spark, data_dir))
     return scanned.select("doc_id", "license", "licenses")
 
 
 def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document among those that share nine tenths of their 3-word shingles."""
-    linked = link_similar(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+    linked = link_similar(read_documents(spark, data_dir), shingle_words=3, threshold=0.9)
     return linked.select("doc_id", "n_shingles", "component_id")
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without the passages of 50 words that an earlier one has."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return remove_repeats(docs, min_words=50).select(
         "doc_id",
         "n_words",
@@ -128,5 +137,5 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and where."""
-    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, items = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return find_leaks(docs, items).select("doc_id", "contaminated", "leaks")
