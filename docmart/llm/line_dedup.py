@@ -1,9 +1,11 @@
 """Line deduplication by pairwise alignment of overlapping documents."""
 
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Sequence
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import cached_property, partial
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +13,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.functions.arrays import bind, positions
-from docmart.llm.batches import each_list, map_portions, taken
+from docmart.llm.batches import each_list, map_portions
 from docmart.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, annotated, keyed_texts, or_empty
 from docmart.llm.workspace import Workspace
 from docmart.operators.frames import with_columns_once
 from docmart.operators.lookups import lookup
 
 _PADDING = " \t\r"
-_SOURCE = ["source_id", "source_key"]
+_BLOCK = [*DOCUMENT, "source_id", "first_line", "n_lines"]
+# A document's partners come in batches of about this many lines, or of its own length if greater.
+_BATCH_LINES = 20_000
+
+
+class Lines(list):
+    """Hashes of lines, with an index that is built once however many alignments use it."""
+
+    @cached_property
+    def _places(self) -> dict[int, list[int]]:
+        places = defaultdict(list)
+        for at, line in enumerate(self):
+            places[line].append(at)
+        return places
+
+    def only_place(self, line: int, start: int, end: int) -> int | None:
+        """Where ``line`` is in this range, if it is there just once."""
+        places = self._places.get(line, ())
+        first = bisect_left(places, start)
+        return places[first] if bisect_left(places, end, first) == first + 1 else None
+
+
+class _Outline(NamedTuple):
+    doc_id: int
+    text_key: int
+    lines: Lines
+    widths: np.ndarray
+    chars: int
 
 
 def remove_common_blocks(
@@ -36,7 +65,8 @@ def remove_common_blocks(
 
     Each such pair is aligned by patience diff. A run of aligned lines is deleted from the later
     document if it has ``min_block_chars`` characters or is all of that document. A short stock
-    line that unrelated documents share is no overlap, and stays.
+    line that unrelated documents share is no overlap, and stays. A pair costs only the lines of its
+    shorter document, so a long one may quote, or be quoted by, any number of others.
 
     Returns ``docs`` with ``text`` cut, ``n_removed_lines``, and ``removed_blocks``, each with its
     ``first_line`` (from 0), ``n_lines`` and ``source_id``. Documents are judged on the input, not
@@ -45,13 +75,12 @@ def remove_common_blocks(
     """
     with Workspace(docs.sparkSession) as work:
         outlines = work.save(_outlines(docs))
-        pairs = _overlapping_pairs(outlines, rare_documents, overlap_chars)
-        sources = outlines.select(*DOCUMENT, "lines").toDF(*_SOURCE, "source_lines")
+        pairs = work.save(_overlapping_pairs(outlines, rare_documents, overlap_chars))
         blocks = map_portions(
-            lookup(pairs.join(outlines.drop("digest"), DOCUMENT), sources, _SOURCE, "inner"),
+            _batches(pairs, outlines),
             partial(_aligned_blocks, min_block_chars),
             f"{DOCUMENT_SCHEMA}, source_id long, first_line int, n_lines int",
-            by="source_lines",
+            by="lines",
         )
         block = F.struct("first_line", "n_lines", "source_id")
         removals = work.keep(
@@ -66,6 +95,7 @@ def patience_matches(ours: Sequence[int], theirs: Sequence[int]) -> list[tuple[i
     Equal heads and tails match at once. Between them, the elements that occur just once on either
     side anchor the alignment, and the gaps between anchors are aligned in the same way.
     """
+    ours, theirs = (side if isinstance(side, Lines) else Lines(side) for side in (ours, theirs))
     matches, gaps = [], [(0, len(ours), 0, len(theirs))]
     while gaps:
         start, end, their_start, their_end = gaps.pop()
@@ -77,8 +107,12 @@ def patience_matches(ours: Sequence[int], theirs: Sequence[int]) -> list[tuple[i
             matches.append((end, their_end))
         if start == end or their_start == their_end:
             continue
-        here, there = _unique(ours, start, end), _unique(theirs, their_start, their_end)
-        anchors = _longest_ascent([(at, there[line]) for line, at in here.items() if line in there])
+        is_shorter = end - start <= their_end - their_start
+        places = (
+            (ours.only_place(line, start, end), theirs.only_place(line, their_start, their_end))
+            for line in (ours[start:end] if is_shorter else theirs[their_start:their_end])
+        )
+        anchors = _longest_ascent(sorted(pair for pair in places if None not in pair))
         for at, their_at in anchors:
             gaps.append((start, at, their_start, their_at))
             start, their_start = at + 1, their_at + 1
@@ -101,11 +135,14 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_documents: int, overlap_chars: int) -> DataFrame:
-    first = F.min(F.struct(*DOCUMENT)).alias("source")
+    """Each overlapping pair as its ``longer`` and its ``shorter`` document, with their ``size``."""
+    sized = outlines.withColumn("size", F.size("lines"))
+    document = F.struct(*DOCUMENT, "size")
+    first = F.min(document).alias("source")
     each_line = F.arrays_zip(F.col("lines").alias("line"), F.col("widths").alias("width"))
-    lines = outlines.select(*DOCUMENT, F.inline(each_line)).where("width > 0")
+    lines = sized.select(*DOCUMENT, "size", F.inline(each_line)).where("width > 0")
     shared = (
-        lines.groupBy("line", "text_key")
+        lines.groupBy("line", "text_key", "size")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("line")
         .agg(first, F.count("*").alias("holders"))
@@ -113,25 +150,57 @@ def _overlapping_pairs(outlines: DataFrame, rare_documents: int, overlap_chars:
     )
     overlaps = (
         lookup(lines, shared, ["line"], "inner")
-        .groupBy(*DOCUMENT, "source")
+        .groupBy(*DOCUMENT, "size", "source")
         .agg(F.min("holders").alias("rarest"), F.sum("width").alias("chars"))
         .where((F.col("rarest") <= rare_documents) | (F.col("chars") >= overlap_chars))
     )
-    copies = lookup(outlines, outlines.groupBy("digest").agg(first), ["digest"], "inner")
-    pairs = overlaps.select(*DOCUMENT, "source.*").union(copies.select(*DOCUMENT, "source.*"))
-    return pairs.toDF(*DOCUMENT, *_SOURCE).where("source_id < doc_id").distinct()
+    copies = lookup(sized, sized.groupBy("digest").agg(first), ["digest"], "inner")
+    pair = [document.alias("later"), "source"]
+    return (
+        overlaps.select(*pair)
+        .union(copies.select(*pair))
+        .where("source.doc_id < later.doc_id")
+        .distinct()
+        .selectExpr(
+            "if(later.size > source.size, later, source) AS longer",
+            "if(later.size > source.size, source, later) AS shorter",
+        )
+    )
+
+
+def _batches(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each longer document's outline, once for each batch of the outlines of its ``partners``."""
+    capacity = F.greatest(F.max("longer.size"), F.lit(_BATCH_LINES))
+    cuts = pairs.groupBy("longer").agg(F.ceil(F.sum("shorter.size") / capacity).alias("batches"))
+    batch = F.pmod(F.xxhash64("shorter"), "batches").alias("batch")
+    outlines = outlines.drop("digest")
+    batches = (
+        lookup(pairs, cuts, ["longer"])
+        .select("longer", batch, "shorter.*")
+        .join(outlines, DOCUMENT)
+        .groupBy("longer", "batch")
+        .agg(F.collect_list(F.struct(*outlines.columns)).alias("partners"))
+    )
+    return batches.select("longer.*", "partners").join(outlines, DOCUMENT)
 
 
-def _aligned_blocks(min_chars: int, pairs: pa.RecordBatch) -> dict[str, object]:
-    found = []
-    columns = (each_list(pairs[name]) for name in ("lines", "widths", "source_lines"))
-    for row, (lines, widths, source_lines) in enumerate(zip(*columns)):
-        enough = min(min_chars, widths.sum())
-        for first, count in _runs(patience_matches(lines.tolist(), source_lines.tolist())):
-            if widths[first : first + count].sum() >= enough:
-                found.append((row, first, count))
-    rows, firsts, counts = np.array(found, np.int64).reshape(-1, 3).T
-    return taken(pairs, [*DOCUMENT, "source_id"], rows) | {"first_line": firsts, "n_lines": counts}
+def _aligned_blocks(min_chars: int, batches: pa.RecordBatch) -> dict[str, np.ndarray]:
+    partners = _unpacked_outlines(pa.RecordBatch.from_struct_array(batches["partners"].flatten()))
+    counts, found = batches["partners"].value_lengths().to_pylist(), []
+    for longer, count in zip(_unpacked_outlines(batches), counts):
+        for partner in islice(partners, count):
+            source, later = sorted((longer, partner), key=lambda outline: outline.doc_id)
+            enough = min(min_chars, later.chars)
+            for first, size in _runs(patience_matches(later.lines, source.lines)):
+                if later.widths[first : first + size].sum() >= enough:
+                    found.append((later.doc_id, later.text_key, source.doc_id, first, size))
+    return dict(zip(_BLOCK, np.array(found, np.int64).reshape(-1, len(_BLOCK)).T))
+
+
+def _unpacked_outlines(rows: pa.RecordBatch) -> Iterator[_Outline]:
+    keys = (rows[name].to_pylist() for name in DOCUMENT)
+    for *key, lines, widths in zip(*keys, each_list(rows["lines"]), each_list(rows["widths"])):
+        yield _Outline(*key, Lines(lines.tolist()), widths, widths.sum())
 
 
 def _runs(matches: list[tuple[int, int]]) -> list[list[int]]:
@@ -145,11 +214,6 @@ def _runs(matches: list[tuple[int, int]]) -> list[list[int]]:
     return runs
 
 
-def _unique(lines: Sequence[int], start: int, end: int) -> dict[int, int]:
-    counts = Counter(lines[start:end])
-    return {lines[at]: at for at in range(start, end) if counts[lines[at]] == 1}
-
-
 def _longest_ascent(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """A longest subsequence whose second members ascend, found by patience sorting."""
     tops, piles = [], []

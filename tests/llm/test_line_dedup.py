@@ -1,9 +1,11 @@
 import random
 from itertools import pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from docmart.llm import line_dedup
 from docmart.llm.line_dedup import patience_matches, remove_common_blocks
 from tests.llm.corpora import as_docs, by_id, prose
 
@@ -57,3 +59,37 @@ def test_a_stock_line_stays_but_a_large_group_of_near_copies_is_cut(spark):
     kin = ["\n".join([*body[:4], line, *body[4:]]) for line in own[100:]]
     rows = by_id(remove_common_blocks(as_docs(spark, strangers + kin)))
     assert [rows[no]["text"] for no in range(200)] == [*strangers, kin[0], *own[101:]]
+
+
+@pytest.fixture
+def batch_sizes(monkeypatch):
+    """The lines of the longer document and of its partners, for each batch that is aligned."""
+    batches, sizes = line_dedup._batches, []
+
+    def measured(*arguments):
+        rows = batches(*arguments)
+        sizes.extend(rows.selectExpr("size(lines)", "size(flatten(partners.lines))").collect())
+        return rows
+
+    monkeypatch.setattr(line_dedup, "_batches", measured)
+    return sizes
+
+
+@pytest.mark.parametrize("anthology_id", [-1, 10**6])
+def test_a_long_document_is_not_sent_once_for_each_partner(spark, batch_sizes, anthology_id):
+    rng = random.Random(3)
+    quotes = [" ".join(prose(rng, 12)) for _ in range(10_000)]
+    texts = [f"intro {no}\n\n{quote}" for no, quote in enumerate(quotes)]
+    anthology = "\n".join(f"\npart {no}\n{quote}" for no, quote in enumerate(quotes))
+    rows = by_id(remove_common_blocks(as_docs(spark, [*texts, (anthology_id, anthology)])))
+    is_first = anthology_id < 0
+    assert rows.pop(anthology_id)["n_removed_lines"] == (0 if is_first else len(quotes))
+    assert {row["n_removed_lines"] for row in rows.values()} == {1 if is_first else 0}
+    assert sum(map(sum, batch_sizes)) == 6 * len(quotes)
+
+
+def test_the_copies_of_one_source_are_aligned_in_small_batches(spark, batch_sizes, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_BATCH_LINES", 200)
+    rows = by_id(remove_common_blocks(as_docs(spark, ["one\ntwo"] * 2001)))
+    assert [rows[no]["text"] for no in range(2001)] == ["one\ntwo"] + [""] * 2000
+    assert len(batch_sizes) == 20 and max(partners for _, partners in batch_sizes) < 300
