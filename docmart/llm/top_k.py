@@ -5,6 +5,7 @@ Entries in a Matrix Product" (2015).
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
@@ -26,6 +27,8 @@ _FOCUS_SHARE = 2 / 3
 _SLACK = 1e-9
 # At most this many tasks get a copy of one block, and share the queries that reach it.
 _LANES = 64
+# After each sweep, this many times as many blocks have been searched as before it.
+_SWEEP_GROWTH = 8
 _INTEGERS = ("array<tinyint>", "array<smallint>", "array<int>", "array<bigint>")
 
 
@@ -43,9 +46,10 @@ def top_inner_products(
 
     Both tables have ``vec_id`` and ``embedding``. Vectors are bucketed by length, and buckets and
     queries are cut into blocks of about ``block_rows``. The longest block gives every query a
-    score to beat. A block of queries then meets only the buckets long enough for that, where each
-    query prunes by length or by coordinates, as its local cosine threshold suggests, and computes
-    the remaining products. Integer products are exact as long as they fit 64 bits.
+    score to beat, and sweeps over ever more blocks raise it. A block of queries meets only the
+    buckets long enough for that score, where each query prunes by length or by coordinates, as its
+    local cosine threshold suggests, and computes the remaining products. Integer products are
+    exact as long as they fit 64 bits.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; fewer than ``k`` rows if
     there are fewer vectors, and none for empty tables. With ``skip_own`` a query does not find its
@@ -60,17 +64,19 @@ def top_inner_products(
     search = partial(_search, k=k, skip_own=skip_own, number=number)
     with Workspace(vectors.sparkSession) as work:
         queries, vectors = (work.save(_measured(rows, number)) for rows in (queries, vectors))
-        buckets = _buckets(vectors, block_rows)
+        buckets, block_count = _buckets(vectors, block_rows)
         blocks = work.save(_blocks(vectors, buckets))
         batch_count = max(1, math.ceil(queries.count() / block_rows))
         queries = queries.withColumn("batch", _share_of(F.lit(batch_count)))
 
         unbounded = queries.withColumns({"floor": F.lit(-math.inf), "reach": F.lit(1)})
-        first = work.save(_best(search(unbounded, blocks.where("block = 0"), batch_count), k))
-        floors = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
-        bounded = _with_reach(queries.join(floors, "vec_id", "left"), buckets)
-        rest = search(bounded, blocks.where("block > 0"), batch_count)
-        return work.keep(_best(first.drop("rank").union(rest), k))
+        best = work.save(_best(search(unbounded, blocks, range(1), batch_count), k))
+        for sweep in _sweeps(block_count):
+            floors = best.where(F.col("rank") == k).select("query_id", "score")
+            bounded = queries.join(floors.toDF("vec_id", "floor"), "vec_id", "left")
+            found = search(_with_reach(bounded, buckets), blocks, sweep, batch_count)
+            best = work.save(_best(best.drop("rank").union(found), k))
+        return work.keep(best)
 
 
 def worth_verifying(query: np.ndarray, floor: float, block: Block) -> np.ndarray:
@@ -112,8 +118,8 @@ def _measured(rows: DataFrame, number: str) -> DataFrame:
     )
 
 
-def _buckets(vectors: DataFrame, block_rows: int) -> Column:
-    """The buckets, longest first, with the range of blocks of each. There are under 1,500."""
+def _buckets(vectors: DataFrame, block_rows: int) -> tuple[Column, int]:
+    """The under 1,500 buckets, longest first, with the blocks of each, and the number of blocks."""
     sizes = vectors.groupBy("bucket").agg(F.max("norm"), F.ceil(F.count("*") / block_rows))
     found = sorted(sizes.collect(), reverse=True)
     ends = accumulate(blocks for _, _, blocks in found)
@@ -121,7 +127,16 @@ def _buckets(vectors: DataFrame, block_rows: int) -> Column:
         {"bucket": bucket, "longest": min(longest, 1e308), "blocks": blocks, "end": end}
         for (bucket, longest, blocks), end in zip(found, ends)
     ]
-    return constant(plan, "array<struct<bucket long, longest double, blocks int, end int>>")
+    buckets = constant(plan, "array<struct<bucket long, longest double, blocks int, end int>>")
+    return buckets, sum(blocks for _, _, blocks in found)
+
+
+def _sweeps(block_count: int) -> Iterator[range]:
+    """The blocks after the first, in ranges that grow geometrically."""
+    start = 1
+    while start < block_count:
+        yield range(start, min(start * _SWEEP_GROWTH, block_count))
+        start *= _SWEEP_GROWTH
 
 
 def _blocks(vectors: DataFrame, buckets: Column) -> DataFrame:
@@ -143,14 +158,24 @@ def _with_reach(queries: DataFrame, buckets: Column) -> DataFrame:
 
 
 def _search(
-    queries: DataFrame, blocks: DataFrame, batch_count: int, k: int, skip_own: bool, number: str
+    queries: DataFrame,
+    blocks: DataFrame,
+    sweep: range,
+    batch_count: int,
+    k: int,
+    skip_own: bool,
+    number: str,
 ) -> DataFrame:
-    """Each query's best ``k`` in each block within the reach of its batch of queries."""
+    """Each query's best ``k`` in each block of the ``sweep`` that its batch of queries reaches."""
+    queries = queries.where(F.col("reach") > sweep.start)
+    blocks = blocks.where(F.col("block").between(sweep.start, sweep.stop - 1))
     members = F.collect_list(F.struct("vec_id", "vector", "floor")).alias("queries")
     batches = queries.groupBy("batch").agg(members, F.max("reach").alias("reach"))
     lanes = min(batch_count, _LANES)
     visits = batches.selectExpr(
-        "queries", f"batch % {lanes} AS lane", "explode(sequence(0, reach - 1)) AS block"
+        "queries",
+        f"batch % {lanes} AS lane",
+        f"explode(sequence({sweep.start}, least(reach, {sweep.stop}) - 1)) AS block",
     )
     copies = blocks.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     tiles = visits.join(copies, ["lane", "block"])

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from docmart.llm import top_k
 from docmart.llm.top_k import Block, top_inner_products, worth_verifying
 from tests.support.results import assert_same_rows
 
@@ -28,6 +29,25 @@ def test_equals_brute_force_over_many_lengths_ties_and_a_hot_vector(spark, numbe
     assert_same_rows(found, ranked(vectors[::7], vectors, 4))
 
 
+def test_few_candidates_leave_the_tasks_even_if_the_longest_bucket_is_tiny(spark, monkeypatch):
+    search, emitted = top_k._search, []
+
+    def counted(*arguments, **options):
+        rows = search(*arguments, **options)
+        emitted.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(top_k, "_search", counted)
+    matrix = np.random.default_rng(3).choice([-9, 9], size=(4000, 24)) + np.arange(24) % 3
+    matrix[1] *= 50
+    vectors = list(enumerate(matrix.tolist()))
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<long>")
+    found = top_inner_products(table.where("vec_id % 400 = 0"), table, k=3, block_rows=16)
+    assert_same_rows(found, ranked(vectors[::400], vectors, 3))
+    best_of_every_block = 10 * 3 * len(vectors) // 16
+    assert sum(emitted) < best_of_every_block / 10
+
+
 def test_unusable_rows_take_no_part_and_short_vectors_are_padded(spark):
     usable = [(1, [1.0, 2.0]), (2, [-3.0]), (3, []), (4, [-1.0, -1.0, 9.0])]
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [9.0])]
