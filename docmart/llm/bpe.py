@@ -2,8 +2,9 @@
 
 import base64
 import heapq
+import sys
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +41,13 @@ _PORTION_BYTES = 4 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token by rank, and the token that each pair of tokens merges into."""
+    """The bytes of each token by rank, the token that each pair merges into, and the splitter."""
 
     tokens: pa.BinaryArray
     byte_ranks: np.ndarray
     pairs: np.ndarray
     pair_ranks: np.ndarray
+    split_pattern: str
 
     @classmethod
     def from_file(cls, path: str) -> "Vocabulary":
@@ -68,6 +71,7 @@ class Vocabulary:
             np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
             pairs.copy(),
             pair_ranks.astype(np.int32),
+            _split_pattern(),
         )
 
     def merged(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
@@ -89,8 +93,7 @@ def encode(
 
     A null or empty text has no ids, and bytes that are not UTF-8 are kept as signs. Every row is
     encoded on its own, repeated or not; an empty table stays empty; other columns pass through
-    unless they are named like a result. Letters are those of the ``regex`` package, whose Unicode
-    tables may be newer than tiktoken's.
+    unless they are named like a result. Letters are those of tiktoken's Unicode version.
     """
     context = docs.sparkSession.sparkContext
     frequent = context.broadcast(_frequent_words(docs, vocabulary, shared_words))
@@ -190,6 +193,25 @@ class MergeReplay:
         self._post(np.concatenate([preceding[untouched], places]))
 
 
+@cache
+def _split_pattern() -> str:
+    """``SPLIT_PATTERN`` without the letters and numbers that tiktoken's Unicode version lacks.
+
+    They are signs to tiktoken, and would be cut elsewhere. It is asked for these two classes only.
+    """
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    single_bytes, pattern = {bytes([byte]): byte for byte in range(256)}, SPLIT_PATTERN
+    for kind in (r"\p{L}", r"\p{N}"):
+        sieve = tiktoken.Encoding("", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        known = sieve.decode(sieve.encode_ordinary(characters))
+        newer = np.array(sorted(map(ord, set(regex.findall(kind, characters)) - set(known))))
+        if len(newer):
+            runs = pairwise(run_bounds(newer - np.arange(len(newer))))
+            ranges = "".join(f"{chr(newer[start])}-{chr(newer[end - 1])}" for start, end in runs)
+            pattern = pattern.replace(kind, f"[{kind}--[{ranges}]]")
+    return pattern
+
+
 def _frequent_words(docs: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Table:
     """``hash``, ``word`` and ``ids`` of at most ``limit`` words, in the order of their hashes."""
     texts = docs.select(whole_text().alias("text"))
@@ -239,7 +261,7 @@ def _hashes(words: pa.BinaryArray) -> np.ndarray:
 
 
 def _encode_words(vocabulary: Vocabulary, words: pa.BinaryArray) -> pa.ListArray:
-    split = regex.compile(SPLIT_PATTERN).findall
+    split = regex.compile(vocabulary.split_pattern, regex.VERSION1).findall
     pieces, bounds = [], [0]
     for word in words.to_numpy(zero_copy_only=False):
         pieces += split(word.decode(errors="surrogateescape"))

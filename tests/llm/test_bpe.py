@@ -1,7 +1,10 @@
 import random
+import sys
+import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -46,6 +49,14 @@ def test_replay_is_exact_even_if_tokens_rank_before_their_parts(tokens, words):
     assert replay.run().to_pylist() == list(map(tokenizer(ranks).encode_ordinary, words))
 
 
+def test_letters_of_recent_unicode_versions_are_cut_as_tiktoken_cuts_them(spark, vocabulary):
+    unassigned = (c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) == "Cn")
+    recent = regex.findall(r"[\p{L}\p{N}]", "".join(unassigned))
+    text = "".join(f" a{c}'s 1{c}'ll" for c in recent)
+    ids = bpe.encode(as_docs(spark, [text]), vocabulary).first().token_ids
+    assert ids == production_tokenizer().encode_ordinary(text)
+
+
 def test_a_piece_that_is_a_token_needs_no_merges(spark):
     vocabulary = bpe.Vocabulary.from_ranks(BYTES | {b"abc": 256})
     assert bpe.encode(as_docs(spark, ["abc,ab"]), vocabulary).first().token_ids == [256, 44, 97, 98]
