@@ -17,16 +17,16 @@ from docmart.llm.decontamination import find_leaks
 from docmart.llm.jaccard_join import link_similar
 from docmart.llm.line_dedup import remove_common_blocks
 from docmart.llm.quality import score_quality
-from docmart.llm.queries import load_vocabulary, read_documents, read_table
+from docmart.llm.queries import MAX_TOXICITY, load_vocabulary, read_documents, read_table
 from docmart.llm.workspace import Workspace
 from docmart.session import open_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier accepts. Null and blank texts go."""
+    """Keep the documents that the quality classifier accepts. Toxic, null and blank texts go."""
     labels = read_table(spark, sf_dir, "labels")
     rows = shelved(docs, "doc_id", "text", "source", "lang")
-    scored = score_quality(rows, labels, host=F.col("source"), path=F.col("lang"))
+    scored = score_quality(rows, labels, F.col("source"), F.col("lang"), max_toxicity=MAX_TOXICITY)
     return unshelved(scored.where("keep"), docs)
 
 

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from docmart.llm.batches import bounds_of, each_list, expanded, map_portions, packed, taken
 from docmart.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, annotated, keyed_texts, or_empty
-from docmart.llm.words import PUNCTUATION, Words, ngrams
+from docmart.llm.words import ngrams, plain_words
 from docmart.llm.workspace import Workspace
 from docmart.operators.lookups import lookup
 
 # The alignment's score for an equal word, and its penalty for a changed, added or dropped one.
 MATCH, PENALTY = 2, 1
 
-# The Latin-1, general and CJK punctuation.
-_WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 # A filter has this many bits whatever the benchmark; a fuller one only passes more to the join.
 _FILTER_BITS = 2**26
 _PASSAGE = [*DOCUMENT, "passage_start"]
@@ -124,16 +122,11 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return int(best[end] >> 32), int(best[end] & 0xFFFFFFFF), end
 
 
-def _normal_words(texts: pa.Array) -> Words:
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
-    return Words(plain, PUNCTUATION)
-
-
 def _items(benchmark: DataFrame, seeding: Seeding) -> DataFrame:
     """The distinct items, with the hashes of their ``words`` and of their n-grams as ``seeds``."""
 
     def hashed(portion: pa.RecordBatch) -> dict[str, object]:
-        words = _normal_words(portion["text"])
+        words = plain_words(portion["text"])
         hashes = words.hashes()
         grams = ngrams(hashes, words.bounds, seeding.words)
         gram_bounds = np.searchsorted(grams.text, np.arange(len(words.bounds)))
@@ -171,7 +164,7 @@ def _word_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
     wanted = _hash_filter(items.select(F.explode("words")))
 
     def tally(portion: pa.RecordBatch) -> dict[str, object]:
-        hashes = _normal_words(portion["text"]).hashes()
+        hashes = plain_words(portion["text"]).hashes()
         words, counts = np.unique(hashes[_passing(hashes, wanted)], return_counts=True)
         return {"word": [*words.tolist(), None], "n": np.append(counts, len(hashes) - counts.sum())}
 
@@ -207,7 +200,7 @@ def _rare_seeds(items: DataFrame, word_counts: DataFrame, seeding: Seeding) -> D
 
 def _passages(seeds: Broadcast, seeding: Seeding, portion: pa.RecordBatch) -> dict[str, object]:
     """The stretches of words around possible seeds. Stretches that would overlap are one."""
-    words = _normal_words(portion["text"])
+    words = plain_words(portion["text"])
     hashes = words.hashes()
     grams = ngrams(hashes, words.bounds, seeding.words)
     hits = _passing(grams.hashes, seeds)

@@ -1,5 +1,6 @@
 """A quality classifier whose prior for each document is learned from its host and its path."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -8,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docmart.llm.batches import map_portions, run_bounds
-from docmart.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, annotated, keyed_texts
+from docmart.llm.batches import Step, map_portions, run_bounds
+from docmart.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, annotated, hashed, keyed_texts
+from docmart.llm.marker_words import MARKER_FEATURES, Markers
 from docmart.llm.words import Words
 from docmart.llm.workspace import Workspace
 from docmart.operators.lookups import lookup
@@ -38,14 +40,19 @@ _NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class Classifier:
-    """Logistic regression on ``FEATURES``, fitted where ``base_rate`` of the texts were good."""
+    """Logistic regression on named columns, fitted where ``base_rate`` of the labels were 1.
 
-    weights: tuple[float, ...]
+    A value counts only within the range of the examples, or a text far longer than any of them
+    would be judged by its length alone.
+    """
+
+    weights: Mapping[str, float]
+    ranges: Mapping[str, tuple[float, float]]
     intercept: float
     base_rate: float
 
     def log_odds(self) -> Column:
-        terms = (F.col(name) * weight for name, weight in zip(FEATURES, self.weights))
+        terms = (_clipped(F.col(name), *self.ranges[name]) * w for name, w in self.weights.items())
         return sum(terms, F.lit(self.intercept))
 
 
@@ -56,6 +63,7 @@ def score_quality(
     path: Column,
     threshold: float = 0.5,
     max_examples: int = 100_000,
+    max_toxicity: float | None = None,
 ) -> DataFrame:
     """Judge each document by its text and by the company that it keeps.
 
@@ -71,37 +79,31 @@ def score_quality(
     null host or path is a site like any other. Null labels are ignored, and several labels of one
     id are averaged; with no labels at all, every text with words scores 0.5. See
     ``docmart.llm.corpus`` for repeated rows and other columns.
+
+    Abuse can be well written. With ``max_toxicity``, a second classifier learns the label ``toxic``
+    from the words of at most ``max_examples`` texts, and gets priors of its own in the same way.
+    Its posterior is added as ``toxic_score``, and a document above the limit is not kept. That
+    score is 0 for a text without words, and for all texts if the labels single out no toxic word.
     """
     sited = keyed_texts(docs, host=host.cast("string"), path=path.cast("string"))
-    columns = ", ".join(f"{name} float" for name in FEATURES)
-    schema = f"{DOCUMENT_SCHEMA}, host string, path string, {columns}"
     with Workspace(docs.sparkSession) as work:
-        described = work.save(_one_row_each(map_portions(sited, _features, schema)))
-        classifier = _fitted(described, labels, max_examples)
-        scored = described.select(
-            *DOCUMENT,
-            *_SITE,
-            _sigmoid(classifier.log_odds()).alias("text_score"),
-            (classifier.log_odds() - _logit(F.lit(classifier.base_rate))).alias("evidence"),
-        )
-        posterior = _sigmoid(F.col("evidence") + _logit(F.col("site_prior")))
-        results = work.keep(
-            with_site_priors(scored, work).select(
-                *DOCUMENT,
-                F.round("text_score", 6).alias("text_score"),
-                F.round("site_prior", 6).alias("site_prior"),
-                F.round(posterior, 6).alias("quality_score"),
-            )
-        )
-    score = F.coalesce("quality_score", F.lit(0.0))
-    return annotated(
-        docs,
-        results,
-        text_score=F.coalesce("text_score", F.lit(0.0)),
-        site_prior=F.col("site_prior"),
-        quality_score=score,
-        keep=score >= threshold,
-    )
+        described = work.save(_described(sited, _features, FEATURES))
+        classifier = _fitted(_examples(described, labels, "quality", max_examples), FEATURES)
+        results = _posteriors(described, classifier, "quality_score", work)
+        if max_toxicity is not None:
+            chosen = _examples(described.select(*DOCUMENT), labels, "toxic", max_examples)
+            results = _with_toxicity(results, sited, chosen, work)
+        results = work.keep(results)
+    added = {
+        "text_score": F.zeroifnull("text_score"),
+        "site_prior": F.col("site_prior"),
+        "quality_score": F.zeroifnull("quality_score"),
+    }
+    keep = added["quality_score"] >= threshold
+    if max_toxicity is not None:
+        added["toxic_score"] = F.zeroifnull("toxic_score")
+        keep &= added["toxic_score"] <= max_toxicity
+    return annotated(docs, results, **added, keep=keep)
 
 
 def with_site_priors(scored: DataFrame, work: Workspace) -> DataFrame:
@@ -123,10 +125,56 @@ def with_site_priors(scored: DataFrame, work: Workspace) -> DataFrame:
     return lookup(scored, sites, _SITE).select(*scored.columns, prior.alias("site_prior"))
 
 
+def _posteriors(
+    described: DataFrame, classifier: Classifier, name: str, work: Workspace
+) -> DataFrame:
+    """Per document: ``text_score``, ``site_prior``, and the posterior of both under ``name``."""
+    scored = described.select(
+        *DOCUMENT,
+        *_SITE,
+        _sigmoid(classifier.log_odds()).alias("text_score"),
+        (classifier.log_odds() - _logit(F.lit(classifier.base_rate))).alias("evidence"),
+    )
+    posterior = _sigmoid(F.col("evidence") + _logit(F.col("site_prior")))
+    return with_site_priors(scored, work).select(
+        *DOCUMENT,
+        F.round("text_score", 6).alias("text_score"),
+        F.round("site_prior", 6).alias("site_prior"),
+        F.round(posterior, 6).alias(name),
+    )
+
+
+def _with_toxicity(
+    results: DataFrame, sited: DataFrame, chosen: DataFrame, work: Workspace
+) -> DataFrame:
+    """Add ``toxic_score``, learned from the texts of the ``chosen`` examples. Copies count once.
+
+    The examples' keys are broadcast. ``max_examples`` bounds them, and the corpus is not shuffled.
+    """
+    sited = sited.withColumn("text", F.make_valid_utf8("text"))
+    keys = chosen.groupBy("text_key").agg(F.avg("label").alias("label"))
+    texts = sited.join(F.broadcast(keys), "text_key").select("text", "label")
+    examples = work.save(texts.distinct())
+    markers = Markers.learned(examples)
+    if not len(markers.words):
+        return results.withColumn("toxic_score", F.lit(0.0))
+    training = map_portions(
+        examples,
+        lambda portion: {"label": portion["label"]} | markers.features(portion),
+        ", ".join(f"{name} float" for name in ("label", *MARKER_FEATURES)),
+    )
+    marked = work.save(_described(sited, markers.features, [*MARKER_FEATURES, "log_words"]))
+    scores = _posteriors(marked, _fitted(training, MARKER_FEATURES), "toxic_score", work)
+    return lookup(results, hashed(scores.select(*DOCUMENT, "toxic_score")), DOCUMENT)
+
+
 def _shrunk(good: Column, n: Column, parent_rate: Column, strength: float) -> Column:
     """The posterior mean of a rate under a beta prior."""
-    lowest, highest = map(F.lit, _PRIOR_RANGE)
-    return F.least(F.greatest((good + strength * parent_rate) / (n + strength), lowest), highest)
+    return _clipped((good + strength * parent_rate) / (n + strength), *_PRIOR_RANGE)
+
+
+def _clipped(value: Column, lowest: float, highest: float) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
 
 
 def _prior_strength(sites: DataFrame, good: Column, n: Column, parent_rate: Column) -> float:
@@ -138,13 +186,20 @@ def _prior_strength(sites: DataFrame, good: Column, n: Column, parent_rate: Colu
     return float(np.clip(strength, *_STRENGTH_RANGE))
 
 
-def _one_row_each(described: DataFrame) -> DataFrame:
-    """The documents with words. One that is repeated on several sites counts for the first."""
-    row = F.min(F.struct(*_SITE, *FEATURES)).alias("row")
-    return described.where("log_words > 0").groupBy(*DOCUMENT).agg(row).select(*DOCUMENT, "row.*")
+def _described(sited: DataFrame, features: Step, names: Sequence[str]) -> DataFrame:
+    """The features of the documents with words. One on several sites counts for the first."""
+
+    def describe(portion: pa.RecordBatch) -> dict[str, object]:
+        narrow = {name: values.astype(np.float32) for name, values in features(portion).items()}
+        return {name: portion[name] for name in (*DOCUMENT, *_SITE)} | narrow
+
+    columns = ", ".join(f"{name} float" for name in names)
+    rows = map_portions(sited, describe, f"{DOCUMENT_SCHEMA}, host string, path string, {columns}")
+    row = F.min(F.struct(*_SITE, *names)).alias("row")
+    return rows.where("log_words > 0").groupBy(*DOCUMENT).agg(row).select(*DOCUMENT, "row.*")
 
 
-def _features(portion: pa.RecordBatch) -> dict[str, object]:
+def _features(portion: pa.RecordBatch) -> dict[str, np.ndarray]:
     words = Words(portion["text"])
     sizes, counts = np.diff(words.offsets), np.maximum(words.counts, 1)
     spans = pairwise(words.offsets.tolist())
@@ -167,29 +222,30 @@ def _features(portion: pa.RecordBatch) -> dict[str, object]:
     features["distinct_words"] = per_text(text_of[runs[:-1]])
     features["log_words"] = np.log1p(words.counts)
     features["log_word_length"] = np.log(sizes / counts)
-    narrow = {name: values.astype(np.float32) for name, values in features.items()}
-    return {name: portion[name] for name in (*DOCUMENT, *_SITE)} | narrow
+    return features
 
 
-def _fitted(described: DataFrame, labels: DataFrame, max_examples: int) -> Classifier:
+def _examples(rows: DataFrame, labels: DataFrame, name: str, max_examples: int) -> DataFrame:
+    """At most ``max_examples`` of ``rows``, picked by hash, with their ``label`` of this name."""
+    given = F.col(name) if name in map(str.lower, labels.columns) else F.lit(None)
     known = (
-        labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double"))
-        .where("doc_id IS NOT NULL AND quality BETWEEN 0 AND 1")
+        labels.select(F.col("doc_id").cast("long"), given.cast("double").alias("label"))
+        .where("doc_id IS NOT NULL AND label BETWEEN 0 AND 1")
         .groupBy("doc_id")
-        .agg(F.avg("quality").alias("label"))
+        .agg(F.avg("label").alias("label"))
     )
-    examples = described.join(known, "doc_id")
+    examples = rows.join(known, "doc_id")
     lot = F.pmod(F.xxhash64(*DOCUMENT), F.lit(max(examples.count(), 1)))
-    sample = examples.where(lot < max_examples).orderBy(lot, *DOCUMENT).limit(max_examples)
-    table = sample.select("label", *FEATURES).toArrow()
-    if not table.num_rows:
-        return Classifier((0.0,) * len(FEATURES), 0.0, 0.5)
-    features = np.column_stack([table[name].to_numpy() for name in FEATURES]).astype(float)
-    return _logistic_regression(features, table["label"].to_numpy())
+    return examples.where(lot < max_examples).orderBy(lot, *DOCUMENT).limit(max_examples)
 
 
-def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> Classifier:
+def _fitted(examples: DataFrame, names: Sequence[str]) -> Classifier:
     """Newton's method on standardised features, with a ridge against separable classes."""
+    table = examples.select("label", *names).toArrow()
+    if not table.num_rows:
+        return Classifier({}, {}, 0.0, 0.5)
+    features = np.column_stack([table[name].to_numpy() for name in names]).astype(float)
+    labels = table["label"].to_numpy().astype(float)
     centre, scale = features.mean(axis=0), features.std(axis=0) + 0.01
     design = np.column_stack([(features - centre) / scale, np.ones(len(labels))])
     weights, ridge = np.zeros(design.shape[1]), _RIDGE * np.eye(design.shape[1])
@@ -201,7 +257,9 @@ def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> Classifier
         if np.abs(step).max() < 1e-8:
             break
     slopes, base_rate = weights[:-1] / scale, float(labels.sum() + 1) / (len(labels) + 2)
-    return Classifier(tuple(slopes.tolist()), float(weights[-1] - slopes @ centre), base_rate)
+    intercept = float(weights[-1] - slopes @ centre)
+    ranges = dict(zip(names, zip(features.min(axis=0).tolist(), features.max(axis=0).tolist())))
+    return Classifier(dict(zip(names, slopes.tolist())), ranges, intercept, base_rate)
 
 
 def _sigmoid(log_odds: Column) -> Column:

@@ -27,6 +27,7 @@ URL_RULES = [
     {"host": "example.com", "path": "/de/", "verdict": BLOCK},
     {"host": "org", "path": "/fr/", "verdict": ALLOW},
 ]
+MAX_TOXICITY = 0.5
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
@@ -106,10 +107,11 @@ def token_digests(
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, with its source as the host and its language as the path."""
+    """Each document's quality and toxicity, with its source as host and its language as path."""
     docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
-    scored = score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
-    return scored.select("doc_id", "text_score", "site_prior", "quality_score", "keep")
+    scored = score_quality(docs, labels, F.col("source"), F.col("lang"), max_toxicity=MAX_TOXICITY)
+    scores = ["text_score", "site_prior", "quality_score", "toxic_score"]
+    return scored.select("doc_id", *scores, "keep")
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from docmart.llm.batches import bounds_of, expanded, run_sums
 WHITESPACE = b" \t\n\v\f\r"
 PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
+# The Latin-1, general and CJK punctuation.
+_WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -47,6 +49,12 @@ class Words:
         return span_hashes(self.data, self.starts, self.ends)
 
 
+def plain_words(texts: pa.Array) -> Words:
+    """The words of valid UTF-8 texts, in lower case and without punctuation."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
+    return Words(plain, PUNCTUATION)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the bounds of each text in them."""
     _, offsets, data = texts.buffers()

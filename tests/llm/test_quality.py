@@ -1,9 +1,12 @@
+import os
+import random
+
 from pyspark.sql import functions as F
 
 from docmart.llm.quality import score_quality, with_site_priors
 from docmart.llm.queries import read_table
 from docmart.llm.workspace import Workspace
-from tests.llm.corpora import as_docs, by_id
+from tests.llm.corpora import as_docs, by_id, prose
 
 
 def test_held_out_labels_are_predicted_from_a_bounded_sample(spark, sample_dir):
@@ -49,3 +52,41 @@ def test_without_usable_labels_only_blank_texts_are_rejected(spark):
     rows = by_id(score_quality(docs, labels, host=F.lit(None), path=F.col("doc_id")))
     assert [rows[no]["quality_score"] for no in range(4)] == [0.5, 0.5, 0, 0]
     assert [rows[no]["keep"] for no in range(4)] == [True, True, False, False]
+
+
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, sample_dir):
+    folder = os.path.join(os.path.dirname(sample_dir), "sf0.1")
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    known, held_out = labels.where("doc_id % 3 > 0"), labels.where("doc_id % 3 = 0")
+    scored = score_quality(docs, known, F.col("source"), F.col("lang"), max_toxicity=0.5)
+    well_written = scored.join(held_out.where("quality = 1"), "doc_id")
+    kept = dict(well_written.groupBy("toxic").agg(F.expr("avg(int(keep))")).collect())
+    assert kept[0] >= 0.99 and kept[1] <= 0.15
+
+
+def test_toxic_words_count_anywhere_in_odd_rows_and_copies_teach_once(spark):
+    rng = random.Random(1)
+    # These insults are made up for the test.
+    insults, common = ["grumbo", "snarkle", "blørt"], prose(rng, 200)
+    sentences = [" ".join(rng.choices(common, k=20)) for _ in range(200)]
+    texts = [f"{text} {rng.choice(insults)}" for text in sentences[:40]] + sentences[40:]
+    texts += [f"{sentences[0]} bystander grumbo"] * 50
+    marks = [(no, 1, int(not 40 <= no < 200)) for no in range(250)]
+    marks += [marks[0], (None, 1, 1), (60, None, None)]
+    odd = {
+        300: f"{sentences[50]} «BLØRT!»",
+        301: " ".join(sentences * 30) + " snarkle",
+        None: f"grumbo {sentences[51]}",
+        302: f"{sentences[52]} bystander",
+        303: " ".join(sentences * 30),
+        304: None,
+        305: "?!",
+    }
+    docs = as_docs(spark, [*texts, *odd.items(), *odd.items()]).selectExpr("*", "'' toxic_score")
+    labels = spark.createDataFrame(marks, "doc_id long, quality int, toxic int")
+    scored = score_quality(docs, labels, F.lit(None), F.lit(None), max_toxicity=0.5)
+    rows = by_id(scored)
+    assert {no for no in odd if rows[no]["toxic_score"] > 0.5} == {300, 301, None}
+    assert not rows[300]["keep"] and rows[302]["keep"]
+    assert rows[304]["toxic_score"] == rows[305]["toxic_score"] == 0
+    assert scored.count() == docs.count()
