@@ -208,7 +208,9 @@ def _split_pattern() -> str:
         if len(newer):
             runs = pairwise(run_bounds(newer - np.arange(len(newer))))
             ranges = "".join(f"{chr(newer[start])}-{chr(newer[end - 1])}" for start, end in runs)
-            pattern = pattern.replace(kind, f"[{kind}--[{ranges}]]")
+            # Most characters lie outside the span of all ranges, and are cleared by that one test.
+            span = f"{chr(newer[0])}-{chr(newer[-1])}"
+            pattern = pattern.replace(kind, f"[{kind}--[[{span}]&&[{ranges}]]]")
     return pattern
 
 
