@@ -4,7 +4,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property, partial
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.functions.arrays import bind, positions
-from docmart.llm.batches import each_list, map_portions
+from docmart.llm.batches import bounds_of, each_list, expanded, map_portions, unpacked
 from docmart.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, annotated, keyed_texts, or_empty
+from docmart.llm.words import run_hashes
 from docmart.llm.workspace import Workspace
 from docmart.operators.frames import with_columns_once
 from docmart.operators.lookups import lookup
@@ -48,6 +49,17 @@ class _Outline(NamedTuple):
     lines: Lines
     widths: np.ndarray
     chars: int
+    seeds: dict[int, list[tuple[int, int, bool]]]
+
+
+class _Seeds(NamedTuple):
+    """Per run of lines: its document's row, its fingerprint, its range, and if it is enough."""
+
+    row: np.ndarray
+    hashes: np.ndarray
+    first: np.ndarray
+    end: np.ndarray
+    is_block: np.ndarray
 
 
 def remove_common_blocks(
@@ -57,13 +69,14 @@ def remove_common_blocks(
 
     Lines end at a line feed and compare without the padding around them. A line's *source* is the
     document with the smallest id that holds it, so a group of copies forms a star, never all pairs.
-    A document overlaps a source if it
+    A document overlaps every earlier text that shares a rare line with it, one that at most
+    ``rare_documents`` different texts hold. It also overlaps a source if it
 
-    - shares with it a rare line, one that at most ``rare_documents`` different texts hold, or
     - takes ``overlap_chars`` characters of lines from it, however many others do so too, or
     - has just the same lines.
 
-    Each such pair is aligned by patience diff. A run of aligned lines is deleted from the later
+    Each such pair is aligned by patience diff, and the blocks that a diff passes over because they
+    are moved or repeated are added. A run of aligned lines is deleted from the later
     document if it has ``min_block_chars`` characters or is all of that document. A short stock
     line that unrelated documents share is no overlap, and stays. A pair costs only the lines of its
     shorter document, so a long one may quote, or be quoted by, any number of others.
@@ -141,23 +154,28 @@ def _overlapping_pairs(outlines: DataFrame, rare_documents: int, overlap_chars:
     first = F.min(document).alias("source")
     each_line = F.arrays_zip(F.col("lines").alias("line"), F.col("widths").alias("width"))
     lines = sized.select(*DOCUMENT, "size", F.inline(each_line)).where("width > 0")
-    shared = (
-        lines.groupBy("line", "text_key", "size")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("line")
-        .agg(first, F.count("*").alias("holders"))
-        .where("holders > 1")
+    holders = lines.groupBy("line", "text_key", "size").agg(F.min("doc_id").alias("doc_id"))
+    shared = holders.groupBy("line").agg(first, F.count("*").alias("holders")).where("holders > 1")
+    rare = shared.where(F.col("holders") <= rare_documents).select("line")
+    sources = F.sort_array(F.collect_list(document)).alias("sources")
+    rare_holders = lookup(holders, rare, ["line"], "left_semi").groupBy("line").agg(sources)
+    neighbours = (
+        lookup(lines, rare_holders, ["line"], "inner")
+        .select(*DOCUMENT, "size", "sources")
+        .distinct()
+        .withColumn("source", F.explode("sources"))
     )
     overlaps = (
         lookup(lines, shared, ["line"], "inner")
         .groupBy(*DOCUMENT, "size", "source")
-        .agg(F.min("holders").alias("rarest"), F.sum("width").alias("chars"))
-        .where((F.col("rarest") <= rare_documents) | (F.col("chars") >= overlap_chars))
+        .agg(F.sum("width").alias("chars"))
+        .where(F.col("chars") >= overlap_chars)
     )
     copies = lookup(sized, sized.groupBy("digest").agg(first), ["digest"], "inner")
     pair = [document.alias("later"), "source"]
     return (
         overlaps.select(*pair)
+        .union(neighbours.select(*pair))
         .union(copies.select(*pair))
         .where("source.doc_id < later.doc_id")
         .distinct()
@@ -185,22 +203,78 @@ def _batches(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
 
 
 def _aligned_blocks(min_chars: int, batches: pa.RecordBatch) -> dict[str, np.ndarray]:
-    partners = _unpacked_outlines(pa.RecordBatch.from_struct_array(batches["partners"].flatten()))
+    shorter = pa.RecordBatch.from_struct_array(batches["partners"].flatten())
+    partners = _unpacked_outlines(shorter, min_chars)
     counts, found = batches["partners"].value_lengths().to_pylist(), []
-    for longer, count in zip(_unpacked_outlines(batches), counts):
+    for longer, count in zip(_unpacked_outlines(batches, min_chars), counts):
         for partner in islice(partners, count):
             source, later = sorted((longer, partner), key=lambda outline: outline.doc_id)
             enough = min(min_chars, later.chars)
-            for first, size in _runs(patience_matches(later.lines, source.lines)):
-                if later.widths[first : first + size].sum() >= enough:
-                    found.append((later.doc_id, later.text_key, source.doc_id, first, size))
+            blocks = [
+                (first, size)
+                for first, size in _runs(patience_matches(later.lines, source.lines))
+                if later.widths[first : first + size].sum() >= enough
+            ]
+            for first, size in (*blocks, *_moved_blocks(later, source, blocks)):
+                found.append((later.doc_id, later.text_key, source.doc_id, first, size))
     return dict(zip(_BLOCK, np.array(found, np.int64).reshape(-1, len(_BLOCK)).T))
 
 
-def _unpacked_outlines(rows: pa.RecordBatch) -> Iterator[_Outline]:
+def _moved_blocks(
+    later: _Outline, source: _Outline, aligned: list[tuple[int, int]]
+) -> Iterator[tuple[int, int]]:
+    """The first line and the length of the common blocks that ``aligned`` ones do not contain."""
+    common = sorted(
+        (first, end, source.seeds[seed][0][1])
+        for seed in later.seeds.keys() & source.seeds.keys()
+        for first, end, is_block in later.seeds[seed]
+        if is_block
+    )
+    ours, theirs, ahead, reach = later.lines, source.lines, aligned[::-1], 0
+    for first, end, their_end in common:
+        while ahead and ahead[-1][0] <= first:
+            reach = max(reach, sum(ahead.pop()))
+        if end > reach:
+            while end < len(ours) and their_end < len(theirs) and ours[end] == theirs[their_end]:
+                end, their_end = end + 1, their_end + 1
+            reach = end
+            yield first, end - first
+
+
+def _seeds(outlines: pa.RecordBatch, min_chars: int) -> _Seeds:
+    """Runs of lines, in order, such that those within any block cover all of it.
+
+    They are the shortest run of ``min_chars`` characters from each line on, and up to each line.
+    Runs of fewer characters are listed too, since one may be all of a short document.
+    """
+    (lines, bounds), (widths, _) = unpacked(outlines["lines"]), unpacked(outlines["widths"])
+    row, at, chars = expanded(np.diff(bounds))[0], np.arange(len(lines)), bounds_of(widths)
+    ends = np.maximum(np.searchsorted(chars, chars[:-1] + min_chars), at + 1)
+    starts = np.minimum(np.searchsorted(chars, chars[1:] - min_chars, "right") - 1, at)
+    forward = ends <= bounds[row + 1]
+    backward = (starts >= bounds[row]) & (ends[starts] != at + 1)
+    filled = np.flatnonzero(widths)
+    limits = np.searchsorted(filled, np.minimum(ends - 1, bounds[row + 1])[filled])
+    short, step = expanded(limits - np.arange(len(filled)))
+    first = np.concatenate([at[forward], starts[backward], filled[short]])
+    end = np.concatenate([ends[forward], at[backward] + 1, filled[short + step] + 1])
+    order = np.argsort(first, kind="stable")
+    first, end, row = first[order], end[order], row[first[order]]
+    is_block = chars[end] - chars[first] >= np.minimum(np.diff(chars[bounds]), min_chars)[row]
+    hashes = run_hashes(lines, first, end)
+    return _Seeds(row, hashes, first - bounds[row], end - bounds[row], is_block)
+
+
+def _unpacked_outlines(rows: pa.RecordBatch, min_chars: int) -> Iterator[_Outline]:
     keys = (rows[name].to_pylist() for name in DOCUMENT)
-    for *key, lines, widths in zip(*keys, each_list(rows["lines"]), each_list(rows["widths"])):
-        yield _Outline(*key, Lines(lines.tolist()), widths, widths.sum())
+    lists = each_list(rows["lines"]), each_list(rows["widths"])
+    row, *seeds = _seeds(rows, min_chars)
+    ranges = pairwise(np.searchsorted(row, np.arange(len(rows) + 1)).tolist())
+    for *key, lines, widths, (start, end) in zip(*keys, *lists, ranges):
+        places = defaultdict(list)
+        for seed, *place in zip(*(column[start:end].tolist() for column in seeds)):
+            places[seed].append(tuple(place))
+        yield _Outline(*key, Lines(lines.tolist()), widths, widths.sum(), places)
 
 
 def _runs(matches: list[tuple[int, int]]) -> list[list[int]]:

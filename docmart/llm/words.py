@@ -105,6 +105,14 @@ def ngrams(hashes: np.ndarray, bounds: np.ndarray, n: int, short_texts: bool = F
     return Ngrams(text, place, mixed(spans * unshifts[first]))
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A fingerprint of each range of hashes, at a cost that does not depend on its length."""
+    terms = hashes.view(np.uint64) * np.cumprod(np.full(len(hashes), _GOLDEN))
+    sums = bounds_of(terms.view(np.int64)).view(np.uint64)
+    unshifts = np.cumprod(np.full(len(hashes), _GOLDEN_INVERSE))
+    return mixed((sums[ends] - sums[starts]) * unshifts[starts])
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit integers, as signed ones."""
     bits = values.view(np.uint64)

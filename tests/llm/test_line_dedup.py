@@ -1,5 +1,6 @@
 import random
-from itertools import pairwise
+from itertools import pairwise, product
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given
@@ -61,6 +62,38 @@ def test_a_stock_line_stays_but_a_large_group_of_near_copies_is_cut(spark):
     assert [rows[no]["text"] for no in range(200)] == [*strangers, kin[0], *own[101:]]
 
 
+def test_a_document_meets_every_earlier_holder_of_a_rare_line(spark):
+    rng = random.Random(4)
+    x, y, b, c = (" ".join(prose(rng, 12)) for _ in range(4))
+    texts = [f"{x}\n{y}", f"{y}\n{x}\n{b}", f"{y}\n{x}\n{c}"]
+    rows = by_id(remove_common_blocks(as_docs(spark, texts)))
+    assert {"first_line": 0, "n_lines": 2, "source_id": 1} in rows[2]["removed_blocks"]
+    assert [rows[no]["text"] for no in range(3)] == [texts[0], b, c]
+
+
+def assert_equals_all_pairs(spark, documents):
+    """Just the lines of common blocks go, among them all that a diff of any pair would delete."""
+    rows = by_id(remove_common_blocks(as_docs(spark, map("\n".join, documents))))
+    for no, ours in enumerate(documents):
+        enough, runs = min(40, len("".join(ours))), []
+        for theirs in documents[:no]:
+            runs += line_dedup._runs(patience_matches(ours, theirs))
+            for at, their_at in product(range(len(ours)), range(len(theirs))):
+                runs.append((at, len(commonprefix([ours[at:], theirs[their_at:]]))))
+        blocks = [range(at, at + n) for at, n in runs if len("".join(ours[at : at + n])) >= enough]
+        common = set().union(*blocks) if enough else set()
+        kept = [line for at, line in enumerate(ours) if at not in common]
+        assert (rows[no]["text"], rows[no]["n_removed_lines"]) == ("\n".join(kept), len(common))
+
+
+def test_no_block_of_rare_lines_is_missed(spark):
+    rng = random.Random(5)
+    pool = [" ".join(prose(rng, rng.choice([3, 4, 9]))) for _ in range(40)]
+    starts = [rng.choices(range(40), k=3) for _ in range(40)]
+    documents = [[line for at in each for line in pool[at : at + 2]] for each in starts]
+    assert_equals_all_pairs(spark, documents)
+
+
 @pytest.fixture
 def batch_sizes(monkeypatch):
     """The lines of the longer document and of its partners, for each batch that is aligned."""
