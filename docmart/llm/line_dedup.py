@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.functions.arrays import bind, positions
-from docmart.llm.batches import bounds_of, each_list, expanded, map_portions, unpacked
+from docmart.llm.batches import bounds_of, each_list, expanded, map_portions, taken, unpacked
 from docmart.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, annotated, keyed_texts, or_empty
 from docmart.llm.words import run_hashes
 from docmart.llm.workspace import Workspace
@@ -63,23 +63,26 @@ class _Seeds(NamedTuple):
 
 
 def remove_common_blocks(
-    docs: DataFrame, rare_documents: int = 16, min_block_chars: int = 40, overlap_chars: int = 200
+    docs: DataFrame, rare_documents: int = 16, min_block_chars: int = 40
 ) -> DataFrame:
     """Delete the blocks of lines that a document has in common with an earlier one.
 
-    Lines end at a line feed and compare without the padding around them. A line's *source* is the
-    document with the smallest id that holds it, so a group of copies forms a star, never all pairs.
-    A document overlaps every earlier text that shares a rare line with it, one that at most
-    ``rare_documents`` different texts hold. It also overlaps a source if it
+    Lines end at a line feed and compare without the padding around them. A *block* is a run of
+    lines that has ``min_block_chars`` characters or is all of its document. It is deleted if any
+    earlier document has that run, however many do. A stock line too short for a block stays.
 
-    - takes ``overlap_chars`` characters of lines from it, however many others do so too, or
-    - has just the same lines.
+    A document is aligned with
+
+    - every earlier text that shares a rare line with it, one that at most ``rare_documents``
+      different texts hold,
+    - the first holder of each of its shortest blocks, so that the holders of a frequent block form
+      a star, never all pairs, and
+    - the first document with just the same lines.
 
     Each such pair is aligned by patience diff, and the blocks that a diff passes over because they
-    are moved or repeated are added. A run of aligned lines is deleted from the later
-    document if it has ``min_block_chars`` characters or is all of that document. A short stock
-    line that unrelated documents share is no overlap, and stays. A pair costs only the lines of its
-    shorter document, so a long one may quote, or be quoted by, any number of others.
+    are moved or repeated are added. So ``rare_documents`` bounds how many sources of a block are
+    named, not which blocks are found. A pair costs only the lines of its shorter document and of
+    its blocks, so a long one may quote, or be quoted by, any number of others.
 
     Returns ``docs`` with ``text`` cut, ``n_removed_lines``, and ``removed_blocks``, each with its
     ``first_line`` (from 0), ``n_lines`` and ``source_id``. Documents are judged on the input, not
@@ -88,7 +91,7 @@ def remove_common_blocks(
     """
     with Workspace(docs.sparkSession) as work:
         outlines = work.save(_outlines(docs))
-        pairs = work.save(_overlapping_pairs(outlines, rare_documents, overlap_chars))
+        pairs = work.save(_overlapping_pairs(outlines, rare_documents, min_block_chars))
         blocks = map_portions(
             _batches(pairs, outlines),
             partial(_aligned_blocks, min_block_chars),
@@ -147,7 +150,7 @@ def _outlines(docs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_documents: int, overlap_chars: int) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame, rare_documents: int, min_chars: int) -> DataFrame:
     """Each overlapping pair as its ``longer`` and its ``shorter`` document, with their ``size``."""
     sized = outlines.withColumn("size", F.size("lines"))
     document = F.struct(*DOCUMENT, "size")
@@ -155,8 +158,7 @@ def _overlapping_pairs(outlines: DataFrame, rare_documents: int, overlap_chars:
     each_line = F.arrays_zip(F.col("lines").alias("line"), F.col("widths").alias("width"))
     lines = sized.select(*DOCUMENT, "size", F.inline(each_line)).where("width > 0")
     holders = lines.groupBy("line", "text_key", "size").agg(F.min("doc_id").alias("doc_id"))
-    shared = holders.groupBy("line").agg(first, F.count("*").alias("holders")).where("holders > 1")
-    rare = shared.where(F.col("holders") <= rare_documents).select("line")
+    rare = holders.groupBy("line").count().where(F.col("count").between(2, rare_documents))
     sources = F.sort_array(F.collect_list(document)).alias("sources")
     rare_holders = lookup(holders, rare, ["line"], "left_semi").groupBy("line").agg(sources)
     neighbours = (
@@ -165,12 +167,14 @@ def _overlapping_pairs(outlines: DataFrame, rare_documents: int, overlap_chars:
         .distinct()
         .withColumn("source", F.explode("sources"))
     )
-    overlaps = (
-        lookup(lines, shared, ["line"], "inner")
-        .groupBy(*DOCUMENT, "size", "source")
-        .agg(F.sum("width").alias("chars"))
-        .where(F.col("chars") >= overlap_chars)
+    schema = f"{DOCUMENT_SCHEMA}, size int, seed long, is_block boolean"
+    seeds = map_portions(sized.drop("digest"), partial(_held_seeds, min_chars), schema, by="lines")
+    shared = (
+        seeds.groupBy("seed")
+        .agg(first, F.max(F.when(F.col("is_block"), F.col("doc_id"))).alias("last_id"))
+        .where("source.doc_id < last_id")
     )
+    overlaps = lookup(seeds.where("is_block"), shared, ["seed"], "inner")
     copies = lookup(sized, sized.groupBy("digest").agg(first), ["digest"], "inner")
     pair = [document.alias("later"), "source"]
     return (
@@ -265,6 +269,12 @@ def _seeds(outlines: pa.RecordBatch, min_chars: int) -> _Seeds:
     return _Seeds(row, hashes, first - bounds[row], end - bounds[row], is_block)
 
 
+def _held_seeds(min_chars: int, outlines: pa.RecordBatch) -> dict[str, object]:
+    seeds = _seeds(outlines, min_chars)
+    holders = taken(outlines, [*DOCUMENT, "size"], seeds.row)
+    return holders | {"seed": seeds.hashes, "is_block": seeds.is_block}
+
+
 def _unpacked_outlines(rows: pa.RecordBatch, min_chars: int) -> Iterator[_Outline]:
     keys = (rows[name].to_pylist() for name in DOCUMENT)
     lists = each_list(rows["lines"]), each_list(rows["widths"])

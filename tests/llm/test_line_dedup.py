@@ -52,14 +52,27 @@ def test_common_blocks_go_from_the_later_document_only(spark):
     assert [rows[no]["n_removed_lines"] for no in range(6)] == [0, 3, 1, 5, 0, 1]
 
 
-def test_a_stock_line_stays_but_a_large_group_of_near_copies_is_cut(spark):
+def test_a_long_stock_line_and_a_large_group_of_near_copies_are_cut(spark):
     rng = random.Random(2)
     stock, body = " ".join(prose(rng, 10)), [" ".join(prose(rng, 6)) for _ in range(8)]
     own = [" ".join(prose(rng, 8)) for _ in range(200)]
     strangers = [f"{stock}\n{line}" for line in own[:100]]
     kin = ["\n".join([*body[:4], line, *body[4:]]) for line in own[100:]]
     rows = by_id(remove_common_blocks(as_docs(spark, strangers + kin)))
-    assert [rows[no]["text"] for no in range(200)] == [*strangers, kin[0], *own[101:]]
+    expected = [strangers[0], *own[1:100], kin[0], *own[101:]]
+    assert [rows[no]["text"] for no in range(200)] == expected
+
+
+def test_the_size_of_a_block_decides_and_not_the_number_of_its_holders(spark):
+    texts, expected = [], []
+    for holders, widths in product([16, 17, 60], [(39,), (40,), (199,), (19, 20), (13, 13, 14)]):
+        block = "\n".join(f"{len(texts)} {no}".ljust(width, "x") for no, width in enumerate(widths))
+        for no in range(holders):
+            own = f"own {len(texts)}"
+            texts.append(f"{own}\n{block}")
+            expected.append(own if no and sum(widths) >= 40 else texts[-1])
+    rows = by_id(remove_common_blocks(as_docs(spark, texts)))
+    assert [rows[no]["text"] for no in range(len(texts))] == expected
 
 
 def test_a_document_meets_every_earlier_holder_of_a_rare_line(spark):
@@ -94,6 +107,15 @@ def test_no_block_of_rare_lines_is_missed(spark):
     assert_equals_all_pairs(spark, documents)
 
 
+def test_no_block_of_frequent_lines_is_missed(spark):
+    rng = random.Random(6)
+    pool = [letter * width for letter, width in zip("abcdefgh", [0, 2, 7, 13, 19, 20, 27, 45])]
+    documents = [rng.choices(pool, k=rng.randint(1, 12)) for _ in range(150)]
+    long = [lines for lines in documents if len("".join(lines)) >= 40]
+    short = [rng.choices(pool[1:4], k=rng.randint(1, 3)) for _ in range(30)]
+    assert_equals_all_pairs(spark, long + short)
+
+
 @pytest.fixture
 def batch_sizes(monkeypatch):
     """The lines of the longer document and of its partners, for each batch that is aligned."""
