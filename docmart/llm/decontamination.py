@@ -1,5 +1,6 @@
 """Benchmark decontamination by seed and extend: rare n-grams, then local alignment."""
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,10 +30,10 @@ class Seeding:
     """Which n-grams of an item are looked for, and how much text around them is aligned.
 
     An n-gram of ``words`` is rare if the corpus's word frequencies give it ``rare_bits`` of
-    surprise and at most ``max_items`` items hold it. Unlike a count of the n-gram itself, this
-    does not make an item look common because it leaked often. Of the n-grams that an item shares
-    least, the rarest are seeds in any case, up to ``min_share`` of all. A passage reaches
-    ``margin`` words beyond its seeds.
+    surprise. Unlike a count of the n-gram itself, this does not make an item look common because it
+    leaked often. An item's rarest n-grams are seeds in any case, up to ``min_share`` of all,
+    however many other items hold them. So are the rarest of those that it shares least, where up to
+    ``max_items`` holders count as one. A passage reaches ``margin`` words beyond its seeds.
     """
 
     words: int = 3
@@ -48,11 +49,16 @@ class Criteria:
 
     One that scores like ``long_run`` equal words is a leak of a part. One with ``similarity`` of
     an item's full score is a leak if it scores like ``short_run`` words, or is the whole item.
+
+    Text that many items share is a prompt if it is less than ``coverage`` of an item, and else the
+    common body of variants of one question. An alignment that only a prompt led to is a leak only
+    if it holds ``coverage`` of the item's words.
     """
 
     similarity: float = 0.5
     short_run: int = 6
     long_run: int = 13
+    coverage: float = 0.75
 
     def least_score(self, item_words: Column) -> Column:
         words = F.greatest(item_words * self.similarity, F.lit(self.short_run))
@@ -70,7 +76,8 @@ def find_leaks(
     Case and punctuation do not count. Each text is scanned for the items' rare n-grams, and the
     passages around those are joined to the items by them. Each pair is aligned word by word with
     the Smith-Waterman algorithm. The benchmark may be of any size: only a filter of fixed size is
-    broadcast.
+    broadcast. A passage meets every item that has one of its seeds, so all variants of a question
+    are judged, each by its own alignment.
 
     Returns ``docs`` with ``contaminated`` and ``leaks``, best first and one per item, each with
     ``similarity`` (the score over that of an exact copy), ``score``, ``item_id``, and ``start`` and
@@ -81,22 +88,23 @@ def find_leaks(
     texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     with Workspace(docs.sparkSession) as work:
         items = work.save(_items(benchmark, seeding))
-        seeds = work.save(_rare_seeds(items, work.save(_word_counts(texts, items)), seeding))
+        word_counts = work.save(_word_counts(texts, items))
+        seeds = work.save(_rare_seeds(items, word_counts, seeding, criteria))
         step = partial(_passages, _hash_filter(seeds.select("seed")), seeding)
         schema = f"{DOCUMENT_SCHEMA}, passage_start int, passage array<long>, seeds array<long>"
         passages = work.save(map_portions(texts, step, schema).distinct())
         pairs = (
             passages.select(*_PASSAGE, F.explode(F.array_distinct("seeds")).alias("seed"))
             .join(seeds, "seed")
-            .select(*_PASSAGE, "item_key")
-            .distinct()
+            .groupBy(*_PASSAGE, "item_key")
+            .agg(F.bool_and("in_prompt").alias("only_prompt"))
             .join(items.drop("seeds"), "item_key")
         )
         aligned = map_portions(
             lookup(pairs, passages.drop("seeds"), _PASSAGE, "inner"),
             _alignments,
             f"{DOCUMENT_SCHEMA}, item_key binary, item_id long, item_words int, "
-            "score int, start int, end int",
+            "only_prompt boolean, held_words int, score int, start int, end int",
             by="passage",
         )
         found = work.keep(_leaks(aligned, criteria))
@@ -172,7 +180,10 @@ def _word_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
     return tallies.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _rare_seeds(items: DataFrame, word_counts: DataFrame, seeding: Seeding) -> DataFrame:
+def _rare_seeds(
+    items: DataFrame, word_counts: DataFrame, seeding: Seeding, criteria: Criteria
+) -> DataFrame:
+    """The seeds of each item, and whether they lie ``in_prompt``."""
     total = word_counts.agg(F.sum("n")).first()[0] or 0
     surprise = F.log2((total + 1) / (F.coalesce("n", F.lit(0)) + 1))
     item = Window.partitionBy("item_key")
@@ -180,21 +191,32 @@ def _rare_seeds(items: DataFrame, word_counts: DataFrame, seeding: Seeding) -> D
     words = items.select("item_key", each_word).selectExpr(
         "item_key", "place", "at.words AS word", "at.seeds AS seed"
     )
-    bits = F.sum(surprise).over(item.orderBy("place").rowsBetween(0, seeding.words - 1))
+    ahead = item.orderBy("place").rowsBetween(0, seeding.words - 1)
+    behind = item.orderBy("place").rowsBetween(1 - seeding.words, 0)
+    holders = items.select(F.explode(F.array_distinct("seeds")).alias("seed")).groupBy("seed")
+    # Variants differ in different places, so shared text includes words with over half its holders.
+    less_shared = item.orderBy(F.log2("word_holders")).rangeBetween(Window.unboundedPreceding, -1)
     grams = (
-        lookup(words, word_counts, ["word"])
-        .select("item_key", "seed", bits.alias("bits"))
+        lookup(lookup(words, word_counts, ["word"]), holders.count(), ["seed"])
+        .withColumn("bits", F.sum(surprise).over(ahead))
+        .withColumn("word_holders", F.max("count").over(behind))
+        .withColumn("extent", 1 - F.count("*").over(less_shared) / F.count("*").over(item))
+        .withColumn("extent", F.max("extent").over(ahead))
         .where("seed IS NOT NULL")
-        .distinct()
+        .withColumn("surplus", F.greatest(F.col("count") - seeding.max_items, F.lit(0)))
+        .groupBy("item_key", "seed", "bits", "surplus")
+        .agg(F.max("extent").alias("extent"))
+    )
+    rarity = F.least(
+        F.percent_rank().over(item.orderBy(F.desc("bits"))),
+        F.when(~F.col("is_shared"), F.percent_rank().over(item.orderBy("surplus", F.desc("bits")))),
     )
-    surplus = F.greatest(F.count("*") - seeding.max_items, F.lit(0)).alias("surplus")
+    in_prompt = F.col("is_shared") & (F.col("extent") < criteria.coverage)
     return (
-        lookup(grams, grams.groupBy("seed").agg(surplus), ["seed"])
-        .withColumn("rarity", F.percent_rank().over(item.orderBy("surplus", F.desc("bits"))))
-        .withColumn("least_surplus", F.min("surplus").over(item))
-        .where("surplus = least_surplus")
+        grams.withColumn("is_shared", F.col("surplus") > F.min("surplus").over(item))
+        .withColumn("rarity", rarity)
         .where((F.col("bits") >= seeding.rare_bits) | (F.col("rarity") <= seeding.min_share))
-        .select("seed", "item_key")
+        .select("seed", "item_key", in_prompt.alias("in_prompt"))
     )
 
 
@@ -220,10 +242,15 @@ def _passages(seeds: Broadcast, seeding: Seeding, portion: pa.RecordBatch) -> di
 
 
 def _alignments(pairs: pa.RecordBatch) -> dict[str, object]:
-    results = map(smith_waterman, each_list(pairs["words"]), each_list(pairs["passage"]))
-    scores, starts, ends = np.array(list(results)).T
+    items, passages = each_list(pairs["words"]), each_list(pairs["passage"])
+    scores, starts, ends = np.array(list(map(smith_waterman, items, passages))).T
+    held_words = [
+        (Counter(item.tolist()) & Counter(passage[start:end].tolist())).total()
+        for item, passage, start, end in zip(items, passages, starts, ends)
+    ]
     offsets = pairs["passage_start"].to_numpy()
-    return {name: pairs[name] for name in (*DOCUMENT, "item_key", "item_id")} | {
+    return {name: pairs[name] for name in (*DOCUMENT, "item_key", "item_id", "only_prompt")} | {
+        "held_words": held_words,
         "item_words": pc.list_value_length(pairs["words"]),
         "score": scores,
         "start": starts + offsets,
@@ -234,8 +261,10 @@ def _alignments(pairs: pa.RecordBatch) -> dict[str, object]:
 def _leaks(aligned: DataFrame, criteria: Criteria) -> DataFrame:
     similarity = F.col("score") / (MATCH * F.col("item_words"))
     leak = F.struct(similarity.alias("similarity"), "score", "item_id", "start", "end")
+    is_covered = F.col("held_words") >= criteria.coverage * F.col("item_words")
     return (
         aligned.where(F.col("score") >= criteria.least_score(F.col("item_words")))
+        .where(~F.col("only_prompt") | is_covered)
         .groupBy(*DOCUMENT, "item_key")
         .agg(F.max(leak).alias("leak"))
         .groupBy(*DOCUMENT)

@@ -56,6 +56,37 @@ def test_frequent_leaks_are_found_but_a_prompt_that_many_items_share_is_none(spa
     assert all([leak["item_id"] for leak in row["leaks"]] == [3] for row in rows.values())
 
 
+def test_a_question_is_found_however_many_variants_it_has(spark):
+    rng = random.Random(3)
+    items, texts = [], []
+    for variants in (8, 9, 30):
+        body = prose(rng, 40)
+        *family, changed = (body[:20] + prose(rng, 1) + body[21:] for _ in range(variants + 1))
+        items += family
+        texts += [changed, body[:20] + body[21:], body[3:16], body[24:37]]
+    filler = " ".join(prose(rng, 5000))
+    docs = as_docs(spark, [*map(" ".join, texts), filler])
+    rows = by_id(find_leaks(docs, as_benchmark(spark, map(" ".join, items))))
+    for no, words in enumerate(texts):
+        scores = {item_id: best_score(item, words) for item_id, item in enumerate(items)}
+        expected = {item_id: score for item_id, score in scores.items() if score >= 13 * MATCH}
+        assert expected and {k["item_id"]: k["score"] for k in rows[no]["leaks"]} == expected
+
+
+def test_coverage_tells_a_shared_prompt_from_a_leak(spark):
+    rng = random.Random(4)
+    head, tail, body = prose(rng, 20), prose(rng, 10), prose(rng, 40)
+    items = [head + prose(rng, 15) + tail for _ in range(30)]
+    items += [head + body + prose(rng, 1) for _ in range(9)]
+    # Every third word of the question differs, so that only seeds of the prompt are left.
+    reworded = ["x" if at in (20, 23, 26, 29, 32, 34) else word for at, word in enumerate(items[3])]
+    texts = [head, head + prose(rng, 15) + tail, reworded, body, prose(rng, 5000)]
+    docs = as_docs(spark, map(" ".join, texts))
+    rows = by_id(find_leaks(docs, as_benchmark(spark, map(" ".join, items))))
+    found = [sorted(leak["item_id"] for leak in rows[no]["leaks"]) for no in range(5)]
+    assert found == [[], [], [3], list(range(30, 39)), []]
+
+
 def test_odd_items_and_other_spellings(spark):
     question = "Où est l'Élysée, s'il vous plaît?"
     items = [(5, question), (2, question), (2, question), (3, None), (4, "x y"), (None, "u v w")]
