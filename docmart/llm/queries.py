@@ -121,9 +121,10 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class of each document among those that share nine tenths of their 3-word shingles."""
-    linked = link_similar(read_documents(spark, data_dir), shingle_words=3, threshold=0.9)
-    return linked.select("doc_id", "n_shingles", "component_id")
+    """Each document's class and links among those sharing nine tenths of their 3-word shingles."""
+    docs = read_documents(spark, data_dir)
+    linked = link_similar(docs, shingle_words=3, threshold=0.9, count_links=True)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from docmart.llm import queries, sql
 from tests.llm import brute_force
-from tests.llm.corpora import by_id
+from tests.llm.corpora import as_docs, by_id
 from tests.support.results import assert_same_rows, rows_of, table_rows
 
 NOTICES = {
@@ -55,6 +55,14 @@ def test_query_equals_its_sql(spark, sample_dir, query, statement):
     assert_same_rows(result, rows_of(expected))
 
 
+def test_similarity_classes_count_the_direct_links_of_each_document(spark, tmp_path):
+    words = [f"w{no}" for no in range(110)]
+    chain = [" ".join(words[shift : shift + 102]) for shift in (0, 4, 8, 8)]
+    as_docs(spark, [*chain, "alone"]).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(0, 100, 0, 1), (1, 100, 0, 3), (2, 100, 0, 2), (3, 100, 0, 2), (4, 1, 4, 0)]
+    assert_same_rows(queries.similarity_classes(spark, str(tmp_path)), expected)
+
+
 def test_personal_data_equals_plain_regular_expressions(spark, sample_dir, texts):
     rows = by_id(queries.personal_data_spans(spark, sample_dir))
     for doc_id, text in texts.items():
