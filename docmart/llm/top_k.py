@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from docmart.functions.arrays import constant
 from docmart.llm.batches import expanded, map_portions, unpacked
 from docmart.llm.workspace import Workspace
+from docmart.operators.lookups import shuffled
 
 # The lengths within one bucket differ by at most this factor.
 _BUCKET_RATIO = 1.1
@@ -25,8 +26,12 @@ _BUCKET_RATIO = 1.1
 _FOCUS_SHARE = 2 / 3
 # Bounds are widened by this share, so that rounding never prunes a tie.
 _SLACK = 1e-9
-# At most this many tasks get a copy of one block, and share the queries that reach it.
-_LANES = 64
+# A cell pairs at most this many batches of queries with as many blocks.
+_CELL_SIDE = 16
+# Cells are made smaller where a core would get fewer than this many.
+_CELLS_PER_CORE = 8
+# This many queries are pruned together; their bounds still fit the processor's cache.
+_QUERIES_AT_A_TIME = 64
 # After each sweep, this many times as many blocks have been searched as before it.
 _SWEEP_GROWTH = 8
 _INTEGERS = ("array<tinyint>", "array<smallint>", "array<int>", "array<bigint>")
@@ -49,7 +54,7 @@ def top_inner_products(
     score to beat, and sweeps over ever more blocks raise it. A block of queries meets only the
     buckets long enough for that score, where each query prunes by length or by coordinates, as its
     local cosine threshold suggests, and computes the remaining products. Integer products are
-    exact as long as they fit 64 bits.
+    exact as long as they fit 64 bits. Neither queries nor vectors are broadcast or collected.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; fewer than ``k`` rows if
     there are fewer vectors, and none for empty tables. With ``skip_own`` a query does not find its
@@ -71,35 +76,38 @@ def top_inner_products(
 
         unbounded = queries.withColumns({"floor": F.lit(-math.inf), "reach": F.lit(1)})
         best = work.save(_best(search(unbounded, blocks, range(1), batch_count), k))
-        for sweep in _sweeps(block_count):
+        for sweep in _sweeps(block_count, batch_count):
             floors = best.where(F.col("rank") == k).select("query_id", "score")
-            bounded = queries.join(floors.toDF("vec_id", "floor"), "vec_id", "left")
+            bounded = queries.join(shuffled(floors.toDF("vec_id", "floor")), "vec_id", "left")
             found = search(_with_reach(bounded, buckets), blocks, sweep, batch_count)
             best = work.save(_best(best.drop("rank").union(found), k))
         return work.keep(best)
 
 
-def worth_verifying(query: np.ndarray, floor: float, block: Block) -> np.ndarray:
-    """The rows of ``block`` whose product with ``query`` may reach ``floor``."""
-    query = query.astype(float)
-    norm = np.linalg.norm(query)
-    best_case = norm * block.norms[0]
-    floor -= _SLACK * best_case
-    long_enough = np.arange(np.count_nonzero(norm * block.norms >= floor))
-    if floor <= 0 or not len(long_enough):
-        return long_enough
+def worth_verifying(queries: np.ndarray, floors: np.ndarray | float, block: Block) -> np.ndarray:
+    """The pairs of a query and a row of ``block`` whose product may reach that query's floor.
 
-    # The query's largest coordinates: enough that the others yield under half the local cosine.
-    cosine = floor / best_case
-    by_size = np.argsort(-np.abs(query))
-    outside = np.sqrt(np.cumsum(np.append(query[by_size], 0)[::-1] ** 2)[::-1])
-    focus = by_size[: np.argmax(outside <= norm * cosine / 2)]
-    if len(focus) > _FOCUS_SHARE * len(query):
-        return long_enough
-
-    seen = block.matrix[: len(long_enough), focus]
-    squares = (1 + _SLACK) * block.norms[: len(seen)] ** 2 - np.einsum("ij,ij->i", seen, seen)
-    return np.flatnonzero(seen @ query[focus] + outside[len(focus)] * np.sqrt(squares) >= floor)
+    Pairs are numbered query by query, so for a single query these are rows of ``block``.
+    """
+    queries = np.atleast_2d(queries).astype(float)
+    norms = np.linalg.norm(queries, axis=1, keepdims=True)
+    floors = np.reshape(floors, (-1, 1)) - _SLACK * norms * block.norms[0]
+    possible = norms * block.norms >= floors
+
+    # A query's largest coordinates: enough that the others yield under half the local cosine.
+    by_size, focus = np.argsort(np.abs(queries)), np.empty(queries.shape, bool)
+    up_to = np.sqrt(np.cumsum(np.take_along_axis(queries, by_size, 1) ** 2, axis=1))
+    np.put_along_axis(focus, by_size, up_to * block.norms[0] > floors / 2, 1)
+    is_narrow = focus.sum(axis=1) <= _FOCUS_SHARE * queries.shape[1]
+    focused = np.flatnonzero((floors[:, 0] > 0) & possible[:, 0] & is_narrow)
+
+    queries, focus = queries[focused], focus[focused]
+    long_enough = block.matrix[: np.count_nonzero(possible[focused].any(axis=0))]
+    bounds = np.sqrt(~focus @ long_enough.T**2)
+    bounds *= np.linalg.norm(queries * ~focus, axis=1, keepdims=True)
+    bounds += (queries * focus) @ long_enough.T
+    possible[focused, : len(long_enough)] &= bounds >= floors[focused]
+    return np.flatnonzero(possible)
 
 
 def _measured(rows: DataFrame, number: str) -> DataFrame:
@@ -131,12 +139,16 @@ def _buckets(vectors: DataFrame, block_rows: int) -> tuple[Column, int]:
     return buckets, sum(blocks for _, _, blocks in found)
 
 
-def _sweeps(block_count: int) -> Iterator[range]:
-    """The blocks after the first, in ranges that grow geometrically."""
-    start = 1
+def _sweeps(block_count: int, batch_count: int) -> Iterator[range]:
+    """The blocks after the first, in ranges that grow geometrically.
+
+    They stop growing where the copies of one sweep's blocks would outweigh the whole table.
+    """
+    start, widest = 1, max(_CELL_SIDE, block_count * _CELL_SIDE // batch_count)
     while start < block_count:
-        yield range(start, min(start * _SWEEP_GROWTH, block_count))
-        start *= _SWEEP_GROWTH
+        stop = min(start * _SWEEP_GROWTH, start + widest, block_count)
+        yield range(start, stop)
+        start = stop
 
 
 def _blocks(vectors: DataFrame, buckets: Column) -> DataFrame:
@@ -166,19 +178,30 @@ def _search(
     skip_own: bool,
     number: str,
 ) -> DataFrame:
-    """Each query's best ``k`` in each block of the ``sweep`` that its batch of queries reaches."""
+    """Each query's best ``k`` in each block of the ``sweep`` that its batch of queries reaches.
+
+    Batches are dealt into lanes and blocks into strips. A lane and a strip meet in one cell, so a
+    batch is shuffled once per strip and a block once per lane.
+    """
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    side = min(math.isqrt(batch_count * len(sweep) // (cores * _CELLS_PER_CORE)) or 1, _CELL_SIDE)
+    lanes, strips = math.ceil(batch_count / side), math.ceil(len(sweep) / side)
     queries = queries.where(F.col("reach") > sweep.start)
     blocks = blocks.where(F.col("block").between(sweep.start, sweep.stop - 1))
     members = F.collect_list(F.struct("vec_id", "vector", "floor")).alias("queries")
     batches = queries.groupBy("batch").agg(members, F.max("reach").alias("reach"))
-    lanes = min(batch_count, _LANES)
+    last_strip = f"(least(reach, {sweep.stop}) - 1 - {sweep.start}) div {side}"
     visits = batches.selectExpr(
-        "queries",
-        f"batch % {lanes} AS lane",
-        f"explode(sequence({sweep.start}, least(reach, {sweep.stop}) - 1)) AS block",
+        "*", f"batch % {lanes} AS lane", f"explode(sequence(0L, {last_strip})) AS strip"
+    )
+    copies = blocks.selectExpr(
+        "*",
+        f"(block - {sweep.start}) div {side} AS strip",
+        f"explode(sequence(0, {lanes - 1})) AS lane",
     )
-    copies = blocks.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-    tiles = visits.join(copies, ["lane", "block"])
+    cell = ["lane", "strip"]
+    visits, copies = (rows.repartition(lanes * strips, *cell) for rows in (visits, copies))
+    tiles = visits.join(shuffled(copies), cell).where("block < reach").select("queries", "vectors")
     step, schema = partial(_search_tile, k, skip_own), f"query_id long, vec_id long, score {number}"
     return map_portions(tiles, step, schema, by="vectors", portion_bytes=1)
 
@@ -189,20 +212,33 @@ def _search_tile(k: int, skip_own: bool, tile: pa.RecordBatch) -> dict[str, np.n
     query_matrix, matrix = _matrices(queries.field("vector"), members.field("vector"))
     ids = members.field("vec_id").to_numpy()
     block = Block(np.asfortranarray(matrix, float), members.field("norm").to_numpy())
+    query_ids, floors = (queries.field(name).to_numpy() for name in ("vec_id", "floor"))
     found = []
-    for query_id, floor, query in zip(
-        queries.field("vec_id").to_numpy(), queries.field("floor").to_numpy(), query_matrix
-    ):
-        rows = worth_verifying(query, floor, block)
-        if skip_own:
-            rows = rows[ids[rows] != query_id]
-        scores = np.einsum("ij,j->i", matrix[rows], query)
-        rows, scores = rows[scores >= floor], scores[scores >= floor]
-        best = np.lexsort((ids[rows], -scores))[:k]
-        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+    for start in range(0, len(query_ids), _QUERIES_AT_A_TIME):
+        some = slice(start, start + _QUERIES_AT_A_TIME)
+        pairs = worth_verifying(query_matrix[some], floors[some], block)
+        query_nos, rows = np.divmod(pairs + start * len(ids), len(ids))
+        scores = _products(query_matrix, query_nos, matrix, rows)
+        is_barred = skip_own & (ids[rows] == query_ids[query_nos])
+        hits = np.flatnonzero((scores >= floors[query_nos]) & ~is_barred)
+        hits = hits[np.lexsort((ids[rows[hits]], -scores[hits], query_nos[hits]))]
+        _, places = expanded(np.bincount(query_nos[hits] - start))
+        best = hits[places < k]
+        found.append((query_ids[query_nos[best]], ids[rows[best]], scores[best]))
     return dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found))))
 
 
+def _products(
+    queries: np.ndarray, query_nos: np.ndarray, matrix: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """The product of each pair. No more vectors are gathered at a time than ``matrix`` has."""
+    scores = np.empty(len(rows), matrix.dtype)
+    for start in range(0, len(rows), len(matrix)):
+        some = slice(start, start + len(matrix))
+        scores[some] = np.einsum("ij,ij->i", queries[query_nos[some]], matrix[rows[some]])
+    return scores
+
+
 def _matrices(*columns: pa.Array) -> list[np.ndarray]:
     """Columns of vectors as matrices of one width."""
     flat = [unpacked(column) for column in columns]

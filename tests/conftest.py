@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from docmart.session import open_session
 from docmart.sources.store import Store
@@ -58,3 +59,20 @@ def data_dir(request, odd_dir, empty_dir):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that is written during a test."""
+    plans = []
+
+    def recording(write):
+        def recorded(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return recorded
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans

@@ -48,6 +48,20 @@ def test_few_candidates_leave_the_tasks_even_if_the_longest_bucket_is_tiny(spark
     assert sum(emitted) < best_of_every_block / 10
 
 
+def test_neither_queries_nor_vectors_are_broadcast(spark, written_plans):
+    vectors = list(enumerate(np.random.default_rng(4).integers(-9, 9, size=(160, 4)).tolist()))
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<long>")
+    found = top_inner_products(table, table, k=2, block_rows=4)
+    assert_same_rows(found, ranked(vectors, vectors, 2))
+    assert written_plans and not any("BroadcastExchange" in plan for plan in written_plans)
+
+
+def test_sweeps_cover_all_blocks_and_stay_narrow_for_many_queries():
+    sweeps = list(top_k._sweeps(block_count=8000, batch_count=160))
+    assert [block for sweep in sweeps for block in sweep] == list(range(1, 8000))
+    assert max(map(len, sweeps)) == 800
+
+
 def test_unusable_rows_take_no_part_and_short_vectors_are_padded(spark):
     usable = [(1, [1.0, 2.0]), (2, [-3.0]), (3, []), (4, [-1.0, -1.0, 9.0])]
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [9.0])]
