@@ -30,7 +30,7 @@ from docmart.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, annotated, hashed, key
 from docmart.llm.words import Words, as_binary, mixed, ngrams
 from docmart.llm.workspace import Workspace
 from docmart.operators.graphs import connected_components
-from docmart.operators.lookups import lookup
+from docmart.operators.lookups import lookup, shuffled
 
 # A set picks its group by one of this many of its smallest tokens.
 _SKETCH_SIZE = 9
@@ -124,7 +124,8 @@ def link_similar(
         step = partial(_packed_groups, similarity)
         groups = work.save(map_groups(parts, "part", step, _GROUP_SCHEMA, group_size))
         links = work.save(_links(groups, _group_pairs(groups, similarity, work), similarity))
-        classes = lookup(linkable, _classes(sets, links, count_links), ["set_key"]).unionByName(
+        set_classes = shuffled(_classes(sets, links, count_links))
+        classes = lookup(linkable, set_classes, ["set_key"]).unionByName(
             profiles.where("doc_id IS NULL OR n_shingles = 0"), allowMissingColumns=True
         )
         results = work.keep(classes.drop("owner", "set_key"))
@@ -188,7 +189,7 @@ def _contenders(texts: DataFrame, sets: DataFrame, similarity: _Similarity) -> D
         .count()
     )
     return (
-        sets.join(private, "owner", "left")
+        sets.join(shuffled(private), "owner", "left")
         .where(F.coalesce("count", F.lit(0)) <= similarity.spare(F.col("n_shingles")))
         .select(*DOCUMENT, "set_key", "copies")
     )
@@ -216,7 +217,7 @@ def _families(sets: DataFrame) -> DataFrame:
     usual = F.get(F.sort_array("sketch.count"), (F.size("sketch") / 2).cast("int"))
     typical = F.filter("sketch", lambda t: (t["count"] * 2 > usual) & (t["count"] < usual * 2))
     marked = (
-        lookup(sketches, sketches.groupBy("token").count(), ["token"])
+        lookup(sketches, shuffled(sketches.groupBy("token").count()), ["token"])
         .groupBy("traits")
         .agg(F.collect_list(F.struct("token", "count")).alias("sketch"))
         .select("traits", typical["token"].alias("typical"))
@@ -224,7 +225,7 @@ def _families(sets: DataFrame) -> DataFrame:
     claims = marked.selectExpr("array_min(typical) AS family", "explode(typical) AS token")
     smallest = claims.groupBy("token").agg(F.min("family").alias("family"))
     own = marked.selectExpr("traits", "array_min(typical) AS token")
-    return lookup(own, smallest, ["token"]).drop("token")
+    return lookup(own, shuffled(smallest), ["token"]).drop("token")
 
 
 def _partitioned(sets: DataFrame, families: DataFrame, group_size: int, pivots: bool) -> DataFrame:
@@ -240,13 +241,13 @@ def _partitioned(sets: DataFrame, families: DataFrame, group_size: int, pivots:
         F.min("traits").alias("original"),
     )
     stands_out = F.expr("traits = original OR pmod(xxhash64(traits), sets_per_pivot) = 0")
-    placed = lookup(families, cuts, ["family"]).withColumns({
+    placed = lookup(families, shuffled(cuts), ["family"]).withColumns({
         "home": F.pmod(F.xxhash64("traits.set_key"), "parts"),
         "is_pivot": F.lit(pivots) & (F.col("parts") > 1) & stands_out,
     })
     visits = placed.selectExpr("*", "explode(if(is_pivot, sequence(0, parts - 1), array(home))) no")
     roles = ["xxhash64(family, no) AS part", "is_pivot", "no <> home AS is_guest"]
-    return sets.join(visits.selectExpr("traits.set_key", *roles), "set_key")
+    return sets.join(shuffled(visits.selectExpr("traits.set_key", *roles)), "set_key")
 
 
 def _packed_groups(similarity: _Similarity, portion: pa.RecordBatch) -> dict[str, object]:
@@ -304,18 +305,19 @@ def _group_pairs(groups: DataFrame, similarity: _Similarity, work: Workspace) ->
     matrix = groups.select("group", F.posexplode("union").alias("place", "token"))
     shared = matrix.groupBy("token").count().where("count > 1")
     columns = (
-        lookup(matrix, shared, ["token"], "inner")
+        lookup(matrix, shuffled(shared), ["token"], "inner")
         .groupBy("group")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token", "place"))).alias("shared"))
         .select("group", F.col("shared.place").alias("shared"))
     )
     step, schema = partial(_probes, similarity), "group long, clan binary, token long"
-    probes = work.save(map_portions(groups.join(columns, "group"), step, schema, by="union"))
+    ordered = groups.join(shuffled(columns), "group")
+    probes = work.save(map_portions(ordered, step, schema, by="union"))
     others = probes.toDF("other_group", "other_clan", "token")
     return (
-        probes.join(others.drop("other_group").distinct(), "token")
+        probes.join(shuffled(others.drop("other_group").distinct()), "token")
         .where("clan < other_clan")
-        .join(others, ["token", "other_clan"])
+        .join(shuffled(others), ["token", "other_clan"])
         .select("group", "other_group")
         .distinct()
     )
@@ -338,7 +340,8 @@ def _links(groups: DataFrame, pairs: DataFrame, similarity: _Similarity) -> Data
     """Per pair of groups and linked set: its links there, and one set that it is connected to."""
     within = groups.where("size(members) > 1 AND NOT is_connected").select("group", "group")
     others = groups.toDF(*(f"other_{name}" for name in groups.columns))
-    tiles = pairs.union(within).join(groups, "group").join(others, "other_group")
+    meetings = pairs.union(within)
+    tiles = meetings.join(shuffled(groups), "group").join(shuffled(others), "other_group")
     step = partial(_tile_links, similarity)
     schema = "set_key binary, connected_to binary, n_links long"
     opened = map_portions(tiles.repartition("group", "other_group"), step, schema, by="union")
@@ -392,13 +395,13 @@ def _first_rows(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _classes(sets: DataFrame, links: DataFrame, count_links: bool) -> DataFrame:
     """``component_id``, and on request ``n_links``, by ``set_key``."""
     components = connected_components(links.select("set_key", "connected_to"))
-    placed = sets.join(components.toDF("set_key", "component"), "set_key", "left")
+    placed = sets.join(shuffled(components.toDF("set_key", "component")), "set_key", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set_key"))
     firsts = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = lookup(placed, firsts, ["component"])
+    classes = lookup(placed, shuffled(firsts), ["component"])
     if not count_links:
         return classes.select("set_key", "component_id")
     counts = links.groupBy("set_key").agg(F.sum("n_links").alias("to_others"))
-    return classes.join(counts, "set_key", "left").selectExpr(
+    return classes.join(shuffled(counts), "set_key", "left").selectExpr(
         "set_key", "component_id", "coalesce(to_others, 0) + copies - 1 AS n_links"
     )

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docmart.operators.lookups import lookup
+from docmart.operators.lookups import lookup, shuffled
 from docmart.scratch import Scratch
 
 _EDGES_IN_MEMORY = 1_000_000
@@ -75,7 +75,7 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    return shuffled(edges.groupBy("high").agg(F.min("low").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

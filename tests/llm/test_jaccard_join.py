@@ -65,3 +65,12 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     docs = as_docs(spark, map(" ".join, texts))
     rows = by_id(link_similar(docs, 1, 0.9, group_size=1, count_links=True))
     assert [rows[no]["n_links"] for no in range(len(texts))] == [1, 1, 0] * 39
+
+
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark, written_plans):
+    words = prose(random.Random(5), 120)
+    texts = [" ".join(words[start : start + 80]) for start in (0, 2, 4, 6, 40)]
+    linked = link_similar(as_docs(spark, texts), 3, 0.9, group_size=2, count_links=True)
+    expected = enumerate(similarity_classes(texts, 3, 0.9))
+    assert_same_rows(linked.drop("text"), [(no, *row) for no, row in expected])
+    assert written_plans and not any("BroadcastExchange" in plan for plan in written_plans)
