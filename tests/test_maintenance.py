@@ -38,6 +38,14 @@ def test_after_rejecting_orphans_all_links_hold(spark, odd_dir, store):
     assert '"row_id"' in store.read(maintenance.REJECTED_ROWS).head().row_json
 
 
+def test_rejecting_orphans_broadcasts_no_parent_ids(spark, odd_dir, store, written_plans):
+    mart = stored_mart(spark, odd_dir)
+    report = maintenance.reject_orphans(mart, store)
+    judged = sum(total(report, column) for column in ("kept", "no_parent", "parent_rejected"))
+    assert judged == mart.links(EXPORT_FEED.below_anchors).count()
+    assert written_plans and not any("BroadcastExchange" in plan for plan in written_plans)
+
+
 def test_expiry_makes_no_new_orphans_and_clearing_keeps_definitions(spark, odd_dir, store):
     mart, cutoff = stored_mart(spark, odd_dir), date(2023, 1, 15)
     maintenance.load_mart(store, mart)
