@@ -8,10 +8,10 @@ need not wait for each other's ids, and a task that is run again inserts nothing
 
 import sqlite3
 from collections.abc import Callable, Iterator
-from contextlib import closing
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 from typing import Any
@@ -40,6 +40,12 @@ _INSERTS = """sort_array(filter(
 ))"""
 # The DB-API errors that a file's values cause. Any other is the database's, and fails the task.
 _REFUSALS = {"IntegrityError", "DataError"}
+# Content keys are random, so nearly every row changes an index page of its own. A long log lets
+# SQLite copy and flush each page once for many transactions.
+_SQLITE_SETTINGS = """
+    PRAGMA foreign_keys = ON; PRAGMA synchronous = NORMAL;
+    PRAGMA wal_autocheckpoint = 100000; PRAGMA cache_size = -32768
+"""
 
 
 @dataclass(frozen=True)
@@ -47,11 +53,13 @@ class Database:
     """How to reach a database, and how many connections it should get at a time.
 
     ``connect`` is called on the executors and returns a DB-API connection without auto-commit.
+    A task is inside ``turn()`` while it sends a batch of files.
     """
 
     connect: Callable[[], Any]
     dialect: Dialect
     connections: int = 8
+    turn: Callable[[], AbstractContextManager] = nullcontext
 
 
 def sqlite_database(location: str) -> Database:
@@ -62,7 +70,8 @@ def sqlite_database(location: str) -> Database:
     Path(parts.path).parent.mkdir(parents=True, exist_ok=True)
     with closing(_connect_sqlite(parts.path)) as connection:
         connection.execute("PRAGMA journal_mode = WAL")
-    return Database(partial(_connect_sqlite, parts.path), SQLITE, connections=2)
+    turn = partial(_sqlite_turn, parts.path)
+    return Database(partial(_connect_sqlite, parts.path), SQLITE, connections=2, turn=turn)
 
 
 def load_into_database(
@@ -89,7 +98,7 @@ def load_into_database(
     shares = prepared.repartition(database.connections, "file_id")
     sent = materialize(
         shares.select("file_id", "table_nos", "inserts").mapInArrow(
-            partial(_send, database.connect, statements),
+            partial(_send, database, statements),
             "file_id bigint, table_nos array<int>, inserted array<bigint>, detail string",
         )
     )
@@ -101,16 +110,26 @@ def load_into_database(
 
 def _connect_sqlite(path: str) -> sqlite3.Connection:
     connection = sqlite3.connect(path, timeout=3600, isolation_level="IMMEDIATE")
-    connection.executescript("PRAGMA foreign_keys = ON; PRAGMA synchronous = NORMAL")
+    connection.executescript(_SQLITE_SETTINGS)
     return connection
 
 
+@contextmanager
+def _sqlite_turn(path: str) -> Iterator[None]:
+    """Keep other tasks out. SQLite never starts its log afresh if they write during checkpoints."""
+    with closing(sqlite3.connect(f"{path}-turn", timeout=3600)) as lock:
+        lock.execute("BEGIN EXCLUSIVE")
+        yield
+
+
 def _send(
-    connect: Callable[[], Any], statements: list[str], batches: Iterator[pa.RecordBatch]
+    database: Database, statements: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    with closing(connect()) as connection:
+    with closing(database.connect()) as connection:
         for batch in batches:
-            sent = [_send_file(connection, statements, rows.as_py()) for rows in batch["inserts"]]
+            files = _rows_per_file(batch["inserts"])
+            with database.turn():
+                sent = [_send_file(connection, statements, rows) for rows in files]
             inserted, details = zip(*sent)
             yield (
                 batch.drop_columns("inserts")
@@ -119,12 +138,24 @@ def _send(
             )
 
 
-def _send_file(connection: Any, statements: list[str], inserts: list[dict]) -> tuple:
+def _rows_per_file(inserts: pa.ListArray) -> list[list[tuple]]:
+    """Each file's table numbers and cells. Whole columns convert far faster than single values."""
+    table_nos, cells = inserts.flatten().flatten()
+    parameters = _cut_like(cells, cells.flatten().to_numpy(zero_copy_only=False).tolist())
+    return _cut_like(inserts, list(zip(table_nos.to_numpy().tolist(), parameters)))
+
+
+def _cut_like(lists: pa.ListArray, values: list) -> list[list]:
+    offsets = lists.offsets.to_numpy()
+    return [values[start:end] for start, end in pairwise((offsets - offsets[0]).tolist())]
+
+
+def _send_file(connection: Any, statements: list[str], inserts: list[tuple]) -> tuple:
     """One transaction. Its rows are sorted, parents first, so locks come in one order."""
     cursor, inserted = connection.cursor(), [0] * len(statements)
     try:
-        for table_no, rows in groupby(inserts, key=itemgetter("table_no")):
-            cursor.executemany(statements[table_no], [row["cells"] for row in rows])
+        for table_no, rows in groupby(inserts, key=itemgetter(0)):
+            cursor.executemany(statements[table_no], [cells for _, cells in rows])
             inserted[table_no] = cursor.rowcount
         connection.commit()
     except Exception as error:

@@ -1,6 +1,7 @@
 """Loading into a SQL database, with a SQLite file in its place."""
 
-from contextlib import closing
+import sqlite3
+from contextlib import closing, contextmanager
 from dataclasses import replace
 
 import pytest
@@ -58,6 +59,40 @@ def test_the_loader_fills_the_tables_that_the_script_creates(spark, sample_dir,
     assert sorted(run(database, "SELECT id FROM RootItem")) == expected
 
 
+def test_files_are_sent_within_a_turn_and_committed_one_by_one(spark, store, tmp_path):
+    sqlite, log = sqlite_database(str(tmp_path / "mart.sqlite")), tmp_path / "steps.txt"
+
+    def note(step):
+        with log.open("a") as steps:
+            print(step.split()[0], file=steps)
+
+    def connect():
+        connection = sqlite.connect()
+        connection.set_trace_callback(note)
+        return connection
+
+    @contextmanager
+    def turn():
+        note("enter")
+        yield
+        note("leave")
+
+    database = replace(sqlite, connect=connect, connections=1, turn=turn)
+    files = as_files(spark, *(export(requisition(number, "M1")) for number in "123"))
+    load_into_database(files, EXPORT_FEED, database, store)
+    steps = [step for step in log.read_text().split() if step in ("enter", "COMMIT", "leave")]
+    assert steps == ["enter", "COMMIT", "COMMIT", "COMMIT", "leave"]
+    assert run(sqlite, "SELECT rekvnr FROM DSETREKV ORDER BY 1") == [("1",), ("2",), ("3",)]
+
+
+def test_only_one_task_at_a_time_has_its_turn_at_a_sqlite_file(tmp_path):
+    database = sqlite_database(str(tmp_path / "mart.sqlite"))
+    with closing(sqlite3.connect(tmp_path / "mart.sqlite-turn", timeout=0)) as rival:
+        with database.turn(), pytest.raises(sqlite3.OperationalError, match="locked"):
+            rival.execute("BEGIN EXCLUSIVE")
+        rival.execute("BEGIN EXCLUSIVE")
+
+
 def test_statements_follow_the_dialect():
     items = ITEM_FEED[ITEM]
     assert '"amount" decimal(18,6) NOT NULL, "quantity" bigint, "urgent" bit' in (
