@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from docmart.operators.python_rows import limit_batches
+
 Step = Callable[[pa.RecordBatch], Mapping[str, object]]
 
 # Working arrays take about twenty times the bytes of a portion.
 _PORTION_BYTES = 2 * 1024 * 1024
 # An executor holds several copies of each task's batch outside its heap, and texts fill Spark's
 # default of 64 MB. This limit is set in any session that has not chosen its own.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 16_000_000
+_BATCH_BYTES = 16_000_000
 
 
 def map_portions(
@@ -103,9 +105,8 @@ def taken(portion: pa.RecordBatch, names: Iterable[str], rows: np.ndarray) -> di
 
 def _mapped(rows: DataFrame, step: Step, schema: str | StructType, cut: Callable) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    fields, settings = to_arrow_schema(schema), rows.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    fields = to_arrow_schema(schema)
+    limit_batches(rows.sparkSession, _BATCH_BYTES)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in cut(batches):

@@ -6,13 +6,23 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Whole files are held as Python objects only this many at a time, and fewer if they are large.
 _ROWS_AT_A_TIME = 128
 _BYTES_AT_A_TIME = 4 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession, size_bytes: int = _BYTES_AT_A_TIME) -> None:
+    """Bound the Arrow batches that tasks send to Python, unless the session has a limit already.
+
+    Whole files fill Spark's default of 64 MB, and every worker holds several batches at once.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, size_bytes)
 
 
 def map_rows(
@@ -32,6 +42,7 @@ def map_rows(
     keep, inputs = list(keep), list(inputs)
     added = StructType.fromDDL(outputs)
     added_fields = to_arrow_schema(added)
+    limit_batches(rows.sparkSession)
 
     def extend(part: pa.RecordBatch) -> pa.RecordBatch:
         results = map(function, *(part[name].to_pylist() for name in inputs))
@@ -46,6 +57,8 @@ def map_rows(
                 with _collector_paused():
                     extended = extend(batch.slice(start, end - start))
                 yield extended
+        # Workers are reused, and an idle one would keep all that it ever needed.
+        pa.default_memory_pool().release_unused()
 
     schema = StructType([*(rows.schema[name] for name in keep), *added.fields])
     return rows.select(*dict.fromkeys(keep + inputs)).mapInArrow(apply, schema)
