@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from docmart.feeds import EXPORT_FEED
 from docmart.operators import python_rows
+from docmart.operators.merge import Duplicates
+from docmart.plans.importer import Importer
 from docmart.sources.files import Folder
-from tests.support.samples import export, requisition
+from tests.support.samples import export, requisition, stored_codes
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -42,6 +45,13 @@ def test_files_are_copied_in_small_batches(spark, files, tmp_path):
     assert [path.stat().st_size for path in tmp_path.iterdir()] == [200_000] * 60
 
 
+def test_a_resumed_import_parses_in_small_batches(store, files):
+    importer = Importer(store, EXPORT_FEED, Duplicates.ACROSS_FILES)
+    importer.import_unfinished(files)
+    assert importer.outcomes().where("status = 'imported'").count() == 60
+    assert stored_codes(importer.mart()) == [("1", "M1")]
+
+
 def test_a_limit_that_the_session_chose_stays(spark):
     spark.conf.set(BATCH_SETTING, "1000000")
     python_rows.limit_batches(spark)
