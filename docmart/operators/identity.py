@@ -18,6 +18,7 @@ from docmart.layout import Layout, Table
 from docmart.mart import Mart
 from docmart.operators.documents import per_table, table_name
 from docmart.operators.frames import union_all
+from docmart.operators.lookups import shuffled
 
 _HASH_HEX_DIGITS = 32
 
@@ -124,7 +125,8 @@ def _with_signatures(mart: Mart, siblings: list[Table]) -> DataFrame:
         "row_id AS parent_id", "signatures AS above"
     )
     chained = "concat(coalesce(above, concat_ws(' ', 'lost', parent_id, 'then')), signatures)"
-    return rows.join(parents, "parent_id", "left").withColumn("signatures", F.expr(chained))
+    linked = rows.join(shuffled(parents), "parent_id", "left")
+    return linked.withColumn("signatures", F.expr(chained))
 
 
 def _key_parent(layout: Layout, table: Table) -> Table | None:

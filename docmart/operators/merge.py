@@ -19,13 +19,19 @@ from docmart.layout import Layout, Table
 from docmart.operators import identity
 from docmart.operators.documents import with_stored_values
 from docmart.operators.frames import with_columns_once
-from docmart.operators.lookups import among, lookup
+from docmart.operators.lookups import among, lookup, shuffled
 from docmart.operators.ordered import sums_before
 from docmart.operators.shred import unpack
 
 _CLAIMS = """transform(row_keys, (row_key, position) -> struct(
     position, row_key, first_id + offsets[position] AS row_id
 ))"""
+# A lookup in a map is a linear search, whereas zipping two maps hashes their keys.
+_MOVED_OFFSETS = """if(moves IS NULL, offsets, sort_array(map_entries(map_zip_with(
+    map_from_arrays(transform(offsets, (offset, position) -> position), offsets),
+    moves,
+    (position, own, moved) -> coalesce(moved, own)
+))).value)"""
 
 
 class Duplicates(Enum):
@@ -106,8 +112,8 @@ def offer_ids(documents: DataFrame, next_id: int) -> Offer:
 def match_across_files(documents: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Point ``offsets`` at any equal stored row or equal record of an earlier file.
 
-    Only keys and ids are shuffled by key. The only group that is collected is one file's offsets,
-    which came out of a single row.
+    Only keys and ids are shuffled by key. The only group that is collected is the offsets of one
+    file that change, which came out of a single row.
     """
     claims = documents.selectExpr("file_id", "first_id", f"inline({_CLAIMS})")
     rivals = among(stored_keys, claims, ["row_key"]).select("row_key", "row_id")
@@ -118,15 +124,15 @@ def match_across_files(documents: DataFrame, stored_keys: DataFrame) -> DataFram
         .where("kept_id < last_id")
         .drop("last_id")
     )
-    resolved = F.expr("""sort_array(collect_list(
-        struct(position, coalesce(kept_id, row_id) - first_id AS offset)
-    )).offset AS offsets""")
-    per_file = lookup(claims, contested, ["row_key"]).groupBy("file_id").agg(resolved)
-    return (
-        documents.drop("offsets")
-        .join(per_file, "file_id", "left")
-        .withColumn("offsets", F.expr("coalesce(offsets, array())"))
+    moves = (
+        lookup(claims, shuffled(contested), ["row_key"], "inner")
+        .where("kept_id < row_id")
+        .selectExpr("file_id", "struct(position, kept_id - first_id) AS move")
+        .groupBy("file_id")
+        .agg(F.expr("map_from_entries(collect_list(move)) AS moves"))
     )
+    moved = documents.join(shuffled(moves), "file_id", "left")
+    return moved.selectExpr("* EXCEPT (offsets, moves)", f"{_MOVED_OFFSETS} AS offsets")
 
 
 def decisions_sql(layout: Layout, tables: Iterable[Table]) -> str:

@@ -19,7 +19,7 @@ from docmart.mart import Mart
 from docmart.operators import merge
 from docmart.operators.documents import with_stored_values
 from docmart.operators.identity import stored_keys
-from docmart.operators.lookups import unseen
+from docmart.operators.lookups import shuffled, unseen
 from docmart.operators.merge import Duplicates
 from docmart.operators.ordered import sums_before
 from docmart.operators.unique_keys import adopt_matching_signatures, tables_with_several_keys
@@ -40,6 +40,8 @@ DECISIONS = "record_decisions"
 # Derives further changes for an import's commit from the outcomes of its files.
 Also = Callable[[DataFrame], Mapping[str, Change]]
 
+# Each table's writer gets its own broadcast of a batch's ids, so a larger batch is shuffled.
+_MAX_BROADCAST_RECORDS = 1_000_000
 _OUTCOME_COLUMNS = FILE_COLUMNS | {
     "status": "string",
     "reason": "string",
@@ -123,9 +125,11 @@ class Importer:
             self._refresh_keys()
         with Scratch(self.store.spark) as scratch:
             staged = scratch.save(self._parse(files, scratch), fan_out=True)
-            placed, next_id = self._place(staged, scratch)
+            first_id = self._next_id()
+            placed, next_id = self._place(staged, first_id, scratch)
             outcomes = placed.selectExpr(*_OUTCOME_COLUMNS)
-            documents = staged.select("file_id", *self._bulky_columns).join(placed, "file_id")
+            ids = shuffled(placed) if next_id - first_id > _MAX_BROADCAST_RECORDS else placed
+            documents = staged.select("file_id", *self._bulky_columns).join(ids, "file_id")
             changes = {
                 **(also(outcomes) if also else {}),
                 **event_changes(self.store, outcome_events(outcomes)),
@@ -159,10 +163,10 @@ class Importer:
     def _bulky_columns(self) -> list[str]:
         return [*merge.record_columns(self.layout), "unknown"]
 
-    def _place(self, staged: DataFrame, scratch: Scratch) -> merge.Offer:
+    def _place(self, staged: DataFrame, first_id: int, scratch: Scratch) -> merge.Offer:
         """Each file's ids and its outcome, without its records."""
         outlines = staged.drop("content", *self._bulky_columns)
-        placed, next_id = merge.offer_ids(outlines, self._next_id())
+        placed, next_id = merge.offer_ids(outlines, first_id)
         if self._spans_files:
             known = self.store.read(ROW_KEYS, "row_key binary, row_id bigint")
             batch = staged.select(F.explode("row_keys").alias("row_key"))

@@ -39,6 +39,21 @@ def test_a_small_merge_reads_only_a_part_of_the_stored_keys(spark, store, monkey
     assert probed[0].count() == 4 and scanned_rows(probed[0]) < 250_000
 
 
+def test_a_large_merge_broadcasts_no_parents_and_no_ids(spark, store, monkeypatch, written_plans):
+    monkeypatch.setattr(importer_module, "_MAX_BROADCAST_RECORDS", 4)
+    importer = Importer(store, EXPORT_FEED, Duplicates.ACROSS_FILES)
+    importer.import_files(as_files(spark, export(requisition("1", "M1"))))
+    store.commit({}, forget=[ROW_KEYS])
+    written_plans.clear()
+
+    importer.import_files(as_files(spark, export(requisition("1", "M2", "M1")), first_id=2))
+
+    assert stored_codes(importer.mart()) == [("1", "M1"), ("1", "M2")]
+    for key in ("parent_id", "file_id"):
+        assert any(f"SortMergeJoin [{key}" in plan for plan in written_plans)
+        assert not any(f"BroadcastHashJoin [{key}" in plan for plan in written_plans)
+
+
 def test_an_upsert_writes_only_its_own_keys_until_they_are_folded(spark, store, monkeypatch):
     monkeypatch.setattr(current_versions, "_MAX_INCREMENTS", 2)
 
