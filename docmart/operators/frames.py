@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.functions.arrays import constant
@@ -34,6 +34,16 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(c for c in rows.columns if c not in columns), F.inline(F.array(packed)))
 
 
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """``rows``, and some ``aggregates`` that are taken while they are written, to save a scan.
+
+    Ask the observation only after the write, or it waits for ever.
+    """
+    observation = Observation()
+    named = (value.alias(name) for name, value in aggregates.items())
+    return rows.observe(observation, *named), observation
+
+
 def totals_per_name(rows: DataFrame, name_column: str, names: Iterable[str]) -> DataFrame:
     """The sums of all other columns per name, with zeros for those of ``names`` without rows."""
     every_name = [{name_column: name} for name in names]

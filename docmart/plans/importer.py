@@ -9,6 +9,8 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import compress
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from docmart.layout import Layout
 from docmart.mart import Mart
 from docmart.operators import merge
 from docmart.operators.documents import with_stored_values
+from docmart.operators.frames import observed
 from docmart.operators.identity import stored_keys
 from docmart.operators.lookups import shuffled, unseen
 from docmart.operators.merge import Duplicates
@@ -56,6 +59,12 @@ _OUTCOME_COLUMNS = FILE_COLUMNS | {
 }
 
 
+class _Placement(NamedTuple):
+    files: DataFrame
+    next_id: int
+    growing_tables: set[str]
+
+
 @dataclass(frozen=True)
 class Importer:
     """Imports files of one ``layout`` into a ``store``, each wholly or not at all.
@@ -126,7 +135,7 @@ class Importer:
         with Scratch(self.store.spark) as scratch:
             staged = scratch.save(self._parse(files, scratch), fan_out=True)
             first_id = self._next_id()
-            placed, next_id = self._place(staged, first_id, scratch)
+            placed, next_id, growing = self._place(staged, first_id, scratch)
             outcomes = placed.selectExpr(*_OUTCOME_COLUMNS)
             ids = shuffled(placed) if next_id - first_id > _MAX_BROADCAST_RECORDS else placed
             documents = staged.select("file_id", *self._bulky_columns).join(ids, "file_id")
@@ -134,7 +143,7 @@ class Importer:
                 **(also(outcomes) if also else {}),
                 **event_changes(self.store, outcome_events(outcomes)),
                 **(audit_changes(documents, self.layout) if self.audit else {}),
-                **self._row_changes(documents, placed),
+                **self._row_changes(documents, placed, growing),
                 **archive_change(staged),
                 **quarantine_change(staged),
                 OUTCOMES: Append(outcomes),
@@ -163,8 +172,8 @@ class Importer:
     def _bulky_columns(self) -> list[str]:
         return [*merge.record_columns(self.layout), "unknown"]
 
-    def _place(self, staged: DataFrame, first_id: int, scratch: Scratch) -> merge.Offer:
-        """Each file's ids and its outcome, without its records."""
+    def _place(self, staged: DataFrame, first_id: int, scratch: Scratch) -> _Placement:
+        """Each file's ids and its outcome, without its records; and the tables that get rows."""
         outlines = staged.drop("content", *self._bulky_columns)
         placed, next_id = merge.offer_ids(outlines, first_id)
         if self._spans_files:
@@ -172,7 +181,10 @@ class Importer:
             batch = staged.select(F.explode("row_keys").alias("row_key"))
             near = rows_near(known, self.store.size_bytes(ROW_KEYS), batch, "row_key")
             placed = merge.match_across_files(placed, near)
-        return merge.Offer(scratch.save(self._with_outcomes(placed), fan_out=True), next_id)
+        sums = [F.sum(F.col("by_table")[name]) for name in self.layout.names]
+        placed, totals = observed(self._with_outcomes(placed), new_rows=F.array(*sums))
+        saved = scratch.save(placed, fan_out=True)
+        return _Placement(saved, next_id, set(compress(self.layout.names, totals.get["new_rows"])))
 
     def _parse(self, files: DataFrame, scratch: Scratch) -> DataFrame:
         """One row per file, with all that can be decided without giving out ids."""
@@ -206,13 +218,17 @@ class Importer:
             change = Replace(keys, sorted_by="row_key")
             store.commit({ROW_KEYS: change}, {"keys_for": self.duplicates.value})
 
-    def _row_changes(self, documents: DataFrame, placed: DataFrame) -> dict[str, Change]:
-        changes = {
-            table.name: Append(merge.inserted_rows(documents, self.layout, table))
-            for table in self.layout.tables
-        }
+    def _row_changes(
+        self, documents: DataFrame, placed: DataFrame, growing: set[str]
+    ) -> dict[str, Change]:
+        """A table that gets no row still has its columns written, but does not read the batch."""
+        changes = {}
+        for table in self.layout.tables:
+            rows = merge.inserted_rows(documents, self.layout, table)
+            changes[table.name] = Append(rows if table.name in growing else rows.limit(0))
         if self._spans_files:
-            changes[ROW_KEYS] = Append(merge.inserted_keys(placed), sorted_by="row_key")
+            keys = merge.inserted_keys(placed)
+            changes[ROW_KEYS] = Append(keys if growing else keys.limit(0), sorted_by="row_key")
         if self.decisions:
             changes[DECISIONS] = Append(merge.decided_records(documents, self.layout))
         return changes

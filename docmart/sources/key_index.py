@@ -16,10 +16,19 @@ def rows_near(table: DataFrame, table_bytes: int, batch: DataFrame, key: str) ->
     affordable = min(table_bytes // _PAGE_BYTES, _MAX_PROBES)
     if not affordable:
         return table
-    keys = batch.select(key).distinct().limit(affordable + 1).collect()
+    keys = _distinct_keys(batch.select(key), affordable + 1)
     if len(keys) > affordable:
         return table
-    return table.where(_is_one_of(key, sorted(row[0].hex() for row in keys)))
+    return table.where(_is_one_of(key, sorted(keys)))
+
+
+def _distinct_keys(keys: DataFrame, enough: int) -> set[str]:
+    """All different keys in hex, or at least ``enough``. Mostly the first rows settle that."""
+    first = keys.take(2 * enough)
+    found = {row[0].hex() for row in first}
+    if len(found) >= enough or len(first) < 2 * enough:
+        return found
+    return {row[0].hex() for row in keys.distinct().take(enough)}
 
 
 def _is_one_of(column: str, keys: list[str]) -> str:

@@ -21,7 +21,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from docmart.functions.dates import JSON_TIMESTAMPS
-from docmart.layout import Layout
+from docmart.layout import Layout, Table
 from docmart.mart import Mart
 from docmart.operators.frames import no_rows
 from docmart.scratch import new_folder
@@ -123,6 +123,20 @@ class Store:
         snapshot = copy.copy(self)
         return Mart(self.spark, layout, lambda table: snapshot.read(table.name, table.schema))
 
+    def mart_beyond(self, layout: Layout, other: Store) -> Mart:
+        """The part of the mart that lies in folders which ``other``, another version, lacks.
+
+        A folder never changes, so two versions can be compared without reading those they share.
+        """
+        snapshot, other = copy.copy(self), copy.copy(other)
+
+        def load(table: Table) -> DataFrame:
+            shared = set(other.folders(table.name))
+            own = [folder for folder in snapshot.folders(table.name) if folder not in shared]
+            return snapshot._load(table.name, own) if own else no_rows(self.spark, table.schema)
+
+        return Mart(self.spark, layout, load)
+
     def commit(
         self,
         changes: Mapping[str, Change],

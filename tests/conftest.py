@@ -1,6 +1,8 @@
 """The Spark session and the sets of input tables that the tests share."""
 
 import os
+import uuid
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -76,3 +78,28 @@ def written_plans(monkeypatch):
     for name in ("parquet", "save"):
         monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
     return plans
+
+
+@pytest.fixture
+def cost_of(spark):
+    """Runs a job, and says how many rows its tasks read from files and wrote to shuffles."""
+    context = spark.sparkContext
+
+    def measure(job):
+        group, tracker, jvm_context = uuid.uuid4().hex, context.statusTracker(), context._jsc.sc()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            job()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jvm_context.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        # Spark may already have forgotten the stages that it skipped.
+        stage_ids = filter(tracker.getStageInfo, {no for info in jobs for no in info.stageIds})
+        stages = list(map(jvm_context.statusStore().lastStageAttempt, stage_ids))
+        return SimpleNamespace(
+            read=sum(stage.inputRecords() for stage in stages),
+            shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
+        )
+
+    return measure

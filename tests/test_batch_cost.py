@@ -1,5 +1,9 @@
 """The work of a batch must follow the batch, not all that was stored before it."""
 
+import re
+
+import pytest
+
 from docmart.feeds import DIAGNOSIS, EXPORT_FEED
 from docmart.operators import python_rows
 from docmart.operators.merge import Duplicates
@@ -54,6 +58,41 @@ def test_a_large_merge_broadcasts_no_parents_and_no_ids(spark, store, monkeypatc
         assert not any(f"BroadcastHashJoin [{key}" in plan for plan in written_plans)
 
 
+@pytest.mark.parametrize(("codes", "readers"), [(["M1"], 0), (["M1", "M2"], 1)])
+def test_only_tables_that_get_rows_read_a_redelivery(spark, store, written_plans, codes, readers):
+    importer = Importer(store, EXPORT_FEED, Duplicates.ACROSS_FILES)
+    importer.import_files(as_files(spark, export(requisition("1", "M1"))))
+    written_plans.clear()
+
+    importer.import_files(as_files(spark, export(requisition("1", *codes)), None))
+
+    assert stored_codes(importer.mart()) == [("1", code) for code in codes]
+    assert importer.outcomes().count() == 3
+    assert len(re.findall("FileScan.*records_[0-9]", "\n".join(written_plans))) == readers
+
+
+@pytest.mark.parametrize("contents", [[], [None, ""]])
+def test_a_batch_without_records_still_makes_every_table(spark, store, contents):
+    Importer(store, EXPORT_FEED, Duplicates.ACROSS_FILES).import_files(as_files(spark, *contents))
+    for table in EXPORT_FEED.tables:
+        assert store.read(table.name).columns == ["row_id", "parent_id", *table.columns, "file_id"]
+    assert store.mart(EXPORT_FEED).links(EXPORT_FEED.tables).isEmpty()
+    assert store.read(ROW_KEYS).isEmpty()
+
+
+def test_a_batch_is_shuffled_for_a_probe_only_if_its_first_keys_repeat(spark, cost_of):
+    def keys(number):
+        return spark.range(0, 1000, 1, 2).selectExpr(f"unhex(md5(string({number}))) AS row_key")
+
+    def near(batch):
+        return rows_near(keys("id"), 4 * 1024 * 1024, batch, "row_key")
+
+    assert cost_of(lambda: near(keys("id"))).shuffled == 0
+    assert near(keys("id")).count() == near(keys("greatest(id, 900)")).count() == 1000
+    assert near(keys("greatest(id, 997)")).count() == near(keys("id").limit(3)).count() == 3
+    assert near(keys("id").limit(0)).isEmpty()
+
+
 def test_an_upsert_writes_only_its_own_keys_until_they_are_folded(spark, store, monkeypatch):
     monkeypatch.setattr(current_versions, "_MAX_INCREMENTS", 2)
 

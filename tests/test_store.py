@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from docmart.feeds import DATASET, EXPORT_FEED
 from docmart.scratch import Scratch, new_folder
 from docmart.sources.files import Folder
 from docmart.sources.store import Append, ConcurrentCommit, Replace, Store
@@ -107,3 +108,21 @@ def test_a_folder_writes_nothing_outside_itself(spark, tmp_path):
     with pytest.raises(Exception, match="is not in"):
         folder.write(escaping, "path")
     assert not (tmp_path / "out.xml").exists()
+
+
+def test_two_versions_differ_by_the_folders_that_they_do_not_share(spark, store):
+    def anchors(*ids):
+        return spark.createDataFrame([(no, None) for no in ids], EXPORT_FEED[DATASET].schema)
+
+    def beyond(one, other):
+        return one.mart_beyond(EXPORT_FEED, other).links(EXPORT_FEED.tables).select("row_id")
+
+    store.commit({DATASET: Append(anchors(1))})
+    earlier = Store(spark, store.root)
+    store.commit({DATASET: Append(anchors(1, 1, None))})
+    assert_same_rows(beyond(store, earlier), [(1,), (1,), (None,)])
+    assert_same_rows(beyond(earlier, store), [])
+
+    store.commit({DATASET: Replace(anchors(2))})
+    assert_same_rows(beyond(store, earlier), [(2,)])
+    assert_same_rows(beyond(earlier, store), [(1,)])
