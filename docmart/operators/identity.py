@@ -95,8 +95,8 @@ def record_keys(layout: Layout) -> Column:
     return F.transform("records", key_of)
 
 
-def stored_keys(mart: Mart, tables: Sequence[Table]) -> DataFrame:
-    """``table_name``, ``row_id`` and ``row_key`` of all rows in some tables of a mart.
+def stored_keys(mart: Mart, tables: Sequence[Table], ids: Sequence[str] = ("row_id",)) -> DataFrame:
+    """``table_name``, the ``ids`` and ``row_key`` of all rows in some tables of a mart.
 
     Where a parent is missing, its id stands in for its signatures. Such a row equals no delivered
     record, but does equal its copies under the same missing parent.
@@ -105,7 +105,7 @@ def stored_keys(mart: Mart, tables: Sequence[Table]) -> DataFrame:
     for table in tables:
         families.setdefault(_key_parent(mart.layout, table), []).append(table)
     signed = union_all(_with_signatures(mart, siblings) for siblings in families.values())
-    return signed.select("table_name", "row_id", content_key(F.col("signatures")).alias("row_key"))
+    return signed.select("table_name", *ids, content_key(F.col("signatures")).alias("row_key"))
 
 
 def _with_signatures(mart: Mart, siblings: list[Table]) -> DataFrame:

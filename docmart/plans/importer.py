@@ -45,6 +45,8 @@ Also = Callable[[DataFrame], Mapping[str, Change]]
 
 # Each table's writer gets its own broadcast of a batch's ids, so a larger batch is shuffled.
 _MAX_BROADCAST_RECORDS = 1_000_000
+# Ids of lost parents count as used, or a new row could adopt their orphans.
+_LAST_ID = "greatest(max(row_id), max(parent_id), 0)"
 _OUTCOME_COLUMNS = FILE_COLUMNS | {
     "status": "string",
     "reason": "string",
@@ -205,18 +207,23 @@ class Importer:
         tables = [table for table in self.layout.tables if table.name in self.store]
         if not tables:
             return 1
-        # Ids of lost parents count as used, or a new row could adopt their orphans.
-        ids = self.mart().links(tables).selectExpr("greatest(max(row_id), max(parent_id), 0)")
-        return ids.head()[0] + 1
+        return self.mart().links(tables).selectExpr(_LAST_ID).head()[0] + 1
 
     def _refresh_keys(self) -> None:
-        """Rebuild the table of row keys if something other than such an import changed the mart."""
+        """Rebuild the table of row keys if something other than such an import changed the mart.
+
+        That reads every id, so the first unused one is noted on the way if it is not yet known.
+        """
         store = self.store
         is_current = ROW_KEYS in store and store.notes["keys_for"] == self.duplicates.value
         if not is_current and any(name in store for name in self.layout.names):
-            keys = stored_keys(self.mart(), self.layout.tables).select("row_key", "row_id")
-            change = Replace(keys, sorted_by="row_key")
+            keys = stored_keys(self.mart(), self.layout.tables, ids=["row_id", "parent_id"])
+            keys, seen = observed(keys.drop("table_name"), last_id=F.expr(_LAST_ID))
+            change = Replace(keys.select("row_key", "row_id"), sorted_by="row_key")
             store.commit({ROW_KEYS: change}, {"keys_for": self.duplicates.value})
+            # Spark drops the observation along with a shuffle that turns out to be empty.
+            if not store.notes.get("next_id") and not store.read(ROW_KEYS).isEmpty():
+                store.commit({}, {"next_id": seen.get["last_id"] + 1})
 
     def _row_changes(
         self, documents: DataFrame, placed: DataFrame, growing: set[str]

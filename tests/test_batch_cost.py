@@ -4,14 +4,16 @@ import re
 
 import pytest
 
-from docmart.feeds import DIAGNOSIS, EXPORT_FEED
+from docmart.feeds import DIAGNOSIS, EXPORT_FEED, REQUISITION
 from docmart.operators import python_rows
 from docmart.operators.merge import Duplicates
-from docmart.plans import current_versions
+from docmart.plans import current_versions, maintenance
 from docmart.plans import importer as importer_module
 from docmart.plans.importer import ROW_KEYS, Importer
 from docmart.sources.key_index import rows_near
 from docmart.sources.store import Append
+from docmart.sources.tables import stored_mart
+from tests.support.odd_tables import write_tables
 from tests.support.results import as_files, assert_same_rows
 from tests.support.samples import export, requisition, stored_codes
 
@@ -93,6 +95,38 @@ def test_a_batch_is_shuffled_for_a_probe_only_if_its_first_keys_repeat(spark, co
     assert near(keys("id").limit(0)).isEmpty()
 
 
+def test_a_first_merge_reads_the_loaded_rows_once(spark, store, tmp_path, cost_of):
+    rows = [{"diag_id": no, "mate_id": 1, "snomedkode": f"M{no}"} for no in range(20_000)]
+    write_tables(tmp_path, {"diagnoses": rows})
+    maintenance.load_mart(store, stored_mart(spark, str(tmp_path)))
+    importer = Importer(store, EXPORT_FEED, Duplicates.ACROSS_FILES)
+
+    cost = cost_of(lambda: importer.import_files(as_files(spark, export(requisition("1")))))
+
+    # One pass over the rows makes their keys, and one over those keys matches the batch.
+    assert cost.read // len(rows) == 2
+
+
+@pytest.mark.parametrize(
+    ("ids", "last_id"),
+    [
+        ([], 0),
+        ([(-5, None), (None, None)], 0),
+        ([(7, None), (7, None), (7, 3)], 7),
+        ([(1, 40), (None, 90)], 90),
+    ],
+)
+def test_a_first_merge_continues_after_every_loaded_id(spark, store, tmp_path, ids, last_id):
+    write_tables(tmp_path, {"diagnoses": [{"diag_id": own, "mate_id": up} for own, up in ids]})
+    maintenance.load_mart(store, stored_mart(spark, str(tmp_path)))
+    importer = Importer(store, EXPORT_FEED, Duplicates.ACROSS_FILES)
+
+    importer.import_files(as_files(spark, export(requisition("1"))))
+
+    links = importer.mart().links([EXPORT_FEED[REQUISITION], EXPORT_FEED[DIAGNOSIS]])
+    assert_same_rows(links.drop("table_name"), [*ids, (last_id + 2, last_id + 1)])
+
+
 def test_an_upsert_writes_only_its_own_keys_until_they_are_folded(spark, store, monkeypatch):
     monkeypatch.setattr(current_versions, "_MAX_INCREMENTS", 2)
 
