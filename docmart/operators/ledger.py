poll_share_and_import: work from an excerpt of the ledger

Symptom: Nearly every step of a poll parsed the whole JSON ledger again, so each of them grew with all the files ever taken.
Evidence: With 20,000 sightings and 75,632 entries the job read 1,492,242 rows and 229 MB in 90 stages. Eight of its 60 scans parsed the saved ledger, and two more only counted rows that had just been written.
Fix: One pass saves the legacy entries and those of the sighted paths, and takes the last entry id on the way. Comparing, numbering and replacing use that excerpt, adopted entries are filled in once, and news and copies are counted as they are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1106 -> 1078 s, shuffle 1.18 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.36 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 3926 -> 3626 s, shuffle 7.46 -> 7.49 GB, spill 0.00 -> 0.00 GB, read 26.99 -> 14.20 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 1089 -> 1075 s, shuffle 1.18 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.36 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -69,6 +69,14 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     return last_per_key(with_path, ["path_key"], ["entry_id"], F.expr("count(*) AS entries"))
 
 
+def flag_concerned(entries: DataFrame, files: DataFrame) -> DataFrame:
+    """Add whether a poll of ``files`` is ``concerned`` with an entry: legacy, or of their paths."""
+    paths = files.selectExpr("lower(source_path) AS path_key", "true AS sighted").distinct()
+    judged = lookup(entries.withColumn("path_key", F.lower("source_path")), paths, ["path_key"])
+    concerned = F.isnotnull("sighted") | _is_legacy()
+    return judged.select(*entries.columns, concerned.alias("concerned"))
+
+
 def classify_files(
     files: DataFrame, entries: DataFrame, order: Sequence[str], scratch: Scratch
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from docmart.functions.text import is_xml_name, matches
 from docmart.operators import ledger
-from docmart.operators.frames import union_all
+from docmart.operators.frames import literal_rows, observed, union_all
 from docmart.operators.picking import last_per_key
 from docmart.plans.importer import Importer
 from docmart.plans.statistics import event_changes
@@ -143,19 +143,27 @@ def _land(
 ) -> None:
     with Scratch(store.spark) as scratch:
         entries = load_ledger(store)
-        verdicts = ledger.classify_sightings(sightings.select(*_SIGHTING), entries, scratch)
+        concerned, last_entry = _excerpt(entries, sightings, scratch)
+        verdicts = ledger.classify_sightings(sightings.select(*_SIGHTING), concerned, scratch)
         placed = {"local_path": _local_path(target), "updated_at": F.lit(datetime.now(UTC))}
-        news = scratch.save(verdicts.where("verdict <> 'unchanged'").withColumns(placed))
-        if news.isEmpty():
+        news, found = observed(verdicts.where("verdict <> 'unchanged'"), count=F.count("*"))
+        news = scratch.save(news.withColumns(placed))
+        if not found.get["count"]:
             return
         target.create()
         fetched = fetch(news.where(ledger.must_copy()))
-        attempts = scratch.save(target.try_writing(fetched, "local_path", news.columns))
         is_retried = F.isnotnull("error") & F.lit(retry_failures)
+        attempts, tried = observed(
+            target.try_writing(fetched, "local_path", news.columns),
+            copied=F.count_if(~is_retried),
+            failed=F.count_if(is_retried),
+        )
+        attempts = scratch.save(attempts)
         copies, failures = attempts.where(~is_retried), attempts.where(is_retried)
-        copied, failed = attempts.agg(F.count_if(~is_retried), F.count_if(is_retried)).head()
+        copied, failed = tried.get["copied"], tried.get["failed"]
 
-        changes = ledger_increment(store, *_changed_entries(entries, news, copies))
+        adopted = scratch.save(_adopted_entries(entries, news))
+        changes = ledger_increment(store, *_changed_entries(concerned, last_entry, adopted, copies))
         if copied:
             changes |= event_changes(store, _copy_events(copies))
         if copied and target.location == _landing(store).location:
@@ -168,6 +176,17 @@ def _land(
         store.commit(changes, notes)
 
 
+def _excerpt(entries: DataFrame, files: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The entries that a poll of ``files`` must look at, and the id of the ledger's last entry.
+
+    The ledger is JSON and only grows, so it is parsed here once for all the steps that use these.
+    """
+    versions = entries.select("entry_id", "source_path", "file_name", "size_bytes", "modified_at")
+    flagged, last = observed(ledger.flag_concerned(versions, files), entry_id=F.max("entry_id"))
+    concerned = scratch.save(flagged.where("concerned").drop("concerned"))
+    return concerned, literal_rows(scratch.spark, [last.get], "entry_id bigint")
+
+
 def _local_path(target: Folder) -> Column:
     stem = f"{target.location}/polled-{uuid.uuid4().hex}-"
     return F.concat(F.lit(stem), "file_id", F.lit(".xml"))
@@ -179,16 +198,20 @@ def _copy_events(copies: DataFrame) -> DataFrame:
     )
 
 
-def _changed_entries(
-    entries: DataFrame, verdicts: DataFrame, copies: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The adopted entries, filled in, with one per copied path; and the entries they replace."""
+def _adopted_entries(entries: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The legacy entries that sightings have used up, filled in."""
     adoptions = verdicts.where("verdict = 'legacy'").select(
         "entry_id", "source_path", "size_bytes", "modified_at", "updated_at"
     )
-    adopted = entries.drop(*adoptions.columns[1:]).join(adoptions, "entry_id")
+    return entries.drop(*adoptions.columns[1:]).join(adoptions, "entry_id")
+
+
+def _changed_entries(
+    concerned: DataFrame, last_entry: DataFrame, adopted: DataFrame, copies: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The adopted entries, with one per copied path; and the entries that they replace."""
     latest = last_per_key(copies, ["path_key"], ["file_id"])
     changed = ledger.record_copies(adopted, latest)
-    added = numbered_after(changed.where("entry_id IS NULL"), entries)
+    added = numbered_after(changed.where("entry_id IS NULL"), last_entry)
     written = changed.where("entry_id IS NOT NULL").unionByName(added)
-    return written, ledger.entries_of_paths(entries.unionByName(adopted), latest)
+    return written, ledger.entries_of_paths(union_all([concerned, adopted]), latest)

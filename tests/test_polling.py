@@ -17,9 +17,12 @@ from docmart.queries import ledger as jobs
 from docmart.sources import ledger_files
 from docmart.sources.files import Folder
 from docmart.sources.store import Store
+from tests.support.odd_tables import write_tables
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.samples import export, requisition, stored_codes
 
+NOON = datetime(2024, 2, 1, 12, tzinfo=UTC)
+
 
 @pytest.fixture
 def share(tmp_path):
@@ -115,6 +118,68 @@ def test_files_landed_before_a_stop_are_imported_by_the_next_poll(spark, store,
     assert stored_codes(restarted.mart()) == [("1", "M1")]
 
 
+def sighting(file_id, path, name):
+    sent = {"size_bytes": 5, "modified_at": NOON, "content": export(requisition("1", "M1"))}
+    return {"file_id": file_id, "source_path": path, "file_name": name, **sent}
+
+
+def ledger_entry(entry_id, path, name, modified_at=NOON):
+    taken = {"size_bytes": 5, "modified_at": modified_at, "status": ledger.IMPORTED}
+    return {"entry_id": entry_id, "source_path": path, "file_name": name, **taken}
+
+
+def test_a_poll_does_not_read_a_long_ledger_for_each_step(spark, store, tmp_path, cost_of):
+    history = [ledger_entry(no, f"/s/{no}.xml", f"{no}.xml") for no in range(1, 2001)]
+    write_tables(tmp_path, {
+        "ledger_entries": [ledger_entry(0, "", "old.xml"), *history],
+        "export_files": [sighting(1, "/s/old.xml", "old.xml"), sighting(2, "/s/a.xml", "a.xml")],
+    })
+
+    cost = cost_of(lambda: jobs.poll_share_and_import(spark, str(tmp_path), store.root))
+
+    # One pass saves the ledger, one takes what the poll must look at, and one fills in adoptions.
+    assert cost.read // len(history) == 3
+    saved = ledger_files.load_ledger(Store(spark, store.root))
+    assert saved.where("file_name = 'a.xml'").head().entry_id == 2001
+
+
+@pytest.mark.parametrize(
+    ("entries", "files", "actions", "saved"),
+    [
+        ([], [], [], []),
+        ([], [(1, "/s/a.xml", "a.xml")], [(1, "imported")], [(1, "/s/a.xml", "a.xml")]),
+        (
+            [
+                *[(1, "/S/A.xml", "a.xml")] * 2,
+                *[(2, "/s/b.xml", None, None)] * 2,
+                (3, None, "C.xml"),
+                (3, "/gone/z.xml", "z.xml"),
+                (9, "/gone/y.xml", "y.xml"),
+            ],
+            [(no, f"/s/{name}.xml", f"{name}.xml") for no, name in enumerate("abc")]
+            + [(4, "/s/e.xml", None)],
+            [(0, "known"), (1, "imported"), (2, "known")],
+            [
+                *[(1, "/S/A.xml", "a.xml")] * 2,
+                (3, "/s/c.xml", "z.xml"),
+                (9, "/gone/y.xml", "y.xml"),
+                (10, "/s/b.xml", "b.xml"),
+            ],
+        ),
+        ([(3, None, "c.xml")], [(1, None, "d.xml")], [(1, "imported")], [(4, None, "d.xml")]),
+    ],
+)
+def test_a_poll_of_empty_null_and_repeated_rows(store, tmp_path, entries, files, actions, saved):
+    write_tables(tmp_path, {
+        "ledger_entries": [ledger_entry(*entry) for entry in entries],
+        "export_files": [sighting(*file) for file in files],
+    })
+    polled = jobs.poll_share_and_import(store.spark, str(tmp_path), store.root)
+    assert_same_rows(polled.select("file_id", "action"), actions)
+    after = ledger_files.load_ledger(Store(store.spark, store.root))
+    assert_same_rows(after.select("entry_id", "source_path", "file_name"), saved)
+
+
 def test_both_file_forms_of_the_ledger_are_migrated(store, tmp_path):
     entry = {
         "SourcePath": "\\\\host\\b.xml",
